@@ -1,0 +1,192 @@
+"""The command line: ``python -m assaylake <action> ...``."""
+
+from __future__ import annotations
+
+import argparse
+import dataclasses
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assaylake import plans
+from assaylake.analysis.questions import QUESTIONS, Parameters, answer
+from assaylake.errors import StudyError
+from assaylake.ingest.load import LOAD_MODES, load_delivery
+from assaylake.ingest.merge import MERGED_TABLES, merge_delivery
+from assaylake.ingest.reports import load_report
+from assaylake.ingest.resume import load_in_steps
+from assaylake.ingest.validation import validate_delivery
+from assaylake.model import Delivery
+from assaylake.schema import INPUT_FILES, SOURCES
+from assaylake.session import build_session
+from assaylake.sources.exports import write_tsv
+from assaylake.sources.store import StudyStore
+from assaylake.sources.text_files import read_delivery
+from assaylake.streaming.matrices import stream_matrices, stream_range_alerts
+from assaylake.streaming.monitor import stream_delivery_monitor
+from assaylake.streaming.runner import Inbox
+from assaylake.streaming.samples import stream_sample_completion, stream_samples
+from assaylake.streaming.subjects import stream_subject_history
+
+# The customary names of a delivery's five files, used when no source is named.
+STANDARD_FILE_NAMES = {
+    "subjects": "Subject.csv",
+    "transcriptome": "HMP_transcriptome_abundance.tsv",
+    "proteome": "HMP_proteome_abundance.tsv",
+    "metabolome": "HMP_metabolome_abundance.tsv",
+    "annotations": "HMP_metabolome_annotation.csv",
+}
+
+STREAMS = {
+    "matrices": stream_matrices,
+    "samples": stream_samples,
+    "subject_history": stream_subject_history,
+    "delivery_monitor": stream_delivery_monitor,
+    "sample_completion": stream_sample_completion,
+    "range_alerts": stream_range_alerts,
+}
+
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one action, show its result unless it was written, and return the exit status."""
+    arguments = _parser().parse_args(argv)
+    try:
+        result = _perform(build_session(), arguments)
+    except StudyError as error:
+        print(f"assaylake: {error}", file=sys.stderr)
+        return 1
+    if result is not None and arguments.output is None:
+        result.show(arguments.show, truncate=False)
+    return 0
+
+
+def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame | None:
+    """Run one action in an existing session and return its result, if it has one."""
+    return _perform(spark, _parser().parse_args(argv))
+
+
+def _perform(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    result = arguments.perform(spark, arguments)
+    if result is not None and arguments.output is not None:
+        if arguments.format == "tsv":
+            write_tsv(result, arguments.output)
+        else:
+            result.write.parquet(arguments.output)
+    return result
+
+
+def _create(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    StudyStore.create(spark, arguments.study)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = StudyStore(spark, arguments.study)
+    if arguments.steps is None:
+        delivery = _delivery(spark, arguments, _next_file_id(store))
+        load_delivery(store, delivery, arguments.mode, arguments.strict)
+    else:
+        load_in_steps(store, _delivery(spark, arguments), arguments.steps, strict=arguments.strict)
+    return load_report(store.snapshot())
+
+
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = StudyStore(spark, arguments.study)
+    merge_delivery(store, _delivery(spark, arguments, _next_file_id(store)))
+    return load_report(store.snapshot())
+
+
+def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    delivery = _delivery(spark, arguments)
+    paths = delivery.files.select("file_id", "file_path")
+    return validate_delivery(delivery).join(paths, "file_id").orderBy("status", "file_id")
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    chosen = {field.name: getattr(arguments, field.name) for field in dataclasses.fields(Parameters)}
+    study = StudyStore(spark, arguments.study).snapshot().study()
+    return answer(study, arguments.number, Parameters(**chosen))
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return plans.by_name()[arguments.job](spark, arguments.tables)
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inbox = Inbox(arguments.inbox, arguments.every)
+    STREAMS[arguments.stream](StudyStore(spark, arguments.study), inbox).awaitTermination()
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = StudyStore(spark, arguments.study)
+    store.compact(*MERGED_TABLES)
+    return spark.createDataFrame([(folder,) for folder in store.unused_folders()], "unused_folder string")
+
+
+def _delivery(spark: SparkSession, arguments: argparse.Namespace, first_file_id: int = 1) -> Delivery:
+    named = {source: paths for source in SOURCES if (paths := getattr(arguments, source))}
+    standard = {source: f"{arguments.folder}/{name}" for source, name in STANDARD_FILE_NAMES.items()}
+    announced = None
+    if arguments.announced is not None:
+        announced = spark.read.schema("source string, file_path string").parquet(arguments.announced)
+    return read_delivery(spark, named or standard, announced, first_file_id)
+
+
+def _next_file_id(store: StudyStore) -> int:
+    return (store.read(INPUT_FILES).agg(F.max("file_id")).first()[0] or 0) + 1
+
+
+def _parser() -> argparse.ArgumentParser:
+    study = argparse.ArgumentParser(add_help=False)
+    study.add_argument("study", help="the study's location")
+
+    files = argparse.ArgumentParser(add_help=False)
+    for source in SOURCES:
+        files.add_argument(f"--{source}", nargs="+", metavar="PATH", help="files, folders or globs")
+    files.add_argument("--folder", default=".", help="where the five standard files are, if none is named")
+    files.add_argument("--announced", metavar="TABLE", help="Parquet list of expected source and file_path")
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
+    result.add_argument("--format", choices=["tsv", "parquet"], default="tsv")
+    result.add_argument("--show", type=int, default=50, metavar="N", help="rows to show without --output")
+
+    parser = argparse.ArgumentParser("assaylake", description="Load, check and query a cohort study.")
+    actions = parser.add_subparsers(required=True, metavar="action")
+
+    def add(name: str, perform: Action, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        action = actions.add_parser(name, help=purpose, description=purpose, parents=parents)
+        action.set_defaults(perform=perform)
+        return action
+
+    add("create", _create, "create an empty study", study)
+    add("validate", _validate, "check raw files without loading them", files, result)
+
+    load = add("load", _load, "load raw files", study, files, result)
+    load.add_argument("--strict", action="store_true", help="load nothing if a line is malformed")
+    manner = load.add_mutually_exclusive_group()
+    manner.add_argument("--mode", choices=LOAD_MODES, default="error", help="what to do if the study holds rows")
+    manner.add_argument("--steps", type=int, help="commit in this many steps; run again to carry on")
+
+    add("merge", _merge, "merge corrected raw files, the newest winning", study, files, result)
+
+    query = add("query", _query, "answer one of the nine standard questions", study, result)
+    query.add_argument("number", type=int, choices=list(QUESTIONS))
+    for field in dataclasses.fields(Parameters):
+        kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
+        query.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
+
+    job = add("run", _run, "run a named job", result)
+    job.add_argument("job", choices=sorted(plans.by_name()), metavar="job", help="one of: %(choices)s")
+    job.add_argument("tables", help="a study's location, or a folder of <table>.parquet")
+
+    watch = add("watch", _watch, "keep tables up to date as lines arrive", study)
+    watch.add_argument("stream", choices=list(STREAMS))
+    watch.add_argument("inbox", help="the folder in which Parquet files of lines arrive")
+    watch.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: stop when done")
+
+    add("compact", _compact, "rewrite merged tables, and list the folders no longer in use", study, result)
+    return parser
