@@ -111,10 +111,9 @@ def score(location: str, measurements: DataFrame, samples: DataFrame) -> DataFra
 
 def _folds(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
     """Deal the labelled subjects out in a random order, so that fold sizes differ by one at most."""
-    deck = rows.where(F.col("label").isNotNull()).select(
-        "subject_id", F.lit(0).alias("deck"), F.xxhash64(F.lit(seed), "subject_id").alias("lot")
-    )
-    dealt = with_running(deck, Grouping.measure(deck, ["deck"]), ["lot", "subject_id"], turn=row_number())
+    lot = F.xxhash64(F.lit(seed), "subject_id").alias("lot")
+    deck = rows.where(F.col("label").isNotNull()).select("subject_id", lot)
+    dealt = with_running(deck, Grouping.measure(deck, []), ["lot", "subject_id"], turn=row_number())
     return dealt.select("subject_id", ((F.col("turn") - 1) % n_folds + 1).cast("int").alias("fold"))
 
 
@@ -156,8 +155,7 @@ def _fit_linear(training: DataFrame, width: int) -> LinearModel:
 
 def _classification_quality(held_out: DataFrame) -> DataFrame:
     """The area under the ROC curve from the rank sum of the positives, and the Brier score."""
-    everyone = held_out.withColumn("everyone", F.lit(0))
-    ranked = with_mean_ranks(everyone, Grouping.measure(everyone, ["everyone"]), rank="predicted")
+    ranked = with_mean_ranks(held_out, Grouping.measure(held_out, []), rank="predicted")
     label, n_positive = F.col("label"), F.sum("label")
     wins = F.sum(label * F.col("rank")) - n_positive * (n_positive + 1) / 2
     return ranked.agg(

@@ -173,4 +173,4 @@ def _by_segment(
         name: running.combine(running.within(window), F.col(received[name]))
         for name, running in columns.items()
     }
-    return segmented.join(carried, segment).withColumns(combined).drop(*received.values())
+    return segmented.join(carried, segment).withColumns(combined).drop(_SEGMENT, *received.values())

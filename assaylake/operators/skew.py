@@ -30,7 +30,8 @@ class Grouping:
 
     ``Grouping.measure`` looks at the data. ``Grouping(keys)`` states that no group is heavy, for
     groups that are bounded by construction. Either way results are the same; only the balance of
-    the work depends on it. Keys must not be null; wrap nullable ones in a struct.
+    the work depends on it. Keys must not be null; wrap nullable ones in a struct. Without keys, the
+    whole table is one group.
     """
 
     keys: tuple[str, ...]
@@ -44,7 +45,7 @@ class Grouping:
         heavy = materialize(
             rows.select(*keys)
             .sample(sampled_limit / limit, seed=0)
-            .groupBy(F.xxhash64(*keys).alias(_GROUP_HASH))
+            .groupBy(_hash_of(keys).alias(_GROUP_HASH))
             .agg(F.ceil(F.count("*") / sampled_limit).cast("int").alias(PARTS))
             .where(F.col(PARTS) > 1)
         )
@@ -56,13 +57,15 @@ class Grouping:
             return rows.withColumn(PARTS, F.lit(1))
         heavy = F.broadcast(self.heavy) if fits_broadcast(self.heavy) else self.heavy
         return (
-            rows.withColumn(_GROUP_HASH, F.xxhash64(*self.keys))
+            rows.withColumn(_GROUP_HASH, _hash_of(self.keys))
             .join(heavy, _GROUP_HASH, "left")
             .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
         )
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the light groups and those of the heavy groups."""
+        if not self.keys and self.heavy is not None:
+            return rows.limit(0), rows
         marked = self.with_parts(rows)
         is_heavy = F.col(PARTS) > 1
         return marked.where(~is_heavy).drop(PARTS), marked.where(is_heavy).drop(PARTS)
@@ -127,6 +130,11 @@ def each_part(n_parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_parts - 1))
 
 
+def _hash_of(keys: Sequence[str]) -> Column:
+    """Stands for a group in a fixed size. A collision only makes a light group count as heavy."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
     if isinstance(kind, StringType):

@@ -108,8 +108,7 @@ def _sort_out_missing(
 
 
 def _number_files(files: DataFrame, first_file_id: int) -> DataFrame:
-    listed = materialize(files.distinct().withColumn("delivery", F.lit(0)))
-    whole = Grouping.measure(listed, ["delivery"])
-    numbered = with_running(listed, whole, ["file_path", "source"], place=row_number())
+    listed = materialize(files.distinct())
+    numbered = with_running(listed, Grouping.measure(listed, []), ["file_path", "source"], place=row_number())
     file_id = F.col("place") + (first_file_id - 1)
     return materialize(numbered.withColumn("file_id", file_id).select(*INPUT_FILES.columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name}: {actual[row:row + 1].to_pylist()} != {expected[row:row + 1].to_pylist()}")
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     return in_order(map(tuple, rows.collect()))
