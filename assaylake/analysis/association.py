@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.analysis.cohort import finite_measures
-from assaylake.analysis.levels import SERIES, levels_of, measurements_with_samples, subject_values
+from assaylake.analysis.levels import (
+    SERIES,
+    levels_of,
+    measurements_with_samples,
+    samples_with_subjects,
+    subject_values,
+)
 from assaylake.functions.distributions import t_two_sided_p
 from assaylake.functions.numbers import MIN_SD, indicator, is_finite, ratio_unless_flat
 from assaylake.operators.ordered import group_size, row_number, running_min, with_mean_ranks, with_running
-from assaylake.operators.quantiles import LOWER_MIDDLE, order_statistics
+from assaylake.operators.quantiles import lower_medians
 from assaylake.operators.regression import least_squares, scatter, scatter_matrix
 from assaylake.operators.skew import Grouping
 from assaylake.schema import ENTITY, MEASURES
@@ -81,9 +87,9 @@ def clinical_rank_correlation(
     measurements: DataFrame, samples: DataFrame, subjects: DataFrame, min_pairs: int = 10
 ) -> DataFrame:
     """Spearman's correlation, across subjects, of each entity's median abundance with each measure."""
-    owners = samples.select("sample_id", "subject_id")
+    owners = samples_with_subjects(samples.select("sample_id", "subject_id"), subjects.select("subject_id"))
     runs = measurements_with_samples(measurements.where(is_finite("abundance")), owners)
-    values = order_statistics(runs, Grouping.measure(runs, SERIES), F.col("abundance"), value=LOWER_MIDDLE)
+    values = lower_medians(runs, SERIES, ["subject_id"], "abundance").withColumnRenamed("abundance", "value")
     pairs = (
         materialize(values.join(subjects, "subject_id").select(*ENTITY, "value", *MEASURES))
         .select(*ENTITY, "value", finite_measures())

@@ -9,8 +9,7 @@ from assaylake.analysis.levels import measurements_with_samples, samples_with_su
 from assaylake.functions.numbers import finite, floor_to_multiple, is_finite
 from assaylake.operators.nearest import nearest_points
 from assaylake.operators.ordered import top_rows
-from assaylake.operators.quantiles import medians
-from assaylake.operators.skew import Grouping
+from assaylake.operators.quantiles import medians_of_repeated_values
 from assaylake.schema import CELL, LAYERS, MEASURES, SUBJECTS
 
 FACTORS = ("race", "sex", "insulin_status")
@@ -26,20 +25,17 @@ def finite_measures() -> Column:
 
 def cohort_characteristics(subjects: DataFrame) -> DataFrame:
     """The usual first table of a study: each measure, overall and by each factor."""
-
-    def group(factor: str, value: Column) -> Column:
-        return F.struct(F.lit(factor).alias("factor"), value.alias("group_value"))
-
-    everyone = group("all", F.lit(None).cast("string"))
-    groups = F.array(everyone, *(group(factor, F.col(factor)) for factor in FACTORS))
+    groups = [F.struct(F.lit(name).alias("factor"), F.col(name).alias("group_value")) for name in ["all", *FACTORS]]
     # A row without a subject keeps the whole cohort listed when it is empty.
-    nobody = subjects.sparkSession.range(1).select(everyone.alias("group"))
+    nobody = subjects.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("factor"))
     values = (
-        subjects.select("subject_id", *MEASURES, F.explode(groups).alias("group"))
+        subjects.withColumn("all", F.lit(None).cast("string"))
+        .select("subject_id", *MEASURES, F.inline(F.array(*groups)))
         .unionByName(nobody, allowMissingColumns=True)
-        .select("subject_id", "group", finite_measures())
+        .select("*", finite_measures())
+        .withColumns({"is_known": F.isnotnull("group_value"), "label": F.coalesce("group_value", F.lit(""))})
     )
-    keys, value = ["group", "measure"], F.col("clinical_value")
+    keys, value = ["factor", "is_known", "label", "measure"], F.col("clinical_value")
     moments = values.groupBy(*keys).agg(
         F.count("subject_id").alias("n_subjects"),
         F.count(value).alias("n_values"),
@@ -48,9 +44,10 @@ def cohort_characteristics(subjects: DataFrame) -> DataFrame:
         F.avg(value).alias("mean_value"),
         F.stddev_samp(value).alias("sd_value"),
     )
-    middle = medians(values, Grouping.measure(values, keys), value, "median_value").drop("n_values")
+    middle = medians_of_repeated_values(values, keys, value, "median_value")
     statistics = ["n_subjects", "n_values", "min_value", "max_value", "mean_value", "median_value", "sd_value"]
-    return moments.join(middle, keys, "left").select("group.*", "measure", *statistics)
+    group_value = F.when(F.col("is_known"), F.col("label")).alias("group_value")
+    return moments.join(middle, keys, "left").select("factor", group_value, "measure", *statistics)
 
 
 def subject_layer_coverage(subjects: DataFrame, samples: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -69,19 +69,20 @@ def subject_values(levels: DataFrame, samples: DataFrame, subjects: DataFrame) -
     return series.agg(F.avg("level").alias("value"))
 
 
+def with_layer_sizes(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``n_layer_samples``, the number of samples that have any of ``cells`` in the row's layer."""
+    one_row_per_layer = cells.groupBy("layer").agg(F.count_distinct("sample_id").alias("n_layer_samples"))
+    return rows.join(F.broadcast(one_row_per_layer), "layer")
+
+
 def common_entities(cells: DataFrame, *aggregates: Column, prevalence: float = 0.5) -> DataFrame:
     """The entities with a row for at least that share of the samples that have any in the layer.
 
     ``cells`` holds amounts or levels and is read twice. Gives ``n_samples``, ``n_layer_samples``
     and the given aggregates over the entity's rows.
     """
-    per_layer = cells.groupBy("layer").agg(F.count_distinct("sample_id").alias("n_layer_samples"))
-    return (
-        cells.groupBy(*ENTITY)
-        .agg(F.count("*").alias("n_samples"), *aggregates)
-        .join(per_layer, "layer")
-        .where(F.col("n_samples") >= prevalence * F.col("n_layer_samples"))
-    )
+    entities = with_layer_sizes(cells.groupBy(*ENTITY).agg(F.count("*").alias("n_samples"), *aggregates), cells)
+    return entities.where(F.col("n_samples") >= prevalence * F.col("n_layer_samples"))
 
 
 @dataclass(frozen=True)

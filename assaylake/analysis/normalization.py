@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from assaylake.analysis.levels import amounts_of, common_entities, levels_of
 from assaylake.functions.numbers import is_finite, log_level
 from assaylake.operators.ordered import mean_rank
-from assaylake.operators.quantiles import LOWER_MIDDLE, medians, order_statistics
-from assaylake.operators.skew import Grouping, each_part, lookup
+from assaylake.operators.quantiles import lower_medians, medians
+from assaylake.operators.skew import Grouping, each_part, finest_first, lookup
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
@@ -52,17 +52,13 @@ def quantile_normalize(measurements: DataFrame, n_grid_points: int = 101) -> Dat
     Samples hold different numbers of entities, so their quantile curves are averaged on a common
     grid. Repeated runs are first reduced to their (lower) median.
     """
-    values = measurements.where(is_finite("abundance"))
-    runs = Grouping.measure(values, CELL)
-    cells = materialize(order_statistics(values, runs, F.col("abundance"), abundance=LOWER_MIDDLE))
-    n_entities = F.count("*").over(Window.partitionBy(*ASSAY))
+    cells = lower_medians(measurements.where(is_finite("abundance")), CELL, ASSAY, "abundance")
+    n_entities = F.count("*").over(Window.partitionBy(*finest_first(ASSAY)))
     quantile = F.coalesce(F.try_divide(mean_rank(ASSAY, "abundance") - 1, n_entities - 1), F.lit(0.5))
-    one_curve_per_layer = F.broadcast(materialize(_mean_curves(cells, n_grid_points)))
-    return (
-        cells.withColumn("quantile", quantile)
-        .join(one_curve_per_layer, "layer")
-        .select(*CELL, "abundance", _interpolate("curve", F.col("quantile")).alias("normalized"))
-    )
+    placed = materialize(cells.withColumn("quantile", quantile))
+    one_curve_per_layer = F.broadcast(materialize(_mean_curves(placed, n_grid_points)))
+    normalized = _interpolate("curve", F.col("quantile")).alias("normalized")
+    return placed.join(one_curve_per_layer, "layer").select(*CELL, "abundance", normalized)
 
 
 def median_polish(measurements: DataFrame, n_sweeps: int = 5) -> DataFrame:
@@ -99,7 +95,7 @@ def _with_effects(levels: DataFrame, effects: DataFrame | None, keys: tuple[str,
 def _mean_curves(cells: DataFrame, n_grid_points: int) -> DataFrame:
     """Per layer, the mean of its samples' quantile curves as an array over the grid."""
     means = (
-        cells.groupBy(*ASSAY)
+        cells.groupBy(*finest_first(ASSAY))
         .agg(F.sort_array(F.collect_list("abundance")).alias("curve"))
         .withColumn("point", each_part(F.lit(n_grid_points)))
         .groupBy("layer", "point")

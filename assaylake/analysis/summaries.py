@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import SERIES, common_entities, levels_of, measurements_with_samples
+from assaylake.analysis.levels import SERIES, common_entities, levels_of, measurements_with_samples, with_layer_sizes
 from assaylake.functions.numbers import finite, is_finite, is_present
 from assaylake.operators.ordered import top_rows
 from assaylake.operators.quantiles import order_statistics, tail_ranks
@@ -21,27 +21,19 @@ _DISTINCT_SKETCH_BITS = 13
 def entity_summary(measurements: DataFrame) -> DataFrame:
     """Per entity, in what share of its layer's samples it is detected, and how its values spread."""
     value = F.col("value")
-    per_layer = measurements.groupBy("layer").agg(F.count_distinct("sample_id").alias("n_layer_samples"))
-    spread = {"min": F.min, "max": F.max, "mean": F.avg, "sd": F.stddev_samp}
-    return (
+    spread = {"min_abundance": F.min, "max_abundance": F.max, "mean_abundance": F.avg, "sd_abundance": F.stddev_samp}
+    entities = (
         measurements.withColumn("value", finite("abundance"))
         .groupBy(*ENTITY)
         .agg(
             F.count("*").alias("n_rows"),
             F.count(value).alias("n_finite"),
             F.count_distinct(F.when(value > 0, F.col("sample_id"))).alias("n_detected"),
-            *(statistic(value).alias(f"{name}_abundance") for name, statistic in spread.items()),
-        )
-        .join(per_layer, "layer")
-        .select(
-            *ENTITY,
-            "n_rows",
-            "n_finite",
-            "n_detected",
-            (F.col("n_detected") / F.col("n_layer_samples")).alias("detection_rate"),
-            *(f"{name}_abundance" for name in spread),
+            *(statistic(value).alias(name) for name, statistic in spread.items()),
         )
     )
+    rate = (F.col("n_detected") / F.col("n_layer_samples")).alias("detection_rate")
+    return with_layer_sizes(entities, measurements).select(*ENTITY, "n_rows", "n_finite", "n_detected", rate, *spread)
 
 
 def subject_entity_maxima(measurements: DataFrame, samples: DataFrame) -> DataFrame:

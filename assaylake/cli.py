@@ -29,6 +29,7 @@ from assaylake.streaming.monitor import stream_delivery_monitor
 from assaylake.streaming.runner import Inbox
 from assaylake.streaming.samples import stream_sample_completion, stream_samples
 from assaylake.streaming.subjects import stream_subject_history
+from assaylake.workspace import discard_intermediate_tables
 
 # The customary names of a delivery's five files, used when no source is named.
 STANDARD_FILE_NAMES = {
@@ -54,14 +55,17 @@ Action = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one action, show its result unless it was written, and return the exit status."""
     arguments = _parser().parse_args(argv)
+    spark = build_session()
     try:
-        result = _perform(build_session(), arguments)
+        result = _perform(spark, arguments)
+        if result is not None and arguments.output is None:
+            result.show(arguments.show, truncate=False)
+        return 0
     except StudyError as error:
         print(f"assaylake: {error}", file=sys.stderr)
         return 1
-    if result is not None and arguments.output is None:
-        result.show(arguments.show, truncate=False)
-    return 0
+    finally:
+        discard_intermediate_tables(spark)
 
 
 def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame | None:

@@ -21,7 +21,7 @@ from assaylake.functions.text import (
 )
 from assaylake.ingest.quarantine import BAD_SAMPLE_ID, TOO_MANY_CELLS, Outcome, as_rejects
 from assaylake.operators.keys import absent_from, first_per_key
-from assaylake.operators.records import accepted, body_lines, cast_or_drop_cell, header_lines, refuse
+from assaylake.operators.records import accepted, body_lines, cast_or_drop_cell, evaluated_once, header_lines, refuse
 from assaylake.operators.reshape import melt
 from assaylake.operators.skew import lookup
 from assaylake.schema import ASSAY, LOAD_ORDER, MEASUREMENTS, SAMPLES, VISITS
@@ -37,9 +37,8 @@ def matrix_headers(lines: DataFrame) -> DataFrame:
 
 def judge_sample_ids(lines: DataFrame) -> DataFrame:
     """Each body line with its ``sample_id``, and a ``reason`` if that is malformed."""
-    named = body_lines(lines).withColumns(
-        {"source": F.col("layer"), "sample_id": first_field(strip_matrix_line("line"))}
-    )
+    stripped = body_lines(lines).withColumn("stripped", evaluated_once(strip_matrix_line("line")))
+    named = stripped.withColumns({"source": F.col("layer"), "sample_id": first_field("stripped")})
     return refuse(named, ~is_sample_id("sample_id"), BAD_SAMPLE_ID)
 
 
@@ -50,10 +49,9 @@ def judge_matrix_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     """
     if headers is None:
         headers = materialize(matrix_headers(lines))
-    stripped = strip_matrix_line("line")
-    labelled = lookup(judge_sample_ids(lines), headers.select("file_id", "labels"), ["file_id"], "left")
-    too_long = occurrences(stripped, "\t") > F.coalesce(F.array_size("labels"), F.lit(-1))
-    return refuse(labelled, too_long, TOO_MANY_CELLS).withColumn("cells", later_fields(stripped))
+    labelled = judge_sample_ids(lookup(body_lines(lines), headers.select("file_id", "labels"), ["file_id"], "left"))
+    too_long = occurrences("stripped", "\t") > F.coalesce(F.array_size("labels"), F.lit(-1))
+    return refuse(labelled, too_long, TOO_MANY_CELLS).withColumn("cells", later_fields("stripped"))
 
 
 def measurements_of(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -11,8 +11,9 @@ from assaylake.functions.numbers import finite
 from assaylake.ingest.load import Loaded
 from assaylake.ingest.matrices import samples_of
 from assaylake.ingest.merge import ANNOTATION_ORIGINS, RUN_ORIGINS
-from assaylake.ingest.subjects import split_subject_lines
+from assaylake.ingest.subjects import judge_subject_lines
 from assaylake.model import Delivery, Study
+from assaylake.operators.records import accepted
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
 from assaylake.schema import ANNOTATIONS, ASSAY, LAYERS, LOAD_ORDER, MEASUREMENTS, REJECTS, SUBJECTS
@@ -49,7 +50,7 @@ def append_report(before: Snapshot, delivery: Delivery, loaded: Loaded, after: S
     def with_keys(subjects: DataFrame, samples: DataFrame) -> Study:
         return Study(subjects, samples, samples, loaded.measurements, loaded.annotations)
 
-    delivered_subjects, _ = split_subject_lines(delivery.subject_lines)
+    delivered_subjects = accepted(judge_subject_lines(delivery.subject_lines)).select(*SUBJECTS.key).distinct()
     stages = {
         "n_before": before.study(),
         "n_incoming": with_keys(delivered_subjects, samples_of(delivery.matrix_lines)),

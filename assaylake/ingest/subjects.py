@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.ingest.quarantine import DUPLICATE_KEY, Outcome, as_rejects
-from assaylake.operators.keys import enforce_primary_key
-from assaylake.operators.records import accepted, bind_fields, cast_or_refuse, null_sentinels
-from assaylake.schema import LOAD_ORDER, MEASURES, SUBJECTS
+from assaylake.operators.keys import absent_from, enforce_primary_key
+from assaylake.operators.records import accepted, bind_fields, cast_or_refuse, null_sentinels, refuse
+from assaylake.schema import LOAD_ORDER, MEASURES, REJECTS, SUBJECTS
 from assaylake.sources.store import Transaction
 
 # The token by which a subject file says that a column's value is not known.
@@ -31,19 +31,21 @@ def judge_subject_lines(lines: DataFrame) -> DataFrame:
     return cast_or_refuse(null_sentinels(subject_fields(lines), MISSING_VALUE_TOKENS), MEASURES)
 
 
-def split_subject_lines(lines: DataFrame, stored: DataFrame | None = None) -> Outcome:
-    """The subjects that the lines add to ``stored``, and the rejects.
-
-    An id goes to its first valid line; an invalid line claims none.
-    """
+def subject_rejects(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The lines that are invalid, or whose id is stored or claimed by an earlier valid line."""
     judged = judge_subject_lines(lines)
-    valid = judged.where(F.col("reason").isNull())
-    first, later = enforce_primary_key(valid, SUBJECTS.key, LOAD_ORDER, stored)
-    duplicates = later.withColumn("reason", F.lit(DUPLICATE_KEY))
-    subjects = accepted(first).select(*SUBJECTS.columns, *LOAD_ORDER)
-    return Outcome(subjects, as_rejects(judged).unionByName(as_rejects(duplicates)))
+    claims = accepted(judged).select(*SUBJECTS.key, *LOAD_ORDER)
+    return _all_but(judged, enforce_primary_key(claims, SUBJECTS.key, LOAD_ORDER, stored))
 
 
 def load_subjects(transaction: Transaction, lines: DataFrame) -> Outcome:
-    """Insert the subjects that are not stored yet, and quarantine the other lines."""
-    return split_subject_lines(lines, transaction.read(SUBJECTS)).append_to(transaction, SUBJECTS)
+    """Insert each unknown subject from its first valid line, and quarantine all other lines."""
+    judged = judge_subject_lines(lines)
+    valid = accepted(judged).select(*SUBJECTS.columns, *LOAD_ORDER)
+    new = enforce_primary_key(valid, SUBJECTS.key, LOAD_ORDER, transaction.read(SUBJECTS))
+    subjects = transaction.append(SUBJECTS, new)
+    return Outcome(subjects, transaction.append(REJECTS, _all_but(judged, subjects)))
+
+
+def _all_but(judged: DataFrame, kept: DataFrame) -> DataFrame:
+    return as_rejects(refuse(absent_from(judged, kept, LOAD_ORDER), F.lit(True), DUPLICATE_KEY))

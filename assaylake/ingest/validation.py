@@ -9,7 +9,7 @@ from assaylake.errors import DeliveryInvalid
 from assaylake.ingest.annotations import judge_annotation_lines
 from assaylake.ingest.matrices import judge_matrix_lines
 from assaylake.ingest.quarantine import as_rejects, missing_files
-from assaylake.ingest.subjects import split_subject_lines
+from assaylake.ingest.subjects import subject_rejects
 from assaylake.model import Delivery
 from assaylake.operators.records import BAD_NUMBER
 from assaylake.operators.reshape import union_all
@@ -17,10 +17,9 @@ from assaylake.operators.reshape import union_all
 
 def refused_lines(delivery: Delivery, stored_subjects: DataFrame | None = None) -> DataFrame:
     """Every line that a load would refuse, with the first reason that applies."""
-    _, subject_rejects = split_subject_lines(delivery.subject_lines, stored_subjects)
     return union_all(
         [
-            subject_rejects,
+            subject_rejects(delivery.subject_lines, stored_subjects),
             as_rejects(judge_matrix_lines(delivery.matrix_lines)),
             as_rejects(judge_annotation_lines(delivery.annotation_lines)),
         ]

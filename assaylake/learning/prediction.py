@@ -140,7 +140,7 @@ def _fit_logistic(training: DataFrame, width: int) -> LinearModel:
     n_subjects, n_positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not width or n_positive in (0, n_subjects):
         return LinearModel(math.log((n_positive + 1) / (n_subjects - n_positive + 1)), np.zeros(width))
-    model = LogisticRegression(regParam=_LOGISTIC_PENALTY * width / n_subjects, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=_LOGISTIC_PENALTY * width / n_subjects, tol=1e-3).fit(training)
     return LinearModel(model.intercept, model.coefficients.toArray())
 
 

@@ -29,15 +29,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 
 def enforce_primary_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that claim a key not yet taken, and the duplicates.
+) -> DataFrame:
+    """The rows that claim a key: the first of each key that is not stored already.
 
-    ``order`` must identify a row. The duplicates are found by joining on it, where no key is hot.
+    To list the others, take the rows ``absent_from`` these by ``order``, where no key is hot.
     """
-    kept = first_per_key(rows, keys, order)
-    if stored is not None:
-        kept = absent_from(kept, stored, keys)
-    return kept, absent_from(rows, kept, order)
+    first = first_per_key(rows, keys, order)
+    return first if stored is None else absent_from(first, stored, keys)
 
 
 def orphans(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake import settings
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import Grouping, finest_first, lookup
 from assaylake.workspace import materialize
 
 _SEGMENT = "_segment"
@@ -63,16 +63,21 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
-def group_size() -> Running:
-    """The number of rows in the group."""
+def group_sum(value: Column) -> Running:
+    """The sum over the whole group."""
     return Running(
-        within=lambda window: F.count("*").over(window.rowsBetween(*_WHOLE)),
-        summary=lambda _: F.count("*"),
+        within=lambda window: F.sum(value).over(window.rowsBetween(*_WHOLE)),
+        summary=lambda _: F.sum(value),
         across=lambda summary, window: F.sum(summary).over(window.rowsBetween(*_WHOLE)),
         combine=lambda _, received: received,
     )
 
 
+def group_size() -> Running:
+    """The number of rows in the group."""
+    return group_sum(F.lit(1))
+
+
 def first_value(value: Column) -> Running:
     """The value in the group's first row."""
     return Running(
@@ -107,7 +112,7 @@ def with_running(
     rows: DataFrame, grouping: Grouping, order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add window columns. ``order`` ascends, nulls first, and must not tie within a group."""
-    window = Window.partitionBy(*grouping.keys).orderBy(*order)
+    window = Window.partitionBy(*finest_first(grouping.keys)).orderBy(*order)
     plain = {name: running.within(window) for name, running in columns.items()}
     if grouping.heavy is None:
         return rows.withColumns(plain)
@@ -133,7 +138,7 @@ def with_mean_ranks(rows: DataFrame, grouping: Grouping, **ranked: str) -> DataF
 
 def mean_rank(keys: Sequence[str], column: str) -> Column:
     """The mean rank as a plain window, for groups that are known to be small."""
-    window = Window.partitionBy(*keys).orderBy(column)
+    window = Window.partitionBy(*finest_first(keys)).orderBy(column)
     return (F.rank().over(window) + F.count("*").over(window)) / 2
 
 
@@ -145,7 +150,7 @@ def top_rows(
     Spark applies the limit inside every map task as well, so a hot group sends only ``k`` rows
     per task into the shuffle.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*finest_first(keys)).orderBy(*order)
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= k)
 
 

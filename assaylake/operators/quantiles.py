@@ -8,15 +8,15 @@ lets the map side collapse the group to a few counts, in which a running sum fin
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake import settings
-from assaylake.operators.ordered import running_sum, with_running
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.ordered import group_size, group_sum, row_number, running_sum, with_running
+from assaylake.operators.skew import Grouping, colocate, finest_first, lookup
 from assaylake.workspace import materialize
 
 _SKETCH_ACCURACY = 2000
@@ -50,9 +50,7 @@ def order_statistics(rows: DataFrame, grouping: Grouping, value: Column, /, **ra
     if grouping.heavy is None:
         return _by_sorting(values, grouping.keys, ranks)
     light, heavy = grouping.split(values)
-    return _by_sorting(light, grouping.keys, ranks).unionByName(
-        _by_counting(heavy, grouping.keys, ranks)
-    )
+    return _by_sorting(light, grouping.keys, ranks).unionByName(_by_bracketing(heavy, grouping.keys, ranks))
 
 
 def medians(rows: DataFrame, grouping: Grouping, value: Column, name: str) -> DataFrame:
@@ -61,11 +59,31 @@ def medians(rows: DataFrame, grouping: Grouping, value: Column, name: str) -> Da
     return middle.select(*grouping.keys, "n_values", _mean_of_middle().alias(name))
 
 
+def medians_of_repeated_values(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each group's median in a single scan, which is the better way if most values are ties."""
+    return _by_counting(_values(rows, keys, value), keys, _MIDDLE).select(*keys, _mean_of_middle().alias(name))
+
+
+def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str) -> DataFrame:
+    """Reduce a non-null column to its lower middle value per key, for keys that mostly have few rows.
+
+    The result is partitioned by ``together``, some of the keys.
+    """
+
+    def shrink(heavy: DataFrame) -> DataFrame:
+        middle = order_statistics(heavy, Grouping.measure(heavy, keys), F.col(column), **{column: LOWER_MIDDLE})
+        return middle.drop("n_values")
+
+    colocated = colocate(rows.select(*keys, column), together, shrink)
+    placed = with_running(colocated, Grouping(tuple(keys)), [column], _place=row_number(), _size=group_size())
+    return placed.where(F.col("_place") == LOWER_MIDDLE.of_size(F.col("_size"))).select(*keys, column)
+
+
 def with_median_and_spread(rows: DataFrame, grouping: Grouping, column: str) -> DataFrame:
     """Give each row its group's ``n_values``, ``median`` and median absolute deviation ``mad``."""
     keys = grouping.keys
     deviation = F.abs(F.col(column) - F.col("median"))
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*finest_first(keys))
 
     def by_window(light: DataFrame) -> DataFrame:
         centred = light.withColumns(
@@ -74,7 +92,7 @@ def with_median_and_spread(rows: DataFrame, grouping: Grouping, column: str) ->
         return centred.withColumn("mad", F.median(deviation).over(group))
 
     def by_lookup(heavy: DataFrame, value: Column, name: str) -> DataFrame:
-        middle = _by_counting(_values(heavy, keys, value), keys, _MIDDLE)
+        middle = _by_bracketing(_values(heavy, keys, value), keys, _MIDDLE)
         median = middle.select(*keys, "n_values", _mean_of_middle().alias(name))
         return lookup(heavy.drop("n_values"), materialize(median), keys, "left").fillna(0, "n_values")
 
@@ -85,7 +103,7 @@ def with_median_and_spread(rows: DataFrame, grouping: Grouping, column: str) ->
     return by_window(light).unionByName(by_lookup(centred, deviation, "mad"))
 
 
-def _values(rows: DataFrame, keys: tuple[str, ...], value: Column) -> DataFrame:
+def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     return rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
 
 
@@ -93,8 +111,8 @@ def _mean_of_middle() -> Column:
     return F.col("_lower") / 2 + F.col("_upper") / 2
 
 
-def _by_sorting(values: DataFrame, keys: tuple[str, ...], ranks: dict[str, Rank]) -> DataFrame:
-    in_order = values.groupBy(*keys).agg(
+def _by_sorting(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
+    in_order = values.groupBy(*finest_first(keys)).agg(
         F.count("*").alias("n_values"), F.sort_array(F.collect_list("_value")).alias("_sorted")
     )
     picked = [
@@ -104,23 +122,21 @@ def _by_sorting(values: DataFrame, keys: tuple[str, ...], ranks: dict[str, Rank]
     return in_order.select(*keys, "n_values", *picked)
 
 
-def _by_counting(values: DataFrame, keys: tuple[str, ...], ranks: dict[str, Rank]) -> DataFrame:
+def _by_bracketing(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
     margin = 2 / _SKETCH_ACCURACY + 4 / settings.task_rows(values.sparkSession)
     quantiles = sorted({rank.quantile for rank in ranks.values()})
     edges = [min(1.0, max(0.0, q + side * margin)) for q in quantiles for side in (-1, 1)]
-    brackets = materialize(
-        values.groupBy(*keys).agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges"),
-        )
-    )
-    counts = materialize(
-        lookup(values, brackets, keys)
-        .groupBy(*keys, "n_values", _moved_to_brackets(len(quantiles)).alias("_value"))
-        .agg(F.count("*").alias("_count"))
-    )
+    sketch = F.percentile_approx("_value", edges, _SKETCH_ACCURACY)
+    brackets = materialize(values.groupBy(*finest_first(keys)).agg(sketch.alias("_edges")))
+    moved = lookup(values, brackets, keys).withColumn("_value", _moved_to_brackets(len(quantiles)))
+    return _by_counting(moved, keys, ranks)
+
+
+def _by_counting(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
+    counts = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
+    count = F.col("_count")
     cumulative = with_running(
-        counts, Grouping.measure(counts, keys), ["_value"], _reached=running_sum(F.col("_count"))
+        counts, Grouping.measure(counts, keys), ["_value"], _reached=running_sum(count), n_values=group_sum(count)
     )
     reached, size = F.col("_reached"), F.col("n_values")
     picked = [

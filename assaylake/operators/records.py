@@ -30,6 +30,15 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator.
+
+    The optimizer copies a projected expression into every filter that depends on it, which would
+    split each line a dozen times. It does not move filters past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def refuse(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give ``reason`` to the records that meet ``condition`` and have none yet."""
     verdict = F.when(condition, reason)
@@ -50,7 +59,7 @@ def refused(records: DataFrame) -> DataFrame:
 
 def bind_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the comma-separated fields of body lines by position, whatever the header says."""
-    split = body_lines(lines).withColumn("_fields", comma_fields("line"))
+    split = body_lines(lines).withColumn("_fields", evaluated_once(comma_fields("line")))
     bound = split.withColumns({name: F.get("_fields", index) for index, name in enumerate(names)})
     return refuse(bound, F.size("_fields") != len(names), FIELD_COUNT).drop("_fields")
 

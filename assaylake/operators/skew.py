@@ -30,12 +30,12 @@ class Grouping:
 
     ``Grouping.measure`` looks at the data. ``Grouping(keys)`` states that no group is heavy, for
     groups that are bounded by construction. Either way results are the same; only the balance of
-    the work depends on it. Keys must not be null; wrap nullable ones in a struct. Without keys, the
-    whole table is one group.
+    the work depends on it. Keys must not be null. Without keys, the whole table is one group.
     """
 
     keys: tuple[str, ...]
     heavy: DataFrame | None = None
+    """A hash and the number of ``PARTS`` for each heavy group, if there is any."""
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Grouping:
@@ -49,16 +49,18 @@ class Grouping:
             .agg(F.ceil(F.count("*") / sampled_limit).cast("int").alias(PARTS))
             .where(F.col(PARTS) > 1)
         )
-        return cls(tuple(keys), None if heavy.isEmpty() else heavy)
+        size = size_in_bytes(heavy)
+        if not size:
+            return cls(tuple(keys))
+        return cls(tuple(keys), F.broadcast(heavy) if size <= settings.broadcast_bytes(rows.sparkSession) else heavy)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``PARTS``, the number of tasks that each row's group needs."""
         if self.heavy is None:
             return rows.withColumn(PARTS, F.lit(1))
-        heavy = F.broadcast(self.heavy) if fits_broadcast(self.heavy) else self.heavy
         return (
             rows.withColumn(_GROUP_HASH, _hash_of(self.keys))
-            .join(heavy, _GROUP_HASH, "left")
+            .join(self.heavy, _GROUP_HASH, "left")
             .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
         )
 
@@ -71,11 +73,10 @@ class Grouping:
         return marked.where(~is_heavy).drop(PARTS), marked.where(is_heavy).drop(PARTS)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the uncompressed table is within the broadcast limit."""
+def size_in_bytes(table: DataFrame) -> int:
+    """Measure a table uncompressed, as executors would hold it. The planner only estimates that."""
     sizes = [_bytes_of(F.col(field.name), field.dataType) for field in table.schema]
-    total = table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0]
-    return (total or 0) <= settings.broadcast_bytes(table.sparkSession)
+    return table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -87,7 +88,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    if size_in_bytes(table) <= settings.broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
     grouping = Grouping.measure(rows, keys)
     if grouping.heavy is None:
@@ -107,22 +108,39 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Col
     return lookup(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys)
 
 
+def colocate(rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partition rows by ``keys``, so that later joins, windows and aggregates on them need no shuffle.
+
+    The rows of heavy groups first go through ``shrink``, which must leave few of each group.
+    """
+    grouping = Grouping.measure(rows, keys)
+    if grouping.heavy is not None:
+        light, heavy = grouping.split(rows)
+        rows = light.unionByName(shrink(heavy))
+    return rows.repartition(*keys)
+
+
 def reduce_colocated(
     rows: DataFrame, keys: Sequence[str], together: Sequence[str], **merges: Callable[[str], Column]
 ) -> DataFrame:
-    """Reduce columns by ``keys`` and leave the result partitioned by ``together``, some of them.
+    """Reduce columns by ``keys``, and leave the result partitioned by ``together``, some of the keys.
 
-    Later joins, windows and aggregates on ``together`` then need no shuffle of their own. Heavy
-    groups are reduced once before they are brought together, so each merge must give the same
-    result when applied twice, as ``sum``, ``min`` and ``max`` do.
+    Heavy groups are reduced twice, so a merge must allow that, as ``sum``, ``min`` and ``max`` do.
     """
-    rows = rows.select(*keys, *merges)
-    aggregates = [merge(column).alias(column) for column, merge in merges.items()]
-    grouping = Grouping.measure(rows, together)
-    if grouping.heavy is not None:
-        light, heavy = grouping.split(rows)
-        rows = light.unionByName(heavy.groupBy(*keys).agg(*aggregates))
-    return rows.repartition(*together).groupBy(*keys).agg(*aggregates)
+
+    def reduce(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*(merge(column).alias(column) for column, merge in merges.items()))
+
+    return reduce(colocate(rows.select(*keys, *merges), together, reduce))
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that are listed from coarse to fine, in the order in which they sort fastest.
+
+    Windows and collecting aggregates sort by their keys, and Spark compares most rows by a prefix
+    of the first key alone.
+    """
+    return list(reversed(keys))
 
 
 def each_part(n_parts: Column) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from assaylake.operators.skew import finest_first
+
 # Receives a group's name and a matrix with one row per vector.
 Kernel = Callable[[str, np.ndarray], np.ndarray]
 
@@ -25,7 +27,7 @@ def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column) ->
     A row with a null position adds no value but still gives its key a vector.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
-    packed = rows.groupBy(*keys).agg(F.collect_list(entry).alias("_entries"))
+    packed = rows.groupBy(*finest_first(keys)).agg(F.collect_list(entry).alias("_entries"))
     held = F.col("_entries.position")
     lacking = F.array_except(F.slice(F.sequence(F.lit(0), width), 2, width), held)
     padded = F.arrays_zip(F.concat(held, lacking).alias("position"), F.col("_entries.value").alias("value"))
@@ -61,7 +63,7 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("value").alias("value"))
     )
     entry = F.when(F.col("index").isNotNull(), F.struct("index", "value"))
-    return sums.groupBy(*keys).agg(
+    return sums.groupBy(*finest_first(keys)).agg(
         F.max("n").alias("n_vectors"), F.sort_array(F.collect_list(entry))["value"].alias("total")
     )
 

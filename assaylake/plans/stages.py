@@ -36,7 +36,8 @@ def cast_or_drop_row(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid subject line, and whether it is the one that claims its id."""
     valid = cast_or_drop_row(spark, folder).select(*LOAD_ORDER, "subject_id")
-    kept, duplicates = keys.enforce_primary_key(valid, SUBJECTS.key, LOAD_ORDER)
+    kept = keys.enforce_primary_key(valid, SUBJECTS.key, LOAD_ORDER)
+    duplicates = keys.absent_from(valid, kept, LOAD_ORDER)
     return kept.withColumn("kept", F.lit(True)).unionByName(duplicates.withColumn("kept", F.lit(False)))
 
 

@@ -35,6 +35,9 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def delete_folder(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

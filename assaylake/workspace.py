@@ -15,9 +15,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.sources.filesystem import FileSystem
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
+_materialized: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,9 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = new_location(spark, "table")
     rows.write.parquet(location)
+    _materialized.append(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def discard_intermediate_tables(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` has written in this process, and nothing else.
+
+    Results are lazy and read those tables, so call this once they have been written or shown.
+    """
+    while _materialized:
+        location = _materialized.pop()
+        FileSystem(spark, location).delete_folder(location)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.operators import ordered, quantiles
-from assaylake.operators.skew import PARTS, Grouping, fits_broadcast, lookup, reduce_colocated
+from assaylake.operators.skew import PARTS, Grouping, lookup, reduce_colocated
 from assaylake.workspace import materialize
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.made_up import frame
@@ -41,10 +41,12 @@ def test_a_sample_finds_the_heavy_groups(spark, configure):
     assert Grouping.measure(rows.where("key >= 0"), ["key"]).heavy is None
 
 
-def test_broadcasting_goes_by_bytes_and_not_by_rows(spark, configure):
+def test_broadcasting_goes_by_bytes_and_not_by_rows(spark, rows, configure):
     configure(settings.BROADCAST_BYTES, 10_000)
-    assert fits_broadcast(frame(spark, key=["a", None] * 50))
-    assert not fits_broadcast(frame(spark, key=["a"], nested=[{"labels": ["x" * 100] * 100}]))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    many_small, one_large = frame(spark, key=["a", None] * 50), frame(spark, key=["a"], x=[{"y": ["z" * 100] * 100}])
+    assert "Broadcast" in physical_plan(lookup(rows, many_small, ["key"]))
+    assert "Broadcast" not in physical_plan(lookup(rows, one_large, ["key"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
