@@ -14,7 +14,7 @@ from assaylake import plans
 from assaylake.analysis.questions import QUESTIONS, Parameters, answer
 from assaylake.errors import StudyError
 from assaylake.ingest.load import LOAD_MODES, load_delivery
-from assaylake.ingest.merge import MERGED_TABLES, merge_delivery
+from assaylake.ingest.merge import merge_delivery
 from assaylake.ingest.reports import load_report
 from assaylake.ingest.resume import load_in_steps
 from assaylake.ingest.validation import validate_delivery
@@ -115,6 +115,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return answer(study, arguments.number, Parameters(**chosen))
 
 
+def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    snapshot = StudyStore(spark, arguments.study).snapshot()
+    return snapshot.read(snapshot.table(arguments.table))
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return plans.by_name()[arguments.job](spark, arguments.tables)
 
@@ -126,7 +131,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     store = StudyStore(spark, arguments.study)
-    store.compact(*MERGED_TABLES)
+    store.compact(*map(store.snapshot().table, arguments.tables))
     return spark.createDataFrame([(folder,) for folder in store.unused_folders()], "unused_folder string")
 
 
@@ -183,6 +188,9 @@ def _parser() -> argparse.ArgumentParser:
         kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
         query.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, **kind)
 
+    read = add("read", _read, "show or export one of a study's tables, such as rejects", study, result)
+    read.add_argument("table")
+
     job = add("run", _run, "run a named job", result)
     job.add_argument("job", choices=sorted(plans.by_name()), metavar="job", help="one of: %(choices)s")
     job.add_argument("tables", help="a study's location, or a folder of <table>.parquet")
@@ -192,5 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("inbox", help="the folder in which Parquet files of lines arrive")
     watch.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: stop when done")
 
-    add("compact", _compact, "rewrite merged tables, and list the folders no longer in use", study, result)
+    compact = add("compact", _compact, "rewrite tables in one piece, and list unused folders", study, result)
+    compact.add_argument("tables", nargs="+")
     return parser

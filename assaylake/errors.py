@@ -13,6 +13,10 @@ class StudyNotEmpty(StudyError):
     """The load needs an empty study, and this one holds rows."""
 
 
+class UnknownTable(StudyError):
+    """The study has no table of that name."""
+
+
 class DeliveryInvalid(StudyError):
     """A strict load found a line that it cannot accept."""
 

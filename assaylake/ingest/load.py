@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from assaylake.errors import StudyNotEmpty
 from assaylake.ingest.annotations import load_annotations
 from assaylake.ingest.matrices import load_matrices, register_samples
 from assaylake.ingest.quarantine import missing_files
@@ -56,8 +55,8 @@ def load_delivery(
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
     with store.transaction(afresh=mode == "overwrite") as transaction:
-        if mode == "error" and transaction.base.holds_rows():
-            raise StudyNotEmpty(f"{store.location} holds rows; load with mode overwrite or append")
+        if mode == "error":
+            transaction.require_empty("load with mode overwrite or append")
         if strict:
             require_valid(delivery, transaction.read(SUBJECTS))
         return write_delivery(transaction, delivery)
@@ -88,6 +87,5 @@ def import_study(store: StudyStore, study: Study) -> None:
         (ANNOTATIONS, study.annotations),
     ]
     with store.transaction() as transaction:
-        if transaction.base.holds_rows():
-            raise StudyNotEmpty(f"{store.location} holds rows; import into a new study")
+        transaction.require_empty("import into a new study")
         run_together(store.spark, *(partial(transaction.append, *table) for table in tables))

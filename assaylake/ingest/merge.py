@@ -43,8 +43,6 @@ SUBJECT_ORIGINS = _origins_of(SUBJECTS)
 RUN_ORIGINS = _origins_of(MEASUREMENTS)
 ANNOTATION_ORIGINS = _origins_of(ANNOTATIONS)
 
-MERGED_TABLES = (SUBJECTS, MEASUREMENTS, ANNOTATIONS, SUBJECT_ORIGINS, RUN_ORIGINS, ANNOTATION_ORIGINS)
-
 
 def merge_delivery(store: StudyStore, delivery: Delivery) -> None:
     """Merge all three kinds of file and register new samples, in one commit."""

@@ -23,6 +23,10 @@ _ROW_OVERHEAD_BYTES = 32
 # so one twice as large cannot plausibly be missed.
 _SAMPLED_AT_LIMIT = 200
 
+# Bounds the list of heavy groups, two numbers each, so that it can always be broadcast. A group
+# that does not make the list holds under two millionths of the rows and takes the plain, exact way.
+_MAX_HEAVY_GROUPS = 500_000
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -48,11 +52,10 @@ class Grouping:
             .groupBy(_hash_of(keys).alias(_GROUP_HASH))
             .agg(F.ceil(F.count("*") / sampled_limit).cast("int").alias(PARTS))
             .where(F.col(PARTS) > 1)
+            .orderBy(F.desc(PARTS))
+            .limit(_MAX_HEAVY_GROUPS)
         )
-        size = size_in_bytes(heavy)
-        if not size:
-            return cls(tuple(keys))
-        return cls(tuple(keys), F.broadcast(heavy) if size <= settings.broadcast_bytes(rows.sparkSession) else heavy)
+        return cls(tuple(keys), None if heavy.isEmpty() else heavy)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``PARTS``, the number of tasks that each row's group needs."""
@@ -60,7 +63,7 @@ class Grouping:
             return rows.withColumn(PARTS, F.lit(1))
         return (
             rows.withColumn(_GROUP_HASH, _hash_of(self.keys))
-            .join(self.heavy, _GROUP_HASH, "left")
+            .join(F.broadcast(self.heavy), _GROUP_HASH, "left")
             .select(*rows.columns, F.coalesce(PARTS, F.lit(1)).alias(PARTS))
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.ingest import validation
-from assaylake.quality import assays, deliveries, foreign_keys, resent_files
+from assaylake.quality import assays, deliveries, foreign_keys, resent_files, stored_values
 from assaylake.sources.tables import Tables
 
 # The sample id under which the laboratories run their pooled control.
@@ -22,6 +22,16 @@ def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return foreign_keys.audit_foreign_keys(Tables(spark, folder).study)
 
 
+def audit_subject_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The clinical codes and measures that are misspelled, implausible or contradictory."""
+    return stored_values.audit_subject_values(Tables(spark, folder).subjects)
+
+
+def audit_repeated_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples with repeated measurements, telling a double load from a second run."""
+    return stored_values.audit_repeated_measurements(Tables(spark, folder).measurements)
+
+
 def audit_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Per matrix file, the cells that load and those that are silently skipped."""
     return deliveries.audit_matrix_cells(Tables(spark, folder).matrix_lines)

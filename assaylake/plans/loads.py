@@ -19,7 +19,7 @@ from assaylake.workspace import new_location
 
 def create_study_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the seven tables, store only the people in them, and count each table's rows."""
-    store = StudyStore.scratch(spark, SUBJECTS, Tables(spark, folder).subjects)
+    store = StudyStore.scratch(spark).append(SUBJECTS, Tables(spark, folder).subjects)
     return reports.count_rows(store.snapshot().study())
 
 
@@ -79,7 +79,7 @@ def load_annotations(spark: SparkSession, folder: str) -> DataFrame:
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every line that a load refuses and every file that is missing, with the reason."""
     rejects = validation.delivery_rejects(Tables(spark, folder).delivery)
-    return StudyStore.scratch(spark, REJECTS, rejects).read(REJECTS)
+    return StudyStore.scratch(spark).append(REJECTS, rejects).read(REJECTS)
 
 
 def resume_study_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,14 +102,14 @@ def append_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def register_new_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the delivered samples that a copy of the samples lacks, and return those."""
     tables = Tables(spark, folder)
-    with StudyStore.scratch(spark, SAMPLES, tables.samples).transaction() as transaction:
+    with StudyStore.scratch(spark).append(SAMPLES, tables.samples).transaction() as transaction:
         return matrices.register_samples(transaction, tables.matrix_lines)
 
 
 def upsert_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Merge clinical corrections into a copy of the subjects, and say what became of each."""
     tables = Tables(spark, folder)
-    store = StudyStore.scratch(spark, SUBJECTS, tables.subjects)
+    store = StudyStore.scratch(spark).append(SUBJECTS, tables.subjects)
     before = store.snapshot()
     return reports.subject_changes(before, _apply(store, merge.merge_subjects, tables.subject_lines))
 
@@ -117,7 +117,7 @@ def upsert_subjects(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest runs into a copy of the measurements, and say what became of each sample."""
     tables = Tables(spark, folder)
-    store = StudyStore.scratch(spark, MEASUREMENTS, tables.measurements)
+    store = StudyStore.scratch(spark).append(MEASUREMENTS, tables.measurements)
     before = store.snapshot()
     return reports.measurement_changes(before, _apply(store, merge.merge_measurements, tables.matrix_lines))
 
@@ -125,7 +125,7 @@ def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def replace_peak_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each peak's newest annotations into a copy of the stored ones, and return the table."""
     tables = Tables(spark, folder)
-    store = StudyStore.scratch(spark, ANNOTATIONS, tables.annotations)
+    store = StudyStore.scratch(spark).append(ANNOTATIONS, tables.annotations)
     return reports.annotations_with_origin(_apply(store, merge.merge_annotations, tables.annotation_lines))
 
 

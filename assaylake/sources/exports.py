@@ -84,7 +84,7 @@ def read_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_matrices`` wrote as ``layer, sample_id, entity_id, position, value``."""
     present = FileSystem(spark, folder).names_in(folder)
     folders = {layer: [f"{folder}/layer={layer}"] for layer in LAYERS if f"layer={layer}" in present}
-    lines = read_numbered_lines(spark, folders)
+    lines = read_numbered_lines(spark, folders, line_end="\n")
     headers = materialize(header_lines(lines).select("file_path", later_fields("line").alias("labels")))
     rows = lookup(body_lines(lines), headers, ["file_path"]).withColumns(
         {"layer": F.col("source"), "sample_id": first_field("line"), "cells": later_fields("line")}

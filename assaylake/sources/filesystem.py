@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +29,7 @@ class FileSystem:
 
     def has_content(self, pattern: str) -> bool:
         """Whether a file name, folder name or glob leads to at least one byte."""
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return any(self._hadoop.getContentSummary(match.getPath()).getLength() for match in matches)
+        return self._any_content(self._hadoop.globStatus(self._path(pattern)) or [])
 
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
@@ -61,3 +62,9 @@ class FileSystem:
             if not self.exists(path):
                 raise OSError(f"could not write {path}")
         return published
+
+    def _any_content(self, entries: Iterable[Any]) -> bool:
+        return any(
+            entry.getLen() if entry.isFile() else self._any_content(self._hadoop.listStatus(entry.getPath()))
+            for entry in entries
+        )

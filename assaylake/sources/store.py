@@ -2,7 +2,7 @@
 
 Spark commits one folder at a time, but a load writes many tables. So every write goes to a new
 folder under ``data/``, and a numbered manifest under ``manifests/`` lists the folders that make up
-each table. Publishing the next manifest is the commit. No written file is changed or removed, so
+each table. Publishing the next manifest is the commit. No committed file is changed or removed, so
 readers keep a consistent view, and the output of a job that died is never listed.
 """
 
@@ -18,20 +18,11 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.errors import ConcurrentUpdate, StudyNotFound
+from assaylake.errors import ConcurrentUpdate, StudyNotEmpty, StudyNotFound, UnknownTable
 from assaylake.model import Study
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
-from assaylake.schema import (
-    ANNOTATIONS,
-    LAYER_TABLES,
-    MEASUREMENTS,
-    SAMPLES,
-    STUDY_TABLES,
-    SUBJECTS,
-    VISITS,
-    Table,
-)
+from assaylake.schema import ANNOTATIONS, LAYER_TABLES, MEASUREMENTS, SAMPLES, STUDY_TABLES, SUBJECTS, VISITS, Table
 from assaylake.sources.filesystem import FileSystem
 from assaylake.workspace import new_location
 
@@ -62,15 +53,12 @@ class StudyStore:
         return store
 
     @classmethod
-    def scratch(cls, spark: SparkSession, table: Table | None = None, rows: DataFrame | None = None) -> StudyStore:
-        """Create a study in the shared folder, for a trial run, with one table filled if given."""
-        store = cls.create(spark, new_location(spark, "study"))
-        if table is not None:
-            with store.transaction() as transaction:
-                transaction.append(table, rows)
-        return store
+    def scratch(cls, spark: SparkSession) -> StudyStore:
+        """Create a study in the shared folder, for a trial run."""
+        return cls.create(spark, new_location(spark, "study"))
 
     def exists(self) -> bool:
+        """Whether a study has been created here."""
         return self.files.exists(self._manifest(0))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -79,16 +67,21 @@ class StudyStore:
             raise StudyNotFound(f"there is no study at {self.location}; create it first")
         version = self._latest_version() if version is None else version
         manifest = json.loads(self.files.read_text(self._manifest(version)))
-        segments = {
-            name: [Segment(*segment) for segment in listed]
-            for name, listed in manifest["segments"].items()
-        }
-        return Snapshot(self, version, manifest["schemas"], segments, manifest["marks"])
+        listed = manifest["tables"].items()
+        tables = {name: Table(name, entry["columns"], tuple(entry["key"])) for name, entry in listed}
+        segments = {name: [Segment(*segment) for segment in entry["segments"]] for name, entry in listed}
+        return Snapshot(self, version, tables, segments, manifest["marks"])
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now. Take a snapshot to read several consistently."""
         return self.snapshot().read(table)
 
+    def append(self, table: Table, rows: DataFrame) -> StudyStore:
+        """Add rows to one table in a commit of their own."""
+        with self.transaction() as transaction:
+            transaction.append(table, rows)
+        return self
+
     @contextmanager
     def transaction(self, afresh: bool = False) -> Iterator[Transaction]:
         """Collect writes, and show them to readers together if the block ends without error.
@@ -97,16 +90,18 @@ class StudyStore:
         """
         base = self.snapshot()
         transaction = Transaction(self._empty_snapshot(base.version) if afresh else base)
-        yield transaction
+        try:
+            yield transaction
+        except Exception:
+            transaction.discard()
+            raise
         transaction.commit()
 
     def compact(self, *tables: Table) -> None:
         """Rewrite tables as one segment each, so that reading need not resolve upserts."""
         with self.transaction() as transaction:
             for table in tables:
-                rows = transaction.read(table).hint("rebalance")
-                transaction.clear(table)
-                transaction.append(table, rows)
+                transaction.replace(table, transaction.read(table))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables do not need. One may belong to a running job."""
@@ -115,16 +110,21 @@ class StudyStore:
         return [self.folder(name) for name in sorted(set(self.files.names_in(self.folder(""))) - used)]
 
     def folder(self, path: str) -> str:
+        """The full path of a segment."""
         return f"{self.location}/data/{path}"
 
     def publish(self, snapshot: Snapshot) -> bool:
         """Write a snapshot's manifest. False if another writer took its number first."""
-        manifest = {"schemas": snapshot.schemas, "segments": snapshot.segments, "marks": snapshot.marks}
-        return self.files.publish_text(self._manifest(snapshot.version), json.dumps(manifest))
+        tables = {
+            name: {"columns": table.columns, "key": table.key, "segments": snapshot.segments[name]}
+            for name, table in snapshot.tables.items()
+        }
+        manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
+        return self.files.publish_text(self._manifest(snapshot.version), manifest)
 
     def _empty_snapshot(self, version: int) -> Snapshot:
-        schemas = {table.name: table.ddl for table in STUDY_TABLES}
-        return Snapshot(self, version, schemas, {name: [] for name in schemas}, {})
+        tables = {table.name: table for table in STUDY_TABLES}
+        return Snapshot(self, version, tables, {name: [] for name in tables}, {})
 
     def _manifest(self, version: int) -> str:
         return f"{self.location}/manifests/{version:010d}.json"
@@ -146,10 +146,17 @@ class Snapshot:
 
     store: StudyStore
     version: int
-    schemas: dict[str, str]
+    tables: dict[str, Table]
     segments: dict[str, list[Segment]]
     marks: dict[str, Any]
 
+    def table(self, name: str) -> Table:
+        """The declaration of a table that the study holds."""
+        known = {**self.tables, MEASUREMENTS.name: MEASUREMENTS}
+        if name not in known:
+            raise UnknownTable(f"the study has no table {name}; it has {', '.join(known)}")
+        return known[name]
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema. One that was never written is empty."""
         rows = self._scan(table)
@@ -164,12 +171,9 @@ class Snapshot:
         return rows.select(*table.columns)
 
     def study(self) -> Study:
+        """The seven tables together."""
         return Study(*map(self.read, (SUBJECTS, VISITS, SAMPLES, MEASUREMENTS, ANNOTATIONS)))
 
-    def holds_rows(self) -> bool:
-        """Whether any of the seven tables has a row."""
-        return any(self._paths(table) and not self._scan(table).isEmpty() for table in STUDY_TABLES)
-
     def _paths(self, table: Table, only_upserted: bool = False) -> list[str]:
         segments = self.segments.get(table.name, [])
         return [self.store.folder(path) for path, upserted in segments if upserted or not only_upserted]
@@ -177,8 +181,7 @@ class Snapshot:
     def _scan(self, table: Table, only_upserted: bool = False) -> DataFrame:
         if table is MEASUREMENTS:
             return union_all(
-                self._scan(layer, only_upserted).withColumn("layer", F.lit(layer.name))
-                for layer in LAYER_TABLES
+                self._scan(layer, only_upserted).withColumn("layer", F.lit(layer.name)) for layer in LAYER_TABLES
             )
         stored = Table(table.name, {**table.columns, _COMMIT_NO: "bigint"})
         paths = self._paths(table, only_upserted)
@@ -192,21 +195,29 @@ class Transaction:
     def __init__(self, base: Snapshot) -> None:
         self.base = base
         self.spark = base.store.spark
-        self._read: dict[str, Table] = {}
+        self._relied_on: set[str] = set()
         self._changed: dict[str, Table] = {}
         self._cleared: set[str] = set()
+        self._folders: list[str] = []
         self._added: list[tuple[str, Segment]] = []
         self._marks: dict[str, Any] = {}
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was when the transaction began."""
-        self._read.update({part.name: part for part in _parts_of(table)})
+        self._rely_on(table)
         return self.base.read(table)
 
+    def require_empty(self, advice: str) -> None:
+        """Raise ``StudyNotEmpty`` if any of the seven tables has a row."""
+        for table in STUDY_TABLES:
+            self._rely_on(table)
+            if self.base.segments[table.name] and not self.read(table).isEmpty():
+                raise StudyNotEmpty(f"{self.base.store.location} holds rows; {advice}")
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back.
 
-        Columns beyond the declared ones are stored as provenance; readers do not see them.
+        Columns beyond the declared ones are returned too, but readers of the table do not see them.
         """
         return self._write(table, rows, upserted=False)
 
@@ -217,10 +228,17 @@ class Transaction:
         """
         if not table.key:
             raise ValueError(f"table {table.name} has no key to upsert by")
+        self._rely_on(table)
         return self._write(table, rows, upserted=True)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Let these be all the table's rows, and return them as read back."""
+        self.clear(table)
+        return self.append(table, rows)
+
     def clear(self, table: Table) -> None:
         """Drop the rows that a table held when the transaction began."""
+        self._rely_on(table)
         for part in _parts_of(table):
             self._changed[part.name] = part
             self._cleared.add(part.name)
@@ -230,19 +248,30 @@ class Transaction:
         self._marks[name] = progress
 
     def commit(self) -> None:
-        """Publish the writes, on top of any commits made meanwhile to other tables."""
-        store, latest = self.base.store, self.base
-        while not store.publish(self._applied_to(latest)):
-            latest = store.snapshot()
-            for name in {**self._read, **self._changed}:
-                if latest.segments.get(name) != self.base.segments.get(name):
-                    raise ConcurrentUpdate(f"another job changed table {name} meanwhile")
+        """Publish the writes on top of any commits made meanwhile, unless those changed what was read."""
+        base = latest = self.base
+        while not base.store.publish(self._applied_to(latest)):
+            latest = base.store.snapshot()
+            clashes = [name for name in self._relied_on if latest.segments.get(name) != base.segments.get(name)]
+            clashes += [name for name in self._marks if latest.marks.get(name) != base.marks.get(name)]
+            if clashes:
+                self.discard()
+                raise ConcurrentUpdate(f"another job changed {', '.join(sorted(clashes))} meanwhile")
+
+    def discard(self) -> None:
+        """Delete the folders that this transaction has written, instead of committing them."""
+        for folder in self._folders:
+            self.base.store.files.delete_folder(folder)
+
+    def _rely_on(self, table: Table) -> None:
+        self._relied_on.update([part.name for part in _parts_of(table)])
 
     def _write(self, table: Table, rows: DataFrame, upserted: bool) -> DataFrame:
         if not set(table.columns.items()) <= set(rows.dtypes):
             raise ValueError(f"table {table.name} needs the columns {table.ddl}, not {rows.dtypes}")
         store = self.base.store
         folder = f"{table.name}-{uuid.uuid4().hex}"
+        self._folders.append(store.folder(folder))
         writer = rows.withColumn(_COMMIT_NO, F.lit(self.base.version + 1).cast("bigint")).write
         if table is MEASUREMENTS:
             writer = writer.partitionBy("layer")
@@ -256,13 +285,12 @@ class Transaction:
         return self.spark.read.schema(rows.schema).parquet(store.folder(folder))
 
     def _applied_to(self, latest: Snapshot) -> Snapshot:
-        schemas, segments = dict(latest.schemas), dict(latest.segments)
-        for name, table in self._changed.items():
+        segments = dict(latest.segments)
+        for name in self._changed:
             kept = [] if name in self._cleared else latest.segments.get(name, [])
             segments[name] = kept + [segment for target, segment in self._added if target == name]
-            schemas[name] = table.ddl
-        marks = {**latest.marks, **self._marks}
-        return Snapshot(latest.store, latest.version + 1, schemas, segments, marks)
+        tables, marks = latest.tables | self._changed, latest.marks | self._marks
+        return Snapshot(latest.store, latest.version + 1, tables, segments, marks)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

@@ -34,13 +34,16 @@ _SCANNED = Table(
 )
 
 
-def read_numbered_lines(spark: SparkSession, patterns: Mapping[str, Sequence[str]]) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, patterns: Mapping[str, Sequence[str]], line_end: str | None = None
+) -> DataFrame:
     """The lines of each source's files, as ``source, file_path, modified_at, line_no, line``.
 
     A line's number is its place in its split plus the lines of the file's earlier splits, so no
-    file is sorted or brought to one task. The text is read once and kept as a table.
+    file is sorted or brought to one task. The text is read once and kept as a table. Without
+    ``line_end``, a line ends in a line feed, a carriage return or both.
     """
-    scans = [_scan(spark, source, paths) for source, paths in patterns.items() if paths]
+    scans = [_scan(spark, source, paths, line_end) for source, paths in patterns.items() if paths]
     scanned = materialize(union_all([empty_table(spark, _SCANNED), *scans]))
     splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy(*_FILE).orderBy("split_start"))
@@ -79,8 +82,8 @@ def read_delivery(
     )
 
 
-def _scan(spark: SparkSession, source: str, patterns: Sequence[str]) -> DataFrame:
-    text = spark.read.text(list(patterns), recursiveFileLookup=True)
+def _scan(spark: SparkSession, source: str, patterns: Sequence[str], line_end: str | None) -> DataFrame:
+    text = spark.read.text(list(patterns), lineSep=line_end, recursiveFileLookup=True)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return text.select(
         F.lit(source).alias("source"),

@@ -63,10 +63,10 @@ def stream_range_alerts(store: StudyStore, inbox: Inbox, baseline: DataFrame | N
     The ranges come from ``baseline``, by default the study's measurements. They are saved when the
     job first starts and stay fixed through restarts.
     """
-    if ALERT_RANGES.name not in store.snapshot().schemas:
+    if ALERT_RANGES.name not in store.snapshot().tables:
         with store.transaction() as transaction:
             measurements = transaction.base.read(MEASUREMENTS) if baseline is None else baseline
-            transaction.append(ALERT_RANGES, exact_ranges(measurements))
+            transaction.replace(ALERT_RANGES, exact_ranges(measurements))
 
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
         readable = _await_headers(transaction, batch, "range_alerts")
@@ -117,8 +117,7 @@ def _add_to_totals(transaction: Transaction, measurements: DataFrame, continues_
         .groupBy(*ENTITY)
         .agg(*_merged_totals())
     )
-    transaction.clear(ENTITY_TOTALS)
-    transaction.append(ENTITY_TOTALS, totals)
+    transaction.replace(ENTITY_TOTALS, totals)
 
 
 def _merged_totals() -> list[Column]:

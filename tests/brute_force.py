@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -27,7 +26,8 @@ class Inputs:
     def __init__(self, folder: str) -> None:
         self.folder = folder
         self.subjects, self.samples, self.measurements, self.annotations = (
-            pd.read_parquet(f"{folder}/{name}.parquet") for name in ("subjects", "samples", "measurements", "annotations")
+            pd.read_parquet(f"{folder}/{name}.parquet")
+            for name in ("subjects", "samples", "measurements", "annotations")
         )
 
     def specified(self, job: str) -> pd.DataFrame:
@@ -146,7 +146,7 @@ def check_pathway_enrichment(result: pa.Table, inputs: Inputs) -> None:
         n, k = len(peaks), len(peaks & hits)
         ways = sum(math.comb(len(hits), i) * math.comb(len(universe - hits), n - i) for i in range(k, n + 1))
         if n >= 3:
-            rows.append((pathway, n, k, n * len(hits) / len(universe), float(Fraction(ways, math.comb(len(universe), n)))))
+            rows.append((pathway, n, k, n * len(hits) / len(universe), ways / math.comb(len(universe), n)))
     expected = pd.DataFrame(rows, columns=["pathway", "n_peaks", "n_hits", "expected_hits", "p_value"])
     assert_same_rows(result, expected.assign(q_value=benjamini_hochberg(expected.p_value)))
 
@@ -178,7 +178,8 @@ def check_permutation_test(result: pa.Table, inputs: Inputs) -> None:
         p = np.mean(np.abs(differences) >= abs(a.mean() - b.mean()) - 1e-9)
         assert 0 < estimates[key] <= 1
         assert abs(estimates[key] - p) <= 0.005 + 0.16 * math.sqrt(p * (1 - p)), key
-    assert_same_rows(result.drop_columns("p_value"), pd.DataFrame(rows, columns=[*ENTITY, "n_ir", "n_is", "difference"]))
+    expected = pd.DataFrame(rows, columns=[*ENTITY, "n_ir", "n_is", "difference"])
+    assert_same_rows(result.drop_columns("p_value"), expected)
 
 
 def check_coabundance_modules(result: pa.Table, inputs: Inputs) -> None:
@@ -215,7 +216,8 @@ def check_sample_principal_components(result: pa.Table, inputs: Inputs) -> None:
         _, spreads, directions = np.linalg.svd(profiles, full_matrices=False)
         for number, (spread, direction) in enumerate(zip(spreads[spreads > 1e-8][:3], directions), 1):
             scores = profiles @ direction * np.sign(direction[np.abs(direction).argmax()])
-            rows += [(layer, sample, number, score, spread**2 / (spreads @ spreads)) for sample, score in scores.items()]
+            share = spread**2 / (spreads @ spreads)
+            rows += [(layer, sample, number, score, share) for sample, score in scores.items()]
     assert_same_rows(result, pd.DataFrame(rows, columns=["layer", "sample_id", "component", "score", "variance_share"]))
 
 
@@ -329,7 +331,8 @@ def check_predict_missing_levels(result: pa.Table, inputs: Inputs) -> None:
 
 
 def _checked_folds(result: pa.Table, inputs: Inputs, label: str, truth: pd.Series) -> pd.DataFrame:
-    measured = inputs.subjects.assign(**{label: truth})[inputs.subjects.subject_id.isin(inputs.subject_values.subject_id)]
+    is_measured = inputs.subjects.subject_id.isin(inputs.subject_values.subject_id)
+    measured = inputs.subjects.assign(**{label: truth})[is_measured]
     assert_same_rows(result.select(["subject_id", label]), measured[["subject_id", label]])
     found = result.to_pandas()
     assert (found.fold.isna() == found[label].isna()).all()
@@ -354,4 +357,15 @@ def check_predict_sspg_level(result: pa.Table, inputs: Inputs) -> None:
         assert math.sqrt(((found.predicted - found.sspg_level) ** 2).mean()) <= 0.85 * found.sspg_level.std()
 
 
+def check_score_delivered_subjects(result: pa.Table, inputs: Inputs) -> None:
+    found, cells = result.to_pandas(), inputs.specified("load_abundance_matrices")
+    usable = cells[np.isfinite(cells.abundance) & (cells.abundance >= 0)]
+    assert sorted(found.subject_id) == sorted({sample_id.split("-")[0] for sample_id in usable.sample_id})
+    assert found.probability.between(0, 1).all()
+    strangers = found[~found.subject_id.isin(inputs.subjects.subject_id)].merge(inputs.specified("load_subjects"))
+    labels = strangers.insulin_status.map({"IR": 1, "IS": 0})
+    if min((labels == 0).sum(), (labels == 1).sum()) >= 20:
+        assert area_under_roc(labels, strangers.probability) >= 0.7
+
+
 CHECKS = {name.removeprefix("check_"): check for name, check in dict(vars()).items() if name.startswith("check_")}

@@ -89,7 +89,12 @@ _TRANSCRIPTS = [
     "S2\N{EN DASH}01\t1",
 ]
 AWKWARD_FILES: list[File] = [
-    (-5, "subjects", ["id,anything", "S1,C,F,71,24.9,160,IR", "S2,C,F,sixty,20,1,IS", "N1,unknown,F,70,18.5,NA,Unknown"], 9),
+    (
+        -5,
+        "subjects",
+        ["id,anything", "S1,C,F,71,24.9,160,IR", "S2,C,F,sixty,20,1,IS", "N1,unknown,F,70,18.5,NA,Unknown"],
+        9,
+    ),
     (
         3,
         "subjects",
@@ -159,7 +164,8 @@ def write_awkward_tables(folder: Path) -> str:
     for number in range(1, 26):
         sspg = float(generator.integers(60, 240))
         age, bmi = float(generator.integers(8, 16) * 5), round(generator.uniform(17, 33), 1)
-        subjects.append((f"S{number}", "ABC"[number % 3], "FM"[number % 2], age, bmi, sspg, "IR" if sspg >= 150 else "IS"))
+        status = "IR" if sspg >= 150 else "IS"
+        subjects.append((f"S{number}", "ABC"[number % 3], "FM"[number % 2], age, bmi, sspg, status))
     sample_ids = [f"PU7K2LD-{visit}" for visit in [*(f"{n:02d}" for n in range(1, 20)), "1", "02b", "", "9" * 19]]
     sample_ids += [f"S{n}-{visit:02d}" for n in range(26) for visit in range(1, 2 + n % 3)]
     sample_ids += ["QCPOOL-00", "GHOST-01", "-01", "ODD1-01", "ODD2-01"]
@@ -186,8 +192,9 @@ def write_awkward_tables(folder: Path) -> str:
     measurements += [("metabolome", "S1-77", "M1", None), ("metabolome", "S1-78", "ONLY_ZERO", 0.0)]
     measurements += [("metabolome", f"ODD2-{visit}", "RARE", 2.0) for visit in ("02", "03")]
     samples = sample_rows([*sample_ids, "S1-77", "S1-78", "S2-unmeasured", "ODD2-02", "ODD2-03"])
-    annotations = [(peak, "name", f"C{n % 3}", "", "Acid", "Path") for n, peak in enumerate(entities["metabolome"][:5])] * 2
-    annotations += [("M1", "", "", "C0", "Acid|Amine", "path"), ("M1", "", "C5", "", "", ""), ("gone", "", "", "", "", "")]
+    peaks = entities["metabolome"][:5]
+    annotations = [(peak, "name", f"C{n % 3}", "", "Acid", "Path") for n, peak in enumerate(peaks)] * 2
+    annotations += [("M1", "", "", "C0", "Acid|Amine", "path"), ("M1", "", "C5", "", "", ""), ("gone", *[""] * 5)]
     annotations += [(peak, "", "", "H7", "Lipid", "Other ") for peak in ("CONSTANT", "M1", "M2", "M3", "")]
     return write_tables(
         folder,

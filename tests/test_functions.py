@@ -65,7 +65,7 @@ def test_a_matrix_line_keeps_its_leading_tab(spark):
 
 
 def test_only_one_final_number_is_stripped_from_a_name(spark):
-    names = {"x(1)(2)": "x(1)", "x (3)": "x ", "PC(16:0)": "PC(16:0)", "(1)x": "(1)x", "(12)": "", "x(1)\x85": "x(1)\x85"}
+    names = {"x(1)(2)": "x(1)", "x (3)": "x ", "(12)": ""} | {kept: kept for kept in ("PC(16:0)", "(1)x", "x(1)\x85")}
     assert evaluate(spark, text.strip_name_suffix("x"), list(names)) == list(names.values())
 
 
@@ -75,7 +75,8 @@ def test_grid_edges_hold_for_negative_tiny_and_huge_values(spark):
 
 
 def test_t_tails_match_numerical_integration(spark):
-    cases = list(itertools.product([0, 1e-8, 0.3, -1.0, 1.7, 1.8, 4.0, -12.0, 30.0], [1, 2, 2.37, 9.5, 119, 123, 5000.5]))
+    t_values, degrees = [0, 1e-8, 0.3, -1.0, 1.7, 1.8, 4.0, -12.0, 30.0], [1, 2, 2.37, 9.5, 119, 123, 5000.5]
+    cases = list(itertools.product(t_values, degrees))
     rows = frame(spark, t=[float(t) for t, _ in cases], df=[float(df) for _, df in cases])
     found = [row[0] for row in rows.select(t_two_sided_p(F.col("t"), F.col("df"))).collect()]
     assert found == pytest.approx([t_tail_by_quadrature(*case) for case in cases], rel=1e-10, abs=0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.operators import ordered, quantiles
-from assaylake.operators.skew import PARTS, Grouping, lookup, reduce_colocated
+from assaylake.operators.skew import Grouping, lookup, reduce_colocated
 from assaylake.workspace import materialize
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.made_up import frame

@@ -81,9 +81,9 @@ def test_a_load_that_stops_and_crashes_ends_like_an_unbroken_one(spark, store, a
     assert saved["subjects"] and not saved["annotations"]
 
     def crash(*_):
-        raise OSError("the machine went away after the tables of this step were written")
+        raise KeyboardInterrupt("killed after the tables of this step were written")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(resume, "_ledger", crash)
         load_in_steps(store, awkward, n_steps=1)
     assert contents(store) == saved and store.unused_folders()
@@ -105,13 +105,14 @@ def test_registering_the_same_samples_again_inserts_nothing(store, awkward, load
     assert contents(store)["visits"] == loaded_at_once["visits"]
 
 
-@pytest.mark.parametrize("arrivals", [(OLDER, NEWER), (NEWER, OLDER, OLDER + NEWER)], ids=["in order", "late and again"])
+@pytest.mark.parametrize("arrivals", [(OLDER, NEWER), (NEWER, OLDER, OLDER + NEWER)], ids=["in order", "late, again"])
 def test_the_newest_export_wins_however_deliveries_arrive(spark, store, arrivals):
     for files in arrivals:
         merge_delivery(store, delivery_of(spark, files))
     merged = contents(store)
     assert merged["subjects"] == [("A", None, "F", 51.0, None, 160.0, "IR"), ("B", "C", "F", 60.0, 20.0, 100.0, "IS")]
-    assert [row[1:] for row in merged["measurements"]] == [("A-1", "Y", 2), ("B-1", "X", 1), ("B-1", "Y", 1), ("C-1", "Y", 2)]
+    cells = [row[1:] for row in merged["measurements"]]
+    assert cells == [("A-1", "Y", 2), ("B-1", "X", 1), ("B-1", "Y", 1), ("C-1", "Y", 2)]
     assert [row[:2] for row in merged["annotations"]] == [("p", "new"), ("q", "kept")]
     assert merged["visits"] == [("1", "A"), ("1", "B"), ("1", "C")]
     assert [reject[3] for reject in merged["rejects"]] == ["missing_file", "field_count"]

@@ -32,7 +32,8 @@ def vectors_of(spark, matrix: np.ndarray):
 def test_components_of_a_long_chain_and_a_star_need_several_contractions(spark, configure, generator):
     configure(settings.TASK_ROWS, 150)
     chain = generator.permutation(1500).tolist()
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 3000)), (5000, 5001), (5001, 5000), (7000, 7000)]
+    star = [(2000, leaf) for leaf in range(2001, 3000)]
+    edges = [*zip(chain, chain[1:]), *star, (5000, 5001), (5001, 5000), (7000, 7000)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).toPandas()
     assert found.node.is_unique
     assert sorted(found.groupby("component").node.agg(sorted)) == sorted(map(sorted, brute_force.components(edges)))
@@ -87,7 +88,8 @@ def test_correlations_do_not_depend_on_the_tiles(spark, generator):
 
 
 def test_axes_of_vectors_wider_than_the_basis_converge_to_the_exact_ones(spark, generator):
-    matrix = generator.normal(size=(200, 3)) * [9, 6, 4] @ generator.normal(size=(3, 40)) + generator.normal(size=(200, 40))
+    signal = generator.normal(size=(200, 3)) * [9, 6, 4] @ generator.normal(size=(3, 40))
+    matrix = signal + generator.normal(size=signal.shape)
     matrix -= matrix.mean(axis=0)
     axes = principal_axes(vectors_of(spark, matrix), "group", {"all": 40}, {"all": 3}, basis_values=240)["all"]
     _, spreads, directions = np.linalg.svd(matrix)

@@ -111,7 +111,7 @@ def test_joint_factors_tell_shared_from_private_variation(spark, generator):
     }
     truth = pd.DataFrame(generator.normal(size=(600, 2)), [f"S{n}-1" for n in range(600)], list(planted))
     rows = [
-        (layer, sample, entity, 15 + sum(z * ((layer, entity) in members) for z, members in zip(factors, planted.values())) + noise)
+        (layer, sample, entity, 15 + np.dot(factors, [(layer, entity) in own for own in planted.values()]) + noise)
         for sample, *factors in truth.itertuples()
         for layer in LAYERS
         if generator.random() > 0.15
@@ -127,7 +127,7 @@ def test_joint_factors_tell_shared_from_private_variation(spark, generator):
 
 
 @pytest.mark.parametrize("outcome", prediction.OUTCOMES.values(), ids=prediction.OUTCOMES)
-def test_a_fold_is_predicted_without_its_labels_and_the_saved_model_scores_alike(spark, awkward_tables, tmp_path, outcome):
+def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, awkward_tables, tmp_path, outcome):
     study = Tables(spark, awkward_tables).study
 
     def train(subjects, name: str):
@@ -150,7 +150,9 @@ def test_a_fold_is_predicted_without_its_labels_and_the_saved_model_scores_alike
 
 def test_the_saved_summary_holds_the_held_out_quality(spark, awkward_tables, tmp_path):
     study, location = Tables(spark, awkward_tables).study, str(tmp_path)
-    predictions = prediction.train(prediction.INSULIN_RESISTANCE, study.measurements, study.samples, study.subjects, location)
+    predictions = prediction.train(
+        prediction.INSULIN_RESISTANCE, study.measurements, study.samples, study.subjects, location
+    )
     held_out, summary = predictions.dropna().toPandas(), spark.read.json(f"{location}/summary").first()
     assert summary.n_subjects == len(held_out)
     assert summary.area_under_roc == pytest.approx(area_under_roc(held_out.label, held_out.predicted))

@@ -22,7 +22,7 @@ def commit(store: StudyStore, action: str, table, rows) -> None:
 def test_a_new_study_has_seven_empty_typed_tables(store):
     tables = store.snapshot().study().tables()
     assert {name: dict(rows.dtypes) for name, rows in tables.items()} == {t.name: t.columns for t in STUDY_TABLES}
-    assert not store.snapshot().holds_rows()
+    assert all(rows.isEmpty() for rows in tables.values())
 
 
 def test_creating_again_changes_nothing(spark, store):
@@ -42,24 +42,31 @@ def test_rows_of_the_wrong_type_are_refused(spark, store):
         transaction.append(VISITS, visits)
 
 
-def test_writes_stay_invisible_unless_the_transaction_ends_well(spark, store):
-    with pytest.raises(KeyboardInterrupt), store.transaction() as transaction:
+@pytest.mark.parametrize("ending, folders_left", [(OSError, 0), (KeyboardInterrupt, 1)], ids=["failed", "killed"])
+def test_writes_stay_invisible_unless_the_transaction_ends_well(spark, store, ending, folders_left):
+    with pytest.raises(ending), store.transaction() as transaction:
         transaction.append(SAMPLES, table_of(spark, SAMPLES, sample_rows(["A-01"])))
         assert store.read(SAMPLES).isEmpty()
-        raise KeyboardInterrupt
+        raise ending
     assert store.read(SAMPLES).isEmpty()
-    assert [Path(folder).exists() for folder in store.unused_folders()] == [True]
+    assert [Path(folder).exists() for folder in store.unused_folders()] == [True] * folders_left
 
 
-def test_a_second_writer_of_the_same_table_is_refused_but_others_are_not(spark, store):
-    with pytest.raises(ConcurrentUpdate), store.transaction() as slow:
-        slow.append(SAMPLES, table_of(spark, SAMPLES, sample_rows(["SLOW-01"])))
+def test_a_writer_is_refused_only_if_what_it_read_has_changed(spark, store):
+    with pytest.raises(ConcurrentUpdate, match="samples"), store.transaction() as slow:
+        slow.append(VISITS, slow.read(SAMPLES))
         commit(store, "append", SAMPLES, sample_rows(["FAST-01"]))
     with store.transaction() as slow:
-        slow.append(VISITS, table_of(spark, VISITS, [("01", "SLOW")]))
+        slow.append(SAMPLES, table_of(spark, SAMPLES, sample_rows(["SLOW-01"])))
         commit(store, "append", SAMPLES, sample_rows(["FAST-02"]))
-    assert tuples(store.read(SAMPLES)) == sample_rows(["FAST-01", "FAST-02"])
-    assert tuples(store.read(VISITS)) == [("01", "SLOW")]
+    assert tuples(store.read(SAMPLES)) == sample_rows(["FAST-01", "FAST-02", "SLOW-01"])
+    assert not store.unused_folders()
+
+
+def test_two_runs_of_one_job_cannot_both_commit_a_step(store):
+    with pytest.raises(ConcurrentUpdate, match="job"), store.transaction() as slow, store.transaction() as fast:
+        slow.mark("job", 1)
+        fast.mark("job", 1)
 
 
 def test_an_upsert_replaces_only_earlier_rows_of_its_keys_and_survives_compaction(store):
@@ -68,7 +75,8 @@ def test_an_upsert_replaces_only_earlier_rows_of_its_keys_and_survives_compactio
     commit(store, "upsert", MEASUREMENTS, [("proteome", "A-1", "x", 2.0), ("proteome", "B-1", "x", 2.0)])
     commit(store, "upsert", MEASUREMENTS, [("proteome", "B-1", "z", None)] * 2)
     commit(store, "append", MEASUREMENTS, [("proteome", "A-1", "x", 4.0)])
-    expected = [first[2], ("proteome", "A-1", "x", 2.0), ("proteome", "A-1", "x", 4.0), *[("proteome", "B-1", "z", None)] * 2]
+    expected = [first[2], ("proteome", "A-1", "x", 2.0), ("proteome", "A-1", "x", 4.0)]
+    expected += [("proteome", "B-1", "z", None)] * 2
     assert tuples(store.read(MEASUREMENTS)) == expected
     store.compact(MEASUREMENTS)
     assert tuples(store.read(MEASUREMENTS)) == expected

@@ -82,10 +82,12 @@ def test_each_unseen_sample_is_registered_once(spark, store, inbox):
 
 def test_a_late_record_takes_its_place_between_versions(store, inbox, either_size):
     usual = "A,C,F,50,NA,100,IS"
-    arrive_files(inbox, SUBJECT_LINES, (1, "subjects", ["h", *[usual] * 20, "bad"], 1), (2, "subjects", ["h", usual], 5))
+    on_time = [(1, "subjects", ["h", *[usual] * 20, "bad"], 1), (2, "subjects", ["h", usual], 5)]
+    late = [(3, "subjects", ["h", "A,C,F,51,NA,100,IS"], 3), (4, "subjects", ["h", usual], None)]
+    arrive_files(inbox, SUBJECT_LINES, *on_time)
     stream_subject_history(store, inbox).awaitTermination()
     assert store.read(SUBJECT_HISTORY).count() == 1
-    arrive_files(inbox, SUBJECT_LINES, (3, "subjects", ["h", "A,C,F,51,NA,100,IS"], 3), (4, "subjects", ["h", usual], None))
+    arrive_files(inbox, SUBJECT_LINES, *late)
     stream_subject_history(store, inbox).awaitTermination()
     history = store.read(SUBJECT_HISTORY).select("version_no", "age", "valid_from", "valid_to", "is_current")
     expected = [(1, 50.0, None, day(3), False), (2, 51.0, day(3), day(5), False), (3, 50.0, day(5), None, True)]
@@ -94,7 +96,8 @@ def test_a_late_record_takes_its_place_between_versions(store, inbox, either_siz
 
 
 def test_late_lines_update_their_own_utc_day(store, inbox):
-    arrive(inbox, MATRIX_LINES, [(1, 2, "proteome", "A-1", day(0.75), day(1.75)), (2, 2, "proteome", "", None, day(60))])
+    on_time = [(1, 2, "proteome", "A-1", day(0.75), day(1.75)), (2, 2, "proteome", "", None, day(60))]
+    arrive(inbox, MATRIX_LINES, on_time)
     stream_delivery_monitor(store, inbox).awaitTermination()
     late = [(1, 1, "proteome", "id", day(0.75), day(1.75)), (1, 3, "proteome", "A\t-1", day(0.75), day(1.75))]
     arrive(inbox, MATRIX_LINES, [*late, (3, 2, "proteome", "A-1", day(0), day(50 + 0.9 / 86_400))])
@@ -110,7 +113,8 @@ def test_a_sample_completes_across_restarts_and_a_repeated_batch(store, inbox):
     arrive(inbox, MATRIX_LINES, [*first, (2, 2, "metabolome", "A-1\tNA", None, day(90))])
     stream_sample_completion(store, inbox).awaitTermination()
     forget_last_batch(store, "sample_completion")
-    arrive(inbox, MATRIX_LINES, [(3, 2, "transcriptome", "A-1", None, day(2)), (4, 2, "metabolome", "A-1", None, day(1))])
+    second = [(3, 2, "transcriptome", "A-1", None, day(2)), (4, 2, "metabolome", "A-1", None, day(1))]
+    arrive(inbox, MATRIX_LINES, second)
     stream_sample_completion(store, inbox).awaitTermination()
     expected = [("A-1", day(2), day(5), day(1), day(5), 4), ("B-1", None, day(5), None, None, 1)]
     assert_same_rows(store.read(SAMPLE_STATUS), pd.DataFrame(expected, columns=list(SAMPLE_STATUS.columns)))
@@ -135,6 +139,15 @@ def test_ranges_stay_fixed_although_the_study_grows(spark, store, inbox):
     assert store.read(RANGE_ALERTS).count() == 3
 
 
+def test_several_streams_share_a_study_and_an_inbox(store, inbox):
+    for number in (1, 2):
+        arrive_files(inbox, MATRIX_LINES, (number, "proteome", ["id\tX", f"A-{number}\t1", "bad"], 1))
+    file_by_file = Inbox(inbox.folder, max_files_per_batch=1)
+    for query in [job(store, file_by_file) for job in (stream_matrices, stream_samples, stream_delivery_monitor)]:
+        query.awaitTermination()
+    assert [store.read(table).count() for table in (MEASUREMENTS, SAMPLES, REJECTS, DELIVERY_DAYS)] == [2, 2, 2, 1]
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_guess(store, inbox):
     with store.transaction() as transaction:
         transaction.mark("stream:samples", 4)

@@ -24,11 +24,14 @@ def lines_in(folder: Path) -> list[str]:
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
-    contents = {"a": ["" if n % 7 == 0 else f"a{n}" * (n % 40) for n in range(400)], "b": ["only", "only", "x" * 3000, "end"]}
+    contents = {
+        "a": ["" if n % 7 == 0 else f"a{n}" * (n % 40) for n in range(400)],
+        "b": ["twice", "twice", "x" * 3000, "end"],
+    }
     (tmp_path / "a").write_text("\n".join(contents["a"]) + "\n")
     (tmp_path / "b").write_bytes("\r\n".join(contents["b"]).encode())
     lines = read_delivery(spark, {"subjects": str(tmp_path)}, first_file_id=7).subject_lines
-    expected = [(file, n, line) for file, content in enumerate(contents.values(), 7) for n, line in enumerate(content, 1)]
+    expected = [(file, *line) for file, content in enumerate(contents.values(), 7) for line in enumerate(content, 1)]
     assert tuples(lines.select("file_id", "line_no", "line")) == expected
 
 
@@ -40,7 +43,7 @@ def test_files_folders_and_globs_are_read_and_the_rest_is_missing(spark, tmp_pat
     (tmp_path / "empty.csv").touch()
     paths = {
         "transcriptome": str(tmp_path / "lab"),
-        "metabolome": [str(tmp_path / "peaks_*.tsv"), str(tmp_path / "late_*.tsv")],
+        "metabolome": [str(tmp_path / name) for name in ("peaks_*.tsv", "peaks_1.tsv", "late_*.tsv")],
         "subjects": str(tmp_path / "empty.csv"),
     }
     expected_files = [f"file:{tmp_path}/lab/deep/run 1+2 100%.tsv", f"file:{tmp_path}/lab/run3.tsv"]
@@ -63,7 +66,8 @@ def test_an_unknown_source_is_refused(spark):
 
 def test_a_matrix_of_thirty_thousand_columns_loads(spark, tmp_path):
     columns = range(30_000)
-    (tmp_path / "wide").write_text("id\t" + "\t".join(f"G{n}" for n in columns) + "\nS-1\t" + "\t".join(map(str, columns)))
+    header, cells = "\t".join(f"G{n}" for n in columns), "\t".join(map(str, columns))
+    (tmp_path / "wide").write_text(f"id\t{header}\nS-1\t{cells}")
     lines = read_delivery(spark, {"proteome": str(tmp_path / "wide")}).matrix_lines
     found = measurements_of(judge_matrix_lines(lines)).select("entity_id", "abundance")
     assert dict(found.collect()) == {f"G{n}": n for n in columns}
