@@ -9,9 +9,11 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from assaylake.sources.filesystem import FileSystem
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
-_materialized: list[str] = []
+_materialized: list[tuple[FileSystem, str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,18 +60,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = new_location(spark, "table")
     rows.write.parquet(location)
-    _materialized.append(location)
+    _materialized.append((FileSystem(spark, location), location))
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def discard_intermediate_tables(spark: SparkSession) -> None:
+def discard_intermediate_tables() -> None:
     """Delete the tables that ``materialize`` has written in this process, and nothing else.
 
-    Results are lazy and read those tables, so call this once they have been written or shown.
+    This happens when the process ends. A long-lived one can call it earlier, once the results that
+    it still needs have been written; they are lazy and read those tables.
     """
     while _materialized:
-        location = _materialized.pop()
-        FileSystem(spark, location).delete_folder(location)
+        files, location = _materialized.pop()
+        files.delete_folder(location)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -80,3 +83,10 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+@atexit.register
+def _discard_at_exit() -> None:
+    # Spark's process may have been stopped first, and then the tables have to stay.
+    with suppress(Py4JError, OSError):
+        discard_intermediate_tables()

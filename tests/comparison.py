@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 from pathlib import Path
 
 import duckdb
@@ -43,10 +41,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing that would not be safe among threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

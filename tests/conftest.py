@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from assaylake import StudyStore, build_session, settings
 from tests.made_up import write_awkward_tables, write_tables
 
+# Nothing is broadcast, and small groups count as heavy.
+AS_IF_HUGE = {settings.TASK_ROWS: "12", settings.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,7 +24,7 @@ def spark() -> SparkSession:
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    return build_session("local[4]", overrides)
+    return build_session("local[8]", overrides)
 
 
 @pytest.fixture(scope="session")
@@ -61,10 +64,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Forces the plans of a large study: nothing is broadcast, and small groups count as heavy."""
-    configure(settings.TASK_ROWS, 12)
-    configure(settings.BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Forces the plans of a large study for one test."""
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -59,7 +59,7 @@ def test_lookup_spreads_even_identical_rows(spark, as_if_huge, configure):
     configure("spark.sql.adaptive.enabled", "false")
     copies = spark.range(4000, numPartitions=40).select(F.floor(F.col("id") / 5000).alias("key"))
     joined = lookup(copies, spark.range(5).select(F.col("id").cast("int").alias("key")), ["key"])
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin Inner" in physical_plan(joined)
     assert joined.count() == 4000 and largest_partition(joined) < 2000
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake import StudyStore
+from assaylake import StudyStore, workspace
 from assaylake.errors import ConcurrentUpdate, StudyNotFound
 from assaylake.schema import LAYER_TABLES, MEASUREMENTS, SAMPLES, STUDY_TABLES, VISITS
 from assaylake.workspace import SHARED_FOLDER, shared_folder
@@ -91,6 +91,14 @@ def test_one_layer_is_read_without_the_others(spark, store):
     assert files and all("layer=proteome" in file for file in files)
 
 
+def test_only_intermediate_tables_are_discarded_from_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_materialized", [])
+    study, file = StudyStore.scratch(spark), workspace.materialize(spark.range(1)).inputFiles()[0]
+    assert study.files.exists(file)
+    workspace.discard_intermediate_tables()
+    assert study.exists() and not study.files.exists(file)
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
