@@ -20,9 +20,11 @@ _BATCH_CELL = [*_BATCH, "sample_id", "entity_id"]
 
 _COVARIATES = ["resistant", "years", "female"]
 _VARIABLES = [*_COVARIATES, "level"]
-_MIN_RESIDUAL_DEGREES = 2
 _POSTERIOR_STEPS = 20
 
+# With fewer degrees of freedom the clinical effects fit noise, and correcting does more harm than good.
+_MIN_RESIDUAL_DEGREES = 10
+
 
 def batch_levels(matrix_lines: DataFrame) -> DataFrame:
     """One ``level`` per layer, file, sample and entity."""
@@ -56,9 +58,9 @@ def empirical_bayes_correction(matrix_lines: DataFrame, subjects: DataFrame) ->
     averages over all its entities, which steadies them in small batches.
 
     Gives each ``level`` with its ``batch_shift`` (in levels), ``batch_scale`` and ``corrected``
-    value. Where nothing can be estimated (a single level in the batch, a single batch, a constant
-    entity) shift and scale are null and the level stays. An unknown status, age or sex, as of the
-    pooled control, counts as the cohort's average.
+    value. Where too little is known (a single level in the batch, a single batch, an entity that is
+    constant or has only a dozen levels) shift and scale are null and the level stays. An unknown
+    status, age or sex, as of the pooled control, counts as the cohort's average.
     """
     levels = batch_levels(matrix_lines).withColumns(split_sample_id("sample_id"))
     described = lookup(levels, _centred_covariates(subjects), ["subject_id"], "left")

@@ -69,14 +69,17 @@ def subject_layer_coverage(subjects: DataFrame, samples: DataFrame, measurements
     return subjects.select("subject_id", "insulin_status").join(coverage, "subject_id", "left").fillna(0)
 
 
-def analysis_table(measurements: DataFrame, samples: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Every measurement with its subject, visit and clinical record. Orphans fall out.
+def write_analysis_table(measurements: DataFrame, samples: DataFrame, subjects: DataFrame, folder: str) -> DataFrame:
+    """Write every measurement with its subject, visit and clinical record, and return what reads back.
 
-    Samples meet subjects first, so the measurements pass through one join and not two.
+    Each layer gets a subfolder of the new ``folder``. Orphans fall out. Samples meet subjects first,
+    so the measurements pass through one join and not two.
     """
-    described = measurements_with_samples(measurements, samples_with_subjects(samples, subjects))
     clinical = [column for column in SUBJECTS.columns if column != "subject_id"]
-    return described.select(*CELL, "abundance", "subject_id", "visit_id", *clinical)
+    described = measurements_with_samples(measurements, samples_with_subjects(samples, subjects))
+    rows = described.select(*CELL, "abundance", "subject_id", "visit_id", *clinical)
+    rows.write.partitionBy("layer").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def scatter_grid(subjects: DataFrame, age_width: float = 5, bmi_width: float = 2) -> DataFrame:

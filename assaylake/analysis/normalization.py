@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from assaylake.analysis.levels import amounts_of, common_entities, levels_of
 from assaylake.functions.numbers import is_finite, log_level
 from assaylake.operators.ordered import mean_rank
 from assaylake.operators.quantiles import lower_medians, medians
+from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import Grouping, each_part, finest_first, lookup
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
@@ -70,26 +73,24 @@ def median_polish(measurements: DataFrame, n_sweeps: int = 5) -> DataFrame:
     if n_sweeps < 1:
         raise ValueError("median polish needs at least one sweep")
     levels = materialize(levels_of(measurements))
-    by_entity, by_sample = Grouping.measure(levels, ENTITY), Grouping(ASSAY)
-
-    def fit(grouping: Grouping, adjusted: DataFrame) -> DataFrame:
-        return materialize(medians(adjusted, grouping, F.col("level") - F.col("effect"), "effect"))
-
-    def listed(effects: DataFrame, kind: str) -> DataFrame:
-        member = [F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("member_id")]
-        return effects.select("layer", *member, F.col("n_values").alias("n_levels"), "effect")
-
-    sample_effects = None
-    for _ in range(n_sweeps):
-        entity_effects = fit(by_entity, _with_effects(levels, sample_effects, ASSAY))
-        sample_effects = fit(by_sample, _with_effects(levels, entity_effects, ENTITY))
-    return listed(sample_effects, "sample").unionByName(listed(entity_effects, "entity"))
-
-
-def _with_effects(levels: DataFrame, effects: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
-    if effects is None:
-        return levels.withColumn("effect", F.lit(0.0))
-    return lookup(levels, effects.select(*keys, "effect"), keys)
+    # The sweeps scan and shuffle the levels many times, which is far cheaper with numbers for ids.
+    members = {"entity": _numbered(levels, ENTITY, "entity"), "sample": _numbered(levels, ASSAY, "sample")}
+    numbered = lookup(lookup(levels, members["entity"], ENTITY), members["sample"], ASSAY)
+    cells = materialize(numbered.select(*members, "level"))
+    groupings = {kind: Grouping.measure(cells, [kind]) for kind in members}
+    effects, adjusted = {}, cells.withColumn("effect", F.lit(0.0))
+    for kind in [*members] * n_sweeps:
+        effects[kind] = materialize(medians(adjusted, groupings[kind], F.col("level") - F.col("effect"), "effect"))
+        adjusted = lookup(cells, effects[kind].select(kind, "effect"), [kind])
+    listed = [
+        ids.join(effects[kind], kind).select("layer", F.lit(kind), f"{kind}_id", "n_values", "effect")
+        for kind, ids in members.items()
+    ]
+    return union_all(rows.toDF("layer", "kind", "member_id", "n_levels", "effect") for rows in listed)
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return materialize(rows.select(*keys).distinct().withColumn(name, F.monotonically_increasing_id()))
 
 
 def _mean_curves(cells: DataFrame, n_grid_points: int) -> DataFrame:

@@ -9,7 +9,7 @@ from assaylake.analysis.levels import SERIES, common_entities, levels_of, measur
 from assaylake.functions.numbers import finite, is_finite, is_present
 from assaylake.operators.ordered import top_rows
 from assaylake.operators.quantiles import order_statistics, tail_ranks
-from assaylake.operators.skew import Grouping, reduce_colocated
+from assaylake.operators.skew import Grouping, finest_first, reduce_colocated
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
@@ -76,7 +76,8 @@ def approx_ranges(measurements: DataFrame) -> DataFrame:
     sketch = F.percentile_approx("abundance", list(quantiles.values()), _QUANTILE_ACCURACY)
     estimates = [sketch[index].alias(name) for index, name in enumerate(quantiles)]
     values = measurements.where(is_finite("abundance"))
-    return values.groupBy(*ENTITY).agg(F.count("*").alias("n_values"), *estimates)
+    ranges = values.groupBy(*finest_first(ENTITY)).agg(F.count("*").alias("n_values"), *estimates)
+    return ranges.select(*ENTITY, "n_values", *quantiles)
 
 
 def exact_ranges(measurements: DataFrame, tail_percent: int = 1, min_values: int = 30) -> DataFrame:
@@ -101,7 +102,7 @@ def approx_distinct_coverage(measurements: DataFrame, samples: DataFrame) -> Dat
     grains = "stack(3, 'entity', layer, entity_id, 'layer', layer, '', 'study', '', '')"
     return (
         measurements_with_samples(detections, samples.select(*counted.values()))
-        .groupBy(*ENTITY)
+        .groupBy(*finest_first(ENTITY))
         .agg(F.count("*").alias("n_rows"), *sketches)
         .select(F.expr(grains).alias("grain", *ENTITY), "n_rows", *counted.values())
         .groupBy("grain", *ENTITY)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import Panel, levels_of, subject_values
@@ -31,6 +31,7 @@ from assaylake.workspace import materialize, run_together
 
 _WEIGHTS = "layer string, entity_id string, mean_value double, weight double"
 _SUMMARY = "outcome string, intercept double"
+_QUALITY = "measure string, value double"
 
 # The prior precision of a standardised coefficient, per entity in the profile.
 _LOGISTIC_PENALTY = 0.1
@@ -73,7 +74,7 @@ def train(
 
     Returns ``subject_id, label, fold, predicted``. A labelled subject is predicted by the model
     trained without its fold, and any other, with a null fold, by the model trained on all labels.
-    That one is saved in the new folder ``location``, whose ``summary`` holds the held-out quality.
+    That one is saved in the new folder ``location``, together with its ``held_out_quality``.
     """
     profiles, panel = subject_profiles(measurements, samples, subjects)
     labels = subjects.select("subject_id", outcome.label().alias("label"))
@@ -91,6 +92,11 @@ def train(
     return predictions
 
 
+def held_out_quality(spark: SparkSession, location: str) -> DataFrame:
+    """How well a saved model's cross-validation did, as ``measure`` and ``value``."""
+    return spark.read.schema(_QUALITY).json(f"{location}/quality")
+
+
 def score(location: str, measurements: DataFrame, samples: DataFrame) -> DataFrame:
     """Apply a saved model to the subjects of any samples.
 
@@ -131,9 +137,15 @@ def _save(outcome: Outcome, model: LinearModel, panel: Panel, quality: DataFrame
     spark = quality.sparkSession
     by_position = pa.table({"position": np.arange(1, len(model.weights) + 1), "weight": model.weights})
     weights = panel.across_layers.join(spark.createDataFrame(by_position), "position")
-    summary = quality.withColumns({"outcome": F.lit(outcome.name), "intercept": F.lit(model.intercept)})
-    weights.select(*ENTITY, "mean_value", "weight").write.parquet(f"{location}/weights")
-    summary.write.json(f"{location}/summary")
+    measures = quality.unpivot([], quality.columns, "measure", "value")
+    run_together(
+        spark,
+        lambda: weights.select(*ENTITY, "mean_value", "weight").write.parquet(f"{location}/weights"),
+        lambda: measures.write.json(f"{location}/quality"),
+    )
+    # Scoring needs the summary, so writing it last keeps a half-saved model from being used.
+    summary = pa.table({"outcome": [outcome.name], "intercept": [model.intercept]})
+    spark.createDataFrame(summary).write.json(f"{location}/summary")
 
 
 def _fit_logistic(training: DataFrame, width: int) -> LinearModel:

@@ -55,9 +55,7 @@ def match_controls(spark: SparkSession, folder: str) -> DataFrame:
 def build_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write every measurement with its clinical record, one folder per layer, and read it back."""
     tables, target = Tables(spark, folder), new_location(spark, "analysis")
-    rows = cohort.analysis_table(tables.measurements, tables.samples, tables.subjects)
-    rows.write.partitionBy("layer").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+    return cohort.write_analysis_table(tables.measurements, tables.samples, tables.subjects, target)
 
 
 def entity_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder.rstrip("/")
-        store = StudyStore(spark, folder)
-        self._snapshot = store.snapshot() if store.exists() else None
+        self._store = StudyStore(spark, folder)
+        self._snapshot = self._store.snapshot() if self._store.exists() else None
 
     @property
     def subjects(self) -> DataFrame:
@@ -63,11 +62,31 @@ class Tables:
         files = self._parquet(schema.INPUT_FILES)
         return Delivery(files, self.subject_lines, self.matrix_lines, self.annotation_lines)
 
+    def has_delivery(self) -> bool:
+        """Whether the folder holds delivered files yet."""
+        return self._store.files.exists(self._path(schema.INPUT_FILES))
+
+    def add_delivery(self, delivery: Delivery) -> None:
+        """Append a delivery whose file ids are new to the folder.
+
+        The list of files goes first, so after a crash their ids are taken and they show as missing.
+        """
+        for table, rows in (
+            (schema.INPUT_FILES, delivery.files),
+            (schema.SUBJECT_LINES, delivery.subject_lines),
+            (schema.MATRIX_LINES, delivery.matrix_lines),
+            (schema.ANNOTATION_LINES, delivery.annotation_lines),
+        ):
+            rows.write.mode("append").parquet(self._path(table))
+
     def _study_table(self, table: Table) -> DataFrame:
         return self._parquet(table) if self._snapshot is None else self._snapshot.read(table)
 
     def _parquet(self, table: Table) -> DataFrame:
-        return self._spark.read.schema(table.ddl).parquet(f"{self._folder}/{table.name}.parquet")
+        return self._spark.read.schema(table.ddl).parquet(self._path(table))
+
+    def _path(self, table: Table) -> str:
+        return f"{self._store.location}/{table.name}.parquet"
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

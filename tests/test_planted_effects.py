@@ -84,6 +84,8 @@ def test_batch_correction_removes_shift_and_scale_but_not_a_confounded_status_ef
     biology = 12 + 1.5 * resistant + 0.02 * (ages - 50)
     header = "\t".join(["id", *(f"P{n}" for n in range(n_entities)), "constant"])
     files = [(9, "proteome", ["id\tP0", "UNKNOWN-1\t3"], 1)]
+    for file_id in (10, 11):
+        files.append((file_id, "proteome", ["id\trare", *(f"S{file_id * n}-1\t{n * n}" for n in range(4))], 1))
     for batch, (shift, scale) in enumerate(zip(shifts, scales)):
         offsets, lines = generator.normal(shift, 0.3, n_entities), [header]
         for number in range(40 * batch, 40 * batch + 40):
@@ -93,7 +95,7 @@ def test_batch_correction_removes_shift_and_scale_but_not_a_confounded_status_ef
     subjects = with_statuses(spark, np.where(resistant, "IR", "IS").tolist(), ages)
     cells = empirical_bayes_correction(delivery_of(spark, files).matrix_lines, subjects).toPandas()
 
-    left_alone = (cells.entity_id == "constant") | (cells.file_id == 9)
+    left_alone = (cells.entity_id == "constant") | (cells.file_id >= 9)
     assert (cells.batch_shift.isna() == left_alone).all() and (cells.corrected == cells.level)[left_alone].all()
     cells = cells[~left_alone]
     subject = cells.sample_id.str[1:-2].astype(int)
@@ -148,14 +150,14 @@ def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, a
     assert_same_rows(scored.join(unlabelled, "subject_id", "left_semi").drop("n_entities"), unlabelled)
 
 
-def test_the_saved_summary_holds_the_held_out_quality(spark, awkward_tables, tmp_path):
+def test_the_held_out_quality_is_saved_with_the_model(spark, awkward_tables, tmp_path):
     study, location = Tables(spark, awkward_tables).study, str(tmp_path)
     predictions = prediction.train(
         prediction.INSULIN_RESISTANCE, study.measurements, study.samples, study.subjects, location
     )
-    held_out, summary = predictions.dropna().toPandas(), spark.read.json(f"{location}/summary").first()
-    assert summary.n_subjects == len(held_out)
-    assert summary.area_under_roc == pytest.approx(area_under_roc(held_out.label, held_out.predicted))
+    held_out, quality = predictions.dropna().toPandas(), dict(prediction.held_out_quality(spark, location).collect())
+    assert quality["n_subjects"] == len(held_out)
+    assert quality["area_under_roc"] == pytest.approx(area_under_roc(held_out.label, held_out.predicted))
 
 
 def test_held_out_cells_do_not_influence_any_prediction(spark, awkward_tables):
