@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from assaylake.analysis.cohort import finite_measures
 from assaylake.analysis.levels import (
     SERIES,
-    levels_of,
     measurements_with_samples,
     samples_with_subjects,
     subject_values,
@@ -45,11 +44,9 @@ def status_groups(values: DataFrame, min_subjects: int) -> DataFrame:
     return values.groupBy(*ENTITY).agg(*aggregates).where(F.least("n_ir", "n_is") >= min_subjects)
 
 
-def welch_tests(
-    measurements: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 3
-) -> DataFrame:
+def welch_tests(levels: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 3) -> DataFrame:
     """Welch's t-test of resistant against sensitive subjects, for every entity."""
-    values = subject_values(levels_of(measurements), samples, with_known_status(subjects))
+    values = subject_values(levels, samples, with_known_status(subjects))
     n_ir, n_is = F.col("n_ir"), F.col("n_is")
     error_ir, error_is = F.col("variance_ir") / n_ir, F.col("variance_is") / n_is
     change = F.col("mean_ir") - F.col("mean_is")
@@ -66,10 +63,10 @@ def welch_tests(
 
 
 def differential_abundance(
-    measurements: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 3
+    levels: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 3
 ) -> DataFrame:
     """``welch_tests`` with the false discovery rate controlled within each layer."""
-    return with_q_values(welch_tests(measurements, samples, subjects, min_subjects), ["layer"], "entity_id")
+    return with_q_values(welch_tests(levels, samples, subjects, min_subjects), ["layer"], "entity_id")
 
 
 def with_q_values(tests: DataFrame, family: Sequence[str], test_id: str) -> DataFrame:
@@ -105,7 +102,7 @@ def clinical_rank_correlation(
 
 
 def adjusted_sspg_association(
-    measurements: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 10
+    levels: DataFrame, samples: DataFrame, subjects: DataFrame, min_subjects: int = 10
 ) -> DataFrame:
     """Each entity's least-squares slope on SSPG, holding age, BMI and sex fixed."""
     predictors = ["sspg_level", "age", "bmi", "female"]
@@ -115,7 +112,7 @@ def adjusted_sspg_association(
         .select("subject_id", *predictors)
     )
     fitted = (
-        subject_values(levels_of(measurements), samples, complete)
+        subject_values(levels, samples, complete)
         .groupBy(*ENTITY)
         .agg(
             F.count("*").alias("n_subjects"),
@@ -138,11 +135,11 @@ def adjusted_sspg_association(
     )
 
 
-def transcript_protein_concordance(measurements: DataFrame, min_pairs: int = 10) -> DataFrame:
+def transcript_protein_concordance(levels: DataFrame, min_pairs: int = 10) -> DataFrame:
     """How closely, across samples, each protein's level follows the transcript of the same name."""
     layers = ["transcriptome", "proteome"]
     pairs = (
-        levels_of(measurements.where(F.col("layer").isin(layers)))
+        levels.where(F.col("layer").isin(layers))
         .groupBy("sample_id", "entity_id")
         .agg(*(F.max(F.when(F.col("layer") == layer, F.col("level"))).alias(layer) for layer in layers))
         .dropna()

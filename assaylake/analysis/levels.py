@@ -3,6 +3,7 @@
 A sample may be run many times, so an *amount* is the mean of the finite, non-negative abundances
 of one layer, sample and entity, and its *level* is ``log2(1 + amount)``. An entity is *common* if
 at least half of its layer's samples have it. A *profile* is a vector over the common entities.
+Analyses take amounts or levels as a table, so one materialized or normalised table can serve many.
 
 However often a sample was run, it has at most one amount per entity that an instrument can report.
 Groups of amounts by sample are therefore small, and may be windowed or packed in a task. Groups by
@@ -32,9 +33,9 @@ def usable(measurements: DataFrame) -> DataFrame:
     return measurements.where(is_finite("abundance") & (F.col("abundance") >= 0))
 
 
-def in_layer(measurements: DataFrame, layer: str) -> DataFrame:
-    """The measurements of one layer."""
-    return measurements.where(F.col("layer") == layer)
+def in_layer(rows: DataFrame, layer: str) -> DataFrame:
+    """The rows of one layer."""
+    return rows.where(F.col("layer") == layer)
 
 
 def amounts_of(measurements: DataFrame) -> DataFrame:
@@ -139,9 +140,9 @@ def deviation() -> Column:
     return F.col("level") - F.col("mean_level")
 
 
-def sample_profiles(measurements: DataFrame) -> tuple[DataFrame, Panel]:
+def sample_profiles(levels: DataFrame) -> tuple[DataFrame, Panel]:
     """Each layer and sample's deviations from the mean levels, null where missing, and the panel."""
-    levels = materialize(levels_of(measurements))
+    levels = materialize(levels)
     panel = Panel.of_levels(levels)
     return panel.pack_by_layer(levels, deviation()), panel
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.analysis.association import welch_tests, with_q_values
-from assaylake.analysis.levels import amounts_of, in_layer, levels_of
+from assaylake.analysis.levels import in_layer
 from assaylake.functions.distributions import hypergeometric_tail
 from assaylake.functions.numbers import NEGLIGIBLE
 from assaylake.operators.skew import lookup, with_group_aggregates
 from assaylake.workspace import materialize
 
 
-def pathway_scores(measurements: DataFrame, annotations: DataFrame) -> DataFrame:
+def pathway_scores(levels: DataFrame, annotations: DataFrame) -> DataFrame:
     """Each pathway's activity in each sample, as the mean z-score of its peaks."""
-    levels = materialize(levels_of(_peaks(measurements)))
+    levels = materialize(_peaks(levels))
     scales = (
         levels.groupBy("entity_id")
         .agg(F.avg("level").alias("mean"), F.stddev_samp("level").alias("sd"))
@@ -31,7 +31,7 @@ def pathway_scores(measurements: DataFrame, annotations: DataFrame) -> DataFrame
 
 
 def pathway_enrichment(
-    measurements: DataFrame,
+    levels: DataFrame,
     samples: DataFrame,
     subjects: DataFrame,
     annotations: DataFrame,
@@ -42,7 +42,7 @@ def pathway_enrichment(
 
     The hypergeometric test draws from the peaks that were both tested and placed in a pathway.
     """
-    tested = welch_tests(_peaks(measurements), samples, subjects).select(
+    tested = welch_tests(_peaks(levels), samples, subjects).select(
         "entity_id", (F.col("p_value") < cutoff).alias("is_hit")
     )
     members = materialize(_memberships(annotations, "pathway").join(tested, "entity_id")).dropna()
@@ -59,7 +59,7 @@ def pathway_enrichment(
     return with_q_values(tests, [], "pathway")
 
 
-def chemical_class_composition(measurements: DataFrame, annotations: DataFrame) -> DataFrame:
+def chemical_class_composition(amounts: DataFrame, annotations: DataFrame) -> DataFrame:
     """Each sample's signal by chemical class.
 
     An ambiguous peak is shared equally among its classes, so the fractions add up to 1. Peaks
@@ -68,7 +68,7 @@ def chemical_class_composition(measurements: DataFrame, annotations: DataFrame)
     classes = _counted_memberships(annotations, "chemical_class")
     share = F.col("amount") / F.coalesce("n_memberships", F.lit(1))
     return (
-        lookup(amounts_of(_peaks(measurements)), classes, ["entity_id"], "left")
+        lookup(_peaks(amounts), classes, ["entity_id"], "left")
         .fillna("", "chemical_class")
         .groupBy("sample_id", "chemical_class")
         .agg(F.count("*").alias("n_peaks"), F.sum(share).alias("amount"))
@@ -76,12 +76,12 @@ def chemical_class_composition(measurements: DataFrame, annotations: DataFrame)
     )
 
 
-def compound_abundance(measurements: DataFrame, annotations: DataFrame) -> DataFrame:
+def compound_abundance(amounts: DataFrame, annotations: DataFrame) -> DataFrame:
     """Each sample's amount per KEGG compound, and the part from peaks that can be nothing else."""
     compounds = _counted_memberships(annotations, "kegg_id")
     unambiguous = F.when(F.col("n_memberships") == 1, F.col("amount")).otherwise(0.0)
     return (
-        lookup(amounts_of(_peaks(measurements)), compounds, ["entity_id"])
+        lookup(_peaks(amounts), compounds, ["entity_id"])
         .groupBy("sample_id", "kegg_id")
         .agg(
             F.count("*").alias("n_peaks"),
@@ -91,8 +91,8 @@ def compound_abundance(measurements: DataFrame, annotations: DataFrame) -> DataF
     )
 
 
-def _peaks(measurements: DataFrame) -> DataFrame:
-    return in_layer(measurements, "metabolome")
+def _peaks(cells: DataFrame) -> DataFrame:
+    return in_layer(cells, "metabolome")
 
 
 def _memberships(annotations: DataFrame, column: str) -> DataFrame:

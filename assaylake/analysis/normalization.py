@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import amounts_of, common_entities, levels_of
+from assaylake.analysis.levels import common_entities
 from assaylake.functions.numbers import is_finite, log_level
 from assaylake.operators.ordered import mean_rank
 from assaylake.operators.quantiles import lower_medians, medians
@@ -17,20 +17,20 @@ from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
 
-def normalize_per_million(measurements: DataFrame) -> DataFrame:
+def normalize_per_million(amounts: DataFrame) -> DataFrame:
     """Each amount in parts per million of its sample's total in the layer."""
     total = F.sum("amount").over(Window.partitionBy(*ASSAY))
-    scaled = amounts_of(measurements).withColumn("per_million", F.try_divide("amount", total) * 1e6)
+    scaled = amounts.withColumn("per_million", F.try_divide("amount", total) * 1e6)
     return scaled.withColumn("log_per_million", log_level(F.col("per_million")))
 
 
-def median_ratio_factors(measurements: DataFrame) -> DataFrame:
+def median_ratio_factors(amounts: DataFrame) -> DataFrame:
     """Each sample's size factor: its median ratio to the entities' geometric means.
 
     This is the estimator of Anders and Huber (2010), over the entities that are above 0 in at
     least half of the samples. Unlike a total, it is not swayed by a few dominant entities.
     """
-    amounts = materialize(amounts_of(measurements))
+    amounts = materialize(amounts)
     is_positive = F.col("amount") > 0
     typical = (
         common_entities(
@@ -64,7 +64,7 @@ def quantile_normalize(measurements: DataFrame, n_grid_points: int = 101) -> Dat
     return placed.join(one_curve_per_layer, "layer").select(*CELL, "abundance", normalized)
 
 
-def median_polish(measurements: DataFrame, n_sweeps: int = 5) -> DataFrame:
+def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
     """Split each layer's levels into an effect per sample and one per entity, by Tukey's method.
 
     Each sweep sets the entity effects, then the sample effects, to the exact median of what the
@@ -72,7 +72,7 @@ def median_polish(measurements: DataFrame, n_sweeps: int = 5) -> DataFrame:
     """
     if n_sweeps < 1:
         raise ValueError("median polish needs at least one sweep")
-    levels = materialize(levels_of(measurements))
+    levels = materialize(levels)
     # The sweeps scan and shuffle the levels many times, which is far cheaper with numbers for ids.
     members = {"entity": _numbered(levels, ENTITY, "entity"), "sample": _numbered(levels, ASSAY, "sample")}
     numbered = lookup(lookup(levels, members["entity"], ENTITY), members["sample"], ASSAY)

@@ -135,9 +135,7 @@ def answer(study: Study, number: int, parameters: Parameters = Parameters()) ->
     return QUESTIONS[number](study, parameters)
 
 
-def export_answers(
-    study: Study, folder: str, parameters: Parameters = Parameters()
-) -> dict[int, DataFrame]:
+def export_answers(study: Study, folder: str, parameters: Parameters = Parameters()) -> dict[int, DataFrame]:
     """Write each answer as text to ``<folder>/question_<number>``, and return them as read back."""
     spark = study.subjects.sparkSession
 

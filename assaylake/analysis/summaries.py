@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import SERIES, common_entities, levels_of, measurements_with_samples, with_layer_sizes
+from assaylake.analysis.levels import SERIES, common_entities, measurements_with_samples, with_layer_sizes
 from assaylake.functions.numbers import finite, is_finite, is_present
 from assaylake.operators.ordered import top_rows
 from assaylake.operators.quantiles import order_statistics, tail_ranks
@@ -60,10 +60,10 @@ def top_entities_per_sample(measurements: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(*ASSAY, "position", "entity_id", "abundance")
 
 
-def most_variable_entities(measurements: DataFrame, k: int = 20) -> DataFrame:
+def most_variable_entities(levels: DataFrame, k: int = 20) -> DataFrame:
     """Each layer's ``k`` common entities whose level varies most between samples."""
     moments = [F.avg("level").alias("mean_level"), F.var_samp("level").alias("level_variance")]
-    varying = common_entities(materialize(levels_of(measurements)), *moments).where(F.col("n_samples") > 1)
+    varying = common_entities(materialize(levels), *moments).where(F.col("n_samples") > 1)
     # Equal variances that were summed in different orders must still tie.
     order = [F.round("level_variance", 12).desc(), "entity_id"]
     ranked = top_rows(varying, ["layer"], order, k, "position")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake import plans
 from assaylake.analysis.cohort import write_analysis_table
+from assaylake.analysis.levels import amounts_of, levels_of
 from assaylake.analysis.matrices import export_feature_matrix
 from assaylake.analysis.questions import Parameters, answer, export_answers
 from assaylake.ingest.load import import_study, load_delivery
@@ -79,6 +80,9 @@ def load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Load raw files."""
     store = StudyStore(spark, arguments.study)
     if arguments.steps is None:
+        if arguments.mode == "error":
+            # Refuse before the raw files are read, which can take hours.
+            store.snapshot().require_empty("load with --mode overwrite or append")
         load_delivery(store, _delivery(spark, arguments, store.read(INPUT_FILES)), arguments.mode, arguments.strict)
     else:
         load_in_steps(store, _delivery(spark, arguments), arguments.steps, strict=arguments.strict)
@@ -122,7 +126,7 @@ def export(spark: SparkSession, arguments: Namespace) -> None:
     if arguments.content == "answers":
         export_answers(study, arguments.target, _parameters(arguments))
     elif arguments.content == "matrices":
-        export_feature_matrix(study.measurements, arguments.target)
+        export_feature_matrix(amounts_of(study.measurements), arguments.target)
     else:
         write_analysis_table(study.measurements, study.samples, study.subjects, arguments.target)
 
@@ -135,14 +139,14 @@ def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Learn an outcome from molecular profiles, save the model and show its held-out quality."""
     study, outcome = _snapshot(spark, arguments).study(), prediction.OUTCOMES[arguments.outcome]
-    prediction.train(outcome, study.measurements, study.samples, study.subjects, arguments.model)
+    prediction.train(outcome, levels_of(study.measurements), study.samples, study.subjects, arguments.model)
     return prediction.held_out_quality(spark, arguments.model)
 
 
 def score(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Apply a saved model to a study's subjects."""
     study = _snapshot(spark, arguments).study()
-    return prediction.score(arguments.model, study.measurements, study.samples)
+    return prediction.score(arguments.model, levels_of(study.measurements), study.samples)
 
 
 def _snapshot(spark: SparkSession, arguments: Namespace) -> Snapshot:

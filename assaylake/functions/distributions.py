@@ -60,9 +60,7 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     return value
 
 
-def _hypergeometric_tails(
-    hits: pd.Series, drawn: pd.Series, marked: pd.Series, total: pd.Series
-) -> pd.Series:
+def _hypergeometric_tails(hits: pd.Series, drawn: pd.Series, marked: pd.Series, total: pd.Series) -> pd.Series:
     return pd.Series(map(_hypergeometric_tail, hits, drawn, marked, total), dtype=float)
 
 

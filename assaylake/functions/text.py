@@ -22,9 +22,9 @@ def comma_fields(line: Column | str) -> Column:
     return F.split(F.btrim(line, F.lit(WHITE_SPACE)), ",")
 
 
-def strip_matrix_line(line: Column | str) -> Column:
-    """A matrix line without padding. Leading tabs stay, since they mark an empty first field."""
-    return F.ltrim(F.rtrim(line, F.lit(WHITE_SPACE)))
+def strip_matrix_line(name: str) -> Column:
+    """A column of matrix lines without padding. Leading tabs stay, since they mark an empty first field."""
+    return F.ltrim(F.expr(f"trim(TRAILING '{WHITE_SPACE}' FROM {name})"))
 
 
 def first_field(line: Column | str) -> Column:

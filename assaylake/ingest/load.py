@@ -40,9 +40,7 @@ class Loaded:
     rejects: DataFrame
 
 
-def load_delivery(
-    store: StudyStore, delivery: Delivery, mode: str = "error", strict: bool = False
-) -> Loaded:
+def load_delivery(store: StudyStore, delivery: Delivery, mode: str = "error", strict: bool = False) -> Loaded:
     """Load a delivery so that readers see all of it or none.
 
     Refused lines and missing files go to the rejects table and keep nothing else from loading,

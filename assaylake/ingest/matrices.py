@@ -81,9 +81,7 @@ def register_samples(transaction: Transaction, lines: DataFrame) -> DataFrame:
     return samples
 
 
-def load_matrices(
-    transaction: Transaction, lines: DataFrame, headers: DataFrame | None = None
-) -> Outcome:
+def load_matrices(transaction: Transaction, lines: DataFrame, headers: DataFrame | None = None) -> Outcome:
     """Append all measurements to their layers' tables, and quarantine the refused lines."""
     judged = judge_matrix_lines(lines, headers)
     outcome = Outcome(measurements_of(judged, keep=["file_id"]), as_rejects(judged))

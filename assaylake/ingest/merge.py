@@ -96,9 +96,7 @@ def merge_annotations(transaction: Transaction, lines: DataFrame) -> None:
     transaction.upsert(ANNOTATIONS, annotations_of(winning_lines))
 
 
-def _choose_winners(
-    transaction: Transaction, origins: Table, candidates: DataFrame, judged: DataFrame
-) -> DataFrame:
+def _choose_winners(transaction: Transaction, origins: Table, candidates: DataFrame, judged: DataFrame) -> DataFrame:
     """Record and return each key's newest candidate, unless the study holds a newer one.
 
     The refused ones among the judged lines are quarantined meanwhile.

@@ -102,9 +102,7 @@ def annotations_with_origin(snapshot: Snapshot) -> DataFrame:
 
 
 def _per_table(tables: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), *aggregates) for name, table in tables.items()
-    )
+    return union_all(table.agg(F.lit(name).alias("table_name"), *aggregates) for name, table in tables.items())
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:

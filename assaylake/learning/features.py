@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import Panel, common_entities, levels_of, subject_values
+from assaylake.analysis.levels import Panel, common_entities, subject_values
 from assaylake.operators.vectors import zero_filled
 from assaylake.schema import ENTITY
 from assaylake.workspace import materialize
 
 
-def subject_profiles(
-    measurements: DataFrame, samples: DataFrame, subjects: DataFrame
-) -> tuple[DataFrame, Panel]:
+def subject_profiles(levels: DataFrame, samples: DataFrame, subjects: DataFrame) -> tuple[DataFrame, Panel]:
     """Each measured subject's ``values``, and the panel with each entity's ``mean_value``.
 
     A profile holds the subject's mean level less the mean over subjects, or 0 if it has none. No
     clinical column is read, so profiles cannot leak a label.
     """
-    levels = materialize(levels_of(measurements))
+    levels = materialize(levels)
     values = materialize(subject_values(levels, samples, subjects.select("subject_id")))
     means = values.groupBy(*ENTITY).agg(F.avg("value").alias("mean_value"))
     panel = Panel.of(common_entities(levels).join(means, list(ENTITY)))

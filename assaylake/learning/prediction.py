@@ -15,16 +15,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import Panel, levels_of, subject_values
+from assaylake.analysis.levels import Panel, subject_values
 from assaylake.functions.numbers import finite, indicator
 from assaylake.learning.features import subject_profiles
-from assaylake.operators.ordered import row_number, with_mean_ranks, with_running
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.ordered import with_row_numbers
+from assaylake.operators.skew import lookup
 from assaylake.operators.vectors import dot
 from assaylake.schema import ENTITY
 from assaylake.workspace import materialize, run_together
@@ -63,7 +64,7 @@ class Outcome:
 
 def train(
     outcome: Outcome,
-    measurements: DataFrame,
+    levels: DataFrame,
     samples: DataFrame,
     subjects: DataFrame,
     location: str,
@@ -76,7 +77,7 @@ def train(
     trained without its fold, and any other, with a null fold, by the model trained on all labels.
     That one is saved in the new folder ``location``, together with its ``held_out_quality``.
     """
-    profiles, panel = subject_profiles(measurements, samples, subjects)
+    profiles, panel = subject_profiles(levels, samples, subjects)
     labels = subjects.select("subject_id", outcome.label().alias("label"))
     rows = materialize(profiles.join(labels, "subject_id"))
     rows = materialize(rows.join(_folds(rows, n_folds, seed), "subject_id", "left").fillna(0, "fold"))
@@ -97,15 +98,15 @@ def held_out_quality(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_QUALITY).json(f"{location}/quality")
 
 
-def score(location: str, measurements: DataFrame, samples: DataFrame) -> DataFrame:
+def score(location: str, levels: DataFrame, samples: DataFrame) -> DataFrame:
     """Apply a saved model to the subjects of any samples.
 
     Gives ``predicted``, and ``n_entities``: how many of the model's entities the subject has.
     """
-    spark = measurements.sparkSession
+    spark = levels.sparkSession
     summary = spark.read.schema(_SUMMARY).json(f"{location}/summary").first()
     weights = spark.read.schema(_WEIGHTS).parquet(f"{location}/weights")
-    values = subject_values(levels_of(measurements), samples, samples.select("subject_id").distinct())
+    values = subject_values(levels, samples, samples.select("subject_id").distinct())
     evidence = F.coalesce(F.sum((F.col("value") - F.col("mean_value")) * F.col("weight")), F.lit(0.0))
     predicted = OUTCOMES[summary.outcome].response(summary.intercept + evidence)
     return (
@@ -119,7 +120,7 @@ def _folds(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
     """Deal the labelled subjects out in a random order, so that fold sizes differ by one at most."""
     lot = F.xxhash64(F.lit(seed), "subject_id").alias("lot")
     deck = rows.where(F.col("label").isNotNull()).select("subject_id", lot)
-    dealt = with_running(deck, Grouping.measure(deck, []), ["lot", "subject_id"], turn=row_number())
+    dealt = with_row_numbers(deck, ["lot", "subject_id"], "turn")
     return dealt.select("subject_id", ((F.col("turn") - 1) % n_folds + 1).cast("int").alias("fold"))
 
 
@@ -166,14 +167,12 @@ def _fit_linear(training: DataFrame, width: int) -> LinearModel:
 
 
 def _classification_quality(held_out: DataFrame) -> DataFrame:
-    """The area under the ROC curve from the rank sum of the positives, and the Brier score."""
-    ranked = with_mean_ranks(held_out, Grouping.measure(held_out, []), rank="predicted")
-    label, n_positive = F.col("label"), F.sum("label")
-    wins = F.sum(label * F.col("rank")) - n_positive * (n_positive + 1) / 2
-    return ranked.agg(
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="predicted", numBins=0)
+    area = evaluator.evaluate(held_out) if held_out.select("label").distinct().count() == 2 else None
+    return held_out.agg(
         F.count("*").alias("n_subjects"),
-        F.try_divide(wins, n_positive * F.sum(1 - label)).alias("area_under_roc"),
-        F.avg((F.col("predicted") - label) ** 2).alias("brier_score"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+        F.avg((F.col("predicted") - F.col("label")) ** 2).alias("brier_score"),
     )
 
 

@@ -108,9 +108,7 @@ def next_value(value: Column) -> Running:
     )
 
 
-def with_running(
-    rows: DataFrame, grouping: Grouping, order: Sequence[str], **columns: Running
-) -> DataFrame:
+def with_running(rows: DataFrame, grouping: Grouping, order: Sequence[str], **columns: Running) -> DataFrame:
     """Add window columns. ``order`` ascends, nulls first, and must not tie within a group."""
     window = Window.partitionBy(*finest_first(grouping.keys)).orderBy(*order)
     plain = {name: running.within(window) for name, running in columns.items()}
@@ -120,6 +118,12 @@ def with_running(
     return light.withColumns(plain).unionByName(_by_segment(heavy, grouping.keys, order, columns))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows of a table from 1, without gaps and without bringing them together."""
+    whole = rows.withColumn("_table", F.lit(0))
+    return _by_segment(whole, ["_table"], order, {name: row_number()}).select(*rows.columns, name)
+
+
 def with_mean_ranks(rows: DataFrame, grouping: Grouping, **ranked: str) -> DataFrame:
     """Add the rank, from 1, of each named non-null column; ties share their mean rank."""
     plain = {name: mean_rank(grouping.keys, column) for name, column in ranked.items()}
@@ -142,9 +146,7 @@ def mean_rank(keys: Sequence[str], column: str) -> Column:
     return (F.rank().over(window) + F.count("*").over(window)) / 2
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, position: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, position: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``position``.
 
     Spark applies the limit inside every map task as well, so a hot group sends only ``k`` rows
@@ -154,15 +156,11 @@ def top_rows(
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= k)
 
 
-def _by_segment(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
+def _by_segment(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     n_segments = settings.shuffle_partitions(rows.sparkSession)
     # Range bounds come from a random sample; writing the rows fixes them for both readers below.
     segmented = materialize(
-        rows.repartitionByRange(n_segments, *keys, *order).withColumn(
-            _SEGMENT, F.spark_partition_id()
-        )
+        rows.repartitionByRange(n_segments, *keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
     )
     segment = [*keys, _SEGMENT]
     received = {name: f"_received_{name}" for name in columns}

@@ -86,9 +86,7 @@ def with_median_and_spread(rows: DataFrame, grouping: Grouping, column: str) ->
     group = Window.partitionBy(*finest_first(keys))
 
     def by_window(light: DataFrame) -> DataFrame:
-        centred = light.withColumns(
-            {"n_values": F.count(column).over(group), "median": F.median(column).over(group)}
-        )
+        centred = light.withColumns({"n_values": F.count(column).over(group), "median": F.median(column).over(group)})
         return centred.withColumn("mad", F.median(deviation).over(group))
 
     def by_lookup(heavy: DataFrame, value: Column, name: str) -> DataFrame:

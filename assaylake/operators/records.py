@@ -66,9 +66,7 @@ def bind_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def null_sentinels(records: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
     """Turn each column's own token for a missing value into null. Case matters."""
-    return records.withColumns(
-        {column: F.nullif(F.col(column), F.lit(token)) for column, token in sentinels.items()}
-    )
+    return records.withColumns({column: F.nullif(F.col(column), F.lit(token)) for column, token in sentinels.items()})
 
 
 def cast_or_refuse(records: DataFrame, columns: Sequence[str]) -> DataFrame:

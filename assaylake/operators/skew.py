@@ -34,7 +34,7 @@ class Grouping:
 
     ``Grouping.measure`` looks at the data. ``Grouping(keys)`` states that no group is heavy, for
     groups that are bounded by construction. Either way results are the same; only the balance of
-    the work depends on it. Keys must not be null. Without keys, the whole table is one group.
+    the work depends on it. Keys must not be null.
     """
 
     keys: tuple[str, ...]
@@ -69,8 +69,6 @@ class Grouping:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the light groups and those of the heavy groups."""
-        if not self.keys and self.heavy is not None:
-            return rows.limit(0), rows
         marked = self.with_parts(rows)
         is_heavy = F.col(PARTS) > 1
         return marked.where(~is_heavy).drop(PARTS), marked.where(is_heavy).drop(PARTS)
@@ -153,7 +151,7 @@ def each_part(n_parts: Column) -> Column:
 
 def _hash_of(keys: Sequence[str]) -> Column:
     """Stands for a group in a fixed size. A collision only makes a light group count as heavy."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(*keys)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -7,6 +7,7 @@ batch at a time. A missing value is null in Spark and NaN in numpy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ from assaylake.operators.skew import finest_first
 # Receives a group's name and a matrix with one row per vector.
 Kernel = Callable[[str, np.ndarray], np.ndarray]
 
+_Piece = tuple[str, int, np.ndarray]
+_PIECE_COLUMNS = "name string, piece bigint, values array<double>"
+_PIECES = 256
+
 
 def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column) -> DataFrame:
     """One vector per key, with each row's value at its ``position`` (from 1) and null elsewhere.
@@ -72,28 +77,29 @@ def sum_statistic(rows: DataFrame, group: str, statistic: Kernel) -> dict[str, n
     """Per group, the sum over all batches of a statistic, as a flat array.
 
     The statistic's size must depend on the model and not on the number of rows, and the groups
-    must be few, because the sums are returned to the caller.
+    must be few, because the sums are returned to the caller. Each task cuts its own sum into
+    pieces, so that many tasks share the work of adding them up.
     """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for name, part in _by_group(batches, group):
-            totals[name] = totals.get(name, 0.0) + statistic(name, as_matrix(part["values"])).ravel()
-        for name, total in totals.items():
-            yield pa.record_batch(
-                {group: pa.repeat(name, len(total)), "index": np.arange(len(total)), "value": total}
-            )
+            values = statistic(name, as_matrix(part["values"])).ravel()
+            yield from zip(repeat(name), count(), np.array_split(values, _PIECES))
+
+    def shuffled(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+        for batch in batches:
+            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
 
     sums = (
         rows.select(group, "values")
-        .mapInArrow(partial_sums, f"{group} string, index bigint, value double")
-        .groupBy(group, "index")
-        .agg(F.sum("value").alias("value"))
+        .mapInArrow(lambda batches: _add_up(pieces(batches)), _PIECE_COLUMNS)
+        .repartition("name", "piece")
+        .mapInArrow(lambda batches: _add_up(shuffled(batches)), _PIECE_COLUMNS)
         .toArrow()
-        .sort_by("index")
+        .sort_by("piece")
         .combine_chunks()
     )
-    return {name: part["value"].to_numpy() for name, part in _by_group(sums.to_batches(), group)}
+    return {name: part["values"].flatten().to_numpy() for name, part in _by_group(sums.to_batches(), "name")}
 
 
 def with_mapped_vectors(rows: DataFrame, group: str, name: str, kernel: Kernel) -> DataFrame:
@@ -118,6 +124,14 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _add_up(pieces: Iterable[_Piece]) -> Iterator[pa.RecordBatch]:
+    totals: dict[tuple[str, int], np.ndarray] = {}
+    for name, number, values in pieces:
+        totals[name, number] = totals.get((name, number), 0.0) + values
+    if totals:
+        yield pa.record_batch([*map(list, zip(*totals)), list(totals.values())], ["name", "piece", "values"])
+
+
 def _by_group(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for name in pc.unique(batch[group]):

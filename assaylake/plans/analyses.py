@@ -18,7 +18,7 @@ from assaylake.analysis import (
     permutation,
     summaries,
 )
-from assaylake.analysis.levels import in_layer
+from assaylake.analysis.levels import amounts_of, in_layer, levels_of
 from assaylake.ingest.annotations import annotations_of, judge_annotation_lines
 from assaylake.ingest.merge import with_corrections
 from assaylake.sources.exports import read_matrices
@@ -76,7 +76,7 @@ def top_entities_per_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_variable_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Each layer's twenty common entities that vary most between samples."""
-    return summaries.most_variable_entities(Tables(spark, folder).measurements)
+    return summaries.most_variable_entities(levels_of(Tables(spark, folder).measurements))
 
 
 def approx_reference_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,12 +92,12 @@ def approx_distinct_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_per_million(spark: SparkSession, folder: str) -> DataFrame:
     """Each amount in parts per million of its sample's total in the layer."""
-    return normalization.normalize_per_million(Tables(spark, folder).measurements)
+    return normalization.normalize_per_million(amounts_of(Tables(spark, folder).measurements))
 
 
 def median_ratio_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's size factor: its median ratio to the layer's typical profile."""
-    return normalization.median_ratio_factors(Tables(spark, folder).measurements)
+    return normalization.median_ratio_factors(amounts_of(Tables(spark, folder).measurements))
 
 
 def quantile_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,18 +107,18 @@ def quantile_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def median_polish(spark: SparkSession, folder: str) -> DataFrame:
     """Each layer's levels split into robust sample effects and entity effects."""
-    return normalization.median_polish(Tables(spark, folder).measurements)
+    return normalization.median_polish(levels_of(Tables(spark, folder).measurements))
 
 
 def impute_and_standardize(spark: SparkSession, folder: str) -> DataFrame:
     """A complete, standardised matrix per layer, with undetected cells filled from below."""
-    return matrices.impute_and_standardize(Tables(spark, folder).measurements)
+    return matrices.impute_and_standardize(amounts_of(Tables(spark, folder).measurements))
 
 
 def export_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Write each layer's common entities as a wide text matrix, and return the cells that read back."""
     target = new_location(spark, "matrices")
-    matrices.export_feature_matrix(Tables(spark, folder).measurements, target)
+    matrices.export_feature_matrix(amounts_of(Tables(spark, folder).measurements), target)
     return read_matrices(spark, target).withColumnRenamed("value", "amount")
 
 
@@ -137,37 +137,37 @@ def empirical_bayes_batch_correction(spark: SparkSession, folder: str) -> DataFr
 def visit_to_visit_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each level's change since the subject's previous visit and since the first."""
     tables = Tables(spark, folder)
-    return longitudinal.visit_to_visit_change(tables.measurements, tables.samples)
+    return longitudinal.visit_to_visit_change(levels_of(tables.measurements), tables.samples)
 
 
 def personal_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The levels that lie far from the subject's own usual level."""
     tables = Tables(spark, folder)
-    return longitudinal.personal_outliers(tables.measurements, tables.samples)
+    return longitudinal.personal_outliers(levels_of(tables.measurements), tables.samples)
 
 
 def subject_variance_share(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each entity's variation lies between people and not between their visits."""
     tables = Tables(spark, folder)
-    return longitudinal.subject_variance_share(tables.measurements, tables.samples)
+    return longitudinal.subject_variance_share(levels_of(tables.measurements), tables.samples)
 
 
 def longitudinal_mixed_models(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity, a mixed-model test of whether its trend over visits differs by insulin status."""
     tables = Tables(spark, folder)
-    return mixed_models.longitudinal_mixed_models(tables.measurements, tables.samples, tables.subjects)
+    return mixed_models.longitudinal_mixed_models(levels_of(tables.measurements), tables.samples, tables.subjects)
 
 
 def differential_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Welch's test of every entity between resistant and sensitive subjects, with q-values."""
     tables = Tables(spark, folder)
-    return association.differential_abundance(tables.measurements, tables.samples, tables.subjects)
+    return association.differential_abundance(levels_of(tables.measurements), tables.samples, tables.subjects)
 
 
 def permutation_test(spark: SparkSession, folder: str) -> DataFrame:
     """A distribution-free test of each common entity between resistant and sensitive subjects."""
     tables = Tables(spark, folder)
-    return permutation.permutation_test(tables.measurements, tables.samples, tables.subjects)
+    return permutation.permutation_test(levels_of(tables.measurements), tables.samples, tables.subjects)
 
 
 def clinical_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,46 +179,47 @@ def clinical_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def adjusted_sspg_association(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's association with SSPG after allowing for age, BMI and sex."""
     tables = Tables(spark, folder)
-    return association.adjusted_sspg_association(tables.measurements, tables.samples, tables.subjects)
+    return association.adjusted_sspg_association(levels_of(tables.measurements), tables.samples, tables.subjects)
 
 
 def transcript_protein_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """How well each protein follows the transcript of the same name."""
-    return association.transcript_protein_concordance(Tables(spark, folder).measurements)
+    return association.transcript_protein_concordance(levels_of(Tables(spark, folder).measurements))
 
 
 def coabundance_network(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of common entities that rise and fall together, within and across layers."""
-    return network.coabundance_network(Tables(spark, folder).measurements)
+    return network.coabundance_network(levels_of(Tables(spark, folder).measurements))
 
 
 def coabundance_modules(spark: SparkSession, folder: str) -> DataFrame:
     """The connected modules of the co-abundance network, with each member's PageRank as its hub score."""
-    return network.coabundance_modules(Tables(spark, folder).measurements)
+    return network.coabundance_modules(levels_of(Tables(spark, folder).measurements))
 
 
 def pathway_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The activity of each metabolic pathway in each sample."""
     tables = Tables(spark, folder)
-    return metabolites.pathway_scores(tables.measurements, tables.annotations)
+    return metabolites.pathway_scores(levels_of(tables.measurements), tables.annotations)
 
 
 def pathway_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """The pathways' excess of peaks that differ by insulin status, with p-values and q-values."""
     tables = Tables(spark, folder)
-    return metabolites.pathway_enrichment(tables.measurements, tables.samples, tables.subjects, tables.annotations)
+    levels = levels_of(tables.measurements)
+    return metabolites.pathway_enrichment(levels, tables.samples, tables.subjects, tables.annotations)
 
 
 def chemical_class_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's metabolome signal by chemical class."""
     tables = Tables(spark, folder)
-    return metabolites.chemical_class_composition(tables.measurements, tables.annotations)
+    return metabolites.chemical_class_composition(amounts_of(tables.measurements), tables.annotations)
 
 
 def compound_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's peak amounts rolled up to KEGG compounds."""
     tables = Tables(spark, folder)
-    return metabolites.compound_abundance(tables.measurements, tables.annotations)
+    return metabolites.compound_abundance(amounts_of(tables.measurements), tables.annotations)
 
 
 def align_delivered_peaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.analysis.levels import levels_of
 from assaylake.ingest import validation
 from assaylake.quality import assays, deliveries, foreign_keys, resent_files, stored_values
 from assaylake.sources.tables import Tables
@@ -66,4 +67,4 @@ def pooled_control_variation(spark: SparkSession, folder: str) -> DataFrame:
 def detect_sample_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """How much each sample resembles its subject's others, to find mislabelled tubes."""
     tables = Tables(spark, folder)
-    return assays.detect_sample_swaps(tables.measurements, tables.samples)
+    return assays.detect_sample_swaps(levels_of(tables.measurements), tables.samples)

@@ -58,13 +58,13 @@ def pooled_control_variation(measurements: DataFrame, control_id: str, limit: fl
     )
 
 
-def detect_sample_swaps(measurements: DataFrame, samples: DataFrame, limit: float = 0.2) -> DataFrame:
+def detect_sample_swaps(levels: DataFrame, samples: DataFrame, limit: float = 0.2) -> DataFrame:
     """Flag samples whose profile does not resemble their subject's other samples.
 
     The others' direction is the subject's total less the sample itself, so the work is linear in
     a subject's samples. A subject needs at least three profiles in the layer.
     """
-    profiles, _ = sample_profiles(measurements)
+    profiles, _ = sample_profiles(levels)
     owner = ["layer", "subject_id"]
     owned = materialize(
         profiles.join(samples, "sample_id").select(*ASSAY, "subject_id", zero_filled("values").alias("values"))

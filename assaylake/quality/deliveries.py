@@ -49,9 +49,7 @@ def audit_matrix_cells(lines: DataFrame) -> DataFrame:
 def audit_matrix_headers(lines: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per header, its labels that are new to the study, and its drift from the layer's last one."""
     headers = materialize(
-        matrix_headers(lines).withColumns(
-            {"n_labels": _length("labels"), "labels": F.array_distinct("labels")}
-        )
+        matrix_headers(lines).withColumns({"n_labels": _length("labels"), "labels": F.array_distinct("labels")})
     )
     labels = headers.select("file_id", "layer", F.explode("labels").alias("entity_id"))
     known = materialize(measurements.select(*ENTITY).distinct())

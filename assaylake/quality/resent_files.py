@@ -41,9 +41,7 @@ def _compare(lines: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``is_copy``: whether a suspect equals its ``original_file_id`` at every line."""
     originals = suspects.select("source", F.col("original_file_id").alias("file_id")).distinct()
     original_lines = materialize(
-        lookup(lines, originals, _FILE).withColumnsRenamed(
-            {"file_id": "original_file_id", "line": "original_line"}
-        )
+        lookup(lines, originals, _FILE).withColumnsRenamed({"file_id": "original_file_id", "line": "original_line"})
     )
     paired = lookup(lookup(lines, suspects, _FILE), original_lines, ["source", "original_file_id", "line_no"])
     is_copy = F.every(F.col("line") == F.col("original_line")).alias("is_copy")

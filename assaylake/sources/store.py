@@ -174,6 +174,11 @@ class Snapshot:
         """The seven tables together."""
         return Study(*map(self.read, (SUBJECTS, VISITS, SAMPLES, MEASUREMENTS, ANNOTATIONS)))
 
+    def require_empty(self, advice: str) -> None:
+        """Raise ``StudyNotEmpty`` if any of the seven tables has a row."""
+        if any(self._paths(table) and not self._scan(table).isEmpty() for table in STUDY_TABLES):
+            raise StudyNotEmpty(f"{self.store.location} holds rows; {advice}")
+
     def _paths(self, table: Table, only_upserted: bool = False) -> list[str]:
         segments = self.segments.get(table.name, [])
         return [self.store.folder(path) for path, upserted in segments if upserted or not only_upserted]
@@ -208,11 +213,9 @@ class Transaction:
         return self.base.read(table)
 
     def require_empty(self, advice: str) -> None:
-        """Raise ``StudyNotEmpty`` if any of the seven tables has a row."""
-        for table in STUDY_TABLES:
-            self._rely_on(table)
-            if self.base.segments[table.name] and not self.read(table).isEmpty():
-                raise StudyNotEmpty(f"{self.base.store.location} holds rows; {advice}")
+        """Raise ``StudyNotEmpty`` if the study holds rows, and refuse to commit if it gains any."""
+        self._relied_on.update(table.name for table in STUDY_TABLES)
+        self.base.require_empty(advice)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back.

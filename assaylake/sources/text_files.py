@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.model import Delivery
-from assaylake.operators.ordered import row_number, with_running
+from assaylake.operators.ordered import with_row_numbers
 from assaylake.operators.reshape import union_all
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import lookup
 from assaylake.schema import (
     ANNOTATION_LINES,
     INPUT_FILES,
@@ -111,7 +111,6 @@ def _sort_out_missing(
 
 
 def _number_files(files: DataFrame, first_file_id: int) -> DataFrame:
-    listed = materialize(files.distinct())
-    numbered = with_running(listed, Grouping.measure(listed, []), ["file_path", "source"], place=row_number())
+    numbered = with_row_numbers(files.distinct(), ["file_path", "source"], "place")
     file_id = F.col("place") + (first_file_id - 1)
     return materialize(numbered.withColumn("file_id", file_id).select(*INPUT_FILES.columns))

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -23,6 +24,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
 _materialized: list[tuple[FileSystem, str]] = []
+_read_back: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,13 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the written table.
 
     This cuts the lineage. Unlike a checkpoint, the table lets each later reader prune columns
-    and tells the planner its true size.
+    and tells the planner its true size. A table that this function returned is not written again.
     """
+    if rows in _read_back:
+        return rows
     spark = rows.sparkSession
     location = new_location(spark, "table")
     rows.write.parquet(location)
     _materialized.append((FileSystem(spark, location), location))
-    return spark.read.schema(rows.schema).parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _read_back.add(table)
+    return table
 
 
 def discard_intermediate_tables() -> None:

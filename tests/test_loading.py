@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaylake import StudyStore
 from assaylake.errors import DeliveryInvalid, StudyNotEmpty
@@ -11,6 +12,7 @@ from assaylake.ingest.load import load_delivery
 from assaylake.ingest.matrices import register_samples
 from assaylake.ingest.merge import merge_delivery
 from assaylake.ingest.resume import load_in_steps
+from assaylake.quality.resent_files import find_resent_files
 from assaylake.schema import ANNOTATIONS, MEASUREMENTS, REJECTS, SAMPLES, SUBJECTS, VISITS
 from tests.comparison import in_order, tuples
 from tests.made_up import AWKWARD_FILES, delivery_of
@@ -105,6 +107,13 @@ def test_registering_the_same_samples_again_inserts_nothing(store, awkward, load
     assert contents(store)["visits"] == loaded_at_once["visits"]
 
 
+def test_files_that_only_share_a_checksum_are_not_taken_for_copies(spark):
+    texts = {1: "a", 2: "b", 3: "a", 4: "c", 5: "b", 6: "b"}
+    lines = delivery_of(spark, [(file, "subjects", ["h", text], 1) for file, text in texts.items()]).lines()
+    copies = find_resent_files(lines, line_hash=F.lit(0))
+    assert tuples(copies.select("file_id", "original_file_id")) == [(3, 1), (5, 2), (6, 2)]
+
+
 @pytest.mark.parametrize("arrivals", [(OLDER, NEWER), (NEWER, OLDER, OLDER + NEWER)], ids=["in order", "late, again"])
 def test_the_newest_export_wins_however_deliveries_arrive(spark, store, arrivals):
     for files in arrivals:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.analysis.batches import empirical_bayes_correction
+from assaylake.analysis.levels import levels_of
 from assaylake.analysis.mixed_models import longitudinal_mixed_models
 from assaylake.learning import prediction, subtypes
 from assaylake.learning.components import predict_missing_levels
@@ -37,9 +38,9 @@ def with_statuses(spark, statuses, ages=None):
 
 
 def as_study(spark, rows: list[tuple]):
-    """The measurements and samples of rows of layer, sample, entity and level."""
-    measurements = table_of(spark, MEASUREMENTS, [(*cell, abundance(level)) for *cell, level in rows])
-    return materialize(measurements), table_of(spark, SAMPLES, sample_rows({row[1] for row in rows}))
+    """The levels and samples of rows of layer, sample, entity and level."""
+    levels = materialize(table_of(spark, MEASUREMENTS, rows).withColumnRenamed("abundance", "level"))
+    return levels, table_of(spark, SAMPLES, sample_rows({row[1] for row in rows}))
 
 
 def trajectories(spark, generator, n_subjects: int, n_visits: int, dropout: float):
@@ -133,7 +134,7 @@ def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, a
     study = Tables(spark, awkward_tables).study
 
     def train(subjects, name: str):
-        return prediction.train(outcome, study.measurements, study.samples, subjects, str(tmp_path / name))
+        return prediction.train(outcome, levels_of(study.measurements), study.samples, subjects, str(tmp_path / name))
 
     first = train(study.subjects, "first")
     in_fold = F.col("subject_id").isin([row.subject_id for row in first.where("fold = 1").collect()])
@@ -145,7 +146,7 @@ def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, a
     assert_same_rows(first.where("fold = 1").drop("label"), second.where("fold = 1").drop("label"))
 
     unlabelled = first.where("fold IS NULL").select("subject_id", "predicted")
-    scored = prediction.score(str(tmp_path / "first"), study.measurements, study.samples)
+    scored = prediction.score(str(tmp_path / "first"), levels_of(study.measurements), study.samples)
     assert not unlabelled.isEmpty()
     assert_same_rows(scored.join(unlabelled, "subject_id", "left_semi").drop("n_entities"), unlabelled)
 
@@ -153,7 +154,7 @@ def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, a
 def test_the_held_out_quality_is_saved_with_the_model(spark, awkward_tables, tmp_path):
     study, location = Tables(spark, awkward_tables).study, str(tmp_path)
     predictions = prediction.train(
-        prediction.INSULIN_RESISTANCE, study.measurements, study.samples, study.subjects, location
+        prediction.INSULIN_RESISTANCE, levels_of(study.measurements), study.samples, study.subjects, location
     )
     held_out, quality = predictions.dropna().toPandas(), dict(prediction.held_out_quality(spark, location).collect())
     assert quality["n_subjects"] == len(held_out)
@@ -161,12 +162,12 @@ def test_the_held_out_quality_is_saved_with_the_model(spark, awkward_tables, tmp
 
 
 def test_held_out_cells_do_not_influence_any_prediction(spark, awkward_tables):
-    measurements = Tables(spark, awkward_tables).measurements
-    first = materialize(predict_missing_levels(measurements))
-    falsified = measurements.join(first, list(CELL), "left").withColumn(
-        "abundance", F.col("abundance") * F.when(F.col("held_out"), 1000).otherwise(1)
+    levels = materialize(levels_of(Tables(spark, awkward_tables).measurements))
+    first = materialize(predict_missing_levels(levels).drop("level"))
+    falsified = levels.join(first, list(CELL), "left").select(
+        *CELL, (F.col("level") + F.when(F.col("held_out"), 10).otherwise(0)).alias("level")
     )
-    assert_same_rows(predict_missing_levels(falsified.select(*measurements.columns)).drop("level"), first.drop("level"))
+    assert_same_rows(predict_missing_levels(falsified).drop("level"), first)
 
 
 @pytest.mark.parametrize("levels, n_clusters", [([1.0] * 60 + [9.0] * 30 + [9.001, 9.002], 4), ([1.0, 1.0, 2.0], 2)])

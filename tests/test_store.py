@@ -91,6 +91,12 @@ def test_one_layer_is_read_without_the_others(spark, store):
     assert files and all("layer=proteome" in file for file in files)
 
 
+def test_a_materialized_table_is_not_written_again(spark):
+    table = workspace.materialize(spark.range(3))
+    assert workspace.materialize(table) is table
+    assert workspace.materialize(table.where("id > 0")).count() == 2
+
+
 def test_only_intermediate_tables_are_discarded_from_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "_materialized", [])
     study, file = StudyStore.scratch(spark), workspace.materialize(spark.range(1)).inputFiles()[0]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from assaylake.analysis.levels import amounts_of
 from assaylake.analysis.matrices import export_feature_matrix
 from assaylake.analysis.questions import export_answers
 from assaylake.ingest.matrices import judge_matrix_lines, measurements_of
@@ -91,7 +92,7 @@ def test_sorted_answers_keep_their_order_over_several_files(spark, data_dir, tmp
 
 
 def test_every_exported_matrix_file_has_the_header_once_and_first(spark, awkward_tables, tmp_path):
-    export_feature_matrix(Tables(spark, awkward_tables).measurements, str(tmp_path / "out"))
+    export_feature_matrix(amounts_of(Tables(spark, awkward_tables).measurements), str(tmp_path / "out"))
     files = [file.read_text().splitlines() for file in (tmp_path / "out" / "layer=proteome").glob("part-*")]
     header = "sample_id\tCONSTANT\tG1\tP2\tP3\tTAVOX1\tZERO"
     assert len(files) > 1 and all(lines[0] == header and header not in lines[1:] for lines in files)
