@@ -21,8 +21,8 @@ from assaylake.functions.text import (
 )
 from assaylake.ingest.quarantine import BAD_SAMPLE_ID, TOO_MANY_CELLS, Outcome, as_rejects
 from assaylake.operators.keys import absent_from, first_per_key
-from assaylake.operators.records import accepted, body_lines, cast_or_drop_cell, evaluated_once, header_lines, refuse
-from assaylake.operators.reshape import melt
+from assaylake.operators.records import accepted, body_lines, cast_or_drop_cell, header_lines, refuse
+from assaylake.operators.reshape import evaluated_once, melt
 from assaylake.operators.skew import lookup
 from assaylake.schema import ASSAY, LOAD_ORDER, MEASUREMENTS, SAMPLES, VISITS
 from assaylake.sources.store import Transaction

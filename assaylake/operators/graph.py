@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or edges.count() > limit:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-    components = edges.groupBy().applyInPandas(_label_remainder, merges[0].schema)
+    components = edges.groupBy().applyInArrow(_label_remainder, merges[0].schema)
     for merge in reversed(merges):
         later = materialize(components).toDF("component", "root")
         components = lookup(merge, later, ["component"], "left").select(
@@ -54,14 +54,14 @@ def pagerank_by_component(edges: DataFrame, damping: float) -> DataFrame:
     grouping = Grouping.measure(arcs, ["component"])
     schema = f"node {dict(arcs.dtypes)['a']}, weight double"
 
-    def solve(component: pd.DataFrame) -> pd.DataFrame:
+    def solve(component: pa.Table) -> pa.Table:
         return _local_pagerank(component, damping)
 
     if grouping.heavy is None:
-        return arcs.groupBy("component").applyInPandas(solve, schema)
+        return arcs.groupBy("component").applyInArrow(solve, schema)
     light, heavy = grouping.split(arcs)
     of_heavy = _joined_pagerank(materialize(heavy.select("a", "b")), damping)
-    return light.groupBy("component").applyInPandas(solve, schema).unionByName(of_heavy)
+    return light.groupBy("component").applyInArrow(solve, schema).unionByName(of_heavy)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -76,27 +76,29 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return edges.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 
 
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Index]:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    return codes[: len(edges)], codes[len(edges) :], nodes
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Both ends of the edges as indices into the distinct nodes, and those nodes."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    a, b = np.split(ends.indices.to_numpy(), 2)
+    return a, b, ends.dictionary
 
 
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
+def _label_remainder(edges: pa.Table) -> pa.Table:
     a, b, nodes = _numbered(edges)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pa.table({"node": nodes, "component": nodes.take(root)})
 
 
-def _local_pagerank(arcs: pd.DataFrame, damping: float) -> pd.DataFrame:
+def _local_pagerank(arcs: pa.Table, damping: float) -> pa.Table:
     a, b, nodes = _numbered(arcs)
     degree, weight = np.bincount(a), np.ones(len(nodes))
     for _ in range(math.ceil(math.log(_PAGERANK_ERROR, damping))):
         weight = 1 - damping + damping * np.bincount(b, (weight / degree)[a])
-    return pd.DataFrame({"node": nodes, "weight": weight})
+    return pa.table({"node": nodes, "weight": weight})
 
 
 def _joined_pagerank(arcs: DataFrame, damping: float) -> DataFrame:

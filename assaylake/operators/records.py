@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_number, number_value, parse_number
 from assaylake.functions.text import comma_fields
+from assaylake.operators.reshape import evaluated_once
 
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
@@ -30,15 +31,6 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator.
-
-    The optimizer copies a projected expression into every filter that depends on it, which would
-    split each line a dozen times. It does not move filters past a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def refuse(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give ``reason`` to the records that meet ``condition`` and have none yet."""
     verdict = F.when(condition, reason)

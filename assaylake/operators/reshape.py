@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import item_or_empty
@@ -38,6 +38,15 @@ def explode_aligned(rows: DataFrame, lead: str, followers: Sequence[str]) -> Dat
     return aligned.select(*rows.columns)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator.
+
+    The optimizer copies a projected expression into every filter that depends on it, and would
+    thus split a line a dozen times. It does not move filters past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

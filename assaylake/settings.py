@@ -1,4 +1,4 @@
-"""Session settings that bound the work of one task. They change plans, never results."""
+"""Session settings that bound the work of one task. They change plans, never an exact result."""
 
 from pyspark.sql import SparkSession
 

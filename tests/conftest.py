@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from assaylake import StudyStore, build_session, settings
-from tests.made_up import write_awkward_tables, write_tables
+from tests.made_up import write_awkward_tables, write_featureless_tables, write_tables
 
 # Nothing is broadcast, and small groups count as heavy.
 AS_IF_HUGE = {settings.TASK_ROWS: "12", settings.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -38,6 +38,11 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def featureless_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_featureless_tables(tmp_path_factory.mktemp("featureless"))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

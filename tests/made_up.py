@@ -72,6 +72,22 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_featureless_tables(folder: Path) -> str:
+    """A study with nothing to learn: a constant layer, one without a common entity, one with only nulls."""
+    sample_ids = [f"S{number}-{visit}" for number in range(12) for visit in range(3)]
+    measurements = [("metabolome", sample, f"M{value}", value) for sample in sample_ids for value in (0.0, 0.1, 7.3)]
+    measurements += [("transcriptome", sample, f"only in {sample}", 5.0) for sample in sample_ids]
+    measurements += [("proteome", sample, "P", None) for sample in sample_ids]
+    matrix = ["id\tP", *(f"{sample}\t7.3" for sample in sample_ids)]
+    return write_tables(
+        folder,
+        subjects=[(f"S{number}", "C", "F", 50.1, 25.3, 100.7, ["IR", "IS"][number % 2]) for number in range(12)],
+        samples=sample_rows(sample_ids),
+        measurements=measurements + measurements[::2] * 2,
+        **delivery_rows([(1, "proteome", matrix, 1), (2, "proteome", matrix, 1)]),
+    )
+
+
 _NO_BREAK, _WIDE_SPACE, _NEXT_LINE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85"
 _TRANSCRIPTS = [
     "\tTAVOX1\ttavox1\tTAVOX1\t\tG.1 \tG1\t\t",

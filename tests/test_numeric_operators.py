@@ -39,6 +39,12 @@ def test_components_of_a_long_chain_and_a_star_need_several_contractions(spark,
     assert sorted(found.groupby("component").node.agg(sorted)) == sorted(map(sorted, brute_force.components(edges)))
 
 
+def test_nodes_that_differ_only_after_a_zero_byte_stay_apart(spark):
+    edges = [(f"\0{chain}{link}", f"\0{chain}{link + 1}") for chain in "xy" for link in range(20)]
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
+    assert [row["count"] for row in found.groupBy("component").count().collect()] == [21, 21]
+
+
 def test_pagerank_by_joins_agrees_with_the_linear_system(spark, configure):
     configure(settings.TASK_ROWS, 8)
     edges = [(0, 1), (1, 2), (2, 3), (1, 4), (1, 5), (4, 5), (10, 11), (11, 12)]
