@@ -108,7 +108,7 @@ def _entity_models(batches: DataFrame) -> DataFrame:
             *(_weighted_mean(f"mean_{name}").alias(f"overall_{name}") for name in _VARIABLES),
             pooled.alias("pooled"),
         )
-        .where(F.col("n_batches") > 1)
+        .where((F.col("n_batches") > 1) & (F.col("within_degrees") >= _MIN_RESIDUAL_DEGREES))
         .withColumn("fit", least_squares("pooled"))
         .select("*", "fit.*")
     )

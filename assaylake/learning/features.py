@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from assaylake.operators.vectors import zero_filled
 from assaylake.schema import ENTITY
 from assaylake.workspace import materialize
 
+_VALUES_PER_TASK = 500_000
+
 
 def subject_profiles(levels: DataFrame, samples: DataFrame, subjects: DataFrame) -> tuple[DataFrame, Panel]:
     """Each measured subject's ``values``, and the panel with each entity's ``mean_value``.
@@ -23,3 +26,12 @@ def subject_profiles(levels: DataFrame, samples: DataFrame, subjects: DataFrame)
     panel = Panel.of(common_entities(levels).join(means, list(ENTITY)))
     profiles = panel.pack_across_layers(values, ["subject_id"], F.col("value") - F.col("mean_value"))
     return profiles.withColumn("values", zero_filled("values")), panel
+
+
+def for_training(profiles: DataFrame, width: int) -> DataFrame:
+    """Stored profiles with ``values`` as MLlib ``features``, in partitions worth a task each.
+
+    Training runs a job per iteration, so tiny partitions would spend their time being scheduled.
+    """
+    n_partitions = 1 + profiles.count() * width // _VALUES_PER_TASK
+    return profiles.coalesce(n_partitions).withColumn("features", array_to_vector("values"))

@@ -16,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import Panel, subject_values
 from assaylake.functions.numbers import finite, indicator
-from assaylake.learning.features import subject_profiles
+from assaylake.learning.features import for_training, subject_profiles
 from assaylake.operators.ordered import with_row_numbers
 from assaylake.operators.skew import lookup
 from assaylake.operators.vectors import dot
@@ -81,7 +80,7 @@ def train(
     labels = subjects.select("subject_id", outcome.label().alias("label"))
     rows = materialize(profiles.join(labels, "subject_id"))
     rows = materialize(rows.join(_folds(rows, n_folds, seed), "subject_id", "left").fillna(0, "fold"))
-    labelled = rows.where(F.col("fold") > 0).withColumn("features", array_to_vector("values"))
+    labelled = for_training(rows.where(F.col("fold") > 0), panel.total_width)
 
     def fit_without(fold: int) -> LinearModel:
         return outcome.fit(labelled.where(F.col("fold") != fold).select("label", "features"), panel.total_width)

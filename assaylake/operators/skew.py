@@ -135,6 +135,11 @@ def reduce_colocated(
     return reduce(colocate(rows.select(*keys, *merges), together, reduce))
 
 
+def spread_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are few bytes but much work, which Spark would otherwise merge by size."""
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *keys)
+
+
 def finest_first(keys: Sequence[str]) -> list[str]:
     """Keys that are listed from coarse to fine, in the order in which they sort fastest.
 
