@@ -1,4 +1,4 @@
-"""Exact medians and other order statistics of groups of any size.
+"""Exact medians and other order statistics of finite values, in groups of any size.
 
 Spark's own ``median`` and ``percentile`` hold all values of a group in one task. Here that happens
 only to light groups. For a heavy group, a sketch brackets each wanted rank, and every value
@@ -14,17 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake import settings
 from assaylake.operators.ordered import group_size, group_sum, row_number, running_sum, with_running
 from assaylake.operators.skew import Grouping, colocate, finest_first, lookup
 from assaylake.workspace import materialize
 
 _SKETCH_ACCURACY = 2000
 
+# Several times the sketch's guaranteed rank error. Were a rank missed anyway, the job would fail.
+_BRACKET_MARGIN = 4 / _SKETCH_ACCURACY
+
 
 @dataclass(frozen=True)
 class Rank:
-    """A rank from 1 as a function of the group size ``n``. It is within 1 of ``quantile * n``."""
+    """A rank from 1 as a function of the group size ``n``. It is next to ``quantile * n``."""
 
     quantile: float
     of_size: Callable[[Column], Column]
@@ -61,7 +63,8 @@ def medians(rows: DataFrame, grouping: Grouping, value: Column, name: str) -> Da
 
 def medians_of_repeated_values(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Each group's median in a single scan, which is the better way if most values are ties."""
-    return _by_counting(_values(rows, keys, value), keys, _MIDDLE).select(*keys, _mean_of_middle().alias(name))
+    values = _values(rows, keys, value).withColumn("_side", F.lit(0))
+    return _by_counting(values, keys, _MIDDLE).select(*keys, _mean_of_middle().alias(name))
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str) -> DataFrame:
@@ -121,24 +124,25 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank])
 
 
 def _by_bracketing(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
-    margin = 2 / _SKETCH_ACCURACY + 4 / settings.task_rows(values.sparkSession)
     quantiles = sorted({rank.quantile for rank in ranks.values()})
-    edges = [min(1.0, max(0.0, q + side * margin)) for q in quantiles for side in (-1, 1)]
+    edges = [min(1.0, max(0.0, q + side * _BRACKET_MARGIN)) for q in quantiles for side in (-1, 1)]
     sketch = F.percentile_approx("_value", edges, _SKETCH_ACCURACY)
     brackets = materialize(values.groupBy(*finest_first(keys)).agg(sketch.alias("_edges")))
-    moved = lookup(values, brackets, keys).withColumn("_value", _moved_to_brackets(len(quantiles)))
-    return _by_counting(moved, keys, ranks)
+    moved = _moved_to_brackets(len(quantiles))
+    sided = lookup(values, brackets, keys).withColumns({"_value": moved, "_side": F.sign(F.col("_value") - moved)})
+    return _by_counting(sided, keys, ranks)
 
 
 def _by_counting(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
-    counts = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_count")))
-    count = F.col("_count")
+    """``_side`` is 0 for a true value, and otherwise says on which side of ``_value`` that lies."""
+    order, count = ["_value", "_side"], F.col("count")
+    counts = materialize(values.groupBy(*keys, *order).count())
     cumulative = with_running(
-        counts, Grouping.measure(counts, keys), ["_value"], _reached=running_sum(count), n_values=group_sum(count)
+        counts, Grouping.measure(counts, keys), order, _reached=running_sum(count), n_values=group_sum(count)
     )
-    reached, size = F.col("_reached"), F.col("n_values")
+    value = F.when(F.col("_side") == 0, F.col("_value")).otherwise(F.raise_error("a rank lies outside its bracket"))
     picked = [
-        F.min(F.when(reached >= rank.of_size(size), F.col("_value"))).alias(name)
+        F.min(F.when((F.col("_reached") - rank.of_size(F.col("n_values"))).between(0, count - 1), value)).alias(name)
         for name, rank in ranks.items()
     ]
     return cumulative.groupBy(*keys, "n_values").agg(*picked)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assaylake import settings
@@ -131,3 +132,9 @@ def test_narrow_brackets_still_give_exact_order_statistics(spark, configure):
         n, k = len(group), -(-len(group) // 100)
         expected.append((key, n, *np.sort(group)[[k - 1, (n - 1) // 2, n // 2, n - k]]))
     assert tuples(found) == expected
+
+
+def test_a_missed_bracket_fails_instead_of_giving_a_near_value(rows, as_if_huge):
+    mislabelled = quantiles.Rank(0.1, quantiles.LOWER_MIDDLE.of_size)
+    with pytest.raises(PySparkException, match="outside its bracket"):
+        quantiles.order_statistics(rows, Grouping.measure(rows, ["key"]), F.col("x"), middle=mislabelled).collect()
