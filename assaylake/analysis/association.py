@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.analysis.cohort import finite_measures
-from assaylake.analysis.levels import (
-    SERIES,
-    measurements_with_samples,
-    samples_with_subjects,
-    subject_values,
-)
+from assaylake.analysis.levels import SERIES, measurements_with_samples, samples_with_subjects, subject_values
 from assaylake.functions.distributions import t_two_sided_p
 from assaylake.functions.numbers import MIN_SD, indicator, is_finite, ratio_unless_flat
 from assaylake.operators.ordered import group_size, row_number, running_min, with_mean_ranks, with_running

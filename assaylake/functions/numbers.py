@@ -21,13 +21,16 @@ _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?+)?+|\.{_DIGITS})(?:[eE][+-]?+{_DIGITS})?+"
 _NUMBER = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:infinity|inf|nan))\s*+\z"
 
+# The form that nearly all cells have, which is quicker to recognise.
+_PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
+
 
 def is_number(text: Column | str) -> Column:
     """Whether ``text`` is a number in the grammar of Python's ``float``, limited to ASCII.
 
     A cast cannot tell: it accepts ``1d`` and ``0x1p3`` and refuses ``1_000``.
     """
-    return F.rlike(text, F.lit(_NUMBER))
+    return F.rlike(text, F.lit(_PLAIN_NUMBER)) | F.rlike(text, F.lit(_NUMBER))
 
 
 def number_value(text: Column | str) -> Column:

@@ -14,15 +14,7 @@ from assaylake.ingest.subjects import load_subjects
 from assaylake.ingest.validation import require_valid
 from assaylake.model import Delivery, Study
 from assaylake.operators.reshape import union_all
-from assaylake.schema import (
-    ANNOTATIONS,
-    INPUT_FILES,
-    MEASUREMENTS,
-    REJECTS,
-    SAMPLES,
-    SUBJECTS,
-    VISITS,
-)
+from assaylake.schema import ANNOTATIONS, INPUT_FILES, MEASUREMENTS, REJECTS, SAMPLES, SUBJECTS, VISITS
 from assaylake.sources.store import StudyStore, Transaction
 from assaylake.workspace import run_together
 

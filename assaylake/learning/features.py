@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import Panel, common_entities, subject_values
+from assaylake.functions.numbers import MIN_SD
 from assaylake.operators.vectors import zero_filled
 from assaylake.schema import ENTITY
 from assaylake.workspace import materialize
@@ -34,4 +35,6 @@ def for_training(profiles: DataFrame, width: int) -> DataFrame:
     Training runs a job per iteration, so tiny partitions would spend their time being scheduled.
     """
     n_partitions = 1 + profiles.count() * width // _VALUES_PER_TASK
-    return profiles.coalesce(n_partitions).withColumn("features", array_to_vector("values"))
+    # MLlib standardises features, and would blow up a constant entity's floating-point noise into a signal.
+    rounded = F.transform("values", lambda value: F.rint(value / MIN_SD) * MIN_SD)
+    return profiles.coalesce(n_partitions).withColumn("features", array_to_vector(rounded))

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With a file open for each layer, measurements are written without being sorted by layer first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,16 +12,7 @@ from assaylake.model import Delivery
 from assaylake.operators.ordered import with_row_numbers
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
-from assaylake.schema import (
-    ANNOTATION_LINES,
-    INPUT_FILES,
-    LAYERS,
-    MATRIX_LINES,
-    SOURCES,
-    SUBJECT_LINES,
-    Table,
-    strings,
-)
+from assaylake.schema import ANNOTATION_LINES, INPUT_FILES, LAYERS, MATRIX_LINES, SOURCES, SUBJECT_LINES, Table, strings
 from assaylake.sources.filesystem import FileSystem
 from assaylake.sources.store import empty_table
 from assaylake.workspace import materialize

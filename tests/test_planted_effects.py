@@ -151,6 +151,15 @@ def test_folds_do_not_see_their_labels_and_the_saved_model_scores_alike(spark, a
     assert_same_rows(scored.join(unlabelled, "subject_id", "left_semi").drop("n_entities"), unlabelled)
 
 
+@pytest.mark.parametrize("outcome", prediction.OUTCOMES.values(), ids=prediction.OUTCOMES)
+def test_an_entity_that_was_constant_in_training_cannot_sway_later_scores(spark, awkward_tables, tmp_path, outcome):
+    study = Tables(spark, awkward_tables).study
+    levels = materialize(levels_of(study.measurements))
+    prediction.train(outcome, levels, study.samples, study.subjects, str(tmp_path))
+    drifted = levels.withColumn("level", F.col("level") + (F.col("entity_id") == "CONSTANT").cast("double"))
+    assert_same_rows(*(prediction.score(str(tmp_path), later, study.samples) for later in (drifted, levels)))
+
+
 def test_the_held_out_quality_is_saved_with_the_model(spark, awkward_tables, tmp_path):
     study, location = Tables(spark, awkward_tables).study, str(tmp_path)
     predictions = prediction.train(
