@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,15 @@ def test_mixed_models_recover_slopes_and_variances_despite_gaps(spark, generator
     assert diverging.q_value < 1e-20 and fits.p_value["parallel"] > 0.01
 
 
+def test_a_mixed_model_is_the_same_in_one_task_as_across_many(spark, configure):
+    study = {"n_subjects": 60, "n_visits": 5, "dropout": 0.3}
+    _, in_one = trajectories(spark, np.random.default_rng(4), **study)
+    configure(settings.TASK_ROWS, 12)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 12)
+    _, across = trajectories(spark, np.random.default_rng(4), **study)
+    pd.testing.assert_frame_equal(across.sort_index(), in_one.sort_index(), rtol=1e-6)
+
+
 def test_batch_correction_removes_shift_and_scale_but_not_a_confounded_status_effect(spark, generator):
     n_entities, shifts, scales, resistant_shares = 30, [2.0, -1.0, 0.0], [2.0, 0.5, 1.0], [0.8, 0.2, 0.5]
     resistant = np.concatenate([np.arange(40) < 40 * share for share in resistant_shares])
