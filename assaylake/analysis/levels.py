@@ -5,9 +5,9 @@ of one layer, sample and entity, and its *level* is ``log2(1 + amount)``. An ent
 at least half of its layer's samples have it. A *profile* is a vector over the common entities.
 Analyses take amounts or levels as a table, so one materialized or normalised table can serve many.
 
-However often a sample was run, it has at most one amount per entity that an instrument can report.
-Groups of amounts by sample are therefore small, and may be windowed or packed in a task. Groups by
-entity, subject or layer grow with the study and never are.
+However often a sample was run, it has at most one amount per entity, so groups of amounts by sample
+are usually small; ``assay_grouping`` finds those that are not. Groups by entity, subject or layer
+grow with the study and are never brought to one task unmeasured.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_finite, log_level
-from assaylake.operators.skew import lookup, reduce_colocated
+from assaylake.operators.skew import Grouping, lookup, reduce_colocated
 from assaylake.operators.vectors import pack
 from assaylake.schema import ASSAY, CELL, ENTITY, LAYERS
 from assaylake.workspace import materialize
@@ -50,6 +50,14 @@ def levels_of(measurements: DataFrame) -> DataFrame:
     return amounts_of(measurements).select(*CELL, log_level(F.col("amount")).alias("level"))
 
 
+def assay_grouping(rows: DataFrame) -> Grouping:
+    """The grouping of amounts by layer and sample. ``rows`` may be them or their measurements.
+
+    Spark draws the few cells that this looks at before it reduces any, so lazy amounts are not computed for it.
+    """
+    return Grouping.measure(rows, ASSAY, distinct=["entity_id"])
+
+
 def samples_with_subjects(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """The samples of the given subjects, each with its subject's columns."""
     return lookup(samples, subjects, ["subject_id"])

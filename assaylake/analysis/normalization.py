@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import common_entities
+from assaylake.analysis.levels import assay_grouping, common_entities
 from assaylake.functions.numbers import is_finite, log_level
-from assaylake.operators.ordered import mean_rank
+from assaylake.operators.ordered import group_size, group_sum, next_value, row_number, with_mean_ranks, with_running
 from assaylake.operators.quantiles import lower_medians, medians
 from assaylake.operators.reshape import union_all
-from assaylake.operators.skew import Grouping, each_part, finest_first, lookup
+from assaylake.operators.skew import Grouping, lookup
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
 
 def normalize_per_million(amounts: DataFrame) -> DataFrame:
     """Each amount in parts per million of its sample's total in the layer."""
-    total = F.sum("amount").over(Window.partitionBy(*ASSAY))
-    scaled = amounts.withColumn("per_million", F.try_divide("amount", total) * 1e6)
+    summed = with_running(amounts, assay_grouping(amounts), ["entity_id"], total=group_sum(F.col("amount")))
+    scaled = summed.select(*amounts.columns, (F.try_divide("amount", "total") * 1e6).alias("per_million"))
     return scaled.withColumn("log_per_million", log_level(F.col("per_million")))
 
 
@@ -56,11 +56,13 @@ def quantile_normalize(measurements: DataFrame, n_grid_points: int = 101) -> Dat
     grid. Repeated runs are first reduced to their (lower) median.
     """
     cells = lower_medians(measurements.where(is_finite("abundance")), CELL, ASSAY, "abundance")
-    n_entities = F.count("*").over(Window.partitionBy(*finest_first(ASSAY)))
-    quantile = F.coalesce(F.try_divide(mean_rank(ASSAY, "abundance") - 1, n_entities - 1), F.lit(0.5))
-    placed = materialize(cells.withColumn("quantile", quantile))
+    assays = assay_grouping(measurements)
+    ranked = with_mean_ranks(cells, assays, rank="abundance")
+    neighbours = {"place": row_number(), "n": group_size(), "above": next_value(F.col("abundance"))}
+    placed = materialize(with_running(ranked, assays, ["abundance", "entity_id"], **neighbours))
     one_curve_per_layer = F.broadcast(materialize(_mean_curves(placed, n_grid_points)))
-    normalized = _interpolate("curve", F.col("quantile")).alias("normalized")
+    quantile = F.coalesce(F.try_divide(F.col("rank") - 1, F.col("n") - 1), F.lit(0.5))
+    normalized = _interpolate("curve", quantile).alias("normalized")
     return placed.join(one_curve_per_layer, "layer").select(*CELL, "abundance", normalized)
 
 
@@ -94,13 +96,20 @@ def _numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def _mean_curves(cells: DataFrame, n_grid_points: int) -> DataFrame:
-    """Per layer, the mean of its samples' quantile curves as an array over the grid."""
+    """Per layer, the mean of its samples' quantile curves as an array over the grid.
+
+    Each cell gives the grid points from itself up to the cell ``above`` it, so no sample is collected.
+    """
+    last_point, n_gaps, n_below = n_grid_points - 1, F.col("n") - 1, F.col("place") - 1
+    first = F.coalesce(F.ceil(F.try_divide(n_below * last_point, n_gaps)), F.lit(0))
+    next_first = F.ceil(F.try_divide(F.col("place") * last_point, n_gaps))
+    last = F.least(next_first - 1, F.lit(last_point))
+    share_of_gap = F.col("point") * n_gaps / last_point - n_below
+    value = F.col("abundance") + F.coalesce(F.col("above") - F.col("abundance"), F.lit(0.0)) * share_of_gap
     means = (
-        cells.groupBy(*finest_first(ASSAY))
-        .agg(F.sort_array(F.collect_list("abundance")).alias("curve"))
-        .withColumn("point", each_part(F.lit(n_grid_points)))
+        cells.withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy("layer", "point")
-        .agg(F.avg(_interpolate("curve", F.col("point") / (n_grid_points - 1))).alias("mean"))
+        .agg(F.avg(value).alias("mean"))
     )
     # A mean of rising curves rises, so sorting by value is sorting by grid point.
     return means.groupBy("layer").agg(F.sort_array(F.collect_list("mean")).alias("curve"))

@@ -9,7 +9,7 @@ from assaylake.analysis.levels import SERIES, common_entities, measurements_with
 from assaylake.functions.numbers import finite, is_finite, is_present
 from assaylake.operators.ordered import top_rows
 from assaylake.operators.quantiles import order_statistics, tail_ranks
-from assaylake.operators.skew import Grouping, finest_first, reduce_colocated
+from assaylake.operators.skew import Grouping, colocate, finest_first, reduce_colocated
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
@@ -55,8 +55,13 @@ def subject_entity_maxima(measurements: DataFrame, samples: DataFrame) -> DataFr
 
 def top_entities_per_sample(measurements: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` entities with the greatest finite abundance in each layer of each sample."""
-    highest = reduce_colocated(measurements.where(is_finite("abundance")), CELL, ASSAY, abundance=F.max)
-    ranked = top_rows(highest, ASSAY, [F.desc("abundance"), "entity_id"], k, "position")
+
+    def top(rows: DataFrame) -> DataFrame:
+        highest = rows.groupBy(*CELL).agg(F.max("abundance").alias("abundance"))
+        return top_rows(highest, ASSAY, [F.desc("abundance"), "entity_id"], k, "position")
+
+    values = measurements.where(is_finite("abundance")).select(*CELL, "abundance")
+    ranked = top(colocate(values, ASSAY, shrink=lambda heavy: top(heavy).drop("position")))
     return ranked.select(*ASSAY, "position", "entity_id", "abundance")
 
 

@@ -70,7 +70,7 @@ def medians_of_repeated_values(rows: DataFrame, keys: Sequence[str], value: Colu
 def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str) -> DataFrame:
     """Reduce a non-null column to its lower middle value per key, for keys that mostly have few rows.
 
-    The result is partitioned by ``together``, some of the keys.
+    The result is colocated by ``together``, some of the keys.
     """
 
     def shrink(heavy: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from assaylake import settings
+from assaylake.functions.numbers import hash_bucket
 from assaylake.workspace import materialize
 
 PARTS = "_parts"
@@ -42,20 +43,29 @@ class Grouping:
     """A hash and the number of ``PARTS`` for each heavy group, if there is any."""
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Grouping:
-        """Estimate the group sizes in one scan of the key columns, shuffling next to nothing."""
-        limit = settings.task_rows(rows.sparkSession)
+    def measure(cls, rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> Grouping:
+        """Estimate the group sizes in one scan of the key columns, shuffling next to nothing.
+
+        With ``distinct``, a group's size is its number of different values in those columns.
+        """
+        spark = rows.sparkSession
+        limit = settings.task_rows(spark)
         sampled_limit = min(limit, _SAMPLED_AT_LIMIT)
-        heavy = materialize(
-            rows.select(*keys)
-            .sample(sampled_limit / limit, seed=0)
-            .groupBy(_hash_of(keys).alias(_GROUP_HASH))
+        sample = rows.select(*keys, *distinct)
+        if distinct:
+            # Drawing by value takes all repeats of a value or none, so they do not raise its chance.
+            sample = sample.where(hash_bucket(limit, *keys, *distinct) < sampled_limit).distinct()
+        else:
+            sample = sample.sample(sampled_limit / limit, seed=0)
+        heavy = (
+            sample.groupBy(_hash_of(keys).alias(_GROUP_HASH))
             .agg(F.ceil(F.count("*") / sampled_limit).cast("int").alias(PARTS))
             .where(F.col(PARTS) > 1)
             .orderBy(F.desc(PARTS))
             .limit(_MAX_HEAVY_GROUPS)
+            .toArrow()
         )
-        return cls(tuple(keys), None if heavy.isEmpty() else heavy)
+        return cls(tuple(keys), spark.createDataFrame(heavy) if heavy.num_rows else None)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``PARTS``, the number of tasks that each row's group needs."""
@@ -112,19 +122,22 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Col
 def colocate(rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Partition rows by ``keys``, so that later joins, windows and aggregates on them need no shuffle.
 
-    The rows of heavy groups first go through ``shrink``, which must leave few of each group.
+    The rows of heavy groups first go through ``shrink``. Should a group be heavy even then, the rows
+    stay spread, and later steps shuffle by their own, finer keys.
     """
     grouping = Grouping.measure(rows, keys)
-    if grouping.heavy is not None:
-        light, heavy = grouping.split(rows)
-        rows = light.unionByName(shrink(heavy))
-    return rows.repartition(*keys)
+    if grouping.heavy is None:
+        return rows.repartition(*keys)
+    light, heavy = grouping.split(rows)
+    shrunk = materialize(shrink(heavy))
+    rows = light.unionByName(shrunk)
+    return rows.repartition(*keys) if Grouping.measure(shrunk, keys).heavy is None else rows
 
 
 def reduce_colocated(
     rows: DataFrame, keys: Sequence[str], together: Sequence[str], **merges: Callable[[str], Column]
 ) -> DataFrame:
-    """Reduce columns by ``keys``, and leave the result partitioned by ``together``, some of the keys.
+    """Reduce columns by ``keys``, and ``colocate`` the result by ``together``, some of the keys.
 
     Heavy groups are reduced twice, so a merge must allow that, as ``sum``, ``min`` and ``max`` do.
     """

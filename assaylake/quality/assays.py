@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import levels_of, sample_profiles
+from assaylake.analysis.levels import assay_grouping, levels_of, sample_profiles
 from assaylake.functions.numbers import finite, ratio_unless_flat, robust_z
-from assaylake.operators.quantiles import with_median_and_spread
+from assaylake.operators.quantiles import medians, with_median_and_spread
 from assaylake.operators.skew import Grouping, lookup
 from assaylake.operators.vectors import difference, dot, length, sum_vectors, zero_filled
 from assaylake.schema import ASSAY, ENTITY
@@ -20,11 +20,8 @@ def sample_quality(measurements: DataFrame, limit: float = 3.5) -> DataFrame:
     A failed sample has no usable value. An outlier's median lies more than ``limit`` robust
     standard deviations from that of the layer's other samples, as a degraded sample's does.
     """
-    signal = (
-        levels_of(measurements)
-        .groupBy(*ASSAY)
-        .agg(F.count("*").alias("n_entities"), F.median("level").alias("median_level"))
-    )
+    signal = medians(levels_of(measurements), assay_grouping(measurements), F.col("level"), "median_level")
+    signal = signal.withColumnRenamed("n_values", "n_entities")
     assays = materialize(
         measurements.select(*ASSAY).distinct().join(signal, list(ASSAY), "left").fillna(0, "n_entities")
     )

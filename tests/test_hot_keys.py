@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from assaylake import settings
+from assaylake import plans, settings
 from assaylake.operators import ordered, quantiles
 from assaylake.operators.skew import Grouping, lookup, reduce_colocated
+from assaylake.plans import sql
 from assaylake.workspace import materialize
-from tests.comparison import assert_same_rows, physical_plan, tuples
-from tests.made_up import frame
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
+from tests.made_up import frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,39 @@ def test_a_sample_finds_the_heavy_groups(spark, configure):
     assert Grouping.measure(rows.where("key >= 0"), ["key"]).heavy is None
 
 
+def test_a_sample_by_value_tells_a_wide_group_from_a_repeated_one(spark, configure):
+    configure(settings.TASK_ROWS, 10_000)
+    rows = spark.range(200_000).selectExpr("id % 2 = 0 AS is_wide", "if(id % 2 = 0, id, id % 500) AS item")
+    parts = dict(Grouping.measure(rows, ["is_wide"], ["item"]).with_parts(rows).drop("item").distinct().collect())
+    assert 9 <= parts[True] <= 12 and parts[False] == 1
+
+
+def test_a_group_that_stays_heavy_when_reduced_is_not_brought_to_one_task(spark, configure):
+    configure(settings.TASK_ROWS, 100)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).selectExpr("floor(id / 5000) AS key", "id AS item", "1 AS n")
+    reduced = reduce_colocated(rows, ["key", "item"], ["key"], n=F.sum)
+    assert reduced.count() == 4000 and largest_partition(reduced) < 2000
+
+
+@pytest.fixture(scope="module")
+def one_wide_sample(tmp_path_factory) -> str:
+    """A sample with most of the entities and many ties, one that was run often, and narrow ones."""
+    generator = np.random.default_rng(7)
+    cells = [("WIDE-1", f"G{n}") for n in range(701)] + [("OFTEN-1", f"G{n % 3}") for n in range(300)]
+    cells += [(f"S{width}-1", f"G{n}") for width in (1, 2, 3, 5, 11) for n in range(width)]
+    rows = [("transcriptome", *cell, float(generator.integers(-3, 60))) for cell in cells]
+    return write_tables(tmp_path_factory.mktemp("wide"), measurements=[*rows, ("proteome", "WIDE-1", "G1", None)])
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_per_million", "quantile_normalize", "sample_quality", "top_entities_per_sample"]
+)
+def test_work_within_samples_splits_a_very_wide_one(spark, one_wide_sample, configure, name):
+    configure(settings.TASK_ROWS, 50)
+    assert_same_rows(plans.by_name()[name](spark, one_wide_sample), run_sql(sql.statement(name), one_wide_sample))
+
+
 def test_broadcasting_goes_by_bytes_and_not_by_rows(spark, rows, configure):
     configure(settings.BROADCAST_BYTES, 10_000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
