@@ -62,6 +62,12 @@ STUDY_TABLES = (SUBJECTS, VISITS, SAMPLES, *LAYER_TABLES, ANNOTATIONS)
 # The three layer tables seen as one.
 MEASUREMENTS = Table("measurements", {**strings(*CELL), "abundance": "double"}, key=ASSAY)
 
+# The columns by which questions pick rows from a table, where that is not its key.
+LOOKUP_ORDER = {
+    **dict.fromkeys((VISITS.name, SAMPLES.name), ("subject_id",)),
+    **dict.fromkeys(LAYERS, ("entity_id", "sample_id")),
+}
+
 _POSITION = {"file_id": "bigint", "line_no": "bigint"}
 _CONTENT = {"line": "string", "exported_at": "timestamp", "received_at": "timestamp"}
 

@@ -22,7 +22,17 @@ from assaylake.errors import ConcurrentUpdate, StudyNotEmpty, StudyNotFound, Unk
 from assaylake.model import Study
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
-from assaylake.schema import ANNOTATIONS, LAYER_TABLES, MEASUREMENTS, SAMPLES, STUDY_TABLES, SUBJECTS, VISITS, Table
+from assaylake.schema import (
+    ANNOTATIONS,
+    LAYER_TABLES,
+    LOOKUP_ORDER,
+    MEASUREMENTS,
+    SAMPLES,
+    STUDY_TABLES,
+    SUBJECTS,
+    VISITS,
+    Table,
+)
 from assaylake.sources.filesystem import FileSystem
 from assaylake.workspace import new_location
 
@@ -89,7 +99,7 @@ class StudyStore:
         With ``afresh`` the transaction starts from empty tables, and so replaces the study.
         """
         base = self.snapshot()
-        transaction = Transaction(self._empty_snapshot(base.version) if afresh else base)
+        transaction = Transaction(self._empty_snapshot(base.version) if afresh else base, exclusive=afresh)
         try:
             yield transaction
         except Exception:
@@ -98,10 +108,15 @@ class StudyStore:
         transaction.commit()
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite tables as one segment each, so that reading need not resolve upserts."""
+        """Rewrite tables as one segment each, so that reading need not resolve upserts.
+
+        Each file is sorted on the way, which takes no shuffle. Parquet's page statistics then let a
+        question about one entity, subject or peak skip nearly all of it.
+        """
         with self.transaction() as transaction:
-            for table in tables:
-                transaction.replace(table, transaction.read(table))
+            for name, table in {part.name: part for table in tables for part in _parts_of(table)}.items():
+                rows, order = transaction.read(table), LOOKUP_ORDER.get(name, table.key)
+                transaction.replace(table, rows.sortWithinPartitions(*order) if order else rows)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables do not need. One may belong to a running job."""
@@ -195,11 +210,15 @@ class Snapshot:
 
 
 class Transaction:
-    """Writes that are not yet visible. Several threads may write through one transaction."""
+    """Writes that are not yet visible. Several threads may write through one transaction.
+
+    An ``exclusive`` one commits only if no other has done so since it began.
+    """
 
-    def __init__(self, base: Snapshot) -> None:
+    def __init__(self, base: Snapshot, exclusive: bool = False) -> None:
         self.base = base
         self.spark = base.store.spark
+        self._exclusive = exclusive
         self._relied_on: set[str] = set()
         self._changed: dict[str, Table] = {}
         self._cleared: set[str] = set()
@@ -257,9 +276,9 @@ class Transaction:
             latest = base.store.snapshot()
             clashes = [name for name in self._relied_on if latest.segments.get(name) != base.segments.get(name)]
             clashes += [name for name in self._marks if latest.marks.get(name) != base.marks.get(name)]
-            if clashes:
+            if clashes or self._exclusive:
                 self.discard()
-                raise ConcurrentUpdate(f"another job changed {', '.join(sorted(clashes))} meanwhile")
+                raise ConcurrentUpdate(f"another job changed {', '.join(sorted(clashes)) or 'the study'} meanwhile")
 
     def discard(self) -> None:
         """Delete the folders that this transaction has written, instead of committing them."""

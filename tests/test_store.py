@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,14 @@ def test_a_writer_is_refused_only_if_what_it_read_has_changed(spark, store):
     assert not store.unused_folders()
 
 
+def test_an_overwrite_that_was_overtaken_does_not_turn_into_an_append(spark, store):
+    commit(store, "append", SAMPLES, sample_rows(["OLD-01"]))
+    with pytest.raises(ConcurrentUpdate), store.transaction(afresh=True) as slow:
+        slow.append(SAMPLES, table_of(spark, SAMPLES, sample_rows(["NEW-01"])))
+        commit(store, "append", VISITS, [("01", "OLD")])
+    assert tuples(store.read(SAMPLES)) == sample_rows(["OLD-01"])
+
+
 def test_two_runs_of_one_job_cannot_both_commit_a_step(store):
     with pytest.raises(ConcurrentUpdate, match="job"), store.transaction() as slow, store.transaction() as fast:
         slow.mark("job", 1)
@@ -84,6 +93,15 @@ def test_an_upsert_replaces_only_earlier_rows_of_its_keys_and_survives_compactio
     assert tuples(store.snapshot(version=1).read(MEASUREMENTS)) == sorted(first)
 
 
+def test_compaction_sorts_by_entity_and_writes_a_table_once_however_often_it_is_named(store):
+    cells = [("proteome", f"S{sample}-1", f"P{entity}", 1.0) for sample in range(40) for entity in range(5)]
+    commit(store, "append", MEASUREMENTS, cells)
+    store.compact(MEASUREMENTS, store.snapshot().table("proteome"))
+    assert tuples(store.read(MEASUREMENTS)) == sorted(cells)
+    files = [pq.read_table(file)["entity_id"].to_pylist() for file in store.read(MEASUREMENTS).inputFiles()]
+    assert sum(map(len, files)) == len(cells) and all(entities == sorted(entities) for entities in files)
+
+
 def test_one_layer_is_read_without_the_others(spark, store):
     commit(store, "append", MEASUREMENTS, [(table.name, "A-1", "x", 1.0) for table in LAYER_TABLES])
     store.snapshot().study().register_views()
