@@ -12,9 +12,11 @@ from assaylake import plans
 from assaylake.analysis.cohort import write_analysis_table
 from assaylake.analysis.levels import amounts_of, levels_of
 from assaylake.analysis.matrices import export_feature_matrix
+from assaylake.analysis.plots import write_age_bmi_plot
 from assaylake.analysis.questions import Parameters, answer, export_answers
 from assaylake.ingest.load import import_study, load_delivery
 from assaylake.ingest.merge import merge_delivery
+from assaylake.ingest.repeats import without_resent_files
 from assaylake.ingest.reports import load_report, profile_columns
 from assaylake.ingest.resume import load_in_steps
 from assaylake.ingest.validation import validate_delivery
@@ -82,10 +84,14 @@ def load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.steps is None:
         if arguments.mode == "error":
             # Refuse before the raw files are read, which can take hours.
-            store.snapshot().require_empty("load with --mode overwrite or append")
-        load_delivery(store, _delivery(spark, arguments, store.read(INPUT_FILES)), arguments.mode, arguments.strict)
+            store.snapshot().require_empty("load with --mode overwrite, append or new")
+        delivery = _delivery(spark, arguments, store.read(INPUT_FILES))
+        load_delivery(store, delivery, arguments.mode, arguments.strict, arguments.skip_resent)
     else:
-        load_in_steps(store, _delivery(spark, arguments), arguments.steps, strict=arguments.strict)
+        delivery = _delivery(spark, arguments)
+        if arguments.skip_resent:
+            delivery = without_resent_files(delivery)
+        load_in_steps(store, delivery, arguments.steps, strict=arguments.strict)
     return load_report(store.snapshot())
 
 
@@ -103,7 +109,7 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Rewrite tables in one piece, and list the folders that are no longer used."""
+    """Rewrite tables in one piece and sorted for lookups, and list the folders that are no longer used."""
     store = StudyStore(spark, arguments.study)
     store.compact(*map(store.snapshot().table, arguments.tables))
     return spark.createDataFrame([(folder,) for folder in store.unused_folders()], "unused_folder string")
@@ -121,10 +127,12 @@ def query(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def export(spark: SparkSession, arguments: Namespace) -> None:
-    """Write all nine answers, the wide matrices or the joined analysis table for other tools."""
+    """Write all nine answers, the plot of age against BMI, the wide matrices or the joined analysis table."""
     study = _snapshot(spark, arguments).study()
     if arguments.content == "answers":
         export_answers(study, arguments.target, _parameters(arguments))
+    elif arguments.content == "plot":
+        write_age_bmi_plot(study.subjects, arguments.target)
     elif arguments.content == "matrices":
         export_feature_matrix(amounts_of(study.measurements), arguments.target)
     else:

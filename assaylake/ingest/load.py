@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from assaylake.ingest.annotations import load_annotations
 from assaylake.ingest.matrices import load_matrices, register_samples
 from assaylake.ingest.quarantine import missing_files
+from assaylake.ingest.repeats import files_taken, without_files, without_resent_files
 from assaylake.ingest.subjects import load_subjects
 from assaylake.ingest.validation import require_valid
 from assaylake.model import Delivery, Study
@@ -18,7 +19,7 @@ from assaylake.schema import ANNOTATIONS, INPUT_FILES, MEASUREMENTS, REJECTS, SA
 from assaylake.sources.store import StudyStore, Transaction
 from assaylake.workspace import run_together
 
-LOAD_MODES = ("error", "overwrite", "append")
+LOAD_MODES = ("error", "overwrite", "append", "new")
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,9 @@ class Loaded:
     rejects: DataFrame
 
 
-def load_delivery(store: StudyStore, delivery: Delivery, mode: str = "error", strict: bool = False) -> Loaded:
+def load_delivery(
+    store: StudyStore, delivery: Delivery, mode: str = "error", strict: bool = False, skip_resent: bool = False
+) -> Loaded:
     """Load a delivery so that readers see all of it or none.
 
     Refused lines and missing files go to the rejects table and keep nothing else from loading,
@@ -40,13 +43,20 @@ def load_delivery(store: StudyStore, delivery: Delivery, mode: str = "error", st
 
     ``mode`` says what to do if the study holds rows. ``error`` refuses, and ``overwrite`` starts
     afresh. ``append`` inserts subjects and samples only if they are absent, and all measurements
-    and annotations, so appending the same files twice doubles those.
+    and annotations, so appending the same files twice doubles those. ``new`` appends only the files
+    that the study has not taken yet, so it can be run again and again on a growing folder.
+    With ``skip_resent``, identical files in the delivery are loaded only once.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
     with store.transaction(afresh=mode == "overwrite") as transaction:
         if mode == "error":
-            transaction.require_empty("load with mode overwrite or append")
+            transaction.require_empty("load with mode overwrite, append or new")
+        taken = files_taken(delivery, transaction) if mode == "new" else None
+        if skip_resent:
+            delivery = without_resent_files(delivery, taken)
+        if taken is not None:
+            delivery = without_files(delivery, taken)
         if strict:
             require_valid(delivery, transaction.read(SUBJECTS))
         return write_delivery(transaction, delivery)

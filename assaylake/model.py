@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +61,8 @@ class Delivery:
 
     def where(self, condition: Column) -> Delivery:
         """The part of the delivery that meets a condition on ``file_id``."""
-        return Delivery(
-            self.files.where(condition),
-            self.subject_lines.where(condition),
-            self.matrix_lines.where(condition),
-            self.annotation_lines.where(condition),
-        )
+        return self.transform(lambda table: table.where(condition))
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Delivery:
+        """The delivery with one change made to each of its four tables."""
+        return Delivery(*map(change, (self.files, self.subject_lines, self.matrix_lines, self.annotation_lines)))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.analysis.levels import in_layer
-from assaylake.ingest import annotations, matrices, merge, reports, subjects, validation
+from assaylake.ingest import annotations, matrices, merge, repeats, reports, subjects, validation
 from assaylake.ingest.load import import_study, load_delivery
 from assaylake.ingest.quarantine import as_rejects
 from assaylake.ingest.resume import LOAD_LEDGER, load_in_steps
@@ -91,6 +91,13 @@ def resume_study_load(spark: SparkSession, folder: str) -> DataFrame:
     return restarted.read(LOAD_LEDGER)
 
 
+def load_without_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivery less the files that came twice, and count each table's rows."""
+    store = StudyStore.scratch(spark)
+    load_delivery(store, repeats.without_resent_files(Tables(spark, folder).delivery))
+    return reports.count_rows(store.snapshot().study())
+
+
 def append_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Append the delivery to a copy of the study, and count what each table gained."""
     store, delivery = _copy_of_study(spark, folder), Tables(spark, folder).delivery

@@ -66,6 +66,17 @@ def test_a_study_with_rows_is_refused_appended_to_or_overwritten(spark, store):
     assert contents(store) == once
 
 
+def test_loading_new_files_takes_each_once_even_one_that_was_missing_at_first(spark, store):
+    late = (4, "metabolome", ["id\tp", "D-1\t5"], 3)
+    for files in (NEWER, NEWER + OLDER, [*NEWER[:3], late], [*OLDER, late]):
+        load_delivery(store, delivery_of(spark, files), mode="new")
+    loaded = contents(store)
+    cells = [row[1:3] for row in loaded["measurements"]]
+    assert cells == [("D-1", "p"), ("A-1", "X"), ("A-1", "Y"), ("A-1", "Y"), ("B-1", "X"), ("B-1", "Y"), ("C-1", "Y")]
+    assert [row[1] for row in loaded["annotations"]] == ["new", "old", "older", "kept"]
+    assert [reject[3] for reject in loaded["rejects"]] == ["missing_file", "duplicate_key", "field_count"]
+
+
 def test_a_strict_load_writes_nothing_after_a_fatal_line(spark, store):
     with pytest.raises(DeliveryInvalid, match="inbox/subjects 11, line 4: field_count"):
         load_delivery(store, delivery_of(spark, OLDER), strict=True)
