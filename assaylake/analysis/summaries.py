@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import SERIES, common_entities, measurements_with_samples, with_layer_sizes
 from assaylake.functions.numbers import finite, is_finite, is_present
+from assaylake.operators.bitmaps import count_distinct_per_number
 from assaylake.operators.ordered import top_rows
 from assaylake.operators.quantiles import order_statistics, tail_ranks
-from assaylake.operators.skew import Grouping, colocate, finest_first, reduce_colocated
+from assaylake.operators.skew import Grouping, colocate, finest_first, lookup, reduce_colocated
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize
 
@@ -22,16 +23,21 @@ def entity_summary(measurements: DataFrame) -> DataFrame:
     """Per entity, in what share of its layer's samples it is detected, and how its values spread."""
     value = F.col("value")
     spread = {"min_abundance": F.min, "max_abundance": F.max, "mean_abundance": F.avg, "sd_abundance": F.stddev_samp}
-    entities = (
+    entities = materialize(
         measurements.withColumn("value", finite("abundance"))
         .groupBy(*ENTITY)
         .agg(
             F.count("*").alias("n_rows"),
             F.count(value).alias("n_finite"),
-            F.count_distinct(F.when(value > 0, F.col("sample_id"))).alias("n_detected"),
             *(statistic(value).alias(name) for name, statistic in spread.items()),
         )
+        # Entities of one layer that are about equally frequent tend to be in the same samples.
+        .sortWithinPartitions("layer", "n_rows")
+        .withColumn("entity_no", F.monotonically_increasing_id())
     )
+    detections = lookup(_detections(measurements), entities.select(*ENTITY, "entity_no"), ENTITY)
+    detected = count_distinct_per_number(detections, "entity_no", "sample_id", "n_detected")
+    entities = entities.join(detected, "entity_no", "left").fillna(0, "n_detected")
     rate = (F.col("n_detected") / F.col("n_layer_samples")).alias("detection_rate")
     return with_layer_sizes(entities, measurements).select(*ENTITY, "n_rows", "n_finite", "n_detected", rate, *spread)
 
@@ -100,13 +106,12 @@ def approx_distinct_coverage(measurements: DataFrame, samples: DataFrame) -> Dat
 
     Only the entities' sketches are built from rows; the coarser grains merge those.
     """
-    detections = measurements.where(is_finite("abundance") & (F.col("abundance") > 0))
     counted = {"n_samples": "sample_id", "n_subjects": "subject_id"}
     # The sketch would skip an empty id, but not its hash.
     sketches = [F.hll_sketch_agg(F.xxhash64(key), _DISTINCT_SKETCH_BITS).alias(key) for key in counted.values()]
     grains = "stack(3, 'entity', layer, entity_id, 'layer', layer, '', 'study', '', '')"
     return (
-        measurements_with_samples(detections, samples.select(*counted.values()))
+        measurements_with_samples(_detections(measurements), samples.select(*counted.values()))
         .groupBy(*finest_first(ENTITY))
         .agg(F.count("*").alias("n_rows"), *sketches)
         .select(F.expr(grains).alias("grain", *ENTITY), "n_rows", *counted.values())
@@ -116,3 +121,7 @@ def approx_distinct_coverage(measurements: DataFrame, samples: DataFrame) -> Dat
             *(F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name) for name, key in counted.items()),
         )
     )
+
+
+def _detections(measurements: DataFrame) -> DataFrame:
+    return measurements.where(is_finite("abundance") & (F.col("abundance") > 0))

@@ -34,13 +34,7 @@ def read_numbered_lines(
     file is sorted or brought to one task. The text is read once and kept as a table. Without
     ``line_end``, a line ends in a line feed, a carriage return or both.
     """
-    scans = [_scan(spark, source, paths, line_end) for source, paths in patterns.items() if paths]
-    scanned = materialize(union_all([empty_table(spark, _SCANNED), *scans]))
-    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("n").over(Window.partitionBy(*_FILE).orderBy("split_start"))
-    shifts = materialize(splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("shift")))
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup(scanned, shifts, _SPLIT).select(*_FILE, "modified_at", line_no, "line")
+    return _number_lines(*_read_splits(spark, patterns, line_end)).select(*_FILE, "modified_at", "line_no", "line")
 
 
 def read_delivery(
@@ -59,10 +53,10 @@ def read_delivery(
     if unknown := sorted(set(paths) - set(SOURCES)):
         raise ValueError(f"unknown sources {unknown}; the sources are {list(SOURCES)}")
     found, missing = _sort_out_missing(spark, paths)
-    lines = read_numbered_lines(spark, found)
-    expected = [lines, missing] if announced is None else [lines, missing, announced]
+    scanned, shifts = _read_splits(spark, found, line_end=None)
+    expected = [shifts, missing] if announced is None else [shifts, missing, announced]
     files = _number_files(union_all(table.select(*_FILE) for table in expected), first_file_id)
-    lines = lookup(lines, files, _FILE).withColumns(
+    lines = _number_lines(scanned, materialize(shifts.join(files, _FILE))).withColumns(
         {"layer": F.col("source"), "exported_at": F.col("modified_at"), "received_at": F.col("modified_at")}
     )
     return Delivery(
@@ -73,6 +67,21 @@ def read_delivery(
     )
 
 
+def _read_splits(
+    spark: SparkSession, patterns: Mapping[str, Sequence[str]], line_end: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The scanned lines, and for each split the ``shift`` from their ``serial`` to their number."""
+    scans = [_scan(spark, source, paths, line_end) for source, paths in patterns.items() if paths]
+    scanned = materialize(union_all([empty_table(spark, _SCANNED), *scans]))
+    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    lines_so_far = F.sum("n").over(Window.partitionBy(*_FILE).orderBy("split_start"))
+    return scanned, materialize(splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("shift")))
+
+
+def _number_lines(scanned: DataFrame, shifts: DataFrame) -> DataFrame:
+    return lookup(scanned, shifts, _SPLIT).withColumn("line_no", F.col("serial") + F.col("shift"))
+
+
 def _scan(spark: SparkSession, source: str, patterns: Sequence[str], line_end: str | None) -> DataFrame:
     text = spark.read.text(list(patterns), lineSep=line_end, recursiveFileLookup=True)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))

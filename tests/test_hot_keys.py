@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake import plans, settings
 from assaylake.operators import ordered, quantiles
+from assaylake.operators.bitmaps import count_distinct_per_number
 from assaylake.operators.skew import Grouping, lookup, reduce_colocated
 from assaylake.plans import sql
 from assaylake.workspace import materialize
@@ -104,6 +105,14 @@ def test_reducing_in_two_steps_equals_one_aggregate(rows, either_size):
     assert_same_rows(reduced, keyed.groupBy("key", "bucket").agg(F.sum("x").alias("x"), F.max("id").alias("id")))
 
 
+def test_counting_by_bits_equals_a_distinct_count(spark):
+    generator = np.random.default_rng(11)
+    numbers = generator.choice([0, 1, 31, 32, 62, 63, 64, 127, 2**33, 2**40 + 63], 3000)
+    pairs = frame(spark, number=numbers, holder=[str(min(n, 400)) for n in generator.integers(0, 600, 3000)])
+    expected = pairs.groupBy("number").agg(F.count_distinct("holder").alias("n"))
+    assert_same_rows(count_distinct_per_number(pairs.repartition(4), "number", "holder", "n"), expected)
+
+
 def test_running_columns_cross_segment_borders(rows, values, either_size):
     x = F.col("x")
     found = ordered.with_running(
