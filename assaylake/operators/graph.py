@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import settings
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import Grouping, lookup, with_group_aggregates
 from assaylake.workspace import materialize
 
 _PAGERANK_ERROR = 1e-13
@@ -43,6 +43,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of an edge with its ``component``, which is named by its smallest node."""
+    labelled = materialize(connected_components(edges))
+    named = with_group_aggregates(labelled, ["component"], F.min("node").alias("smallest"))
+    return named.select("node", F.col("smallest").alias("component"))
+
+
+def component_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The smallest node that each node reaches, in a graph that one task holds."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def pagerank_by_component(edges: DataFrame, damping: float) -> DataFrame:
     """Each ``node`` with its PageRank ``weight``, scaled so that the nodes' weights average 1.
 
@@ -85,12 +102,7 @@ def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _label_remainder(edges: pa.Table) -> pa.Table:
     a, b, nodes = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes.take(root)})
+    return pa.table({"node": nodes, "component": nodes.take(component_roots(a, b, len(nodes)))})
 
 
 def _local_pagerank(arcs: pa.Table, damping: float) -> pa.Table:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from assaylake import settings
 from assaylake.functions.numbers import hash_bucket
@@ -174,10 +174,12 @@ def _hash_of(keys: Sequence[str]) -> Column:
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(word + F.octet_length(value), word)
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(word + word * F.array_size(value), word)
     if isinstance(kind, ArrayType):
         items = F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType))
         return F.coalesce(items, word)
