@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm import byte_pairs, language, packing, pages, quality_classifier, quality_rules, token_files
+from assaylake.llm import (
+    byte_pairs,
+    embedding_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    pages,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    token_files,
+)
+from assaylake.llm.personal_patterns import KINDS
 from assaylake.llm.tokenization import vocabulary_file
 from assaylake.operators.skew import lookup
 from assaylake.workspace import new_location
@@ -19,6 +32,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text in stretches of 100 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(_texts(spark, folder), length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on five-word shingles, and whether it stays."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, folder), threshold=0.85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.93 within its label, and whether it stays."""
+    return embedding_duplicates.near_duplicate_embeddings(read_table(spark, folder, "embeddings"), threshold=0.93).rows
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the patterns' part."""
+    docs = _texts(spark, folder)
+    tagger = personal_data.train_tagger(personal_data.label_by_patterns(docs))
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(written("base_spans"), 256).alias("base_sha256")
+    found = personal_data.find_personal_data(docs, tagger)
+    return found.select("doc_id", *map(count, KINDS), digest, written("spans").alias("spans"))
+
+
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document (``doc_id``) and of every raw web page (``page_id``), and whether it is kept.
 
