@@ -14,7 +14,7 @@ from assaylake.operators.quantiles import lower_medians, medians
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import Grouping, lookup
 from assaylake.schema import ASSAY, CELL, ENTITY
-from assaylake.workspace import materialize
+from assaylake.workspace import materialize, supersede
 
 
 def normalize_per_million(amounts: DataFrame) -> DataFrame:
@@ -82,7 +82,8 @@ def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
     groupings = {kind: Grouping.measure(cells, [kind]) for kind in members}
     effects, adjusted = {}, cells.withColumn("effect", F.lit(0.0))
     for kind in [*members] * n_sweeps:
-        effects[kind] = materialize(medians(adjusted, groupings[kind], F.col("level") - F.col("effect"), "effect"))
+        polished = medians(adjusted, groupings[kind], F.col("level") - F.col("effect"), "effect")
+        effects[kind] = supersede(effects[kind], polished) if kind in effects else materialize(polished)
         adjusted = lookup(cells, effects[kind].select(kind, "effect"), [kind])
     listed = [
         ids.join(effects[kind], kind).select("layer", F.lit(kind), f"{kind}_id", "n_values", "effect")

@@ -21,5 +21,9 @@ class DeliveryInvalid(StudyError):
     """A strict load found a line that it cannot accept."""
 
 
+class NotConverged(StudyError):
+    """An iterative fit did not meet its criterion within the steps that it was allowed."""
+
+
 class ConcurrentUpdate(StudyError):
     """Another writer changed a table that this transaction used. Running it again is safe."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.operators.skew import Grouping, lookup, with_group_aggregates
-from assaylake.workspace import materialize
+from assaylake.workspace import materialize, supersede
 
 _PAGERANK_ERROR = 1e-13
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or edges.count() > limit:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = supersede(edges, _contract(edges, merges[-1]))
     components = edges.groupBy().applyInArrow(_label_remainder, merges[0].schema)
     for merge in reversed(merges):
         later = materialize(components).toDF("component", "root")
@@ -126,7 +126,7 @@ def _joined_pagerank(arcs: DataFrame, damping: float) -> DataFrame:
             .agg((1 - damping + damping * F.sum(weight / F.col("degree"))).alias("plain"))
         )
         step = {"weight": plain + momentum * (plain - earlier), "earlier": weight}
-        state = materialize(state.join(received, "a").withColumns(step).drop("plain"))
+        state = supersede(state, state.join(received, "a").withColumns(step).drop("plain"))
         change = F.abs(weight - earlier) / F.greatest(weight, F.lit(1.0))
         if state.agg(F.max(change)).first()[0] < 100 * _PAGERANK_ERROR:
             return state.select(F.col("a").alias("node"), "weight")

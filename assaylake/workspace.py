@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -23,8 +24,9 @@ from assaylake.sources.filesystem import FileSystem
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
-_materialized: list[tuple[FileSystem, str]] = []
-_read_back: WeakSet[DataFrame] = WeakSet()
+_materialized: dict[str, FileSystem] = {}
+_read_back: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,12 +66,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = new_location(spark, "table")
     rows.write.parquet(location)
-    _materialized.append((FileSystem(spark, location), location))
+    _materialized[location] = FileSystem(spark, location)
     table = spark.read.schema(rows.schema).parquet(location)
-    _read_back.add(table)
+    _read_back[table] = location
+    _made_on_the_way.get([]).append(table)
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again. Others are left alone."""
+    for table in tables:
+        location = _read_back.pop(table, None)
+        if location in _materialized:
+            _materialized.pop(location).delete_folder(location)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the one before it."""
+    table = materialize(rows)
+    release(earlier)
+    return table
+
+
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release all other tables that it materialized on the way."""
+    made: list[DataFrame] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        result = materialize(compute())
+    finally:
+        _made_on_the_way.reset(outer)
+    release(*(table for table in made if table is not result))
+    _made_on_the_way.get([]).extend(table for table in made if table is result)
+    return result
+
+
 def discard_intermediate_tables() -> None:
     """Delete the tables that ``materialize`` has written in this process, and nothing else.
 
@@ -77,7 +108,7 @@ def discard_intermediate_tables() -> None:
     it still needs have been written; they are lazy and read those tables.
     """
     while _materialized:
-        files, location = _materialized.pop()
+        location, files = _materialized.popitem()
         files.delete_folder(location)
 
 
