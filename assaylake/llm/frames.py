@@ -19,17 +19,20 @@ ROW = "row"
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
-def whole_text(name: str = "text") -> Column:
-    """A text column as valid UTF-8 without nulls. A broken byte becomes the replacement character."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+def valid_text() -> Column:
+    """The column ``text`` as valid UTF-8. A broken byte becomes the replacement character."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def text_blocks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
-) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def whole_text() -> Column:
+    """The valid text, with null as empty text."""
+    return F.coalesce(valid_text(), F.lit(""))
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """A task's rows in blocks of about ``size`` bytes of text, each with its texts."""
     for batch in batches:
-        for rows, texts in Texts.of(batch[column]).blocks(size):
+        for rows, texts in Texts.of(batch["text"]).blocks(size):
             yield batch[rows], texts
 
 
@@ -38,6 +41,11 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in working.items()))
 
 
+def wrap_beside_text(rows: DataFrame, **working: Column) -> DataFrame:
+    """Like ``wrap``, but ``text`` moves to a working column; unwrapping with that result puts it back."""
+    return wrap(rows, **working, text=valid_text()).withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
+
+
 def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, with results in place of columns of their name or else after them."""
     carried = rows.schema[ROW].dataType.names
@@ -51,7 +59,7 @@ def annotate(
     """Add the ``columns`` (as DDL) that ``describe`` derives from each block of the column ``text``."""
     added = StructType.fromDDL(columns)
     types = [to_arrow_type(field.dataType) for field in added]
-    wrapped = wrap(rows.withColumn("text", F.make_valid_utf8(F.col("text").cast("string"))))
+    wrapped = wrap(rows.withColumn("text", valid_text()))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

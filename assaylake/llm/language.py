@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import lists_as_rows, rows_as_lists, run_sums, softmax
-from assaylake.llm.frames import ROW, Columns, annotate, bucket_counts, unwrap, wrap
+from assaylake.llm.frames import ROW, Columns, annotate, bucket_counts, unwrap, wrap_beside_text
 from assaylake.llm.texts import Texts
 from assaylake.operators.skew import lookup
 from assaylake.workspace import materialize
@@ -128,12 +128,11 @@ def identify_languages(
         return [rows_as_lists(log_likelihoods), rows_as_lists(softmax(log_likelihoods)), has_letters]
 
     unknown = F.lit(None).cast("string")
-    clues = wrap(
+    clues = wrap_beside_text(
         rows,
-        text=F.col("text"),
         host=F.coalesce(F.lower(unknown if host is None else host), F.lit("")),
         declared=_number_of(language_code(unknown if declared is None else declared), model.languages),
-    ).withColumn(ROW, F.col(ROW).withField("text", unknown))
+    )
     evidence = "log_likelihoods array<double>, vote array<double>, has_letters boolean"
     votes = materialize(
         annotate(clues.drop(ROW), evidence, read_texts)

@@ -25,7 +25,7 @@ from assaylake.llm.shingles import Jaccard, ShingleSets, pairs_across_groups, ve
 from assaylake.llm.texts import Texts
 from assaylake.operators.graph import smallest_reachable
 from assaylake.operators.skew import lookup
-from assaylake.workspace import materialize
+from assaylake.workspace import materialize, materialize_alone
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,13 @@ def near_duplicate_groups(
     without words (a null or empty one too) is linked with nothing. Rows without an id are left out, and
     a repeated id counts once.
     """
-    jaccard = Jaccard.at_least(threshold)
+    jaccard, bands = Jaccard.at_least(threshold), bands or TensoredBands.for_threshold(threshold)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    sketches = materialize(_sketches(docs, shingle_words, bands or TensoredBands.for_threshold(threshold)))
+    return materialize_alone(lambda: _find_groups(docs, jaccard, shingle_words, bands))
+
+
+def _find_groups(docs: DataFrame, jaccard: Jaccard, shingle_words: int, bands: TensoredBands) -> DataFrame:
+    sketches = materialize(_sketches(docs, shingle_words, bands))
     worded = sketches.where("outline.size > 0")
     originals = worded.groupBy("identity").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     originals = materialize(originals.where("n > 1").drop("n"))

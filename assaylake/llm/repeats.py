@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from assaylake import settings
 from assaylake.llm.arrays import as_lists, enumerate_runs, mix, occurs_twice, offsets_of, ranges, starts_group
-from assaylake.llm.frames import ROW, one_row_per_id, text_blocks, unwrap, whole_text, wrap
+from assaylake.llm.frames import ROW, one_row_per_id, text_blocks, unwrap, wrap_beside_text
 from assaylake.llm.prefix_free import Parse, Triggers, suffix_order, windows_at
 from assaylake.llm.texts import Texts
 from assaylake.operators.skew import spread_work
@@ -61,9 +61,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     A null, empty or short text loses nothing. Rows without an id are left out, and a repeated id
     counts once, so a document does not repeat itself by being listed twice.
     """
-    docs = one_row_per_id(docs)
-    texts = wrap(docs, doc_id=F.col("doc_id").cast("long"), text=whole_text())
-    texts = texts.withColumn(ROW, F.col(ROW).withField("text", F.col(ROW)["text"].isNull()))
+    texts = wrap_beside_text(one_row_per_id(docs), doc_id=F.col("doc_id").cast("long"))
     runs = materialize(_sorted_parse(texts.drop(ROW), length))
 
     # Both joins below read this one shuffle of the texts.
@@ -78,8 +76,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
     results = StructType.fromDDL(_RESULT_COLUMNS)
     done = texts.join(repeats, "doc_id", "left").mapInArrow(cut, StructType([*texts.drop("doc_id").schema, *results]))
-    was_null = F.col(ROW)["text"]
-    return unwrap(done.withColumn("text", F.when(~was_null, F.col("text"))), "text", *results.names)
+    return unwrap(done, "text", *results.names)
 
 
 def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
@@ -90,8 +87,7 @@ def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
     heavy = spark.sparkContext.broadcast(_heavy_triggers(texts, n_docs, length))
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_parse_suffixes(block, rows["doc_id"], length, heavy.value) for rows, block in text_blocks(batches))
-        for runs in map(_fold, _portions(blocks)):
+        for runs in map(_fold, _portions(_parse_all(batches, length, heavy.value))):
             yield _pack(runs, np.where(runs["repeats"], mix(runs["doc_id"]), runs["trigger"]) % n_shards)
 
     def sort_shard(shard: pa.Table) -> pa.Table:
@@ -110,8 +106,7 @@ def _heavy_triggers(texts: DataFrame, n_docs: int, length: int) -> np.ndarray:
     sampled_limit = min(limit, _SAMPLED_AT_LIMIT)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in text_blocks(batches):
-            runs = _parse_suffixes(block, rows["doc_id"], length, np.zeros(0, np.uint64))
+        for runs in _parse_all(batches, length, np.zeros(0, np.uint64)):
             yield pa.record_batch({name: runs[name].astype(np.int64) for name in ("trigger", "name")})
 
     heavy = (
@@ -126,7 +121,14 @@ def _heavy_triggers(texts: DataFrame, n_docs: int, length: int) -> np.ndarray:
     return np.sort(heavy.toArrow()["trigger"].to_numpy().astype(np.uint64))
 
 
-def _parse_suffixes(texts: Texts, doc_ids: pa.Array, length: int, heavy: np.ndarray) -> np.ndarray:
+def _parse_all(batches: Iterator[pa.RecordBatch], length: int, heavy: np.ndarray) -> Iterator[np.ndarray]:
+    """Parse a task's documents, long ones in stretches that overlap so that every window lies in exactly one."""
+    for rows, block in text_blocks(batches):
+        for start, stretch in block.stretches(overlap=length - 1):
+            yield _parse_suffixes(stretch, rows["doc_id"], block.offsets - start, length, heavy)
+
+
+def _parse_suffixes(texts: Texts, doc_ids: pa.Array, origins: np.ndarray, length: int, heavy: np.ndarray) -> np.ndarray:
     """A named run for each phrase in which a window starts, or for each window if its trigger is ``heavy``."""
     triggers = Triggers.within(length)
     parse = Parse.of(texts, triggers)
@@ -139,7 +141,7 @@ def _parse_suffixes(texts: Texts, doc_ids: pa.Array, length: int, heavy: np.ndar
     def runs_of(starts: np.ndarray, counts: np.ndarray | int, owners: np.ndarray, closing: np.ndarray) -> np.ndarray:
         runs = np.zeros(len(starts), _RUN)
         runs["trigger"], runs["name"] = closing, texts.hashes(starts, starts + counts + length - 1, seed=1)
-        runs["doc_id"], runs["start"], runs["count"] = doc_ids.take(owners), starts - texts.offsets[owners], counts
+        runs["doc_id"], runs["start"], runs["count"] = doc_ids.take(owners), starts - origins[owners], counts
         return runs
 
     split = np.searchsorted(heavy, closing, "right") > np.searchsorted(heavy, closing)

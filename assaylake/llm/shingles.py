@@ -124,7 +124,8 @@ def pairs_across_groups(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     shingles = sets.select("doc_id", "group", "outline.size", "shingles").mapInArrow(
         listed, "doc_id long, group long, size long, shingle long"
     )
-    crossing = shingles.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("crosses"))
+    crosses = (F.min("group") < F.max("group")).alias("crosses")
+    crossing = shingles.groupBy("shingle").agg(F.count("*").alias("n"), crosses)
     from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
     prefixes = materialize(
         lookup(shingles, materialize(crossing.where("crosses").drop("crosses")), ["shingle"])
@@ -154,7 +155,8 @@ def _meet(prefixes: DataFrame, jaccard: Jaccard) -> DataFrame:
     listed = lookup(prefixes, lists, ["shingle"])
     listed = listed.where(jaccard.reached(F.col("doc.left"), size + F.col("least_size")))
     is_outsider = F.col("doc.group") != F.col("largest_group")
-    visitors = listed.where(is_outsider).select("shingle", each_part(F.col("n_tiles")).alias("tile"), F.col("doc").alias("a"))
+    every_tile = each_part(F.col("n_tiles")).alias("tile")
+    visitors = listed.where(is_outsider).select("shingle", every_tile, F.col("doc").alias("a"))
     tile = F.pmod(F.xxhash64("doc.doc_id"), "n_tiles").alias("tile")
     hosts = listed.select("shingle", tile, F.col("doc").alias("b"), is_outsider.alias("also_visits"))
     a, b = F.col("a"), F.col("b")

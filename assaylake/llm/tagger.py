@@ -21,6 +21,7 @@ OUTSIDE = 0
 _N_SYMBOLS = 129
 _BLANK = ord(" ")
 _FORBIDDEN = -1e4
+_WINDOWS_AT_ONCE = 1500
 
 
 class Tagger(NamedTuple):
@@ -66,7 +67,8 @@ def find_spans(
     padded = np.append(symbols, np.zeros(window, np.uint8))
     windows = np.lib.stride_tricks.sliding_window_view(padded, window)[offsets[text] + starts]
     windows[np.arange(window) >= (lengths[text] - starts)[:, None]] = _BLANK
-    paths = best_paths(emissions(tagger, np.ascontiguousarray(windows.T)), tagger.transitions).T
+    batches = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
+    paths = np.vstack([best_paths(emissions(tagger, batch.T.copy()), tagger.transitions).T for batch in batches])
     for tagged in np.unique(text[paths.any(axis=1)]).tolist():
         for span in _spans(reconcile(paths[text == tagged], overlap)[: lengths[tagged]]):
             yield tagged, *span

@@ -63,6 +63,12 @@ class Texts:
             yield slice(first, last), Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
             first = last
 
+    def stretches(self, overlap: int, size: int = 2 * BLOCK_BYTES) -> Iterator[tuple[int, Texts]]:
+        """The same texts cut to one overlapping stretch of ``data`` after the other, each with its start."""
+        for start in range(0, len(self.data), size):
+            data = self.data[start : start + size + overlap]
+            yield start, Texts(data, np.clip(self.offsets - start, 0, len(data)))
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """Copy spans of ``data``, which may overlap, into texts of their own."""
         return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
