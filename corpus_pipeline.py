@@ -7,10 +7,12 @@ empty, rows without a ``doc_id`` go when documents are first compared, and a rep
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm.frames import ROW, one_row_per_id, unwrap, with_ids, wrap
+from assaylake.llm.frames import ROW, one_row_per_id, unwrap, with_ids, wrap_beside_text
 from assaylake.llm.language import fit_text_model, identify_languages
 from assaylake.llm.near_duplicates import near_duplicate_groups
 from assaylake.llm.packing import cut_pieces, place_pieces
@@ -18,7 +20,7 @@ from assaylake.llm.personal_data import label_by_patterns, redact_personal_data,
 from assaylake.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read_table
 from assaylake.llm.repeats import remove_repeats
 from assaylake.llm.tokenization import vocabulary_file
-from assaylake.workspace import materialize
+from assaylake.workspace import materialize, materialize_alone, supersede
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +71,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, materialize_alone(partial(stage, spark, docs, sf_dir)))
     return docs
 
 
 def _text_apart(docs: DataFrame) -> DataFrame:
     """The id and text for an operator, with all other columns out of the way of its results."""
-    wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return wrapped.withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
+    return wrap_beside_text(docs, doc_id=F.col("doc_id"))
 
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
