@@ -19,27 +19,28 @@ from assaylake.functions.text import (
     split_sample_id,
     strip_matrix_line,
 )
+from assaylake.ingest.headers import UNDECODABLE, matrix_headers, with_labels, with_widths
 from assaylake.ingest.quarantine import BAD_SAMPLE_ID, TOO_MANY_CELLS, Outcome, as_rejects
 from assaylake.operators.keys import absent_from, first_per_key
-from assaylake.operators.records import accepted, body_lines, cast_or_drop_cell, header_lines, refuse
+from assaylake.operators.records import (
+    BAD_ENCODING,
+    accepted,
+    body_lines,
+    cast_or_drop_cell,
+    refuse,
+    refuse_undecodable,
+)
 from assaylake.operators.reshape import evaluated_once, melt
-from assaylake.operators.skew import lookup
-from assaylake.schema import ASSAY, LOAD_ORDER, MEASUREMENTS, SAMPLES, VISITS
+from assaylake.schema import ASSAY, LOAD_ORDER, MEASUREMENTS, REJECTS, SAMPLES, VISITS
 from assaylake.sources.store import Transaction
-from assaylake.workspace import materialize
-
-
-def matrix_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``labels``: the fields of its header after the corner cell."""
-    labels = later_fields(strip_matrix_line("line")).alias("labels")
-    return header_lines(lines).select("file_id", "layer", labels)
+from assaylake.workspace import materialize, run_together
 
 
 def judge_sample_ids(lines: DataFrame) -> DataFrame:
     """Each body line with its ``sample_id``, and a ``reason`` if that is malformed."""
     stripped = body_lines(lines).withColumn("stripped", evaluated_once(strip_matrix_line("line")))
     named = stripped.withColumns({"source": F.col("layer"), "sample_id": first_field("stripped")})
-    return refuse(named, ~is_sample_id("sample_id"), BAD_SAMPLE_ID)
+    return refuse(refuse_undecodable(named), ~is_sample_id("sample_id"), BAD_SAMPLE_ID)
 
 
 def judge_matrix_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -47,11 +48,12 @@ def judge_matrix_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
 
     ``headers`` defaults to those among the lines.
     """
-    if headers is None:
-        headers = materialize(matrix_headers(lines))
-    labelled = judge_sample_ids(lookup(body_lines(lines), headers.select("file_id", "labels"), ["file_id"], "left"))
-    too_long = occurrences("stripped", "\t") > F.coalesce(F.array_size("labels"), F.lit(-1))
-    return refuse(labelled, too_long, TOO_MANY_CELLS).withColumn("cells", later_fields("stripped"))
+    return _judge(with_labels(body_lines(lines), _stored_headers(lines, headers)))
+
+
+def judge_without_labels(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The same verdicts and ``cells``, for uses that need no labels and so no shuffle of the lines."""
+    return _judge(with_widths(body_lines(lines), _stored_headers(lines, headers)))
 
 
 def measurements_of(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,9 +75,12 @@ def samples_of(lines: DataFrame) -> DataFrame:
     return first.withColumns(split_sample_id("sample_id")).select(*SAMPLES.columns, *LOAD_ORDER)
 
 
-def register_samples(transaction: Transaction, lines: DataFrame) -> DataFrame:
-    """Insert the samples that are not stored yet, each with its visit. Returns them as written."""
-    unseen = absent_from(samples_of(lines), transaction.read(SAMPLES), SAMPLES.key)
+def register_samples(transaction: Transaction, lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Insert the samples that are not stored yet, each with its visit. Returns them as written.
+
+    ``known`` may narrow the stored samples down to those that the lines can name.
+    """
+    unseen = absent_from(samples_of(lines), transaction.read(SAMPLES) if known is None else known, SAMPLES.key)
     samples = transaction.append(SAMPLES, unseen)
     transaction.append(VISITS, samples.select(*VISITS.columns))
     return samples
@@ -83,6 +88,20 @@ def register_samples(transaction: Transaction, lines: DataFrame) -> DataFrame:
 
 def load_matrices(transaction: Transaction, lines: DataFrame, headers: DataFrame | None = None) -> Outcome:
     """Append all measurements to their layers' tables, and quarantine the refused lines."""
-    judged = judge_matrix_lines(lines, headers)
-    outcome = Outcome(measurements_of(judged, keep=["file_id"]), as_rejects(judged))
-    return outcome.append_to(transaction, MEASUREMENTS)
+    headers = _stored_headers(lines, headers)
+    written = run_together(
+        transaction.spark,
+        lambda: transaction.append(MEASUREMENTS, measurements_of(judge_matrix_lines(lines, headers), keep=["file_id"])),
+        lambda: transaction.append(REJECTS, as_rejects(judge_without_labels(lines, headers))),
+    )
+    return Outcome(*written)
+
+
+def _stored_headers(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
+    return materialize(matrix_headers(lines)) if headers is None else headers
+
+
+def _judge(lines: DataFrame) -> DataFrame:
+    judged = refuse(judge_sample_ids(lines), F.col("n_labels") == UNDECODABLE, BAD_ENCODING)
+    too_long = occurrences("stripped", "\t") > F.coalesce("n_labels", F.lit(-1))
+    return refuse(judged, too_long, TOO_MANY_CELLS).withColumn("cells", later_fields("stripped"))

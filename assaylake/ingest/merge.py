@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_number
 from assaylake.ingest.annotations import annotations_of, judge_annotation_lines
-from assaylake.ingest.matrices import judge_matrix_lines, measurements_of, register_samples
+from assaylake.ingest.headers import matrix_headers
+from assaylake.ingest.matrices import judge_matrix_lines, judge_without_labels, measurements_of, register_samples
 from assaylake.ingest.quarantine import as_rejects, missing_files
 from assaylake.ingest.subjects import judge_subject_lines
 from assaylake.model import Delivery
@@ -31,7 +32,7 @@ from assaylake.schema import (
     strings,
 )
 from assaylake.sources.store import StudyStore, Transaction
-from assaylake.workspace import run_together
+from assaylake.workspace import materialize, run_together
 
 
 def _origins_of(table: Table) -> Table:
@@ -79,11 +80,12 @@ def merge_measurements(transaction: Transaction, lines: DataFrame) -> None:
 
     A line without a single number is no run, so a failed repeat does not erase a good result.
     """
-    judged = judge_matrix_lines(lines)
+    headers = materialize(matrix_headers(lines))
+    judged = judge_without_labels(lines, headers)
     runs = accepted(judged).where(F.exists("cells", is_number))
     winners = _choose_winners(transaction, RUN_ORIGINS, runs.select(*RUN_ORIGINS.columns), judged)
-    winning_lines = lookup(judged, winners.select(*LOAD_ORDER), LOAD_ORDER, "left_semi")
-    transaction.upsert(MEASUREMENTS, measurements_of(winning_lines, keep=["file_id"]))
+    winning_lines = lookup(lines, winners.select(*LOAD_ORDER), LOAD_ORDER, "left_semi")
+    transaction.upsert(MEASUREMENTS, measurements_of(judge_matrix_lines(winning_lines, headers), keep=["file_id"]))
 
 
 def merge_annotations(transaction: Transaction, lines: DataFrame) -> None:

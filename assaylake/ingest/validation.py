@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.errors import DeliveryInvalid
 from assaylake.ingest.annotations import judge_annotation_lines
-from assaylake.ingest.matrices import judge_matrix_lines
+from assaylake.ingest.matrices import judge_without_labels
 from assaylake.ingest.quarantine import as_rejects, missing_files
 from assaylake.ingest.subjects import subject_rejects
 from assaylake.model import Delivery
@@ -20,7 +20,7 @@ def refused_lines(delivery: Delivery, stored_subjects: DataFrame | None = None)
     return union_all(
         [
             subject_rejects(delivery.subject_lines, stored_subjects),
-            as_rejects(judge_matrix_lines(delivery.matrix_lines)),
+            as_rejects(judge_without_labels(delivery.matrix_lines)),
             as_rejects(judge_annotation_lines(delivery.annotation_lines)),
         ]
     )

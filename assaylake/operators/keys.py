@@ -11,6 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.skew import lookup
+
+_MAX_LISTED_KEYS = 1000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes first by ``order`` for each key. Null comes before every value."""
@@ -27,6 +31,20 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def with_key_among(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``rows``.
+
+    A few keys become a filter on the scan, by which files that are sorted by the key are skipped page
+    by page; the cost then follows the keys and not the table. Very many would touch every page, and
+    are joined.
+    """
+    keys = rows.select(key).distinct()
+    listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > _MAX_LISTED_KEYS:
+        return lookup(stored, keys, [key], "left_semi")
+    return stored.where(F.col(key).isin([value for (value,) in listed]))
+
+
 def enforce_primary_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from assaylake.functions.numbers import is_number, number_value, parse_number
 from assaylake.functions.text import comma_fields
 from assaylake.operators.reshape import evaluated_once
 
+BAD_ENCODING = "bad_encoding"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
@@ -39,6 +40,11 @@ def refuse(records: DataFrame, condition: Column, reason: str) -> DataFrame:
     return records.withColumn("reason", verdict)
 
 
+def refuse_undecodable(lines: DataFrame) -> DataFrame:
+    """Refuse the lines that are not valid UTF-8. Repairing them could make two different ids one."""
+    return refuse(lines, ~F.is_valid_utf8("line"), BAD_ENCODING)
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The records that no step refused, without their raw text."""
     return records.where(F.col("reason").isNull()).drop("reason", "line")
@@ -53,7 +59,7 @@ def bind_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the comma-separated fields of body lines by position, whatever the header says."""
     split = body_lines(lines).withColumn("_fields", evaluated_once(comma_fields("line")))
     bound = split.withColumns({name: F.get("_fields", index) for index, name in enumerate(names)})
-    return refuse(bound, F.size("_fields") != len(names), FIELD_COUNT).drop("_fields")
+    return refuse(refuse_undecodable(bound), F.size("_fields") != len(names), FIELD_COUNT).drop("_fields")
 
 
 def null_sentinels(records: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:

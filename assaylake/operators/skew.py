@@ -27,6 +27,7 @@ _SAMPLED_AT_LIMIT = 200
 # Bounds the list of heavy groups, two numbers each, so that it can always be broadcast. A group
 # that does not make the list holds under two millionths of the rows and takes the plain, exact way.
 _MAX_HEAVY_GROUPS = 500_000
+_MAX_BROADCAST_NUMBERS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,20 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table measures small enough to be sent to every executor."""
+    return size_in_bytes(table) <= settings.broadcast_bytes(table.sparkSession)
+
+
+def few_numbers(table: DataFrame) -> bool:
+    """Whether a table holds only numbers, and so few that it can be broadcast under any settings.
+
+    That spares a shuffle of very wide rows which need no more than a number or two from it.
+    """
+    is_numeric = all(isinstance(field.dataType, NumericType) for field in table.schema)
+    return is_numeric and table.count() * len(table.columns) <= _MAX_BROADCAST_NUMBERS
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with few rows per key.
 
@@ -99,8 +114,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if size_in_bytes(table) <= settings.broadcast_bytes(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for a table that grows with the rows, and so is not worth measuring for a broadcast."""
+    keys = list(keys)
     grouping = Grouping.measure(rows, keys)
     if grouping.heavy is None:
         return rows.join(table, keys, how)

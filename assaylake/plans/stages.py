@@ -69,9 +69,8 @@ def derive_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_matrix_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Every matrix line's number of cells against its header's labels, and why it is refused."""
-    judged = matrices.judge_matrix_lines(Tables(spark, folder).matrix_lines)
-    widths = [F.size("cells").alias("n_cells"), F.size("labels").alias("n_labels")]
-    return judged.select(*LOAD_ORDER, *ASSAY, *widths, "reason")
+    judged = matrices.judge_without_labels(Tables(spark, folder).matrix_lines)
+    return judged.select(*LOAD_ORDER, *ASSAY, F.size("cells").alias("n_cells"), "n_labels", "reason")
 
 
 def melt_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import is_finite, is_number, parse_number
 from assaylake.functions.text import split_multi_value
 from assaylake.ingest.annotations import REGISTRIES, judge_annotation_lines
-from assaylake.ingest.matrices import judge_matrix_lines, matrix_headers
+from assaylake.ingest.headers import matrix_headers
+from assaylake.ingest.matrices import judge_without_labels
 from assaylake.operators.ordered import previous_value, with_running
 from assaylake.operators.records import accepted
 from assaylake.operators.skew import Grouping, lookup
@@ -21,7 +22,7 @@ def audit_matrix_cells(lines: DataFrame) -> DataFrame:
     """Per matrix file, how many cells load as what, and how many are skipped or absent."""
     headers = materialize(matrix_headers(lines))
     cells = (
-        accepted(judge_matrix_lines(lines, headers))
+        accepted(judge_without_labels(lines, headers))
         .select("file_id", F.posexplode_outer("cells").alias("index", "cell"))
         .withColumns({"numeric": is_number("cell"), "value": parse_number("cell")})
     )

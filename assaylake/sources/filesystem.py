@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
-from collections.abc import Iterable
-from typing import Any
 
 from pyspark.sql import SparkSession
 
+_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc|[^/]*\._COPYING_)$")
+
 _publish_lock = threading.Lock()
 
 
@@ -16,7 +17,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``. For metadata only; Spark moves the data."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop = self._path(location).getFileSystem(configuration)
 
@@ -27,15 +29,29 @@ class FileSystem:
         """The path with its scheme and from the root, as Spark reports the files that it reads."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def has_content(self, pattern: str) -> bool:
-        """Whether a file name, folder name or glob leads to at least one byte."""
-        return self._any_content(self._hadoop.globStatus(self._path(pattern)) or [])
+    def leaves(self, pattern: str) -> list[str]:
+        """The full paths of the files and empty folders that a file name, folder name or glob leads to.
+
+        A name that exists is never taken as a glob. Nothing is listed of the markers that Spark and
+        Hadoop leave in a folder.
+        """
+        glob, found = as_glob(pattern) if self.exists(pattern) else pattern, []
+        level = self._matches(glob)
+        while level:
+            glob, parents = f"{glob.rstrip('/')}/*", {path for path in level if not _MARKER.search(path)}
+            level = [path for path in self._matches(glob) if path.rpartition("/")[0] in parents]
+            found += parents - {path.rpartition("/")[0] for path in level}
+        return sorted(found)
 
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def delete_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
@@ -63,8 +79,15 @@ class FileSystem:
                 raise OSError(f"could not write {path}")
         return published
 
-    def _any_content(self, entries: Iterable[Any]) -> bool:
-        return any(
-            entry.getLen() if entry.isFile() else self._any_content(self._hadoop.listStatus(entry.getPath()))
-            for entry in entries
-        )
+    def _matches(self, glob: str) -> list[str]:
+        entries = self._hadoop.globStatus(self._path(glob))
+        if not entries:
+            return []
+        # One call for all paths; asking for each would take a round trip to the JVM per file.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def as_glob(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -11,52 +11,87 @@ from pyspark.sql import functions as F
 from assaylake.model import Delivery
 from assaylake.operators.ordered import with_row_numbers
 from assaylake.operators.reshape import union_all
-from assaylake.operators.skew import lookup
+from assaylake.operators.skew import few_numbers
 from assaylake.schema import ANNOTATION_LINES, INPUT_FILES, LAYERS, MATRIX_LINES, SOURCES, SUBJECT_LINES, Table, strings
-from assaylake.sources.filesystem import FileSystem
+from assaylake.sources.filesystem import FileSystem, as_glob
 from assaylake.sources.store import empty_table
 from assaylake.workspace import materialize
 
-_FILE = ["source", "file_path"]
-_SPLIT = [*_FILE, "split_start"]
+# Files, folders or globs by source.
+Paths = Mapping[str, str | Sequence[str]]
+
+FILE = ["source", "file_path"]
+
+_SPLIT = ["task", "split"]
 _SCANNED = Table(
     "scanned_lines",
-    {**strings(*_FILE, "line"), "modified_at": "timestamp", "split_start": "bigint", "serial": "bigint"},
+    {
+        **strings(*FILE, "line"),
+        "modified_at": "timestamp",
+        **dict.fromkeys([*_SPLIT, "split_start", "serial"], "bigint"),
+    },
 )
 
 
 def read_numbered_lines(
-    spark: SparkSession, patterns: Mapping[str, Sequence[str]], line_end: str | None = None
+    spark: SparkSession, globs: Mapping[str, Sequence[str]], line_end: str | None = None
 ) -> DataFrame:
     """The lines of each source's files, as ``source, file_path, modified_at, line_no, line``.
 
     A line's number is its place in its split plus the lines of the file's earlier splits, so no
-    file is sorted or brought to one task. The text is read once and kept as a table. Without
-    ``line_end``, a line ends in a line feed, a carriage return or both.
+    file is sorted or brought to one task. The text is read once and kept as a table, byte for byte.
+    Without ``line_end``, a line ends in a line feed, a carriage return or both.
     """
-    return _number_lines(*_read_splits(spark, patterns, line_end)).select(*_FILE, "modified_at", "line_no", "line")
+    scanned, shifts = _read_splits(spark, globs, line_end)
+    return _number_lines(scanned, shifts).select(*FILE, "modified_at", "line_no", "line")
 
 
 def read_delivery(
-    spark: SparkSession,
-    paths: Mapping[str, str | Sequence[str]],
-    announced: DataFrame | None = None,
-    first_file_id: int = 1,
+    spark: SparkSession, paths: Paths, announced: DataFrame | None = None, first_file_id: int = 1
 ) -> Delivery:
     """Read a delivery from files, folders or globs, given by source.
 
     Files are numbered from ``first_file_id`` in the order of their paths, and a file's
-    modification time is taken as its export time. A path that leads to no content is listed as a
-    file without lines, which a load reports as missing. So is every file in ``announced``
+    modification time is taken as its export time. No file vanishes: a path that leads to nothing, an
+    empty file, and a file that Spark hides because its name or folder starts with ``_`` or ``.`` are
+    listed as files without lines, which a load reports as missing. So is every file in ``announced``
     (``source`` and ``file_path``, a full URI) that is not among those found.
     """
+    listed, globs = list_files(spark, paths)
+    expected = listed if announced is None else listed.union(announced.select(*FILE))
+    return read_files(number_files(expected, first_file_id), globs)
+
+
+def list_files(spark: SparkSession, paths: Paths) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The ``source`` and ``file_path`` of all that the paths lead to, and the globs by which Spark reads that.
+
+    A path that leads to nothing is listed as it is.
+    """
     if unknown := sorted(set(paths) - set(SOURCES)):
         raise ValueError(f"unknown sources {unknown}; the sources are {list(SOURCES)}")
-    found, missing = _sort_out_missing(spark, paths)
-    scanned, shifts = _read_splits(spark, found, line_end=None)
-    expected = [shifts, missing] if announced is None else [shifts, missing, announced]
-    files = _number_files(union_all(table.select(*_FILE) for table in expected), first_file_id)
-    lines = _number_lines(scanned, materialize(shifts.join(files, _FILE))).withColumns(
+    listed: list[dict[str, str]] = []
+    globs: dict[str, list[str]] = {source: [] for source in paths}
+    for source, patterns in paths.items():
+        for pattern in [patterns] if isinstance(patterns, str) else dict.fromkeys(patterns):
+            files = FileSystem(spark, pattern)
+            found = files.leaves(pattern)
+            listed += ({"source": source, "file_path": path} for path in found or [pattern])
+            if found:
+                globs[source].append(as_glob(pattern) if files.exists(pattern) else pattern)
+    return spark.createDataFrame(pa.Table.from_pylist(listed, pa.schema(dict.fromkeys(FILE, pa.string())))), globs
+
+
+def number_files(files: DataFrame, first_file_id: int) -> DataFrame:
+    """Give each distinct ``source`` and ``file_path`` a ``file_id``, in the order of the paths."""
+    numbered = with_row_numbers(files.distinct(), ["file_path", "source"], "place")
+    file_id = F.col("place") + (first_file_id - 1)
+    return materialize(numbered.withColumn("file_id", file_id).select(*INPUT_FILES.columns))
+
+
+def read_files(files: DataFrame, globs: Mapping[str, Sequence[str]]) -> Delivery:
+    """The delivery of numbered ``files``, with the lines of those that the globs lead to."""
+    scanned, shifts = _read_splits(files.sparkSession, globs, line_end=None)
+    lines = _number_lines(scanned, shifts.join(files, FILE)).withColumns(
         {"layer": F.col("source"), "exported_at": F.col("modified_at"), "received_at": F.col("modified_at")}
     )
     return Delivery(
@@ -68,49 +103,32 @@ def read_delivery(
 
 
 def _read_splits(
-    spark: SparkSession, patterns: Mapping[str, Sequence[str]], line_end: str | None
+    spark: SparkSession, globs: Mapping[str, Sequence[str]], line_end: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The scanned lines, and for each split the ``shift`` from their ``serial`` to their number."""
-    scans = [_scan(spark, source, paths, line_end) for source, paths in patterns.items() if paths]
+    scans = [_scan(spark, source, paths, line_end) for source, paths in globs.items() if paths]
     scanned = materialize(union_all([empty_table(spark, _SCANNED), *scans]))
-    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-    lines_so_far = F.sum("n").over(Window.partitionBy(*_FILE).orderBy("split_start"))
-    return scanned, materialize(splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("shift")))
+    splits = scanned.groupBy(*FILE, *_SPLIT, "split_start").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    lines_so_far = F.sum("n").over(Window.partitionBy(*FILE).orderBy("split_start"))
+    return scanned, splits.select(*FILE, *_SPLIT, (lines_so_far - F.col("last")).alias("shift"))
 
 
 def _number_lines(scanned: DataFrame, shifts: DataFrame) -> DataFrame:
-    return lookup(scanned, shifts, _SPLIT).withColumn("line_no", F.col("serial") + F.col("shift"))
+    shifts = materialize(shifts.drop(*FILE))
+    shifted = scanned.join(F.broadcast(shifts) if few_numbers(shifts) else shifts, _SPLIT)
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift"))
 
 
-def _scan(spark: SparkSession, source: str, patterns: Sequence[str], line_end: str | None) -> DataFrame:
-    text = spark.read.text(list(patterns), lineSep=line_end, recursiveFileLookup=True)
+def _scan(spark: SparkSession, source: str, globs: Sequence[str], line_end: str | None) -> DataFrame:
+    text = spark.read.text(list(globs), lineSep=line_end, recursiveFileLookup=True)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return text.select(
         F.lit(source).alias("source"),
         F.url_decode(encoded_path).alias("file_path"),
-        F.make_valid_utf8("value").alias("line"),
+        F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.spark_partition_id().cast("bigint").alias("task"),
+        F.xxhash64(F.lit(source), "_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
     )
-
-
-def _sort_out_missing(
-    spark: SparkSession, paths: Mapping[str, str | Sequence[str]]
-) -> tuple[dict[str, list[str]], DataFrame]:
-    found: dict[str, list[str]] = {source: [] for source in paths}
-    missing = []
-    for source, patterns in paths.items():
-        for pattern in [patterns] if isinstance(patterns, str) else dict.fromkeys(patterns):
-            if FileSystem(spark, pattern).has_content(pattern):
-                found[source].append(pattern)
-            else:
-                missing.append({"source": source, "file_path": pattern})
-    layout = pa.schema(dict.fromkeys(_FILE, pa.string()))
-    return found, spark.createDataFrame(pa.Table.from_pylist(missing, layout))
-
-
-def _number_files(files: DataFrame, first_file_id: int) -> DataFrame:
-    numbered = with_row_numbers(files.distinct(), ["file_path", "source"], "place")
-    file_id = F.col("place") + (first_file_id - 1)
-    return materialize(numbered.withColumn("file_id", file_id).select(*INPUT_FILES.columns))

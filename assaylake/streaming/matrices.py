@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.analysis.summaries import exact_ranges
 from assaylake.functions.numbers import finite
-from assaylake.ingest.matrices import judge_matrix_lines, load_matrices, matrix_headers, measurements_of
-from assaylake.operators.keys import absent_from
+from assaylake.ingest.headers import matrix_headers, with_widths
+from assaylake.ingest.matrices import judge_matrix_lines, load_matrices, measurements_of
+from assaylake.operators.keys import absent_from, with_key_among
 from assaylake.operators.skew import lookup
 from assaylake.schema import CELL, ENTITY, LOAD_ORDER, MATRIX_LINES, MEASUREMENTS, Table, strings
 from assaylake.sources.store import StudyStore, Transaction
@@ -35,7 +36,7 @@ RANGE_ALERTS = Table(
     {**dict.fromkeys(LOAD_ORDER, "bigint"), "position": "int", **strings(*CELL), "abundance": "double", **_RANGE},
 )
 
-_COUNTED_FILES = Table("entity_files", {"file_id": "bigint", **strings(*ENTITY)})
+_COUNTED_FILES = Table("entity_files", {"file_id": "bigint", **strings(*ENTITY)}, key=("file_id",))
 
 
 class Readable(NamedTuple):
@@ -83,7 +84,7 @@ def _await_headers(transaction: Transaction, batch: DataFrame, job: str) -> Read
 
     While files arrive whole, the tables of earlier batches are not read at all.
     """
-    seen = Table(f"{job}_headers", {"file_id": "bigint", "layer": "string", "labels": "array<string>"})
+    seen = Table(f"{job}_headers", {"file_id": "bigint", "layer": "string", "labels": "array<string>"}, ("file_id",))
     waiting = Table(f"{job}_waiting_lines", MATRIX_LINES.columns)
     headers = transaction.append(seen, matrix_headers(batch))
     lines = use_all_cores(batch).unionByName(transaction.read(waiting))
@@ -91,17 +92,18 @@ def _await_headers(transaction: Transaction, batch: DataFrame, job: str) -> Read
     headless = absent_from(lines.select("file_id").distinct(), headers, ["file_id"])
     if headless.isEmpty():
         return Readable(lines, headers, continues_files=False)
-    headers = materialize(headers.unionByName(transaction.read(seen).join(headless, "file_id", "left_semi")))
-    has_header = headers.select("file_id")
-    transaction.append(waiting, lookup(lines, has_header, ["file_id"], "left_anti"))
-    return Readable(lookup(lines, has_header, ["file_id"], "left_semi"), headers, continues_files=True)
+    headers = materialize(headers.unionByName(with_key_among(transaction.read(seen), "file_id", headless)))
+    marked, has_header = with_widths(lines, headers), F.col("n_labels").isNotNull()
+    transaction.append(waiting, marked.where(~has_header).drop("n_labels"))
+    return Readable(marked.where(has_header).drop("n_labels"), headers, continues_files=True)
 
 
 def _add_to_totals(transaction: Transaction, measurements: DataFrame, continues_files: bool) -> None:
     file_and_entity = list(_COUNTED_FILES.columns)
     uncounted = measurements.select(*file_and_entity).distinct()
     if continues_files:
-        uncounted = absent_from(uncounted, transaction.read(_COUNTED_FILES), file_and_entity)
+        counted = with_key_among(transaction.read(_COUNTED_FILES), "file_id", measurements)
+        uncounted = absent_from(uncounted, counted, file_and_entity)
     from_files = transaction.append(_COUNTED_FILES, uncounted).select(*ENTITY, F.lit(1).alias("n_files"))
     from_rows = measurements.select(
         *ENTITY,
