@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +78,16 @@ def without_carriage_return(line: Column | str) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def as_field(text: Column, separators: str = "\t\n\r") -> Column:
+    """Text for an unquoted line. One that holds a separator would not read back, and fails the job."""
+    refusal = F.raise_error(F.concat(F.lit("cannot export text that holds a tab or line break: "), text))
+    return F.when(reduce(or_, map(text.contains, separators)), refusal).otherwise(text)
+
+
 def tab_separated(*columns: Column) -> Column:
-    """The values as one unquoted line, with null spelled out."""
-    texts = [F.coalesce(column.cast("string"), F.lit(NULL_TEXT)) for column in columns]
-    return F.concat_ws("\t", *texts)
+    """The values as one unquoted line, with null spelled out.
+
+    Only the first may hold tabs, since the others can be counted off from the end of the line.
+    """
+    first, *others = (F.coalesce(column.cast("string"), F.lit(NULL_TEXT)) for column in columns)
+    return F.concat_ws("\t", as_field(first, "\n\r"), *map(as_field, others))

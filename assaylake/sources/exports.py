@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from assaylake.functions.numbers import hash_bucket
-from assaylake.functions.text import NULL_TEXT, first_field, later_fields, tab_separated
+from assaylake.functions.text import NULL_TEXT, as_field, first_field, later_fields, tab_separated
 from assaylake.operators.records import body_lines, header_lines
 from assaylake.operators.reshape import melt
 from assaylake.operators.skew import each_part, lookup
 from assaylake.schema import LAYERS
-from assaylake.sources.filesystem import FileSystem
+from assaylake.sources.filesystem import FileSystem, as_glob
 from assaylake.sources.text_files import read_numbered_lines
 from assaylake.workspace import materialize
 
@@ -28,7 +28,7 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     """Write one line per row into a new folder, without header or quoting.
 
     Sorted rows keep their order when the files are taken by name. Spark's CSV writer is not used
-    because it drops a row that holds only empty text.
+    because it drops a row that holds only empty text. Text that could not be read back fails the job.
     """
     rows.select(tab_separated(*(rows[name] for name in rows.columns))).write.text(folder)
 
@@ -55,7 +55,8 @@ def write_matrices(rows: DataFrame, headers: DataFrame, folder: str, n_cells: in
     """Write a subfolder of matrix files per layer, each file starting with the layer's header.
 
     ``rows`` holds ``layer, sample_id, values`` and ``headers`` holds ``layer, labels``.
-    ``n_cells``, the rough number of values, sets the number of files.
+    ``n_cells``, the rough number of values, sets the number of files. An id that holds a tab or line
+    break fails the job.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_files = max(cores, math.ceil(n_cells / _CELLS_PER_FILE))
@@ -64,12 +65,12 @@ def write_matrices(rows: DataFrame, headers: DataFrame, folder: str, n_cells: in
         "layer",
         hash_bucket(n_files, "sample_id").alias("file_no"),
         "sample_id",
-        F.concat_ws("\t", "sample_id", cells).alias("line"),
+        F.concat_ws("\t", as_field(F.col("sample_id")), cells).alias("line"),
     )
     heads = headers.select(
         "layer",
         each_part(F.lit(n_files)).alias("file_no"),
-        F.concat_ws("\t", F.lit("sample_id"), "labels").alias("line"),
+        F.concat_ws("\t", F.lit("sample_id"), F.transform("labels", lambda label: as_field(label))).alias("line"),
     )
     lines = (
         body.unionByName(heads, allowMissingColumns=True)
@@ -83,7 +84,7 @@ def write_matrices(rows: DataFrame, headers: DataFrame, folder: str, n_cells: in
 def read_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_matrices`` wrote as ``layer, sample_id, entity_id, position, value``."""
     present = FileSystem(spark, folder).names_in(folder)
-    folders = {layer: [f"{folder}/layer={layer}"] for layer in LAYERS if f"layer={layer}" in present}
+    folders = {layer: [as_glob(f"{folder}/layer={layer}")] for layer in LAYERS if f"layer={layer}" in present}
     lines = read_numbered_lines(spark, folders, line_end="\n")
     headers = materialize(header_lines(lines).select("file_path", later_fields("line").alias("labels")))
     rows = lookup(body_lines(lines), headers, ["file_path"]).withColumns(

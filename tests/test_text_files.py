@@ -4,18 +4,23 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from assaylake import settings
 from assaylake.analysis.levels import amounts_of
 from assaylake.analysis.matrices import export_feature_matrix
 from assaylake.analysis.questions import export_answers
-from assaylake.ingest.matrices import judge_matrix_lines, measurements_of
-from assaylake.ingest.quarantine import missing_files
+from assaylake.ingest.load import load_delivery
+from assaylake.ingest.matrices import judge_matrix_lines, judge_without_labels, measurements_of
+from assaylake.ingest.quarantine import as_rejects, missing_files
 from assaylake.plans import sql
 from assaylake.plans.questions import ASKED
+from assaylake.schema import INPUT_FILES, MEASUREMENTS, REJECTS
 from assaylake.sources.exports import write_tsv
 from assaylake.sources.tables import Tables
 from assaylake.sources.text_files import read_delivery
-from tests.comparison import run_sql, tuples
+from tests.comparison import physical_plan, run_sql, tuples
 from tests.made_up import frame
 
 
@@ -40,7 +45,7 @@ def test_files_folders_and_globs_are_read_and_the_rest_is_missing(spark, tmp_pat
     (tmp_path / "lab" / "deep").mkdir(parents=True)
     (tmp_path / "lab" / "deep" / "run 1+2 100%.tsv").write_text("id\tA\tB\nS-1\t1\t2\n")
     (tmp_path / "lab" / "run2.tsv.gz").write_bytes(gzip.compress(b"id\tB\tA\nS-2\t3\t4"))
-    (tmp_path / "peaks_1.tsv").write_bytes(b"id\tcaf\xe9\nS-1\t5\n")
+    (tmp_path / "peaks_1.tsv").write_bytes("id\tcafé\nS-1\t5\n".encode())
     (tmp_path / "empty.csv").touch()
     paths = {
         "transcriptome": str(tmp_path / "lab"),
@@ -50,7 +55,7 @@ def test_files_folders_and_globs_are_read_and_the_rest_is_missing(spark, tmp_pat
     expected_files = [f"file:{tmp_path}/lab/deep/run 1+2 100%.tsv", f"file:{tmp_path}/lab/run3.tsv"]
     delivery = read_delivery(spark, paths, frame(spark, source=["transcriptome"] * 2, file_path=expected_files))
     assert tuples(measurements_of(judge_matrix_lines(delivery.matrix_lines))) == [
-        ("metabolome", "S-1", "caf\N{REPLACEMENT CHARACTER}", 5.0),
+        ("metabolome", "S-1", "café", 5.0),
         ("transcriptome", "S-1", "A", 1.0),
         ("transcriptome", "S-1", "B", 2.0),
         ("transcriptome", "S-2", "A", 4.0),
@@ -60,6 +65,54 @@ def test_files_folders_and_globs_are_read_and_the_rest_is_missing(spark, tmp_pat
     assert missing == [("metabolome", "late_*.tsv"), ("subjects", "empty.csv"), ("transcriptome", "run3.tsv")]
 
 
+def test_every_file_is_loaded_or_reported_and_no_id_is_altered(spark, store, tmp_path):
+    (tmp_path / "lab").mkdir()
+    # The bytes E4 and F6 are Latin-1 letters, put here on purpose.
+    contents = {
+        "run[1].tsv": b"id\tA\nS-1\t1\nS\xe4-1\t2\n",
+        "run1.tsv": b"id\tnot asked for\nS-1\t1\n",
+        "lab/_b.tsv": b"id\tB\nS-1\t3\n",
+        "lab/_SUCCESS": b"",
+        "lab/empty.tsv": b"",
+        "lab/latin.tsv": b"id\tG\xe4\tG\xf6\nS-2\t4\t5\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    load_delivery(store, read_delivery(spark, {"proteome": [str(tmp_path / "run[1].tsv"), str(tmp_path / "lab")]}))
+    assert tuples(store.read(MEASUREMENTS)) == [("proteome", "S-1", "A", 1.0)]
+    rejects = store.read(REJECTS).join(store.read(INPUT_FILES), "file_id").select("file_path", "line_no", "reason")
+    assert [(Path(path).name, *rest) for path, *rest in tuples(rejects)] == [
+        ("_b.tsv", 0, "missing_file"),
+        ("empty.tsv", 0, "missing_file"),
+        ("latin.tsv", 2, "bad_encoding"),
+        ("run[1].tsv", 3, "bad_encoding"),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes, shuffled", [(0, True), (3000, False)])
+def test_large_headers_leave_no_file_to_one_task(spark, tmp_path, configure, broadcast_bytes, shuffled):
+    for name, value in {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": -1}.items():
+        configure(f"spark.sql.{name}", value)
+    configure(settings.BROADCAST_BYTES, broadcast_bytes)
+    for number in range(10):
+        (tmp_path / str(number)).write_text(f"id\t{'label' * 200}\n" + "S-1\t1\n" * (1 if number else 9000))
+    lines = read_delivery(spark, {"proteome": str(tmp_path)}).matrix_lines
+    cells = measurements_of(judge_matrix_lines(lines))
+    per_task = [row["count"] for row in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9009 and (max(per_task) < 3500) == shuffled
+    assert (") Exchange" in physical_plan(cells)) == shuffled
+    assert ") Exchange" not in physical_plan(as_rejects(judge_without_labels(lines)))
+
+
+def test_text_that_would_not_read_back_is_refused(spark, tmp_path):
+    for number, row in enumerate([("a\nb", "c"), ("a\r", "c"), ("a", "b\tc")]):
+        with pytest.raises(SparkRuntimeException, match="cannot export"):
+            write_tsv(spark.createDataFrame([row], "first string, second string"), str(tmp_path / str(number)))
+    amounts = frame(spark, layer=["proteome"] * 2, sample_id=["S-1"] * 2, entity_id=["a\tb", "c"], amount=[1.0, 2.0])
+    with pytest.raises(SparkRuntimeException, match="cannot export"):
+        export_feature_matrix(amounts, str(tmp_path / "matrix"))
+
+
 def test_an_unknown_source_is_refused(spark):
     with pytest.raises(ValueError, match="lipidome"):
         read_delivery(spark, {"lipidome": "anywhere"})
