@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With a file open for each layer, measurements are written without being sorted by layer first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streaming state lies on the executors' disks and not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

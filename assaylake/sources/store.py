@@ -2,7 +2,7 @@
 
 Spark commits one folder at a time, but a load writes many tables. So every write goes to a new
 folder under ``data/``, and a numbered manifest under ``manifests/`` lists the folders that make up
-each table. Publishing the next manifest is the commit. No committed file is changed or removed, so
+each table. Publishing the next manifest is the commit. A commit changes or removes no file, so
 readers keep a consistent view, and the output of a job that died is never listed.
 """
 
@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +47,13 @@ class Segment(NamedTuple):
 
 
 class StudyStore:
-    """The study at a location."""
+    """The study at a location. ``own_folders`` are those that were written through this object."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.files = FileSystem(spark, location)
+        self.own_folders: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> StudyStore:
@@ -107,16 +108,19 @@ class StudyStore:
             raise
         transaction.commit()
 
-    def compact(self, *tables: Table) -> None:
+    def compact(self, *tables: Table, only_small: bool = False) -> None:
         """Rewrite tables as one segment each, so that reading need not resolve upserts.
 
         Each file is sorted on the way, which takes no shuffle. Parquet's page statistics then let a
-        question about one entity, subject or peak skip nearly all of it.
+        question about one entity, subject or peak skip nearly all of it. With ``only_small``, an old
+        segment stays if it outweighs all later ones, so a row is rewritten only a logarithmic number of times.
         """
         with self.transaction() as transaction:
             for name, table in {part.name: part for table in tables for part in _parts_of(table)}.items():
-                rows, order = transaction.read(table), LOOKUP_ORDER.get(name, table.key)
-                transaction.replace(table, rows.sortWithinPartitions(*order) if order else rows)
+                kept = self._settled(transaction.base.segments.get(name, [])) if only_small else 0
+                rows, order = transaction.read(table, skip=kept), LOOKUP_ORDER.get(name, table.key)
+                transaction.clear(table, keep=kept)
+                transaction.append(table, rows.sortWithinPartitions(*order) if order else rows)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current tables do not need. One may belong to a running job."""
@@ -137,6 +141,13 @@ class StudyStore:
         manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
         return self.files.publish_text(self._manifest(snapshot.version), manifest)
 
+    def _settled(self, segments: list[Segment]) -> int:
+        """How many of the oldest segments each outweigh all later ones. An upsert reaches back to all."""
+        if any(segment.upserted for segment in segments):
+            return 0
+        sizes = [self.files.size(self.folder(segment.path)) for segment in segments]
+        return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), max(len(sizes) - 2, 0))
+
     def _empty_snapshot(self, version: int) -> Snapshot:
         tables = {table.name: table for table in STUDY_TABLES}
         return Snapshot(self, version, tables, {name: [] for name in tables}, {})
@@ -221,15 +232,16 @@ class Transaction:
         self._exclusive = exclusive
         self._relied_on: set[str] = set()
         self._changed: dict[str, Table] = {}
-        self._cleared: set[str] = set()
+        self._cleared: dict[str, int] = {}
         self._folders: list[str] = []
         self._added: list[tuple[str, Segment]] = []
         self._marks: dict[str, Any] = {}
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as it was when the transaction began."""
+    def read(self, table: Table, skip: int = 0) -> DataFrame:
+        """A table as it was when the transaction began, without its ``skip`` oldest segments."""
         self._rely_on(table)
-        return self.base.read(table)
+        segments = {name: listed[skip:] for name, listed in self.base.segments.items()}
+        return replace(self.base, segments=segments).read(table)
 
     def require_empty(self, advice: str) -> None:
         """Raise ``StudyNotEmpty`` if the study holds rows, and refuse to commit if it gains any."""
@@ -258,27 +270,34 @@ class Transaction:
         self.clear(table)
         return self.append(table, rows)
 
-    def clear(self, table: Table) -> None:
-        """Drop the rows that a table held when the transaction began."""
+    def clear(self, table: Table, keep: int = 0) -> None:
+        """Drop the rows that a table held when the transaction began, except its ``keep`` oldest segments."""
         self._rely_on(table)
         for part in _parts_of(table):
             self._changed[part.name] = part
-            self._cleared.add(part.name)
+            self._cleared[part.name] = keep
 
     def mark(self, name: str, progress: Any) -> None:
         """Record a job's progress, as a JSON value, in the same commit as its rows."""
         self._marks[name] = progress
 
     def commit(self) -> None:
-        """Publish the writes on top of any commits made meanwhile, unless those changed what was read."""
+        """Publish the writes on top of any commits made meanwhile, unless those changed what was read.
+
+        An upsert that overtook an append counts as such a change, since it would hide the appended rows.
+        """
+        if not (self._changed or self._marks or self._exclusive):
+            return
         base = latest = self.base
         while not base.store.publish(self._applied_to(latest)):
             latest = base.store.snapshot()
             clashes = [name for name in self._relied_on if latest.segments.get(name) != base.segments.get(name)]
             clashes += [name for name in self._marks if latest.marks.get(name) != base.marks.get(name)]
+            clashes += [name for name, _ in self._added if _upserts(latest, name) - _upserts(base, name)]
             if clashes or self._exclusive:
                 self.discard()
-                raise ConcurrentUpdate(f"another job changed {', '.join(sorted(clashes)) or 'the study'} meanwhile")
+                changed = ", ".join(sorted(set(clashes))) or "the study"
+                raise ConcurrentUpdate(f"another job changed {changed} meanwhile")
 
     def discard(self) -> None:
         """Delete the folders that this transaction has written, instead of committing them."""
@@ -294,6 +313,7 @@ class Transaction:
         store = self.base.store
         folder = f"{table.name}-{uuid.uuid4().hex}"
         self._folders.append(store.folder(folder))
+        store.own_folders.add(store.folder(folder))
         writer = rows.withColumn(_COMMIT_NO, F.lit(self.base.version + 1).cast("bigint")).write
         if table is MEASUREMENTS:
             writer = writer.partitionBy("layer")
@@ -309,7 +329,7 @@ class Transaction:
     def _applied_to(self, latest: Snapshot) -> Snapshot:
         segments = dict(latest.segments)
         for name in self._changed:
-            kept = [] if name in self._cleared else latest.segments.get(name, [])
+            kept = latest.segments.get(name, [])[: self._cleared.get(name)]
             segments[name] = kept + [segment for target, segment in self._added if target == name]
         tables, marks = latest.tables | self._changed, latest.marks | self._marks
         return Snapshot(latest.store, latest.version + 1, tables, segments, marks)
@@ -321,5 +341,9 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def _upserts(snapshot: Snapshot, name: str) -> set[Segment]:
+    return {segment for segment in snapshot.segments.get(name, []) if segment.upserted}
+
+
 def _parts_of(table: Table) -> tuple[Table, ...]:
     return LAYER_TABLES if table is MEASUREMENTS else (table,)

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.errors import StudyError
+from assaylake.errors import ConcurrentUpdate, StudyError
 from assaylake.schema import Table
 from assaylake.sources.store import StudyStore, Transaction
 
-_BATCHES_PER_COMPACTION = 64
-
 
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which Parquet files of delivered lines arrive.
 
     With an ``interval`` such as ``"1 minute"`` a job keeps watching it. Without one, the job takes
-    what has arrived and stops.
+    what has arrived and stops. Spark remembers the name of every file until that is ``max_file_age``
+    older than the newest, by modification time, and from then on ignores such files.
     """
 
     folder: str
     interval: str | None = None
     max_files_per_batch: int = 1000
+    max_file_age: str = "400d"
+    max_folders_per_table: int = 32
 
     def lines(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving lines as a stream with the table's declared schema."""
-        reader = spark.readStream.schema(table.ddl).options(
-            maxFilesPerTrigger=self.max_files_per_batch,
-            # By default Spark ignores a file that is a week older than the newest that it has seen.
-            maxFileAge="36500d",
-        )
-        return reader.parquet(self.folder)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, maxFileAge=self.max_file_age)
+        return reader.schema(table.ddl).parquet(self.folder)
 
 
 def follow(
@@ -43,14 +41,13 @@ def follow(
     inbox: Inbox,
     stream: DataFrame,
     write_batch: Callable[[Transaction, DataFrame], object],
-    upserts: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a job that gives each batch of new or updated rows to ``write_batch``.
 
     The checkpoint lies inside the study, so starting the job again carries on where it stopped.
     Spark may then repeat the last batch. Since a batch's number is committed together with its
-    rows, a repeat is recognised and writes nothing. The tables in ``upserts`` are compacted now
-    and then.
+    rows, a repeat is recognised and writes nothing. A table that the job writes is compacted when it
+    has gained too many folders, so neither their number nor the cost of a commit grows with time.
     """
     mark, checkpoint = f"stream:{name}", f"{store.location}/checkpoints/{name}"
     if mark in store.snapshot().marks and not store.files.exists(checkpoint):
@@ -64,8 +61,12 @@ def follow(
         with store.transaction() as transaction:
             write_batch(transaction, batch)
             transaction.mark(mark, batch_no)
-        if upserts and (batch_no + 1) % _BATCHES_PER_COMPACTION == 0:
-            store.compact(*upserts)
+        latest = store.snapshot()
+        written = (name for name, now in latest.segments.items() if now != transaction.base.segments.get(name))
+        if crowded := [name for name in written if len(latest.segments[name]) > inbox.max_folders_per_table]:
+            # If another job is writing the table just now, the next batch tries again.
+            with suppress(ConcurrentUpdate):
+                store.compact(*map(latest.table, crowded), only_small=True)
 
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(**trigger)

@@ -116,7 +116,7 @@ def test_a_materialized_table_is_not_written_again(spark):
 
 
 def test_only_intermediate_tables_are_discarded_from_the_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "_materialized", [])
+    monkeypatch.setattr(workspace, "_materialized", {})
     study, file = StudyStore.scratch(spark), workspace.materialize(spark.range(1)).inputFiles()[0]
     assert study.files.exists(file)
     workspace.discard_intermediate_tables()
@@ -131,3 +131,20 @@ def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
     assert shared_folder(cluster_session({SHARED_FOLDER: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
         shared_folder(cluster_session({}))
+
+
+def test_an_append_that_upserts_have_overtaken_is_refused_and_not_hidden(spark, store):
+    commit(store, "append", MEASUREMENTS, [("proteome", "A-1", "X", 1.0)])
+    with pytest.raises(ConcurrentUpdate), store.transaction() as slow:
+        slow.append(MEASUREMENTS, table_of(spark, MEASUREMENTS, [("proteome", "A-1", "Y", 9.0)]))
+        for value in (2.0, 3.0):
+            commit(store, "upsert", MEASUREMENTS, [("proteome", "A-1", "X", value)])
+
+
+def test_a_superseded_table_is_deleted_and_a_given_one_is_not(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = workspace.supersede(given, given.where("id > 0"))
+    files = [Path(uri.removeprefix("file:")) for uri in first.inputFiles()]
+    second = workspace.supersede(first, first.where("id > 1"))
+    assert (given.count(), second.count()) == (3, 1) and files and not any(file.exists() for file in files)

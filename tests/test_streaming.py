@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assaylake import cli
 from assaylake.errors import StudyError
+from assaylake.operators.keys import with_key_among
 from assaylake.plans import sql
 from assaylake.schema import MATRIX_LINES, MEASUREMENTS, REJECTS, SAMPLES, SUBJECT_LINES, VISITS, Table
 from assaylake.streaming.matrices import ENTITY_TOTALS, RANGE_ALERTS, stream_matrices, stream_range_alerts
@@ -18,7 +20,7 @@ from assaylake.streaming.monitor import DELIVERY_DAYS, stream_delivery_monitor
 from assaylake.streaming.runner import Inbox
 from assaylake.streaming.samples import SAMPLE_STATUS, stream_sample_completion, stream_samples
 from assaylake.streaming.subjects import SUBJECT_HISTORY, stream_subject_history
-from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 from tests.made_up import AWKWARD_FILES, arrow_table, day, delivery_rows, sample_rows, table_of
 
 
@@ -153,3 +155,16 @@ def test_a_stream_without_its_checkpoint_refuses_to_guess(store, inbox):
         transaction.mark("stream:samples", 4)
     with pytest.raises(StudyError, match="checkpoint"):
         stream_samples(store, inbox)
+
+
+def test_after_many_batches_folders_stay_few_and_a_batch_looks_up_only_its_own_keys(store, inbox):
+    for number in range(12):
+        arrive_files(inbox, MATRIX_LINES, (number, "proteome", ["id\tX", f"S{number}-1\t1", "POOL-0\t1"], number))
+    stream_samples(store, replace(inbox, max_files_per_batch=1, max_folders_per_table=3)).awaitTermination()
+    history = [store.snapshot(version) for version in range(store.snapshot().version + 1)]
+    assert max(len(segments) for snapshot in history for segments in snapshot.segments.values()) <= 4
+    assert tuples(store.read(SAMPLES)) == sorted(sample_rows(["POOL-0", *(f"S{number}-1" for number in range(12))]))
+    assert store.read(VISITS).count() == 13
+    batch = table_of(store.spark, SAMPLES, sample_rows(["S3-1", "X-1"]))
+    touched = with_key_among(store.read(SAMPLES), "sample_id", batch)
+    assert "PushedFilters: [In(sample_id, [S3-1,X-1])]" in physical_plan(touched) and touched.count() == 1
