@@ -20,10 +20,7 @@ _BATCH_CELL = [*_BATCH, "sample_id", "entity_id"]
 
 _COVARIATES = ["resistant", "years", "female"]
 _VARIABLES = [*_COVARIATES, "level"]
-_POSTERIOR_STEPS = 20
-
-# With fewer degrees of freedom the clinical effects fit noise, and correcting does more harm than good.
-_MIN_RESIDUAL_DEGREES = 10
+_POSTERIOR_TOLERANCE = 1e-10
 
 
 def batch_levels(matrix_lines: DataFrame) -> DataFrame:
@@ -49,7 +46,9 @@ def center_batches(matrix_lines: DataFrame, min_batch: int = 3) -> DataFrame:
     return lookup(levels, shifts, _BATCH_ENTITY).select(*_BATCH_CELL, "level", "n_batch", corrected)
 
 
-def empirical_bayes_correction(matrix_lines: DataFrame, subjects: DataFrame) -> DataFrame:
+def empirical_bayes_correction(
+    matrix_lines: DataFrame, subjects: DataFrame, min_residual_degrees: int = 10, max_steps: int = 200
+) -> DataFrame:
     """Remove each batch's shift and scale while keeping the effects of status, age and sex.
 
     This is the parametric method of Johnson, Li and Rabinovic (2007). Per entity, the clinical
@@ -59,8 +58,9 @@ def empirical_bayes_correction(matrix_lines: DataFrame, subjects: DataFrame) ->
 
     Gives each ``level`` with its ``batch_shift`` (in levels), ``batch_scale`` and ``corrected``
     value. Where too little is known (a single level in the batch, a single batch, an entity that is
-    constant or has only a dozen levels) shift and scale are null and the level stays. An unknown
-    status, age or sex, as of the pooled control, counts as the cohort's average.
+    constant, or one with under ``min_residual_degrees`` of freedom, whose clinical effects would fit
+    noise) shift and scale are null and the level stays. An unknown status, age or sex, as of the pooled
+    control, counts as the cohort's average. The job fails if a posterior still moves after ``max_steps``.
     """
     levels = batch_levels(matrix_lines).withColumns(split_sample_id("sample_id"))
     described = lookup(levels, _centred_covariates(subjects), ["subject_id"], "left")
@@ -74,10 +74,10 @@ def empirical_bayes_correction(matrix_lines: DataFrame, subjects: DataFrame) ->
         )
         .where(F.col("n_batch") > 1)
     )
-    raw_effects = materialize(_raw_effects(batches, materialize(_entity_models(batches))))
+    raw_effects = materialize(_raw_effects(batches, materialize(_entity_models(batches, min_residual_degrees))))
     expected = F.col("intercept") + _clinical_effect("")
     corrected = expected + (F.col("level") - expected - F.col("batch_shift")) / F.col("batch_scale")
-    return lookup(cells, materialize(_shrunken_effects(raw_effects)), _BATCH_ENTITY, "left").select(
+    return lookup(cells, materialize(_shrunken_effects(raw_effects, max_steps)), _BATCH_ENTITY, "left").select(
         *_BATCH_CELL, "level", "batch_shift", "batch_scale", F.coalesce(corrected, "level").alias("corrected")
     )
 
@@ -97,7 +97,7 @@ def _centred_covariates(subjects: DataFrame) -> DataFrame:
     return known.withColumns({name: F.col(name) - (mean or 0.0) for name, mean in zip(_COVARIATES, means)})
 
 
-def _entity_models(batches: DataFrame) -> DataFrame:
+def _entity_models(batches: DataFrame, min_degrees: int) -> DataFrame:
     """Per entity, the clinical ``coefficients`` within batches, the ``intercept`` and the noise ``sd``."""
     pooled = F.array(*(F.sum(F.col("scatter")[index]) for index in range(len(_VARIABLES) ** 2)))
     fitted = (
@@ -108,12 +108,12 @@ def _entity_models(batches: DataFrame) -> DataFrame:
             *(_weighted_mean(f"mean_{name}").alias(f"overall_{name}") for name in _VARIABLES),
             pooled.alias("pooled"),
         )
-        .where((F.col("n_batches") > 1) & (F.col("within_degrees") >= _MIN_RESIDUAL_DEGREES))
+        .where((F.col("n_batches") > 1) & (F.col("within_degrees") >= min_degrees))
         .withColumn("fit", least_squares("pooled"))
         .select("*", "fit.*")
     )
     degrees = F.col("within_degrees") - F.col("rank")
-    sd = F.when(degrees >= _MIN_RESIDUAL_DEGREES, F.sqrt(F.try_divide("residual_squares", degrees)))
+    sd = F.when(degrees >= min_degrees, F.sqrt(F.try_divide("residual_squares", degrees)))
     intercept = F.col("overall_level") - _clinical_effect("overall_")
     return fitted.select(*ENTITY, "coefficients", intercept.alias("intercept"), sd.alias("sd"))
 
@@ -139,7 +139,7 @@ def _raw_effects(batches: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _shrunken_effects(raw: DataFrame) -> DataFrame:
+def _shrunken_effects(raw: DataFrame, max_steps: int) -> DataFrame:
     """Posterior means under a normal prior on shifts and an inverse gamma prior on variances.
 
     The priors' moments come from all entities of the batch. The formulas are multiplied out so
@@ -157,11 +157,21 @@ def _shrunken_effects(raw: DataFrame) -> DataFrame:
         evidence = n * F.col("shift_spread")
         return (evidence * F.col("shift") + variance * F.col("shift_mean")) / (evidence + variance)
 
-    def next_variance(variance: Column, _: Column) -> Column:
+    def next_variance(variance: Column) -> Column:
         squares = (n - 1) * F.col("variance") + n * (F.col("shift") - shift_given(variance)) ** 2
         return (mean * (spread + mean * mean) + spread * squares / 2) / (spread * (n / 2 + 1) + mean * mean)
 
-    settled = F.aggregate(F.sequence(F.lit(1), F.lit(_POSTERIOR_STEPS)), mean, next_variance)
+    def is_settled(last_two: Column) -> Column:
+        return F.abs(last_two[1] - last_two[0]) <= _POSTERIOR_TOLERANCE * last_two[1]
+
+    def step(last_two: Column, _: Column) -> Column:
+        return F.when(is_settled(last_two), last_two).otherwise(F.array(last_two[1], next_variance(last_two[1])))
+
+    def checked(last_two: Column) -> Column:
+        refusal = F.raise_error(f"a batch's posterior needs more than {max_steps} steps")
+        return F.when(is_settled(last_two), last_two[1]).otherwise(refusal)
+
+    settled = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), F.array(F.lit(0.0), mean), step, checked)
     posterior = with_priors.withColumn("posterior", F.when(mean >= NEGLIGIBLE, settled).otherwise(1.0))
     return posterior.select(
         *_BATCH_ENTITY,

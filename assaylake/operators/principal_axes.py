@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,11 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.errors import NotConverged
 from assaylake.functions.numbers import NEGLIGIBLE
 from assaylake.operators.vectors import sum_statistic
 
-_BASIS_VALUES = 1 << 19
-_MAX_PASSES = 500
+_BLOCK = 64
+_BLOCKS_BEFORE_RESTART = 8
+
+# A residual this small, relative to the largest variance, is rounding noise.
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -60,43 +63,57 @@ def principal_axes(
     group: str,
     widths: Mapping[str, int],
     n_axes: Mapping[str, int],
-    tolerance: float = 1e-11,
-    basis_values: int = _BASIS_VALUES,
+    tolerance: float = 1e-10,
+    max_passes: int = 100,
 ) -> dict[str, Axes]:
     """The first axes of each group's centred vectors; a missing value counts as 0.
 
-    This is subspace iteration: each pass multiplies a basis by the covariance matrix without
-    forming that. The basis holds about ``basis_values`` numbers. For vectors of up to some 700
-    values it spans everything and one pass is exact; wider ones take a pass per refinement.
+    This is the block Lanczos method at every width: a pass multiplies one block of directions by the
+    covariance matrix without forming that, and the axes are the best within all blocks so far. An axis
+    is done when its residual over its gap to the other variances, which bounds the angle by which it is
+    off, is below ``tolerance``. Raises ``NotConverged`` if that takes more than ``max_passes``.
     """
-    bases = {
-        name: _first_basis(width, max(2 * n_axes[name], basis_values // width))
-        for name, width in widths.items()
-        if width
-    }
+    searches = {name: _KrylovSearch(width, n_axes[name]) for name, width in widths.items() if width}
     axes: dict[str, Axes] = {}
-    for _ in range(_MAX_PASSES):
-        if not bases:
+    for _ in range(max_passes):
+        if blocks := {name: search.block for name, search in searches.items() if name not in axes}:
+            for name, sums in _times_scatter(rows, group, blocks).items():
+                if found := searches[name].advance(sums[2:].reshape(blocks[name].shape) / sums[0], tolerance):
+                    axes[name] = _signed_axes(*found, total_variance=sums[1] / sums[0])
+        if len(axes) == len(searches):
             return axes
-        unsettled = {}
-        for name, sums in _times_scatter(rows, group, bases).items():
-            basis = bases[name]
-            image = sums[2:].reshape(basis.shape) / sums[0]
-            variances, rotation = np.linalg.eigh(basis.T @ image)
-            variances, rotation = variances[::-1][: n_axes[name]], rotation[:, ::-1][:, : n_axes[name]]
-            error = np.abs(image @ rotation - basis @ rotation * variances).max()
-            axes[name] = _signed_axes(basis @ rotation, variances, sums[1] / sums[0])
-            if error > tolerance * max(variances[0], NEGLIGIBLE**2):
-                unsettled[name] = np.linalg.qr(image).Q
-        bases = unsettled
-    warnings.warn(f"the principal axes of {list(bases)} have not converged", stacklevel=2)
-    return axes
-
-
-def _first_basis(width: int, n_columns: int) -> np.ndarray:
-    if n_columns >= width:
-        return np.eye(width)
-    return np.linalg.qr(np.random.default_rng(0).standard_normal((width, n_columns))).Q
+    raise NotConverged(f"the principal axes of {sorted(searches.keys() - axes)} need more than {max_passes} passes")
+
+
+class _KrylovSearch:
+    """An orthonormal basis with its image under the covariance matrix, and the ``block`` to multiply next."""
+
+    def __init__(self, width: int, n_axes: int) -> None:
+        self._n_axes, self._block_size = n_axes, max(_BLOCK, 2 * n_axes)
+        self._basis = self._image = np.empty((width, 0))
+        self.block = np.linalg.qr(np.random.default_rng(0).standard_normal((width, self._block_size))).Q
+
+    def advance(self, image: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray] | None:
+        """Take in the block's image. Gives the directions and variances if they are done."""
+        self._basis, self._image = np.hstack([self._basis, self.block]), np.hstack([self._image, image])
+        variances, rotation = np.linalg.eigh(self._basis.T @ self._image)
+        variances, rotation = variances[::-1], rotation[:, ::-1].copy()
+        leading = rotation[:, : self._block_size]
+        directions = self._basis @ leading
+        residuals = self._image @ leading - directions * variances[: self._block_size]
+        errors, noise = np.linalg.norm(residuals, axis=0), _ROUNDING * max(variances[0], NEGLIGIBLE**2)
+        spacing = -np.diff(variances, prepend=np.inf, append=0)
+        done = errors <= np.maximum(tolerance * np.minimum(spacing[:-1], spacing[1:])[: len(errors)], noise)
+        room = self._basis.shape[0] - self._basis.shape[1]
+        if done[: self._n_axes].all() or not room:
+            return directions[:, : self._n_axes], variances[: self._n_axes]
+        self.block = residuals[:, errors > noise][:, :room]
+        for _ in range(2):
+            self.block = np.linalg.qr(self.block - self._basis @ (self._basis.T @ self.block)).Q
+        if self._basis.shape[1] >= _BLOCKS_BEFORE_RESTART * self._block_size:
+            better_half = rotation[:, : self._basis.shape[1] // 2]
+            self._basis, self._image = self._basis @ better_half, self._image @ better_half
+        return None
 
 
 def _times_scatter(rows: DataFrame, group: str, bases: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake import settings
+from assaylake.errors import NotConverged
+from assaylake.operators import similarity
 from assaylake.operators.correlation import column_correlations
 from assaylake.operators.graph import connected_components, pagerank_by_component
 from assaylake.operators.nearest import nearest_points
 from assaylake.operators.principal_axes import principal_axes
 from assaylake.operators.similarity import cosine_neighbours
+from assaylake.operators.vectors import as_lists
+from assaylake.workspace import materialize
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import frame
@@ -93,14 +97,29 @@ def test_correlations_do_not_depend_on_the_tiles(spark, generator):
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
 
-def test_axes_of_vectors_wider_than_the_basis_converge_to_the_exact_ones(spark, generator):
-    signal = generator.normal(size=(200, 3)) * [9, 6, 4] @ generator.normal(size=(3, 40))
+@pytest.mark.parametrize("n_rows, width", [(200, 40), (300, 21_000)])
+def test_scores_are_exact_at_any_width_although_variances_are_close(spark, generator, n_rows, width):
+    signal = generator.normal(size=(n_rows, 2)) @ generator.normal(size=(2, width))
     matrix = signal + generator.normal(size=signal.shape)
     matrix -= matrix.mean(axis=0)
-    axes = principal_axes(vectors_of(spark, matrix), "group", {"all": 40}, {"all": 3}, basis_values=240)["all"]
-    _, spreads, directions = np.linalg.svd(matrix)
-    np.testing.assert_allclose(axes.variances, spreads[:3] ** 2 / len(matrix))
-    np.testing.assert_allclose(np.abs(axes.directions), np.abs(directions[:3].T), atol=1e-9)
+    rows = materialize(frame(spark, group=["all"] * n_rows, values=as_lists(matrix)).coalesce(2))
+    axes = principal_axes(rows, "group", {"all": width}, {"all": 3}, max_passes=20)["all"]
+    left, spreads, _ = np.linalg.svd(matrix, full_matrices=False)
+    np.testing.assert_allclose(axes.variances, spreads[:3] ** 2 / n_rows)
+    np.testing.assert_allclose(np.abs(matrix @ axes.directions), np.abs(left[:, :3] * spreads[:3]), atol=1e-8)
+
+
+def test_axes_that_have_not_converged_are_refused(spark, generator):
+    with pytest.raises(NotConverged):
+        principal_axes(vectors_of(spark, generator.random((99, 99))), "group", {"all": 99}, {"all": 3}, max_passes=1)
+
+
+def test_cosine_neighbours_do_not_depend_on_the_pages_of_centres(spark, generator, monkeypatch):
+    matrix = generator.normal(size=(400, 12))
+    rows = vectors_of(spark, matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    at_once = cosine_neighbours(rows, k=5, recall=0.8).toArrow()
+    monkeypatch.setattr(similarity, "_CENTRE_VALUES_PER_PAGE", 300)
+    assert_same_rows(cosine_neighbours(rows, k=5, recall=0.8), at_once)
 
 
 def test_axes_without_variance_are_left_out(spark):
