@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_finite, log_level
-from assaylake.operators.skew import Grouping, lookup, reduce_colocated
+from assaylake.operators.skew import Grouping, lookup
 from assaylake.operators.vectors import pack
 from assaylake.schema import ASSAY, CELL, ENTITY, LAYERS
 from assaylake.workspace import materialize
@@ -33,20 +33,18 @@ def usable(measurements: DataFrame) -> DataFrame:
     return measurements.where(is_finite("abundance") & (F.col("abundance") >= 0))
 
 
-def in_layer(rows: DataFrame, layer: str) -> DataFrame:
-    """The rows of one layer."""
-    return rows.where(F.col("layer") == layer)
+def in_layer(rows: DataFrame, *layers: str) -> DataFrame:
+    """The rows of the given layer or layers."""
+    return rows.where(F.col("layer").isin(*layers))
 
 
 def amounts_of(measurements: DataFrame) -> DataFrame:
-    """One ``amount`` per layer, sample and entity, partitioned by sample."""
-    addends = usable(measurements).withColumn("n_runs", F.lit(1))
-    sums = reduce_colocated(addends, CELL, ["sample_id"], abundance=F.sum, n_runs=F.sum)
-    return sums.select(*CELL, (F.col("abundance") / F.col("n_runs")).alias("amount"))
+    """One ``amount`` per layer, sample and entity. The runs of a hot sample are folded on the map side."""
+    return usable(measurements).groupBy(*CELL).agg(F.avg("abundance").alias("amount"))
 
 
 def levels_of(measurements: DataFrame) -> DataFrame:
-    """One ``level`` per layer, sample and entity, partitioned by sample."""
+    """One ``level`` per layer, sample and entity."""
     return amounts_of(measurements).select(*CELL, log_level(F.col("amount")).alias("level"))
 
 

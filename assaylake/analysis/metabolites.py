@@ -70,6 +70,7 @@ def chemical_class_composition(amounts: DataFrame, annotations: DataFrame) -> Da
     return (
         lookup(_peaks(amounts), classes, ["entity_id"], "left")
         .fillna("", "chemical_class")
+        .repartition("sample_id")
         .groupBy("sample_id", "chemical_class")
         .agg(F.count("*").alias("n_peaks"), F.sum(share).alias("amount"))
         .withColumn("fraction", F.try_divide("amount", F.sum("amount").over(Window.partitionBy("sample_id"))))

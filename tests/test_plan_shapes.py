@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaylake import plans
+from assaylake.analysis.levels import amounts_of
+from assaylake.ingest.load import import_study
 from assaylake.plans import analyses, questions, stages
+from assaylake.sources.tables import Tables
 from tests.comparison import physical_plan
 
 
@@ -27,11 +32,39 @@ def test_an_existence_question_reads_only_keys_and_multiplies_no_rows(spark, awk
     assert "Inner" not in plan
 
 
+def test_top_entities_shuffle_the_measurements_once(spark, awkward_tables):
+    assert shuffles(analyses.top_entities_per_sample(spark, awkward_tables)) == 1
+
+
+@pytest.mark.parametrize("name", ["normalize_per_million", "chemical_class_composition", "compound_abundance"])
+def test_work_within_samples_shuffles_once_to_fold_the_runs_and_once_by_sample(spark, awkward_tables, name):
+    assert shuffles(plans.by_name()[name](spark, awkward_tables)) == 2
+
+
+def test_amounts_start_no_job_of_their_own(spark, awkward_tables):
+    failing = F.raise_error("read").cast("string")
+    unreadable = Tables(spark, awkward_tables).measurements.withColumn("sample_id", failing)
+    assert shuffles(amounts_of(unreadable)) == 1
+
+
 @pytest.mark.parametrize(
-    "name", ["normalize_per_million", "top_entities_per_sample", "chemical_class_composition", "compound_abundance"]
+    "name, unused",
+    [
+        ("pathway_scores", "transcriptome"),
+        ("pathway_enrichment", "proteome"),
+        ("chemical_class_composition", "transcriptome"),
+        ("compound_abundance", "proteome"),
+        ("approx_similar_samples", "transcriptome"),
+        ("transcript_protein_concordance", "metabolome"),
+    ],
 )
-def test_work_within_samples_shuffles_the_measurements_once(spark, awkward_tables, name):
-    assert shuffles(plans.by_name()[name](spark, awkward_tables)) == 1
+def test_a_layer_that_a_job_does_not_need_is_never_read(spark, awkward_tables, store, name, unused):
+    import_study(store, Tables(spark, awkward_tables).study)
+    (folder,) = Path(store.location).glob(f"data/*/layer={unused}")
+    for file in folder.glob("*.parquet"):
+        # Corrupted on purpose, so that any read fails.
+        file.write_bytes(b"no longer Parquet")
+    plans.by_name()[name](spark, store.location).collect()
 
 
 def test_sampling_a_hot_cell_is_limited_before_the_shuffle(spark, awkward_tables):
