@@ -16,16 +16,19 @@ from assaylake.analysis.plots import write_age_bmi_plot
 from assaylake.analysis.questions import Parameters, answer, export_answers
 from assaylake.ingest.load import import_study, load_delivery
 from assaylake.ingest.merge import merge_delivery
+from assaylake.ingest.new_files import FILE_LEDGER, load_new_files
 from assaylake.ingest.repeats import without_resent_files
-from assaylake.ingest.reports import load_report, profile_columns
+from assaylake.ingest.reports import load_report, profile_columns, retraction_report
 from assaylake.ingest.resume import load_in_steps
+from assaylake.ingest.retraction import retract_files
 from assaylake.ingest.validation import validate_delivery
+from assaylake.ingest.withdrawal import withdraw_subjects
 from assaylake.learning import prediction
 from assaylake.model import Delivery
 from assaylake.schema import INPUT_FILES, SOURCES
 from assaylake.sources.store import Snapshot, StudyStore
 from assaylake.sources.tables import Tables
-from assaylake.sources.text_files import read_delivery
+from assaylake.sources.text_files import Paths, read_delivery
 from assaylake.streaming.matrices import stream_matrices, stream_range_alerts
 from assaylake.streaming.monitor import stream_delivery_monitor
 from assaylake.streaming.runner import Inbox
@@ -102,6 +105,28 @@ def merge(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return load_report(store.snapshot())
 
 
+def load_new(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Load the files of growing folders that the study has not taken yet, reading no others."""
+    store = StudyStore(spark, arguments.study)
+    announced = spark.read.parquet(arguments.announced) if arguments.announced else None
+    load_new_files(store, _paths(arguments), announced)
+    return store.read(FILE_LEDGER).orderBy(F.desc_nulls_first("run_no"), "file_id")
+
+
+def retract(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Take back loaded files as if they had never come."""
+    store, received = StudyStore(spark, arguments.study), Tables(spark, arguments.received).delivery
+    before = store.snapshot()
+    retract_files(store, received, received.files.where(F.col("file_path").startswith(arguments.prefix)))
+    return retraction_report(before, store.snapshot())
+
+
+def withdraw(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Erase participants from all tables, and list the old folders that must still be deleted."""
+    left = withdraw_subjects(StudyStore(spark, arguments.study), spark.read.text(arguments.ids).toDF("subject_id"))
+    return spark.createDataFrame([(folder,) for folder in left], "folder_to_delete string")
+
+
 def watch(spark: SparkSession, arguments: Namespace) -> None:
     """Keep tables up to date as lines arrive."""
     inbox = Inbox(arguments.inbox, arguments.every)
@@ -165,15 +190,18 @@ def _parameters(arguments: Namespace) -> Parameters:
     return Parameters(**{field.name: getattr(arguments, field.name) for field in dataclasses.fields(Parameters)})
 
 
+def _paths(arguments: Namespace) -> Paths:
+    named = {source: paths for source in SOURCES if (paths := getattr(arguments, source))}
+    return named or {source: f"{arguments.folder}/{name}" for source, name in STANDARD_FILE_NAMES.items()}
+
+
 def _delivery(spark: SparkSession, arguments: Namespace, earlier_files: DataFrame | None = None) -> Delivery:
     """The delivery that the arguments name. Raw files are numbered on from ``earlier_files``."""
     if arguments.received is not None:
         return Tables(spark, arguments.received).delivery
-    named = {source: paths for source in SOURCES if (paths := getattr(arguments, source))}
-    standard = {source: f"{arguments.folder}/{name}" for source, name in STANDARD_FILE_NAMES.items()}
     announced = last_id = None
     if arguments.announced is not None:
         announced = spark.read.schema("source string, file_path string").parquet(arguments.announced)
     if earlier_files is not None:
         last_id = earlier_files.agg(F.max("file_id")).first()[0]
-    return read_delivery(spark, named or standard, announced, first_file_id=(last_id or 0) + 1)
+    return read_delivery(spark, _paths(arguments), announced, first_file_id=(last_id or 0) + 1)

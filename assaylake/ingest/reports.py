@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from assaylake.model import Delivery, Study
 from assaylake.operators.records import accepted
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
-from assaylake.schema import ANNOTATIONS, ASSAY, LAYERS, LOAD_ORDER, MEASUREMENTS, REJECTS, SUBJECTS
+from assaylake.schema import ANNOTATIONS, ASSAY, LAYERS, LOAD_ORDER, MEASUREMENTS, REJECTS, SUBJECTS, Table
 from assaylake.sources.store import Snapshot
 
 _COUNTED_KEYS = {
@@ -39,7 +39,7 @@ def count_rows(study: Study) -> DataFrame:
 
 def load_report(snapshot: Snapshot) -> DataFrame:
     """The rows and the distinct keys of the seven tables and of the rejects."""
-    tables = {**snapshot.study().tables(), REJECTS.name: snapshot.read(REJECTS)}
+    tables = _loaded_tables(snapshot)
     keys = {name: table.select(F.col(_COUNTED_KEYS[name]).alias("key")) for name, table in tables.items()}
     return _per_table(keys, F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
 
@@ -61,6 +61,34 @@ def append_report(before: Snapshot, delivery: Delivery, loaded: Loaded, after: S
     return counts.groupBy("table_name").pivot("stage", list(stages)).sum("n_rows")
 
 
+def retraction_report(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per table, the rows that were there, went, came and are there now, and the distinct keys now."""
+    earlier = _loaded_tables(before)
+    n_before, n_after = F.col("n_before"), F.col("n_after")
+
+    def per_distinct_row(name: str, rows: DataFrame) -> DataFrame:
+        both = earlier[name].withColumn("_now", F.lit(False)).unionByName(rows.withColumn("_now", F.lit(True)))
+        counts = [F.count_if(~F.col("_now")).alias("n_before"), F.count_if("_now").alias("n_after")]
+        return both.groupBy(*rows.columns).agg(*counts).withColumn("key", F.col(_COUNTED_KEYS[name]))
+
+    def total(count: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.greatest(count, F.lit(0))), F.lit(0)).alias(name)
+
+    return _per_table(
+        {name: per_distinct_row(name, rows) for name, rows in _loaded_tables(after).items()},
+        total(n_before, "n_before"),
+        total(n_before - n_after, "n_removed"),
+        total(n_after - n_before, "n_added"),
+        total(n_after, "n_after"),
+        F.count_distinct(F.when(n_after > 0, F.col("key"))).alias("n_keys"),
+    )
+
+
+def row_counts(snapshot: Snapshot, tables: Iterable[Table], name: str) -> DataFrame:
+    """The number of rows of each of some tables, in the column ``name``."""
+    return _per_table({table.name: snapshot.read(table) for table in tables}, F.count("*").alias(name))
+
+
 def subject_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Every subject after a merge, marked ``inserted``, ``updated`` or ``unchanged``."""
     record = F.struct(*SUBJECTS.columns)
@@ -101,6 +129,10 @@ def annotations_with_origin(snapshot: Snapshot) -> DataFrame:
     return lookup(snapshot.read(ANNOTATIONS), origins, ["peak_id"], "left")
 
 
+def _loaded_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
+    return {**snapshot.study().tables(), REJECTS.name: snapshot.read(REJECTS)}
+
+
 def _per_table(tables: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
     return union_all(table.agg(F.lit(name).alias("table_name"), *aggregates) for name, table in tables.items())
 

@@ -158,6 +158,14 @@ def longitudinal_mixed_models(spark: SparkSession, folder: str) -> DataFrame:
     return mixed_models.longitudinal_mixed_models(levels_of(tables.measurements), tables.samples, tables.subjects)
 
 
+def targeted_trajectories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each targeted assay's drift per year by insulin status, from mixed models over the dated visits."""
+    tables = Tables(spark, folder)
+    return mixed_models.longitudinal_mixed_models(
+        levels_of(tables.targeted_measurements), tables.samples, tables.subjects, visit_dates=tables.visit_dates
+    )
+
+
 def differential_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Welch's test of every entity between resistant and sensitive subjects, with q-values."""
     tables = Tables(spark, folder)
@@ -184,7 +192,8 @@ def adjusted_sspg_association(spark: SparkSession, folder: str) -> DataFrame:
 
 def transcript_protein_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """How well each protein follows the transcript of the same name."""
-    return association.transcript_protein_concordance(levels_of(Tables(spark, folder).measurements))
+    measurements = in_layer(Tables(spark, folder).measurements, "transcriptome", "proteome")
+    return association.transcript_protein_concordance(levels_of(measurements))
 
 
 def coabundance_network(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,32 +209,32 @@ def coabundance_modules(spark: SparkSession, folder: str) -> DataFrame:
 def pathway_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The activity of each metabolic pathway in each sample."""
     tables = Tables(spark, folder)
-    return metabolites.pathway_scores(levels_of(tables.measurements), tables.annotations)
+    return metabolites.pathway_scores(levels_of(_peaks(tables)), tables.annotations)
 
 
 def pathway_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """The pathways' excess of peaks that differ by insulin status, with p-values and q-values."""
     tables = Tables(spark, folder)
-    levels = levels_of(tables.measurements)
+    levels = levels_of(_peaks(tables))
     return metabolites.pathway_enrichment(levels, tables.samples, tables.subjects, tables.annotations)
 
 
 def chemical_class_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's metabolome signal by chemical class."""
     tables = Tables(spark, folder)
-    return metabolites.chemical_class_composition(amounts_of(tables.measurements), tables.annotations)
+    return metabolites.chemical_class_composition(amounts_of(_peaks(tables)), tables.annotations)
 
 
 def compound_abundance(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's peak amounts rolled up to KEGG compounds."""
     tables = Tables(spark, folder)
-    return metabolites.compound_abundance(amounts_of(tables.measurements), tables.annotations)
+    return metabolites.compound_abundance(amounts_of(_peaks(tables)), tables.annotations)
 
 
 def align_delivered_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Newly annotated peaks matched to measured ones by mass and retention time."""
     tables = Tables(spark, folder)
-    measured = in_layer(tables.measurements, "metabolome").withColumnRenamed("entity_id", "peak_id")
+    measured = _peaks(tables).withColumnRenamed("entity_id", "peak_id")
     return peaks.align_peaks(annotations_of(judge_annotation_lines(tables.annotation_lines)), measured)
 
 
@@ -234,3 +243,7 @@ def peak_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     delivered = annotations_of(judge_annotation_lines(tables.annotation_lines)).drop("file_id")
     return peaks.peak_identity_groups(tables.annotations.unionByName(delivered))
+
+
+def _peaks(tables: Tables) -> DataFrame:
+    return in_layer(tables.measurements, "metabolome")

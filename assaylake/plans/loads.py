@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import in_layer
-from assaylake.ingest import annotations, matrices, merge, repeats, reports, subjects, validation
+from assaylake.ingest import annotations, matrices, merge, repeats, reports, subjects, validation, withdrawal
 from assaylake.ingest.load import import_study, load_delivery
 from assaylake.ingest.quarantine import as_rejects
 from assaylake.ingest.resume import LOAD_LEDGER, load_in_steps
-from assaylake.schema import ANNOTATIONS, MEASUREMENTS, REJECTS, SAMPLES, SUBJECTS
+from assaylake.ingest.retraction import retract_files
+from assaylake.schema import ANNOTATIONS, MATRIX_LINES, MEASUREMENTS, REJECTS, SAMPLES, SUBJECT_LINES, SUBJECTS, VISITS
 from assaylake.sources.store import Snapshot, StudyStore, Transaction
 from assaylake.sources.tables import Tables
-from assaylake.workspace import new_location
+from assaylake.workspace import materialize, new_location, run_together
 
 
 def create_study_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +109,27 @@ def append_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return reports.append_report(before, delivery, loaded, store.snapshot())
 
 
+def retract_delivery(spark: SparkSession, folder: str, path_prefix: str = "inbox/goguri/") -> DataFrame:
+    """Load the delivery, take one site's files back, and count the rows that went and came in each table."""
+    store, delivery = StudyStore.scratch(spark), Tables(spark, folder).delivery
+    load_delivery(store, delivery)
+    before = store.snapshot()
+    retract_files(store, delivery, delivery.files.where(F.col("file_path").startswith(path_prefix)).select("file_id"))
+    return reports.retraction_report(before, store.snapshot())
+
+
+def withdraw_subjects(spark: SparkSession, folder: str, subject_ids: Sequence[str] = ("PU7K2LD",)) -> DataFrame:
+    """Erase a participant from a copy of the study and its raw lines, and count what each table lost."""
+    source, store = Tables(spark, folder), StudyStore.scratch(spark)
+    copied = (SUBJECTS, VISITS, SAMPLES, MEASUREMENTS, SUBJECT_LINES, MATRIX_LINES)
+    with store.transaction() as transaction:
+        run_together(spark, *(partial(transaction.append, table, getattr(source, table.name)) for table in copied))
+    before = materialize(reports.row_counts(store.snapshot(), copied, "n_before"))
+    withdrawal.withdraw_subjects(store, spark.createDataFrame(list(subject_ids), "string").toDF("subject_id"))
+    counts = before.join(reports.row_counts(store.snapshot(), copied, "n_after"), "table_name")
+    return counts.selectExpr("table_name", "n_before", "n_before - n_after AS n_removed", "n_after")
+
+
 def register_new_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the delivered samples that a copy of the samples lacks, and return those."""
     tables = Tables(spark, folder)

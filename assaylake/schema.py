@@ -68,6 +68,10 @@ LOOKUP_ORDER = {
     **dict.fromkeys(LAYERS, ("entity_id", "sample_id")),
 }
 
+# The follow-up of the stored samples: when each was taken, and the results of targeted assays.
+VISIT_DATES = Table("visit_dates", {"sample_id": "string", "visited_at": "timestamp"}, key=("sample_id",))
+TARGETED_MEASUREMENTS = Table("targeted_measurements", MEASUREMENTS.columns)
+
 _POSITION = {"file_id": "bigint", "line_no": "bigint"}
 _CONTENT = {"line": "string", "exported_at": "timestamp", "received_at": "timestamp"}
 

@@ -41,6 +41,14 @@ class Tables:
     def annotations(self) -> DataFrame:
         return self._study_table(schema.ANNOTATIONS)
 
+    @property
+    def visit_dates(self) -> DataFrame:
+        return self._parquet(schema.VISIT_DATES)
+
+    @property
+    def targeted_measurements(self) -> DataFrame:
+        return self._parquet(schema.TARGETED_MEASUREMENTS)
+
     @property
     def study(self) -> Study:
         return Study(self.subjects, self.visits, self.samples, self.measurements, self.annotations)

@@ -7,7 +7,7 @@ the job promises about it.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 
 from assaylake.plans import sql
+from assaylake.schema import LAYERS
 from tests.comparison import assert_same_rows, run_sql
 
 ENTITY = ["layer", "entity_id"]
@@ -368,4 +369,30 @@ def check_score_delivered_subjects(result: pa.Table, inputs: Inputs) -> None:
         assert area_under_roc(labels, strangers.probability) >= 0.7
 
 
+def check_retract_delivery(result: pa.Table, inputs: Inputs) -> None:
+    loads = {
+        "subjects": sql.statement("load_subjects"),
+        "samples": sql.statement("load_samples_and_visits"),
+        "visits": f"SELECT subject_id, visit_id FROM ({sql.statement('load_samples_and_visits')})",
+        **{layer: sql.statement(f"load_{layer}") for layer in LAYERS},
+        "annotations": sql.statement("load_annotations"),
+        "rejects": f"SELECT file_id, * EXCLUDE (file_id) FROM ({sql.statement('load_rejects')})",
+    }
+    retracted = "SELECT file_id FROM main.input_files WHERE starts_with(file_path, 'inbox/goguri/')"
+    never_sent = ", ".join(
+        f"{table} AS (FROM main.{table} WHERE file_id NOT IN ({retracted}))"
+        for table in ("input_files", "subject_lines", "matrix_lines", "annotation_lines")
+    )
+    expected = []
+    for name, load in loads.items():
+        before, after = (
+            Counter(zip(*run_sql(statement, inputs.folder).to_pydict().values()))
+            for statement in (load, f"WITH {never_sent} SELECT * FROM ({load})")
+        )
+        counts = [rows.total() for rows in (before, before - after, after - before, after)]
+        expected.append((name, *counts, len({row[0] for row in after})))
+    columns = ["table_name", "n_before", "n_removed", "n_added", "n_after", "n_keys"]
+    assert_same_rows(result, pd.DataFrame(expected, columns=columns))
+
+
 CHECKS = {name.removeprefix("check_"): check for name, check in dict(vars()).items() if name.startswith("check_")}

@@ -64,8 +64,8 @@ def delivery_of(spark: SparkSession, files: Iterable[File]) -> Delivery:
 
 
 def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
-    """Write a folder of all nine input tables in shuffled order; those not given are empty."""
-    for table in (*_DELIVERY_TABLES, *_STUDY_TABLES):
+    """Write a folder of all input tables in shuffled order; those not given are empty."""
+    for table in (*_DELIVERY_TABLES, *_STUDY_TABLES, schema.VISIT_DATES, schema.TARGETED_MEASUREMENTS):
         shuffled = list(rows.get(table.name, []))
         random.Random(0).shuffle(shuffled)
         pq.write_table(arrow_table(table, shuffled), folder / f"{table.name}.parquet")

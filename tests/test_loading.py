@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +16,14 @@ from assaylake.ingest import resume
 from assaylake.ingest.load import load_delivery
 from assaylake.ingest.matrices import register_samples
 from assaylake.ingest.merge import merge_delivery
+from assaylake.ingest.new_files import FILE_LEDGER, load_new_files
 from assaylake.ingest.resume import load_in_steps
+from assaylake.ingest.retraction import retract_files
+from assaylake.ingest.withdrawal import withdraw_subjects
 from assaylake.quality.resent_files import find_resent_files
-from assaylake.schema import ANNOTATIONS, MEASUREMENTS, REJECTS, SAMPLES, SUBJECTS, VISITS
+from assaylake.schema import ANNOTATIONS, INPUT_FILES, MEASUREMENTS, REJECTS, SAMPLES, SUBJECTS, VISITS
 from tests.comparison import in_order, tuples
-from tests.made_up import AWKWARD_FILES, delivery_of
+from tests.made_up import AWKWARD_FILES, delivery_of, frame
 
 OLDER = [
     (11, "subjects", ["h", "A,C,F,50,20,100,IS", "B,C,F,60,20,100,IS", "broken"], 1),
@@ -136,3 +144,46 @@ def test_the_newest_export_wins_however_deliveries_arrive(spark, store, arrivals
     assert [row[:2] for row in merged["annotations"]] == [("p", "new"), ("q", "kept")]
     assert merged["visits"] == [("1", "A"), ("1", "B"), ("1", "C")]
     assert [reject[3] for reject in merged["rejects"]] == ["missing_file", "field_count"]
+
+
+def test_retracting_in_any_portions_equals_never_loading(spark, store, awkward):
+    mistaken = [file[0] for file in AWKWARD_FILES[::2]]
+    load_delivery(store, awkward)
+    store.compact(MEASUREMENTS, SUBJECTS)
+    for portion in (mistaken[2:], mistaken[:3], mistaken):
+        retract_files(store, awkward, frame(spark, file_id=portion))
+    never = StudyStore.scratch(spark)
+    load_delivery(never, delivery_of(spark, AWKWARD_FILES[1::2]))
+    assert contents(store) == contents(never) and store.snapshot().version == 4
+
+
+def test_a_growing_folder_is_loaded_file_by_file_without_reading_old_ones(spark, store, tmp_path):
+    (lab := tmp_path / "lab").mkdir()
+    paths = {"proteome": str(lab)}
+    announced = frame(spark, file_id=[7], source=["proteome"], file_path=[f"file:{lab}/a"])
+    (lab / "z.gz").write_bytes(gzip.compress(b"id\tX\nS-1\t1\nbroken\n"))
+    assert load_new_files(store, paths, announced)
+    assert tuples(store.read(FILE_LEDGER)) == [(7, "proteome", None, 0, 0, 1), (8, "proteome", 1, 1, 1, 1)]
+
+    # Corrupted on purpose, so that reading it again would fail.
+    (lab / "z.gz").write_bytes(b"no longer gzip")
+    (lab / "a").write_text("id\tX\nS-1\t2\nS-2\t3\n")
+    (lab / "[b]").write_text("id\tX\n")
+    assert load_new_files(store, paths, announced) and not load_new_files(store, paths, announced)
+    assert [row[2:] for row in tuples(store.read(FILE_LEDGER))] == [(2, 2, 1, 0), (1, 1, 1, 1), (2, 0, 0, 0)]
+    assert tuples(store.read(REJECTS).select("raw")) == [("broken",)] and store.snapshot().version == 2
+    assert store.read(INPUT_FILES).count() == 3
+
+
+def test_a_withdrawal_leaves_no_trace_and_deletes_only_its_own_folders(spark, store):
+    files = [
+        (1, "subjects", ["h", "GONE,C,F,50,20,100,IS", " GONE,broken", "GONER,C,F,50,20,100,IS"], 1),
+        (2, "proteome", ["id\tX", " GONE-1\t1", "GONE-1-2\t1", "A-GONE-1\t1", "GONER-1\t1"], 1),
+    ]
+    load_delivery(store, delivery_of(spark, files))
+    assert withdraw_subjects(store, frame(spark, subject_id=["GONE", "A-GONE", "nobody"])) == []
+    written = [str(pq.ParquetFile(file).read().to_pylist()) for file in Path(store.location).rglob("*.parquet")]
+    assert set(re.findall("GONER?", "".join(written))) == {"GONER"}
+    before = contents(store)
+    left = withdraw_subjects(StudyStore(spark, store.location), frame(spark, subject_id=["GONE"]))
+    assert contents(store) == before and left and all(Path(folder).exists() for folder in left)

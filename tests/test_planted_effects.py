@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.analysis.batches import empirical_bayes_correction
+from assaylake.analysis.cohort import scatter_sample
 from assaylake.analysis.levels import levels_of
 from assaylake.analysis.mixed_models import longitudinal_mixed_models
+from assaylake.errors import NotConverged
 from assaylake.learning import prediction, subtypes
 from assaylake.learning.components import predict_missing_levels
 from assaylake.learning.joint_factors import fit_joint_factors
-from assaylake.schema import CELL, LAYERS, MEASUREMENTS, SAMPLES, SUBJECTS
+from assaylake.schema import CELL, LAYERS, MEASUREMENTS, SAMPLES, SUBJECTS, VISIT_DATES
 from assaylake.sources.tables import Tables
 from assaylake.workspace import materialize
 from tests.brute_force import area_under_roc
 from tests.comparison import assert_same_rows
-from tests.made_up import delivery_of, sample_rows, table_of
+from tests.made_up import day, delivery_of, sample_rows, table_of
 
 
 @pytest.fixture
@@ -44,7 +46,7 @@ def as_study(spark, rows: list[tuple]):
     return levels, table_of(spark, SAMPLES, sample_rows({row[1] for row in rows}))
 
 
-def trajectories(spark, generator, n_subjects: int, n_visits: int, dropout: float):
+def trajectories(spark, generator, n_subjects: int, n_visits: int, dropout: float, **options):
     statuses = ["IR", "IS"] * (n_subjects // 2)
     rows = []
     for number, status in enumerate(statuses):
@@ -54,7 +56,7 @@ def trajectories(spark, generator, n_subjects: int, n_visits: int, dropout: floa
                 level = 15 + (status == "IR") + own_start + (slope + own_slope) * visit + generator.normal(0, 0.3)
                 rows.append(("proteome", f"S{number}-{visit * visit + 1}", entity, level))
         rows += [("proteome", f"S{number}-{visit * visit + 1}", "constant", 3.0) for visit in range(n_visits)]
-    fits = longitudinal_mixed_models(*as_study(spark, rows), with_statuses(spark, statuses))
+    fits = longitudinal_mixed_models(*as_study(spark, rows), with_statuses(spark, statuses), **options)
     return rows, fits.toPandas().set_index("entity_id")
 
 
@@ -79,6 +81,20 @@ def test_mixed_models_recover_slopes_and_variances_despite_gaps(spark, generator
     assert diverging.q_value < 1e-20 and fits.p_value["parallel"] > 0.01
 
 
+def test_an_unfinished_search_is_marked_and_gives_no_test(spark, generator):
+    _, fits = trajectories(spark, generator, n_subjects=20, n_visits=4, dropout=0, max_steps=3)
+    assert not fits.converged.any() and fits[["slope_difference", "p_value"]].isna().all(axis=None)
+
+
+def test_with_dates_slopes_are_per_year(spark):
+    dates = [(f"S{n}-{visit * visit + 1}", day(n + visit * 365.25 / 2)) for n in range(20) for visit in range(4)]
+    study = {"n_subjects": 20, "n_visits": 4, "dropout": 0}
+    _, per_visit = trajectories(spark, np.random.default_rng(4), **study)
+    study["visit_dates"] = table_of(spark, VISIT_DATES, dates)
+    _, per_year = trajectories(spark, np.random.default_rng(4), **study)
+    assert per_year.slope_difference["diverges"] == pytest.approx(2 * per_visit.slope_difference["diverges"])
+
+
 def test_a_mixed_model_is_the_same_in_one_task_as_across_many(spark, configure):
     study = {"n_subjects": 60, "n_visits": 5, "dropout": 0.3}
     _, in_one = trajectories(spark, np.random.default_rng(4), **study)
@@ -137,6 +153,8 @@ def test_joint_factors_tell_shared_from_private_variation(spark, generator):
         own = loadings[loadings.factor == factor]
         assert set(zip(own.layer, own.entity_id)) == members and set(own.scope) == {scope}
         assert scores[factor].corr(truth[scope]) > 0.85
+    with pytest.raises(NotConverged):
+        fit_joint_factors(*as_study(spark, rows), max_factors=4, max_steps=1)
 
 
 @pytest.mark.parametrize("outcome", prediction.OUTCOMES.values(), ids=prediction.OUTCOMES)
@@ -197,3 +215,23 @@ def test_no_cluster_stays_empty_while_profiles_differ(spark, monkeypatch, levels
     study = as_study(spark, [("proteome", f"S{n}-1", "X", level) for n, level in enumerate(levels)])
     clusters = subtypes.cluster_subjects(*study, with_statuses(spark, [None] * len(levels))).toPandas()
     assert clusters.cluster_no.nunique() == n_clusters and clusters.distance.max() < 1e-9
+
+
+def test_fits_that_are_cut_short_are_refused(spark, data_dir):
+    tables = Tables(spark, str(data_dir / "sf0.01"))
+    with pytest.raises(NotConverged):
+        subtypes.cluster_subjects(levels_of(tables.measurements), tables.samples, tables.subjects, max_iterations=0)
+    with pytest.raises(SparkRuntimeException, match="more than 2 steps"):
+        empirical_bayes_correction(tables.matrix_lines, tables.subjects, max_steps=2)
+
+
+def test_a_scatter_sample_is_uniform_and_depends_on_the_seed_but_not_on_the_row_order(spark):
+    rows = [(f"S{number}", None, "F", 5.0 * (number // 10), 20.0, None, None) for number in range(4000)]
+
+    def chosen(rows: list[tuple], seed: int) -> list[tuple]:
+        sample = scatter_sample(table_of(spark, SUBJECTS, rows), seed=seed)
+        return sorted(sample.select("subject_id", "point_no").collect())
+
+    first = chosen(rows, seed=0)
+    assert np.bincount([int(subject_id[-1]) for subject_id, _ in first]) == pytest.approx([200] * 10, abs=35)
+    assert chosen(rows[::-1], seed=0) == first != chosen(rows, seed=1)
