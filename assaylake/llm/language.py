@@ -11,16 +11,19 @@ taken out of its priors. Long texts therefore speak for themselves, and short on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from assaylake.llm.arrays import lists_as_rows, rows_as_lists, run_sums, softmax
-from assaylake.llm.frames import ROW, Columns, annotate, bucket_counts, unwrap, wrap_beside_text
+from assaylake.llm.frames import ROW, Columns, annotate, bucket_counts, text_blocks, unwrap, wrap_beside_text
 from assaylake.llm.texts import Texts
 from assaylake.operators.skew import lookup
 from assaylake.workspace import materialize
@@ -32,6 +35,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _NO_LETTERS = 0
 _SMOOTHING = 0.1
 _LEVELS = ("suffix", "site", "host")
+_DECISION = {"text": StringType(), "language": StringType(), "confidence": DoubleType()}
 
 # Letters of ASCII in lower case, bytes of other scripts as they are, and zero for everything else.
 _LETTERS = np.array([byte | 32 if bytes([byte]).isalpha() else byte * (byte > 127) for byte in range(256)], np.uint32)
@@ -119,58 +123,40 @@ def identify_languages(
     row below the least confidence. Of tied languages the first in the alphabet wins. Repeated rows
     each vote, and get the same result.
     """
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
     names = [*model.languages, UNDETERMINED]
-
-    def read_texts(texts: Texts) -> Columns:
-        log_likelihoods, has_letters = shared.value.log_likelihoods(texts)
-        return [rows_as_lists(log_likelihoods), rows_as_lists(softmax(log_likelihoods)), has_letters]
-
     unknown = F.lit(None).cast("string")
     clues = wrap_beside_text(
         rows,
         host=F.coalesce(F.lower(unknown if host is None else host), F.lit("")),
         declared=_number_of(language_code(unknown if declared is None else declared), model.languages),
     )
-    evidence = "log_likelihoods array<double>, vote array<double>, has_letters boolean"
-    votes = materialize(
-        annotate(clues.drop(ROW), evidence, read_texts)
-        .where("has_letters")
-        .select("host", "declared", F.posexplode("vote").alias("candidate", "votes"))
-        .groupBy("host", "declared", "candidate")
-        .agg(F.sum("votes").alias("votes"))
-    )
+    votes = materialize(_votes(clues.drop(ROW), shared))
     by_claim = np.zeros((len(names), len(names)))
     for claim, candidate, total in votes.groupBy("declared", "candidate").sum("votes").collect():
         by_claim[claim, candidate] = total
     overall = by_claim.sum(axis=0)
     by_claim[-1] = 0
 
-    def decide(log_likelihoods: pa.Array, claims: pa.Array, *origin: pa.Array) -> pa.Array:
-        claim = claims.to_numpy()
-        posterior = fusion.posterior(
-            lists_as_rows(log_likelihoods),
-            [overall, *map(lists_as_rows, origin)],
-            claim[:, None] == np.arange(len(names)),
-            by_claim[claim],
-        )
-        language = pa.array(names).take(posterior.argmax(axis=1))
-        return pa.StructArray.from_arrays([language, pa.array(posterior.max(axis=1))], ["language", "confidence"])
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in text_blocks(batches):
+            log_likelihoods, has_letters = shared.value.log_likelihoods(texts)
+            claims = block["declared"].to_numpy()
+            origin = [overall, *(lists_as_rows(block[f"{level}_votes"]) for level in _LEVELS)]
+            is_claimed = claims[:, None] == np.arange(len(names))
+            posterior = fusion.posterior(log_likelihoods, origin, is_claimed, by_claim[claims])
+            language = pa.array(names).take(np.where(has_letters, posterior.argmax(axis=1), len(names) - 1))
+            confidence = posterior.max(axis=1) * has_letters
+            yield pa.record_batch([block[ROW], block["text"], language, confidence], [ROW, *_DECISION])
 
     no_votes = F.array_repeat(F.lit(0.0), len(names))
-    decision = F.arrow_udf(decide, "language string, confidence double")(
-        "log_likelihoods", "declared", *(F.coalesce(f"{level}_votes", no_votes) for level in _LEVELS)
-    )
-    language = F.when(F.col("has_letters"), F.col("decision.language")).otherwise(UNDETERMINED)
-    confidence = F.when(F.col("has_letters"), F.col("decision.confidence")).otherwise(0.0)
-    kept = (language != UNDETERMINED) & (confidence >= fusion.min_confidence)
     decided = (
-        lookup(annotate(clues, evidence, read_texts).drop("vote"), _votes_by_host(votes), ["host"], "left")
-        .withColumn("decision", decision)
-        .withColumns({"language": language, "confidence": confidence, "kept": kept})
+        lookup(clues, _votes_by_host(votes), ["host"], "left")
+        .withColumns({f"{level}_votes": F.coalesce(f"{level}_votes", no_votes) for level in _LEVELS})
+        .mapInArrow(decide, StructType([clues.schema[ROW], *starmap(StructField, _DECISION.items())]))
+        .withColumn("kept", (F.col("language") != UNDETERMINED) & (F.col("confidence") >= fusion.min_confidence))
     )
-    return unwrap(decided, "text", "language", "confidence", "kept")
+    return unwrap(decided, *_DECISION, "kept")
 
 
 def language_code(tag: Column) -> Column:
@@ -185,6 +171,21 @@ def _number_of(code: Column, languages: Sequence[str]) -> Column:
     return F.coalesce(place, F.lit(0)) - 1
 
 
+def _votes(clues: DataFrame, model: Broadcast[TextModel]) -> DataFrame:
+    """The summed text posteriors of each ``candidate`` language, by host and declared language."""
+
+    def vote(texts: Texts) -> Columns:
+        log_likelihoods, has_letters = model.value.log_likelihoods(texts)
+        return [rows_as_lists(softmax(log_likelihoods) * has_letters[:, None])]
+
+    return (
+        annotate(clues, "vote array<double>", vote)
+        .select("host", "declared", F.posexplode("vote").alias("candidate", "votes"))
+        .groupBy("host", "declared", "candidate")
+        .agg(F.sum("votes").alias("votes"))
+    )
+
+
 def _votes_by_host(votes: DataFrame) -> DataFrame:
     """Each host with the votes of its suffix, of its site and of itself, by candidate.
 
