@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from assaylake.llm.arrays import as_lists, enumerate_runs, offsets_of
 from assaylake.llm.frames import Columns, annotate
 from assaylake.llm.texts import Texts
-from assaylake.llm.tokenization import ENCODING_BLOCK_BYTES, WordCache
+from assaylake.llm.tokenization import ENCODING_BLOCK_BYTES, PerWorker, WordCache
 
 # The split pattern that belongs to the byte-level 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +42,9 @@ _DECODING_ROWS = 256
 class Codec:
     """Encodes and decodes by a table of merge ranks, in which a token's rank is its id."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._words = WordCache(self._encode_word)
         self._short_half = lru_cache(_REMEMBERED)(self.reduce)
         self._seam = lru_cache(_REMEMBERED)(self.merge)
@@ -110,18 +110,9 @@ class Codec:
         return ids
 
 
-class Vocabulary:
-    """A file with a token in base64 and its rank on each line, sent to the tasks once."""
-
-    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
-        self._ranks = spark.sparkContext.broadcast(read_ranks(path))
-        self._pattern = pattern
-        self._codec: Codec | None = None
-
-    def codec(self) -> Codec:
-        """The codec of the running task."""
-        self._codec = self._codec or Codec(self._ranks.value, self._pattern)
-        return self._codec
+def load_codec(spark: SparkSession, path: str) -> PerWorker[Codec]:
+    """The codec of a file that has a token in base64 and its rank on each line."""
+    return PerWorker(spark, Codec, read_ranks(path))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -132,35 +123,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, codec: PerWorker[Codec]) -> DataFrame:
     """Add the ``ids`` of each ``text``. Matches of the split pattern are encoded apart; no token is special.
 
     A null or empty text has no ids.
     """
-    return annotate(docs, "ids array<int>", lambda texts: [vocabulary.codec().encode(texts)], ENCODING_BLOCK_BYTES)
+    return annotate(docs, "ids array<int>", lambda texts: [codec.get().encode(texts)], ENCODING_BLOCK_BYTES)
 
 
-def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
+def decoded(ids: Column | str, codec: PerWorker[Codec]) -> Column:
     """The bytes that a column of ids stands for. Null counts as no ids; an id out of range fails the job."""
 
     def decode(lists: pa.Array) -> pa.Array:
         starts = range(0, len(lists), _DECODING_ROWS)
-        return pa.concat_arrays([vocabulary.codec().decode(lists.slice(at, _DECODING_ROWS)) for at in starts])
+        return pa.concat_arrays([codec.get().decode(lists.slice(at, _DECODING_ROWS)) for at in starts])
 
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def round_trip_digests(docs: DataFrame, codec: PerWorker[Codec]) -> DataFrame:
     """Encode each text, decode its ids, and add digests by which two encoders can be compared.
 
     They are ``n_tokens``, ``ids_sha256`` of the decimal ids joined by blanks, and ``decoded_sha256``.
     """
 
     def describe(texts: Texts) -> Columns:
-        ids = vocabulary.codec().encode(texts)
+        ids = codec.get().encode(texts)
         numerals = pa.array(np.arange(ids.values.to_numpy().max(initial=0) + 1)).cast(pa.string())
         written = pc.binary_join(as_lists(numerals.take(ids.values), ids.offsets), " ")
-        return [np.diff(ids.offsets), _sha256(written), _sha256(vocabulary.codec().decode(ids))]
+        return [np.diff(ids.offsets), _sha256(written), _sha256(codec.get().decode(ids))]
 
     return annotate(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", describe, ENCODING_BLOCK_BYTES)
 

@@ -104,8 +104,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = byte_pairs.Vocabulary(spark, vocabulary_file(MERGE_RANKS))
-    return byte_pairs.round_trip_digests(_texts(spark, folder), vocabulary).drop("text")
+    codec = byte_pairs.load_codec(spark, vocabulary_file(MERGE_RANKS))
+    return byte_pairs.round_trip_digests(_texts(spark, folder), codec).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with every distinct word of a task encoded once."""
+"""Token ids of whole texts, with the ids of words remembered from text to text."""
 
 from __future__ import annotations
 
@@ -9,19 +9,21 @@ import zlib
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from assaylake.llm.arrays import offsets_of
+from assaylake.llm.arrays import as_lists, offsets_of, ranges
 from assaylake.llm.texts import Texts
 
-# Looking up known words has a cost per block, so these blocks are larger than the usual ones.
-ENCODING_BLOCK_BYTES = 1 << 22
+T = TypeVar("T")
+
+# Words repeat more within a larger block, so these blocks are larger than the usual ones.
+ENCODING_BLOCK_BYTES = 1 << 20
 
-_CACHE_BYTES = 1 << 25
 _ID_LISTS = pa.list_(pa.int32())
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7])+")
 
@@ -64,27 +66,60 @@ def word_offsets(texts: Texts) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers a bounded number of words from block to block."""
+    """Encodes texts word by word, and remembers words in a table of fixed size.
+
+    One 64-bit hash of a word picks its slot and a second one confirms it. A new word takes the slot
+    over, and all is forgotten when the room for ids is used up.
+    """
 
-    def __init__(self, encode_word: Callable[[bytes], list[int]]) -> None:
+    def __init__(self, encode_word: Callable[[bytes], list[int]], slot_bits: int = 21) -> None:
         self._encode_word = encode_word
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+        self._slots = np.zeros(1 << slot_bits, [("check", "u8"), ("start", "i4"), ("length", "i4")])
+        self._ids, self._used = np.empty(4 << slot_bits, np.int32), 0
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which those of each text start."""
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            # Frequent words tend to be met first.
-            kept = len(self._words) // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
         cuts = word_offsets(texts)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        n_known = len(self._words)
-        merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
-        self._words = merged.dictionary
-        unknown = self._words[n_known:].to_numpy(zero_copy_only=False)
-        self._ids = pa.concat_arrays([self._ids, pa.array(map(self._encode_word, unknown), _ID_LISTS)])
-        ids = self._ids.take(merged.indices[n_known:]).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+        entries = self._look_up(words.dictionary)
+        distinct = as_lists(self._ids[ranges(entries["start"], entries["length"])], offsets_of(entries["length"]))
+        ids = distinct.take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        spelled = Texts.of(words)
+        places, checks = (spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:], seed) for seed in (0, 1))
+        places = places.view(np.int64) & len(self._slots) - 1
+        entries = self._slots.take(places)
+        unknown = np.flatnonzero(entries["check"] != checks)
+        new = pa.array(map(self._encode_word, words.take(unknown).to_numpy(zero_copy_only=False)), _ID_LISTS)
+        if self._used + len(new.values) > len(self._ids):
+            self._slots[:], self._used = 0, 0
+            # A word has no more ids than bytes, so there is room for all of them on the second try.
+            self._ids = np.empty(max(len(self._ids), len(spelled.data)), np.int32)
+            return self._look_up(words)
+        entries["check"] = checks
+        entries["start"][unknown] = self._used + new.offsets.to_numpy()[:-1]
+        entries["length"][unknown] = new.value_lengths()
+        self._slots[places[unknown]] = entries[unknown]
+        self._ids[self._used : self._used + len(new.values)] = new.values
+        self._used += len(new.values)
+        return entries
+
+
+class PerWorker(Generic[T]):
+    """Something that each Python worker builds on first use and keeps from task to task."""
+
+    def __init__(self, spark: SparkSession, build: Callable[..., T], *arguments: object) -> None:
+        self._build = build
+        # A worker unpacks a broadcast once, so the list in it outlives the task that fills it.
+        self._shared = spark.sparkContext.broadcast((arguments, []))
+
+    def get(self) -> T:
+        arguments, built = self._shared.value
+        if not built:
+            built.append(self._build(*arguments))
+        return built[0]
 
 
 class LibraryEncoder:
@@ -94,13 +129,11 @@ class LibraryEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-        self._encode: Callable[[Texts], tuple[np.ndarray, np.ndarray]] | None = None
+        self._encoder = PerWorker(spark, _load_encoder, Path(path).read_text(encoding="utf-8"))
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets at which each text starts."""
-        self._encode = self._encode or _load_encoder(self._definition.value)
-        ids, offsets = self._encode(texts)
+        ids, offsets = self._encoder.get()(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
