@@ -24,31 +24,36 @@ from assaylake.workspace import materialize
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _EXAMPLE = pa.schema([(name, pa.string()) for name in ("kind", "before", "text", "after")])
+_BLOCK_BYTES = 1 << 21
 _CONTEXT = 16
 _PLAIN_EXAMPLE = 48
 _TRAINING_PIECES = 20_000
 _SEPARATORS = (" ",) * 6 + (". ", ", ", ": ", "\n")
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Add ``spans`` to train on: the patterns' matches, with card numbers whatever their check digit."""
-    return annotate(docs, f"spans {_SPANS}", lambda texts: [_pattern_spans(texts, check_digit=False)])
+def train_tagger(
+    docs: DataFrame, labels: Column | None = None, max_examples: int = 4000, schedule: Schedule = Schedule()
+) -> Tagger:
+    """Learn from each ``text`` and its ``labels``, a list of structs of ``kind``, ``start`` and ``end``.
 
-
-def train_tagger(labelled: DataFrame, max_examples: int = 4000, schedule: Schedule = Schedule()) -> Tagger:
-    """Learn from each ``text`` with its ``spans``, which are structs of ``kind``, ``start`` and ``end``.
-
-    Up to ``max_examples`` spans are drawn with their surroundings, and as many stretches of texts that
-    have none. Training mixes them with other spellings of the spans and with harmless look-alikes.
-    Rows with null spans are unlabelled. A kind without any example is never found by the tagger.
+    Rows with null labels are ignored. Without ``labels``, the patterns label all texts, and take card
+    numbers whatever their check digit. Up to ``max_examples`` spans are drawn with their surroundings,
+    and as many stretches of texts that have none. Training mixes them with other spellings of the spans
+    and with harmless look-alikes. The tagger does not learn a kind of which there is no example.
     """
+    by_patterns = labels is None
 
     def examples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
-            found = [each for pair in zip(texts.strings(), rows["spans"].to_pylist()) for each in _examples(*pair)]
+            if by_patterns:
+                labelled = _pattern_spans(texts, check_digit=False)
+            else:
+                labelled = [[Span(**label) for label in own] for own in rows["labels"].to_pylist()]
+            found = [example for pair in zip(texts.strings(), labelled) for example in _examples(*pair)]
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_EXAMPLE)))
 
-    texts = labelled.where(F.col("spans").isNotNull()).select(whole_text().alias("text"), "spans")
+    text = whole_text().alias("text")
+    texts = docs.select(text) if by_patterns else docs.where(labels.isNotNull()).select(text, labels.alias("labels"))
     examples = materialize(texts.mapInArrow(examples_of, "kind string, before string, text string, after string"))
     spans, plain = (
         training_sample(examples.where(which), max_examples, max_bytes=256 * max_examples, seed=schedule.seed)
@@ -65,7 +70,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     added if it is plausible and overlaps no base span. A null or empty text has no spans, and repeated
     rows get the same ones.
     """
-    return annotate(docs, f"base_spans {_SPANS}, spans {_SPANS}", lambda texts: _all_spans(texts, tagger))
+    return annotate(docs, f"base_spans {_SPANS}, spans {_SPANS}", lambda texts: _all_spans(texts, tagger), _BLOCK_BYTES)
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -79,7 +84,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         changed = [_redact(texts.string(row), spans) if spans else None for row, spans in enumerate(found)]
         return [pa.StructArray.from_arrays([pa.array(changed, pa.string()), list(map(len, found))], ["text", "n"])]
 
-    return annotate(docs, "n_redacted struct<text: string, n: long>", redacted).withColumns(
+    return annotate(docs, "n_redacted struct<text: string, n: long>", redacted, _BLOCK_BYTES).withColumns(
         {"text": F.coalesce("n_redacted.text", "text"), "n_redacted": F.col("n_redacted.n")}
     )
 
@@ -118,9 +123,9 @@ def _redact(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _examples(text: str, labels: list[dict]) -> Iterator[tuple[str | None, str, str, str]]:
+def _examples(text: str, labels: list[Span]) -> Iterator[tuple[str | None, str, str, str]]:
     """Each span that overlaps no other, between its surroundings; or one stretch of a text without spans."""
-    spans = sorted((Span(**label) for label in labels), key=lambda span: span.start)
+    spans = sorted(labels, key=lambda span: span.start)
     if not spans and text:
         start = zlib.crc32(text[-_PLAIN_EXAMPLE:].encode()) % len(text)
         yield None, "", text[start : start + _PLAIN_EXAMPLE], ""

@@ -56,7 +56,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts and a digest of the patterns' part."""
     docs = _texts(spark, folder)
-    tagger = personal_data.train_tagger(personal_data.label_by_patterns(docs))
+    tagger = personal_data.train_tagger(docs)
 
     def count(kind: str) -> Column:
         return F.array_size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

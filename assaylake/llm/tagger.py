@@ -8,7 +8,7 @@ reading directions advance in one step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ OUTSIDE = 0
 _N_SYMBOLS = 129
 _BLANK = ord(" ")
 _FORBIDDEN = -1e4
-_WINDOWS_AT_ONCE = 1500
+_WINDOWS_AT_ONCE = 1008
 
 
 class Tagger(NamedTuple):
@@ -67,8 +67,10 @@ def find_spans(
     padded = np.append(symbols, np.zeros(window, np.uint8))
     windows = np.lib.stride_tricks.sliding_window_view(padded, window)[offsets[text] + starts]
     windows[np.arange(window) >= (lengths[text] - starts)[:, None]] = _BLANK
-    batches = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
-    paths = np.vstack([best_paths(emissions(tagger, batch.T.copy()), tagger.transitions).T for batch in batches])
+    # Counting all scores from that of the outside tag changes no path, and leaves fewer windows contested.
+    tagger = tagger._replace(output=tagger.output - tagger.output[:, [OUTSIDE]])
+    batches = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+    paths = best_paths((emissions(tagger, batch.T.copy()) for batch in batches), tagger.transitions).T
     for tagged in np.unique(text[paths.any(axis=1)]).tolist():
         for span in _spans(reconcile(paths[text == tagged], overlap)[: lengths[tagged]]):
             yield tagged, *span
@@ -96,13 +98,16 @@ def emissions(tagger: Tagger, symbols: np.ndarray, trace: list | None = None) ->
     hidden, features = inputs[:, :size], inputs[:, size:-1]
     hidden[:] = 0
     cell, squashed = np.zeros((2, 2, size, batch), np.float32)
-    gates = np.empty((2, 3 * size, batch), np.float32)
-    opening, (admit, show, candidate) = gates[:, : 2 * size], np.split(gates, 3, axis=1)
-    embedded = tagger.embedding.take(symbols, axis=1)
-    scores = np.tile(tagger.bias[:, None], (length, 1, batch))
+    # With the kind of gate as the first axis, each elementwise step runs over one unbroken array.
+    weights = np.stack(np.split(tagger.gates, 3, axis=1))
+    admit, show, candidate = gates = np.empty((3, 2, size, batch), np.float32)
+    opening = gates[:2]
+    embedded = tagger.embedding.take(symbols, axis=1, mode="clip")
+    forward, backward = read = np.empty((2, len(tagger.bias), batch), np.float32)
+    scores = np.full((length, len(tagger.bias), batch), tagger.bias[:, None])
     for step in range(length):
         features[0], features[1] = embedded[:, step], embedded[:, ~step]
-        np.tanh(np.matmul(tagger.gates, inputs, out=gates), out=gates)
+        np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
         opening *= 0.5
         opening += 0.5
         before = None if trace is None else (inputs.copy(), cell.copy())
@@ -110,34 +115,46 @@ def emissions(tagger: Tagger, symbols: np.ndarray, trace: list | None = None) ->
         squashed *= admit
         cell += squashed
         np.multiply(show, np.tanh(cell, out=squashed), out=hidden)
-        forward, backward = tagger.output @ hidden
+        np.matmul(tagger.output, hidden, out=read)
         scores[step] += forward
         scores[~step] += backward
         if trace is not None:
-            trace.append((*before, gates.copy(), squashed.copy()))
+            trace.append((*before, np.hstack(gates), squashed.copy()))
     return scores
 
 
-def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The Viterbi path of each window.
+def best_paths(batches: Iterable[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """The Viterbi path of each window in some batches of emission scores.
 
-    Where the outside tag leads everywhere by more than transitions could make up, that path is known.
+    Where the outside tag leads everywhere by more than transitions could make up, the path is known.
+    The other, contested windows are few, and are gathered from several batches to be decoded together.
     """
     gain = transitions - transitions[OUTSIDE, OUTSIDE]
-    most_gain = gain.max(axis=0) + np.maximum(gain[:, OUTSIDE], 0)
-    most_lead = np.stack([(scores[:, tag] - scores[:, OUTSIDE]).max(axis=0) for tag in range(1, len(gain))])
-    contested = np.flatnonzero((most_lead + np.maximum(most_gain[1:, None], 0) >= 0).any(axis=0))
-    paths = np.full((len(scores), scores.shape[2]), OUTSIDE, np.int8)
-    if len(contested):
-        best = scores.take(contested, axis=2)
-        for step in range(1, len(best)):
-            best[step] += (best[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
-        paths[-1, contested] = tags = best[-1].argmax(axis=0)
-        for step in reversed(range(len(best) - 1)):
-            paths[step, contested] = tags = (best[step] + transitions[:, tags]).argmax(axis=0)
+    most_gain = np.maximum(gain.max(axis=0) + np.maximum(gain[:, OUTSIDE], 0), 0)
+    contested, waiting, decoded = [], [], []
+    for scores in batches:
+        if sum(each.shape[2] for each in waiting) >= _WINDOWS_AT_ONCE:
+            decoded.append(_viterbi(np.dstack(waiting), transitions))
+            waiting = []
+        most_lead = scores.max(axis=0) - scores[:, OUTSIDE].min(axis=0) + most_gain[:, None]
+        contested.append((np.delete(most_lead, OUTSIDE, axis=0) >= 0).any(axis=0))
+        waiting.append(scores.compress(contested[-1], axis=2))
+    decoded.append(_viterbi(np.dstack(waiting), transitions))
+    paths = np.full((len(decoded[0]), sum(map(len, contested))), OUTSIDE, np.int8)
+    paths[:, np.concatenate(contested)] = np.hstack(decoded)
     return paths
 
 
+def _viterbi(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Overwrites the emission scores with those of the best path to each tag, and walks back through them."""
+    for step in range(1, len(best)):
+        best[step] += (best[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
+    path = [best[-1].argmax(axis=0)]
+    for scores in best[-2::-1]:
+        path.append((scores + transitions.take(path[-1], axis=1)).argmax(axis=0))
+    return np.array(path[::-1], np.int8)
+
+
 def untrained(n_kinds: int, schedule: Schedule) -> Tagger:
     random = np.random.default_rng(schedule.seed)
     size, n_tags = schedule.hidden, 2 * n_kinds + 1
