@@ -16,7 +16,7 @@ from assaylake.llm.frames import ROW, one_row_per_id, unwrap, with_ids, wrap_bes
 from assaylake.llm.language import fit_text_model, identify_languages
 from assaylake.llm.near_duplicates import near_duplicate_groups
 from assaylake.llm.packing import cut_pieces, place_pieces
-from assaylake.llm.personal_data import label_by_patterns, redact_personal_data, train_tagger
+from assaylake.llm.personal_data import redact_personal_data, train_tagger
 from assaylake.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read_table
 from assaylake.llm.repeats import remove_repeats
 from assaylake.llm.tokenization import vocabulary_file
@@ -48,8 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers by placeholders."""
-    tagger = train_tagger(label_by_patterns(docs.select("text")))
-    return _with_new_text(redact_personal_data(_text_apart(docs), tagger))
+    return _with_new_text(redact_personal_data(_text_apart(docs), train_tagger(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
