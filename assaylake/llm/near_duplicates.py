@@ -15,16 +15,15 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import mix, rows_as_lists
 from assaylake.llm.frames import Columns, annotate, one_row_per_id, with_ids
-from assaylake.llm.shingles import Jaccard, ShingleSets, pairs_across_groups, verified
+from assaylake.llm.shingles import OUTLINE, Jaccard, ShingleSets, pairs_across_groups, verified
 from assaylake.llm.texts import Texts
 from assaylake.operators.graph import smallest_reachable
-from assaylake.operators.skew import lookup
+from assaylake.operators.skew import lookup, salted_join
 from assaylake.workspace import materialize, materialize_alone
 
 
@@ -73,21 +72,15 @@ def near_duplicate_groups(
 
 def _find_groups(docs: DataFrame, jaccard: Jaccard, shingle_words: int, bands: TensoredBands) -> DataFrame:
     sketches = materialize(_sketches(docs, shingle_words, bands))
-    worded = sketches.where("outline.size > 0")
-    originals = worded.groupBy("identity").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    originals = materialize(originals.where("n > 1").drop("n"))
+    copies = sketches.where("size > 0").groupBy("identity")
+    originals = materialize(copies.agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1"))
     sketches = lookup(sketches, originals, ["identity"], "left").withColumn("node", F.coalesce("original", "doc_id"))
 
-    outlines = worded.select("doc_id", "outline")
-    pairs = _with_verdict(_central_pairs(sketches.where("node = doc_id and outline.size > 0")), outlines, jaccard)
+    pairs = materialize(_central_pairs(sketches.where("node = doc_id and size > 0")))
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-
-    def full_sets(texts: Texts) -> Columns:
-        return [ShingleSets.of(texts, shingle_words).as_bytes().to_arrow()]
-
-    sets = materialize(annotate(with_ids(docs, involved), "shingles binary", full_sets).drop("text"))
-    groups = materialize(smallest_reachable(verified(pairs.where("possible").drop("possible"), sets, jaccard)))
-    unsettled = materialize(_unsettled(pairs, involved, groups).join(outlines, "doc_id"))
+    sets = materialize(_full_sets(with_ids(docs, involved), shingle_words))
+    groups = materialize(smallest_reachable(verified(pairs, sets, jaccard)))
+    unsettled = materialize(_unsettled(pairs.where("has_others"), involved, groups))
     if not unsettled.isEmpty():
         remaining = materialize(pairs_across_groups(lookup(sets, unsettled, ["doc_id"]), jaccard))
         if not remaining.isEmpty():
@@ -96,24 +89,30 @@ def _find_groups(docs: DataFrame, jaccard: Jaccard, shingle_words: int, bands: T
     component = F.coalesce("component", "node")
     return lookup(sketches, groups, ["node"], "left").select(
         "doc_id",
-        F.col("outline.size").alias("n_shingles"),
+        F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         (component == F.col("doc_id")).alias("kept"),
     )
 
 
 def _sketches(docs: DataFrame, shingle_words: int, bands: TensoredBands) -> DataFrame:
-    """Each document's half keys, a 128-bit ``identity`` of its set, and the set's ``outline``."""
+    """Each document's half keys, a 128-bit ``identity`` of its set, and the set's ``size``."""
 
     def sketch(texts: Texts) -> Columns:
         sets = ShingleSets.of(texts, shingle_words)
         packed = sets.as_bytes()
         identity = np.stack([packed.hashes(packed.offsets[:-1], packed.offsets[1:], seed) for seed in (0, 1)], axis=1)
-        outline = pa.StructArray.from_arrays([sets.sizes, rows_as_lists(sets.parities())], ["size", "parity"])
-        return [list(map(bytes, identity)), outline, rows_as_lists(bands.half_keys(sets))]
+        return [list(map(bytes, identity)), sets.sizes, rows_as_lists(bands.half_keys(sets))]
+
+    return annotate(docs, "identity binary, size long, halves array<long>", sketch).drop("text")
 
-    columns = "identity binary, outline struct<size: long, parity: array<long>>, halves array<long>"
-    return annotate(docs, columns, sketch).drop("text")
+
+def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    def describe(texts: Texts) -> Columns:
+        sets = ShingleSets.of(texts, shingle_words)
+        return [sets.outlines(), sets.as_bytes().to_arrow()]
+
+    return annotate(docs, f"{OUTLINE}, shingles binary", describe).drop("text")
 
 
 def _central_pairs(sketches: DataFrame) -> DataFrame:
@@ -121,12 +120,13 @@ def _central_pairs(sketches: DataFrame) -> DataFrame:
 
     A table key can only be shared if both its halves are, so the keys are formed from shared halves
     alone. The centre is the member whose halves are shared most, as those of an original are.
+    ``has_others`` tells whether the pair stands in for further ones, as in a bucket of three or more.
     """
     halves = sketches.select("doc_id", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1"))
     is_left = F.col("half") % 2 == 0
     collections = materialize(
-        lookup(halves, shared, ["half"])
+        salted_join(halves, shared, ["half"])
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
@@ -140,17 +140,8 @@ def _central_pairs(sketches: DataFrame) -> DataFrame:
         .select(F.xxhash64("left", "right").alias("bucket"), "doc_id", "centrality")
     )
     centres = members.groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("a"), F.count("*").alias("n"))
-    paired = lookup(members, materialize(centres.where("n > 1").drop("n")), ["bucket"])
-    return paired.select("a", F.col("doc_id").alias("b")).where("a != b").distinct()
-
-
-def _with_verdict(pairs: DataFrame, outlines: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Store the pairs with whether their outlines leave it ``possible`` that they are similar."""
-    pairs = materialize(pairs)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, outlines.toDF(side, f"outline_{side}"), [side])
-    possible = jaccard.possible(F.col("outline_a"), F.col("outline_b"))
-    return materialize(pairs.select("a", "b", possible.alias("possible")))
+    paired = salted_join(members, materialize(centres.where("n > 1")), ["bucket"]).where("a != doc_id")
+    return paired.groupBy("a", F.col("doc_id").alias("b")).agg((F.max("n") > 2).alias("has_others"))
 
 
 def _unsettled(pairs: DataFrame, involved: DataFrame, groups: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.arrays import enumerate_runs, mix, ngram_hashes, offsets_of, run_sums, starts_group
+from assaylake.llm.arrays import enumerate_runs, mix, ngram_hashes, offsets_of, rows_as_lists, run_sums, starts_group
 from assaylake.llm.texts import Texts
-from assaylake.operators.skew import each_part, lookup
+from assaylake.operators.skew import each_part, lookup, salted_join
 from assaylake.workspace import materialize
 
+OUTLINE = "outline struct<size: long, parity: array<long>>"
+
 _PARITY_WORDS = 16
 _TILE_DOCUMENTS = 256
 
@@ -53,15 +55,16 @@ class ShingleSets:
     def as_bytes(self) -> Texts:
         return Texts(self.hashes.view(np.uint8), 8 * self.offsets)
 
-    def parities(self) -> np.ndarray:
-        """For each set, bit words that tell which hash buckets hold an odd number of its shingles.
+    def outlines(self) -> pa.StructArray:
+        """Each set's size, and bit words that tell which hash buckets hold an odd number of its shingles.
 
         Two sets differ in at least as many shingles as their words do in bits (Sandes and others, 2020).
         """
         bits = 64 * _PARITY_WORDS
         cells = np.repeat(np.arange(len(self.sizes)) * bits, self.sizes) + (self.hashes.view(np.int64) & bits - 1)
         odd = np.bincount(cells, minlength=len(self.sizes) * bits).astype(np.uint8) & 1
-        return np.packbits(odd).view(np.int64).reshape(-1, _PARITY_WORDS)
+        parity = rows_as_lists(np.packbits(odd).view(np.int64).reshape(-1, _PARITY_WORDS))
+        return pa.StructArray.from_arrays([self.sizes, parity], ["size", "parity"])
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,10 @@ class Jaccard:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar. Any document may be the ``a`` of very many."""
+    """The stored pairs ``a, b`` whose full sets are similar. Any document may be the ``a`` of very many.
+
+    The outlines are compared first, so that few sets travel in vain.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,8 +106,12 @@ def verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
                 passed.append(jaccard.reached(np.count_nonzero(both[1:] == both[:-1]), len(both)))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sets.select("doc_id", "shingles").toDF(side, f"shingles_{side}"), [side])
+    def of_side(side: str, column: str) -> DataFrame:
+        return sets.select("doc_id", column).toDF(side, f"{column}_{side}")
+
+    outlined = lookup(lookup(pairs, of_side("a", "outline"), ["a"]), of_side("b", "outline"), ["b"])
+    pairs = outlined.where(jaccard.possible(F.col("outline_a"), F.col("outline_b"))).select("a", "b")
+    pairs = salted_join(pairs, of_side("a", "shingles"), ["a"]).join(of_side("b", "shingles"), "b")
     return pairs.mapInArrow(similar, "a long, b long")
 
 
@@ -128,7 +138,7 @@ def pairs_across_groups(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     crossing = shingles.groupBy("shingle").agg(F.count("*").alias("n"), crosses)
     from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
     prefixes = materialize(
-        lookup(shingles, materialize(crossing.where("crosses").drop("crosses")), ["shingle"])
+        salted_join(shingles, materialize(crossing.where("crosses").drop("crosses")), ["shingle"])
         .withColumn("left", F.row_number().over(from_commonest).cast("long"))
         .where(F.col("left") * jaccard.of >= F.col("size") * jaccard.shared)
         .join(sets.select("doc_id", "outline"), "doc_id")
