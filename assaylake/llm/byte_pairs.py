@@ -13,7 +13,6 @@ import hashlib
 import sys
 from collections.abc import Mapping
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
