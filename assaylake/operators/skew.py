@@ -127,7 +127,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return rows.join(table, keys, how)
     # Salting by input partition also separates identical rows, and a retried task salts alike.
     salted = grouping.with_parts(rows).withColumn(_SALT, F.spark_partition_id() % F.col(PARTS))
-    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    same_types = table.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})
     repeated = grouping.with_parts(same_types).withColumn(_SALT, each_part(F.col(PARTS)))
     return salted.drop(PARTS).join(repeated.drop(PARTS), [*keys, _SALT], how).drop(_SALT)
 
