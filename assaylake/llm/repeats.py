@@ -18,11 +18,12 @@ up: its phrases are cut into one per window, which step 2 then spreads by name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,6 @@ from assaylake.llm.arrays import as_lists, enumerate_runs, mix, occurs_twice, of
 from assaylake.llm.frames import ROW, one_row_per_id, text_blocks, unwrap, wrap_beside_text
 from assaylake.llm.prefix_free import Parse, Triggers, suffix_order, windows_at
 from assaylake.llm.texts import Texts
-from assaylake.operators.skew import spread_work
 from assaylake.workspace import materialize
 
 # A run of ``count`` windows from ``start`` on. Once it is known to repeat, it needs no trigger or name.
@@ -42,6 +42,9 @@ _RUN_COLUMNS = "doc_id long, start int, count int, repeats boolean, trigger long
 _EXCERPT_COLUMNS = "shard int, doc_id long, start int, excerpt binary"
 _RESULT_COLUMNS = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
+# Beyond this many tasks, each takes more shards in turn; the shards themselves stay as small.
+_MAX_TASKS = 1 << 17
+_SHARDS_PER_TASK = 4
 _TEXT_BYTES_PER_SHARD = 1 << 24
 _RUNS_PER_PORTION = 1 << 20
 _WINDOWS_PER_SHARD = 1 << 17
@@ -83,7 +86,7 @@ def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
     """The runs of windows that repeat, and those that may: where different parse suffixes share a trigger."""
     spark = texts.sparkSession
     n_docs, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_shards = max(4 * settings.shuffle_partitions(spark), (n_bytes or 0) // _TEXT_BYTES_PER_SHARD)
+    n_shards = _shard_count(spark, n_bytes or 0, _TEXT_BYTES_PER_SHARD)
     heavy = spark.sparkContext.broadcast(_heavy_triggers(texts, n_docs, length))
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +97,19 @@ def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
         runs = _fold(_unpack(shard["runs"]))
         return _run_table(runs[runs["repeats"] | occurs_twice(runs["trigger"])])
 
-    packed = texts.mapInArrow(parsed, "shard long, runs binary")
-    return packed.groupBy("shard").applyInArrow(sort_shard, _RUN_COLUMNS)
+    return _each_shard(texts.mapInArrow(parsed, "shard int, runs binary"), n_shards, sort_shard)
+
+
+def _shard_count(spark: SparkSession, size: int, size_per_shard: int) -> int:
+    """Enough shards to keep each within its size, and to give work to every shuffle partition."""
+    n_tasks = math.ceil(size / (size_per_shard * _SHARDS_PER_TASK))
+    return _SHARDS_PER_TASK * max(n_tasks, settings.shuffle_partitions(spark))
+
+
+def _each_shard(rows: DataFrame, n_shards: int, find_runs: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Deal the shards to the tasks in turn. Hashing their numbers would give some tasks several shares."""
+    dealt = rows.repartitionById(min(n_shards // _SHARDS_PER_TASK, _MAX_TASKS), "shard")
+    return dealt.groupBy("shard").applyInArrow(find_runs, _RUN_COLUMNS)
 
 
 def _heavy_triggers(texts: DataFrame, n_docs: int, length: int) -> np.ndarray:
@@ -193,7 +207,7 @@ def _pack(runs: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(starts_group(shards[order]))
     parts = np.split(runs.view(np.uint8).reshape(len(runs), -1).take(order, axis=0), firsts[1:])
     payloads = pa.array([part.T.tobytes() for part in parts], pa.binary())
-    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int64), "runs": payloads})
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), "runs": payloads})
 
 
 def _unpack(payloads: pa.ChunkedArray) -> np.ndarray:
@@ -222,7 +236,7 @@ def _covered(texts: Texts, runs: pa.ListArray, length: int) -> tuple[np.ndarray,
 def _order_branches(texts: DataFrame, branches: DataFrame, length: int) -> DataFrame:
     """Fetch the text of the runs that may repeat, and find those that do by putting their suffixes in order."""
     n_windows = branches.agg(F.sum("count")).first()[0] or 0
-    n_shards = max(4 * settings.shuffle_partitions(texts.sparkSession), n_windows // _WINDOWS_PER_SHARD)
+    n_shards = _shard_count(texts.sparkSession, n_windows, _WINDOWS_PER_SHARD)
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
@@ -245,8 +259,7 @@ def _order_branches(texts: DataFrame, branches: DataFrame, length: int) -> DataF
         return _run_table(_repeating(shard["doc_id"].to_numpy()[excerpt[later]], starts, np.ones_like(starts)))
 
     wanted = texts.join(_per_document(branches, "start", "count", "trigger"), "doc_id", "left")
-    excerpts = spread_work(wanted.mapInArrow(fetched, _EXCERPT_COLUMNS), ["shard"])
-    return excerpts.groupBy("shard").applyInArrow(order_shard, _RUN_COLUMNS)
+    return _each_shard(wanted.mapInArrow(fetched, _EXCERPT_COLUMNS), n_shards, order_shard)
 
 
 def _later_windows(texts: Texts, positions: np.ndarray, length: int) -> np.ndarray:
