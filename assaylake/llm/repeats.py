@@ -84,20 +84,33 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
 
 def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
     """The runs of windows that repeat, and those that may: where different parse suffixes share a trigger."""
-    spark = texts.sparkSession
     n_docs, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_shards = _shard_count(spark, n_bytes or 0, _TEXT_BYTES_PER_SHARD)
-    heavy = spark.sparkContext.broadcast(_heavy_triggers(texts, n_docs, length))
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in map(_fold, _portions(_parse_all(batches, length, heavy.value))):
-            yield _pack(runs, np.where(runs["repeats"], mix(runs["doc_id"]), runs["trigger"]) % n_shards)
+    n_shards = _shard_count(texts.sparkSession, n_bytes or 0, _TEXT_BYTES_PER_SHARD)
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         runs = _fold(_unpack(shard["runs"]))
         return _run_table(runs[runs["repeats"] | occurs_twice(runs["trigger"])])
 
-    return _each_shard(texts.mapInArrow(parsed, "shard int, runs binary"), n_shards, sort_shard)
+    packed = _parse_by_shard(texts, length, _heavy_triggers(texts, n_docs, length), n_shards)
+    return _each_shard(packed, n_shards, sort_shard)
+
+
+def _parse_by_shard(texts: DataFrame, length: int, heavy: np.ndarray, n_shards: int) -> DataFrame:
+    """The packed ``runs`` that each task sends to each ``shard``.
+
+    Where a run goes depends on whether its portion shows it to repeat. The documents are parsed in the
+    order of their ids, so a task that is run again forms the same portions, and no run is lost between
+    the shards that read its first attempt and those that read its second.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(heavy)
+
+    def pack(runs: np.ndarray) -> pa.RecordBatch:
+        return _pack(runs, np.where(runs["repeats"], mix(runs["doc_id"]), runs["trigger"]) % n_shards)
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pack, map(_fold, _portions(_parse_all(batches, length, shared.value))))
+
+    return texts.sortWithinPartitions("doc_id").mapInArrow(parsed, "shard int, runs binary")
 
 
 def _shard_count(spark: SparkSession, size: int, size_per_shard: int) -> int:
@@ -169,15 +182,14 @@ def _parse_suffixes(texts: Texts, doc_ids: pa.Array, origins: np.ndarray, length
 
 def _portions(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Gather blocks of runs, so that what a task sees often enters the shuffle once per portion."""
-    waiting, size = [], 0
+    waiting = bytearray()
     for runs in blocks:
-        waiting.append(runs)
-        size += len(runs)
-        if size >= _RUNS_PER_PORTION:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
-    if size:
-        yield np.concatenate(waiting)
+        waiting += runs.tobytes()
+        if len(waiting) >= _RUNS_PER_PORTION * _RUN.itemsize:
+            yield np.frombuffer(waiting, _RUN)
+            waiting = bytearray()
+    if waiting:
+        yield np.frombuffer(waiting, _RUN)
 
 
 def _fold(runs: np.ndarray) -> np.ndarray:
