@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_finite, log_level
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import Grouping, fits_broadcast, lookup
 from assaylake.operators.vectors import pack
 from assaylake.schema import ASSAY, CELL, ENTITY, LAYERS
 from assaylake.workspace import materialize
@@ -72,6 +72,9 @@ def subject_values(levels: DataFrame, samples: DataFrame, subjects: DataFrame) -
     People, not samples, are the independent units, so each counts once however often they came.
     """
     owners = samples_with_subjects(samples.select("sample_id", "subject_id"), subjects)
+    if fits_broadcast(samples.select("sample_id")):
+        # Spark moves this below the aggregate of lazy levels, so other samples are never reduced or shuffled.
+        levels = levels.join(F.broadcast(owners.select("sample_id")), "sample_id", "left_semi")
     series = levels.join(owners, "sample_id").groupBy(*ENTITY, *subjects.columns)
     return series.agg(F.avg("level").alias("value"))
 

@@ -35,13 +35,14 @@ def with_key_among(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
     """The stored rows whose ``key`` occurs in ``rows``.
 
     A few keys become a filter on the scan, by which files that are sorted by the key are skipped page
-    by page; the cost then follows the keys and not the table. Very many would touch every page, and
-    are joined.
+    by page; the cost then follows the keys and not the table. Very many are joined to the stretch of the
+    table between the least and the greatest, which is short for keys that rise with time, such as file ids.
     """
     keys = rows.select(key).distinct()
     listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
     if len(listed) > _MAX_LISTED_KEYS:
-        return lookup(stored, keys, [key], "left_semi")
+        least, greatest = keys.agg(F.min(key), F.max(key)).first()
+        return lookup(stored.where(F.col(key).between(least, greatest)), keys, [key], "left_semi")
     return stored.where(F.col(key).isin([value for (value,) in listed]))
 
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake import plans
-from assaylake.analysis.levels import amounts_of
+from assaylake.analysis.levels import amounts_of, levels_of, subject_values
 from assaylake.ingest.load import import_study
+from assaylake.operators.keys import with_key_among
 from assaylake.plans import analyses, questions, stages
 from assaylake.sources.tables import Tables
 from tests.comparison import physical_plan
@@ -47,6 +48,20 @@ def test_amounts_start_no_job_of_their_own(spark, awkward_tables):
     assert shuffles(amounts_of(unreadable)) == 1
 
 
+def test_samples_of_other_subjects_are_dropped_before_their_runs_are_reduced(spark, awkward_tables):
+    tables = Tables(spark, awkward_tables)
+    values = subject_values(levels_of(tables.measurements), tables.samples, tables.subjects.select("subject_id"))
+    from_the_top = physical_plan(values).split("\n\n")[0]
+    assert from_the_top.rindex("HashAggregate") < from_the_top.index("LeftSemi")
+
+
+def test_very_many_keys_still_narrow_the_scan_to_their_range(spark, tmp_path):
+    spark.range(10_000).write.parquet(str(tmp_path / "stored"))
+    touched = with_key_among(spark.read.parquet(str(tmp_path / "stored")), "id", spark.range(5000, 8000, 2))
+    assert "GreaterThanOrEqual(id,5000), LessThanOrEqual(id,7998)" in physical_plan(touched)
+    assert sorted(row.id for row in touched.collect()) == list(range(5000, 8000, 2))
+
+
 @pytest.mark.parametrize(
     "name, unused",
     [
