@@ -15,6 +15,8 @@ from assaylake.llm.texts import BLOCK_BYTES, Texts
 from assaylake.operators.skew import lookup
 
 ROW = "row"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 21
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -29,6 +31,28 @@ def whole_text() -> Column:
     return F.coalesce(valid_text(), F.lit(""))
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, in little memory outside the executor's heap.
+
+    Spark's default batch of ten thousand documents is tens of megabytes, held several times over by the
+    JVM and the worker. Unless the session has a limit of its own, this sets one of ``BATCH_BYTES``, which
+    stays set because the result is lazy. A longer row travels whole.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def work_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # A worker outlives its task, and would hold on to the most that any task has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_tidy, schema)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """A task's rows in blocks of about ``size`` bytes of text, each with its texts."""
     for batch in batches:
@@ -67,7 +91,7 @@ def annotate(
                 values = [pa.array(column, kind) for column, kind in zip(describe(texts), types, strict=True)]
                 yield pa.record_batch([batch[ROW][block], *values], [ROW, *added.names])
 
-    return unwrap(wrapped.mapInArrow(described, StructType([*wrapped.schema, *added])), *added.names)
+    return unwrap(map_batches(wrapped, described, StructType([*wrapped.schema, *added])), *added.names)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -107,7 +131,7 @@ def bucket_counts(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
-    partial = rows.select(group.alias("group"), whole_text().alias("text")).mapInArrow(counted, "cell long, n long")
+    partial = map_batches(rows.select(group.alias("group"), whole_text().alias("text")), counted, "cell long, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_groups * n_buckets, np.int64)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()

@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from assaylake.llm.arrays import lists_as_rows, rows_as_lists, run_sums, softmax
-from assaylake.llm.frames import ROW, Columns, annotate, bucket_counts, text_blocks, unwrap, wrap_beside_text
+from assaylake.llm.frames import (
+    ROW,
+    Columns,
+    annotate,
+    bucket_counts,
+    map_batches,
+    text_blocks,
+    unwrap,
+    wrap_beside_text,
+)
 from assaylake.llm.texts import Texts
 from assaylake.operators.skew import lookup
 from assaylake.workspace import materialize
@@ -153,7 +162,7 @@ def identify_languages(
     decided = (
         lookup(clues, _votes_by_host(votes), ["host"], "left")
         .withColumns({f"{level}_votes": F.coalesce(f"{level}_votes", no_votes) for level in _LEVELS})
-        .mapInArrow(decide, StructType([clues.schema[ROW], *starmap(StructField, _DECISION.items())]))
+        .transform(map_batches, decide, StructType([clues.schema[ROW], *starmap(StructField, _DECISION.items())]))
         .withColumn("kept", (F.col("language") != UNDETERMINED) & (F.col("confidence") >= fusion.min_confidence))
     )
     return unwrap(decided, *_DECISION, "kept")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.llm.arrays import as_lists, enumerate_runs
-from assaylake.llm.frames import one_row_per_id, text_blocks, unwrap, whole_text, wrap
+from assaylake.llm.frames import map_batches, one_row_per_id, text_blocks, unwrap, whole_text, wrap
 from assaylake.llm.packing_plan import Plan, pattern_repeats
 from assaylake.llm.tokenization import ENCODING_BLOCK_BYTES, LibraryEncoder, checksums
 from assaylake.workspace import materialize
@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
             )
 
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    return texts.mapInArrow(pieces, _PIECES)
+    return map_batches(texts, pieces, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

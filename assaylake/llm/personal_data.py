@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.frames import Columns, annotate, text_blocks, training_sample, whole_text
+from assaylake.llm.frames import Columns, annotate, map_batches, text_blocks, training_sample, whole_text
 from assaylake.llm.personal_patterns import KINDS, Span, is_plausible, look_alike, pattern_spans, respelled
 from assaylake.llm.tagger import OUTSIDE, Schedule, Tagger, find_spans, fit_tagger, symbols_of
 from assaylake.llm.texts import Texts
@@ -54,7 +54,7 @@ def train_tagger(
 
     text = whole_text().alias("text")
     texts = docs.select(text) if by_patterns else docs.where(labels.isNotNull()).select(text, labels.alias("labels"))
-    examples = materialize(texts.mapInArrow(examples_of, "kind string, before string, text string, after string"))
+    examples = materialize(map_batches(texts, examples_of, "kind string, before string, text string, after string"))
     spans, plain = (
         training_sample(examples.where(which), max_examples, max_bytes=256 * max_examples, seed=schedule.seed)
         for which in ("kind is not null", "kind is null")

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from assaylake import settings
 from assaylake.llm.arrays import as_lists, enumerate_runs, mix, occurs_twice, offsets_of, ranges, starts_group
-from assaylake.llm.frames import ROW, one_row_per_id, text_blocks, unwrap, wrap_beside_text
+from assaylake.llm.frames import ROW, map_batches, one_row_per_id, text_blocks, unwrap, wrap_beside_text
 from assaylake.llm.prefix_free import Parse, Triggers, suffix_order, windows_at
 from assaylake.llm.texts import Texts
 from assaylake.workspace import materialize
@@ -78,8 +78,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
             yield pa.record_batch({ROW: rows[ROW], "text": rows["text"], **results})
 
     results = StructType.fromDDL(_RESULT_COLUMNS)
-    done = texts.join(repeats, "doc_id", "left").mapInArrow(cut, StructType([*texts.drop("doc_id").schema, *results]))
-    return unwrap(done, "text", *results.names)
+    schema = StructType([*texts.drop("doc_id").schema, *results])
+    return unwrap(map_batches(texts.join(repeats, "doc_id", "left"), cut, schema), "text", *results.names)
 
 
 def _sorted_parse(texts: DataFrame, length: int) -> DataFrame:
@@ -110,7 +110,7 @@ def _parse_by_shard(texts: DataFrame, length: int, heavy: np.ndarray, n_shards:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pack, map(_fold, _portions(_parse_all(batches, length, shared.value))))
 
-    return texts.sortWithinPartitions("doc_id").mapInArrow(parsed, "shard int, runs binary")
+    return map_batches(texts.sortWithinPartitions("doc_id"), parsed, "shard int, runs binary")
 
 
 def _shard_count(spark: SparkSession, size: int, size_per_shard: int) -> int:
@@ -138,7 +138,7 @@ def _heavy_triggers(texts: DataFrame, n_docs: int, length: int) -> np.ndarray:
 
     heavy = (
         texts.sample(sampled_limit / limit, seed=0)
-        .mapInArrow(named, "trigger long, name long")
+        .transform(map_batches, named, "trigger long, name long")
         .groupBy("trigger")
         .agg(F.count_distinct("name").alias("n"))
         .where(F.col("n") >= sampled_limit)
@@ -271,7 +271,7 @@ def _order_branches(texts: DataFrame, branches: DataFrame, length: int) -> DataF
         return _run_table(_repeating(shard["doc_id"].to_numpy()[excerpt[later]], starts, np.ones_like(starts)))
 
     wanted = texts.join(_per_document(branches, "start", "count", "trigger"), "doc_id", "left")
-    return _each_shard(wanted.mapInArrow(fetched, _EXCERPT_COLUMNS), n_shards, order_shard)
+    return _each_shard(map_batches(wanted, fetched, _EXCERPT_COLUMNS), n_shards, order_shard)
 
 
 def _later_windows(texts: Texts, positions: np.ndarray, length: int) -> np.ndarray:

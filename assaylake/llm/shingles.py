@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import enumerate_runs, mix, ngram_hashes, offsets_of, rows_as_lists, run_sums, starts_group
+from assaylake.llm.frames import map_batches
 from assaylake.llm.texts import Texts
 from assaylake.operators.skew import each_part, lookup, salted_join
 from assaylake.workspace import materialize
@@ -112,7 +113,7 @@ def verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     outlined = lookup(lookup(pairs, of_side("a", "outline"), ["a"]), of_side("b", "outline"), ["b"])
     pairs = outlined.where(jaccard.possible(F.col("outline_a"), F.col("outline_b"))).select("a", "b")
     pairs = salted_join(pairs, of_side("a", "shingles"), ["a"]).join(of_side("b", "shingles"), "b")
-    return pairs.mapInArrow(similar, "a long, b long")
+    return map_batches(pairs, similar, "a long, b long")
 
 
 def pairs_across_groups(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -131,9 +132,8 @@ def pairs_across_groups(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
                 rows = batch[block].drop_columns("shingles").take(owners)
                 yield rows.append_column("shingle", pa.array(packed.data.view(np.int64)))
 
-    shingles = sets.select("doc_id", "group", "outline.size", "shingles").mapInArrow(
-        listed, "doc_id long, group long, size long, shingle long"
-    )
+    sized = sets.select("doc_id", "group", "outline.size", "shingles")
+    shingles = map_batches(sized, listed, "doc_id long, group long, size long, shingle long")
     crosses = (F.min("group") < F.max("group")).alias("crosses")
     crossing = shingles.groupBy("shingle").agg(F.count("*").alias("n"), crosses)
     from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.llm.arrays import as_lists, offsets_of
-from assaylake.llm.frames import one_row_per_id, text_blocks, whole_text
+from assaylake.llm.frames import map_batches, one_row_per_id, text_blocks, whole_text
 from assaylake.llm.tokenization import ENCODING_BLOCK_BYTES, LibraryEncoder, checksums
 
 # Bounds the table of shards, so that it can be summed up in one task and broadcast.
@@ -85,7 +85,7 @@ def write_tokens(
         one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
         .repartitionByRange(min(n_shards or settings.shuffle_partitions(spark), MAX_SHARDS), "doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(encoded, _DOCUMENTS)
+        .transform(map_batches, encoded, _DOCUMENTS)
         .write.options(**layout.options())
         .orc(f"{location}/documents")
     )
