@@ -19,7 +19,7 @@ from assaylake.operators.similarity import cosine_neighbours
 from assaylake.operators.vectors import as_lists
 from assaylake.workspace import materialize
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.made_up import frame
 
 
@@ -86,11 +86,19 @@ def test_cosine_neighbours_among_copies_and_few_vectors(spark, generator, n_dist
     brute_force.assert_near_neighbours(found, pd.DataFrame(matrix).rename("v{}".format), k=5)
 
 
-def test_correlations_do_not_depend_on_the_tiles(spark, generator):
+def test_a_matrix_of_one_tile_shuffles_only_its_sums(spark):
+    rows = spark.range(100).withColumn("values", F.array(F.sin("id"), F.cos("id")))
+    plan = physical_plan(column_correlations(rows, "id", width=2, min_sd=1e-6))
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(position_a") == 1
+
+
+@pytest.mark.parametrize("tile_width", [3, 8])
+def test_correlations_do_not_depend_on_the_tiles(spark, generator, configure, tile_width):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     matrix = generator.normal(size=(60, 8)) + generator.normal(size=(60, 1))
     matrix[:, 4] = 0.25
     matrix[generator.random(matrix.shape) < 0.2] = np.nan
-    found = column_correlations(vectors_of(spark, matrix), "id", width=8, min_sd=1e-6, tile_width=3)
+    found = column_correlations(vectors_of(spark, matrix), "id", width=8, min_sd=1e-6, tile_width=tile_width)
     correlations, present = pd.DataFrame(matrix).corr(), np.isfinite(matrix)
     pairs = [(a, b) for a in range(8) for b in range(a + 1, 8) if 4 not in (a, b)]
     expected = [(a + 1, b + 1, (present[:, a] & present[:, b]).sum(), correlations[a][b]) for a, b in pairs]
