@@ -105,7 +105,7 @@ def test_a_load_that_stops_and_crashes_ends_like_an_unbroken_one(spark, store, a
         raise KeyboardInterrupt("killed after the tables of this step were written")
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(resume, "_ledger", crash)
+        patch.setattr(resume, "ledger_of", crash)
         load_in_steps(store, awkward, n_steps=1)
     assert contents(store) == saved and store.unused_folders()
 
