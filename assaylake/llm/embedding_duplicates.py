@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.llm.embedding_audit import audit_links
 from assaylake.llm.embedding_index import GraphSettings, build_index, unit_vectors
 from assaylake.llm.frames import one_row_per_id
 from assaylake.llm.proximity_graph import adjacency, medoid, range_search, reaching
@@ -37,8 +38,8 @@ _FINDING = pa.schema([(name, pa.int64()) for name in ("node", "n_links", "connec
 class EmbeddingGroups:
     rows: DataFrame
     """``vec_id``, ``n_links``, the smallest id that it reaches as ``component_id``, and ``kept`` for that one."""
-    recall: float
-    """The mean share of its true links that an audited vector got; 1 if none of them has any."""
+    recall: float | None
+    """The mean share of its true links that a vector got, as audited; None if comparing all pairs gave no link."""
 
 
 def near_duplicate_embeddings(
@@ -50,9 +51,10 @@ def near_duplicate_embeddings(
 ) -> EmbeddingGroups:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
-    Every link is verified in double precision. Up to ``audited`` vectors are also compared with all
-    others; below ``min_recall`` the index is built again with more overlap and a wider beam, and after
-    three attempts the job fails.
+    Every link is verified in double precision. A fiftieth of each label's vectors, and at least about
+    ``audited``, are also compared with all others; where links are rare, more are, up to the whole label.
+    Unless that shows ``min_recall`` throughout (see ``Audit.recall``), the index is built again with more
+    overlap and a wider beam, and after three attempts the job fails.
 
     A null label links with nothing, nor does a vector that is null, zero or not finite throughout.
     Vectors of different lengths are not compared. Exact copies link with each other. Rows without a
@@ -63,17 +65,16 @@ def near_duplicate_embeddings(
     nodes = materialize(
         copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     )
-    truth = materialize(_true_links(nodes, threshold, audited))
+    audit = audit_links(nodes, threshold, audited)
     for _ in range(_ATTEMPTS):
         links = _search(build_index(nodes, graph), nodes, threshold, graph.beam)
         counts = materialize(links.groupBy("node").agg(F.sum("n_links").alias("found")))
-        share = F.coalesce("found", F.lit(0)) / F.col("expected")
-        recall = truth.join(counts, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-        if recall >= min_recall:
+        recall, worst = audit.recall(counts, graph.shard_size)
+        if worst is None or worst >= min_recall:
             groups = smallest_reachable(links.select(F.col("node").alias("a"), F.col("connected").alias("b")))
             return EmbeddingGroups(_per_row(rows, nodes, counts.join(groups, "node")), recall)
         graph = replace(graph, overlap=graph.overlap + 1, beam=2 * graph.beam)
-    raise RuntimeError(f"the index reached a recall of {recall:.3f} only; raise its overlap or shard size")
+    raise RuntimeError(f"the index reached a recall of {worst:.3f} only; raise its overlap or shard size")
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
@@ -183,28 +184,3 @@ def _onward(linked: np.ndarray, queries: pa.Table, shard: pa.Table) -> Iterator[
 
 def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-
-
-def _true_links(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
-    """The ``expected`` number of links of a bounded sample of nodes, by one scan of all nodes in blocks."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(audited).select("space", "node", "vector").toArrow()
-    by_space = {}
-    for space in pc.unique(sample["space"]):
-        drawn = sample.filter(pc.field("space") == space)
-        by_space[space.as_py()] = drawn["node"].to_numpy(), unit_vectors(drawn["vector"])
-    shared = nodes.sparkSession.sparkContext.broadcast(by_space)
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {space: np.zeros(len(ids), np.int64) for space, (ids, _) in shared.value.items()}
-        for batch in batches:
-            for space in totals.keys() & pc.unique(batch["space"]).to_pylist():
-                (ids, vectors), rows = shared.value[space], batch.filter(pc.field("space") == space)
-                for first in range(0, len(rows), _QUERIES_PER_TASK):
-                    block = rows.slice(first, _QUERIES_PER_TASK)
-                    close = vectors @ unit_vectors(block["vector"]).T >= threshold
-                    totals[space] += (close & (ids[:, None] != block["node"].to_numpy())) @ block["weight"].to_numpy()
-        for space, total in totals.items():
-            yield pa.record_batch({"node": shared.value[space][0], "n": total}).filter(total > 0)
-
-    partial = nodes.drop("identity").mapInArrow(compared, "node long, n long")
-    return partial.groupBy("node").agg(F.sum("n").alias("expected"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import as_lists, lists_as_rows, mix, offsets_of
@@ -15,6 +15,9 @@ from assaylake.operators.skew import each_part, lookup, spread_work
 from assaylake.workspace import materialize
 
 _MAX_CLUSTERS = 512
+# A close pair is parted more often among many clusters, so the overlap grows by one at each of these numbers.
+# The last step is for shards so large that their clusters may be split again, where the losses add up.
+_OVERLAP_STEPS = (32, 128, _MAX_CLUSTERS)
 _CLUSTERING_ROUNDS = 3
 _ASSIGNED_PER_TASK = 8192
 _DRAWS = 1 << 40
@@ -26,7 +29,7 @@ class GraphSettings:
 
     shard_size: int = 2048
     overlap: int = 2
-    """To how many of the nearest clusters a vector goes whenever its shard is split."""
+    """To how many of the nearest clusters a vector goes at least; a split into many clusters adds to it."""
     sample_per_cluster: int = 32
     """How many vectors are drawn for each cluster to place the centres. All vectors are indexed."""
     degree: int = 16
@@ -68,21 +71,21 @@ def build_index(nodes: DataFrame, graph: GraphSettings) -> DataFrame:
 def _shards(nodes: DataFrame, graph: GraphSettings) -> DataFrame:
     """Start with a shard per space, and split shards into overlapping clusters until all fit a task."""
     members = nodes.select(F.col("space").alias("shard"), F.lit(True).alias("is_home"), "node", "weight", "vector")
-    n_clusters = F.least(F.ceil(2 * graph.overlap * (F.col("n") / graph.shard_size + 1)), F.lit(_MAX_CLUSTERS))
+    overlap = graph.overlap + sum((_n_clusters(graph.overlap, graph) >= step).cast("int") for step in _OVERLAP_STEPS)
     n_parts = F.ceil(F.col("n") / _ASSIGNED_PER_TASK)
     draw = F.pmod(F.xxhash64("node", "shard", F.lit(graph.seed)), F.lit(_DRAWS))
 
     def place_centres(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("draw")
         centres = _cluster_centres(unit_vectors(sample["vector"]), sample["n_clusters"][0].as_py())
-        return sample.select(["shard", "n"])[:1].append_column("centres", pa.array([centres.ravel()]))
+        return sample.select(["shard", "n", "overlap"])[:1].append_column("centres", pa.array([centres.ravel()]))
 
     def assign(rows: pa.Table, of_shard: pa.Table) -> pa.Table:
         vectors = unit_vectors(rows["vector"])
         cosines = vectors @ lists_as_rows(of_shard["centres"]).reshape(-1, vectors.shape[1]).T
         # Vectors of one direction tie on every centre; a hair of noise deals them out evenly.
         cosines += 1e-12 * mix(mix(rows["node"].to_numpy())[:, None] + mix(np.arange(cosines.shape[1]))) / 2.0**64
-        nearest = np.argsort(-cosines, axis=1)[:, : graph.overlap]
+        nearest = np.argsort(-cosines, axis=1)[:, : of_shard["overlap"][0].as_py()]
         row, choice = np.indices(nearest.shape).reshape(2, -1)
         rows = rows.drop_columns("part").take(row)
         shard = mix(mix(rows["shard"].to_numpy()) + nearest.ravel().astype(np.uint64)).view(np.int64)
@@ -94,16 +97,25 @@ def _shards(nodes: DataFrame, graph: GraphSettings) -> DataFrame:
         crowded = materialize(sizes.where(F.col("n") > graph.shard_size))
         if crowded.isEmpty():
             return members
-        splitting = lookup(members, crowded, ["shard"]).withColumns({"n_clusters": n_clusters, "draw": draw})
+        splitting = lookup(members, crowded, ["shard"]).withColumns(
+            {"overlap": overlap, "n_clusters": _n_clusters(overlap, graph), "draw": draw}
+        )
         sample = splitting.where(F.col("draw") / _DRAWS < graph.sample_per_cluster * F.col("n_clusters") / F.col("n"))
-        centres = sample.groupBy("shard").applyInArrow(place_centres, "shard long, n long, centres array<double>")
-        for_parts = materialize(centres).select("shard", each_part(n_parts).alias("part"), "centres")
+        centres = sample.groupBy("shard").applyInArrow(
+            place_centres, "shard long, n long, overlap int, centres array<double>"
+        )
+        for_parts = materialize(centres).select("shard", each_part(n_parts).alias("part"), "overlap", "centres")
         parts = splitting.select(*members.columns, (F.col("draw") % n_parts).alias("part"))
         split = parts.groupBy("shard", "part").cogroup(for_parts.groupBy("shard", "part"))
         staying = lookup(members, crowded, ["shard"], "left_anti")
         members = materialize(staying.unionByName(split.applyInArrow(assign, members.schema)))
 
 
+def _n_clusters(overlap: Column | int, graph: GraphSettings) -> Column:
+    """Into how many clusters ``n`` vectors are split, so that the mean one fills under half a shard."""
+    return F.least(F.ceil(2 * overlap * (F.col("n") / graph.shard_size + 1)), F.lit(_MAX_CLUSTERS))
+
+
 def _cluster_centres(sample: np.ndarray, n_clusters: int) -> np.ndarray:
     """A few rounds of k-medoids from the first vectors of a shuffled sample.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake.llm import embedding_duplicates, queries
+from assaylake.llm import embedding_audit, embedding_duplicates, queries
 from assaylake.llm.embedding_duplicates import near_duplicate_embeddings
 from assaylake.llm.embedding_index import GraphSettings, build_index
 from assaylake.llm.proximity_graph import build_graph, greedy_search, medoid, robust_prune
@@ -92,6 +92,43 @@ def test_an_index_that_misses_its_recall_is_refused(spark, random, monkeypatch):
         near_duplicate_embeddings(rows, graph=GraphSettings(shard_size=60, overlap=1))
 
 
+def test_rare_links_that_the_first_draw_misses_are_still_audited(spark, random, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_ATTEMPTS", 1)
+    lone = unit(random.normal(size=(800, 64)))
+    rows = table(spark, np.vstack([lone, at_cosine(lone[:15], 0.931, random)]), np.zeros(815, int))
+    with pytest.raises(RuntimeError, match="recall"):
+        near_duplicate_embeddings(rows, graph=GraphSettings(shard_size=80, overlap=1), audited=8)
+
+
+def test_small_labels_do_not_hide_the_misses_of_a_large_one(spark, random, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_ATTEMPTS", 1)
+    lone, labels = unit(random.normal(size=(1000, 32))), np.maximum(np.arange(1000) // 25, 5)
+    rows = table(spark, np.vstack([lone, at_cosine(lone, 0.931, random)]), np.tile(labels, 2))
+    with pytest.raises(RuntimeError, match="recall"):
+        near_duplicate_embeddings(rows, graph=GraphSettings(shard_size=60, overlap=1))
+
+
+def test_without_any_link_no_recall_is_claimed(spark):
+    assert near_duplicate_embeddings(table(spark, np.eye(4), np.zeros(4, int))).recall is None
+
+
+def test_the_audit_grows_with_a_label_and_is_exact_across_blocks(spark, random, monkeypatch):
+    monkeypatch.setattr(embedding_audit, "_VECTORS_PER_BLOCK", 500)
+    n, vectors = 30_000, unit(random.normal(size=(30_000, 8)))
+    nodes = frame(spark, node=np.arange(n), space=[0] * n, weight=[1] * n, vector=list(vectors))
+    truth = embedding_audit.audit_links(nodes, 0.93, at_least=8).truth.toPandas()
+    assert len(truth) == pytest.approx(n / 50, rel=0.15)
+    assert list(truth.expected) == [(vectors @ vectors[node] >= 0.93).sum() - 1 for node in truth.node]
+
+
+def test_pairs_at_the_threshold_share_a_shard_among_hundreds_of_clusters(spark, random):
+    lone = unit(random.normal(size=(2000, 64)))
+    vectors = np.vstack([lone, at_cosine(lone, 0.93, random)])
+    nodes = frame(spark, node=np.arange(4000), space=[0] * 4000, weight=[1] * 4000, vector=list(vectors))
+    shards = dict(build_index(nodes, GraphSettings(shard_size=80)).where("is_home").select("node", "shards").collect())
+    assert np.mean([not set(shards[node]).isdisjoint(shards[node + 2000]) for node in range(2000)]) >= 0.95
+
+
 def test_odd_rows(spark):
     rows = [
         *((vec_id, [1.0, 2.0], "a") for vec_id in (3, 3, 9, None)),
