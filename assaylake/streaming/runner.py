@@ -20,13 +20,14 @@ class Inbox:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps watching it. Without one, the job takes
     what has arrived and stops. Spark remembers the name of every file until that is ``max_file_age``
-    older than the newest, by modification time, and from then on ignores such files.
+    older than the newest, by modification time, and from then on ignores such files. The default of a
+    century lets an archive load that is moved in with its times kept.
     """
 
     folder: str
     interval: str | None = None
     max_files_per_batch: int = 1000
-    max_file_age: str = "400d"
+    max_file_age: str = "36500d"
     max_folders_per_table: int = 32
 
     def lines(self, spark: SparkSession, table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -150,6 +151,15 @@ def test_several_streams_share_a_study_and_an_inbox(store, inbox):
     assert [store.read(table).count() for table in (MEASUREMENTS, SAMPLES, REJECTS, DELIVERY_DAYS)] == [2, 2, 2, 1]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(store, inbox):
+    arrive_files(inbox, MATRIX_LINES, (1, "proteome", ["id\tX", "NEW-1\t1"], 1))
+    stream_samples(store, inbox).awaitTermination()
+    arrive_files(inbox, MATRIX_LINES, (2, "proteome", ["id\tX", "OLD-1\t1"], 1))
+    os.utime(Path(inbox.folder, "1.parquet"), (1, 1))
+    stream_samples(store, inbox).awaitTermination()
+    assert tuples(store.read(SAMPLES)) == sorted(sample_rows(["NEW-1", "OLD-1"]))
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_guess(store, inbox):
     with store.transaction() as transaction:
         transaction.mark("stream:samples", 4)
