@@ -21,7 +21,8 @@ _PLAUSIBLE = {
     "email": re.compile(r"\S+(?:@| ?[\[(]at[\])] ?)\S+\.\w+"),
     "ip": re.compile(r"(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?:\.|\[\.\]|$)){4}"),
     "card": re.compile(r"\d(?:[ .-]?\d){14,18}"),
-    "phone": re.compile(r"[+(]?\d(?:[ ().-]{0,2}\d){9,14}"),
+    # A bare run of fewer than ten digits cannot be told from an order number or an amount.
+    "phone": re.compile(r"(?!\d{7,9}$)[+(]?\d(?:[ ().-]{0,2}\d){6,14}"),
 }
 
 # Harmless look-alikes: 9 stands for a digit, x for a hexadecimal digit and w for a word.

@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from assaylake.llm import queries
+from assaylake.llm import personal_data, queries
 from assaylake.llm import tagger as network
 from assaylake.llm.personal_data import find_personal_data, redact_personal_data, train_tagger
 from assaylake.llm.personal_patterns import KINDS, pattern_spans
+from assaylake.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, assert_passes_other_columns_through, by_id, documents, prose
 
 PLAIN_PATTERNS = {
@@ -118,6 +119,15 @@ def test_the_tagger_adds_held_out_forms_that_the_patterns_miss_wherever_windows_
     assert np.mean([found[doc_id] == spans for doc_id, spans in enumerate(expected)]) >= 0.9
 
 
+def test_tagged_national_phone_numbers_are_kept_from_seven_digits(monkeypatch):
+    # These numbers are made up for the test.
+    phones, others = ["555-0143", "55 50 14 30", "612 345 678", "(02) 555-0143", "2025550143"], ["555 014", "612345678"]
+    tagged = [(row, KINDS.index("phone"), 5, 5 + len(value)) for row, value in enumerate(phones + others)]
+    monkeypatch.setattr(personal_data, "find_spans", lambda *_: tagged)
+    _, found = personal_data._all_spans(Texts.of([f"call {value} now" for value in phones + others]), None)
+    assert found == [[("phone", 5, 5 + len(value))] for value in phones] + [[], []]
+
+
 def test_harmless_numbers_stay_and_personal_ones_are_replaced(spark, tagger):
     harmless = "On 2024-03-05 at 10:30, version 1.2.3 of example.org cost $1,299.50 (order 1234567), says @the."
     texts = [harmless, "é an.12@the.example or +1 (202) 555-0143, from 10.0.0.12 and 4111111111111111.", None]
