@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake import settings
 from assaylake.analysis.cohort import finite_measures
-from assaylake.analysis.levels import SERIES, measurements_with_samples, samples_with_subjects, subject_values
+from assaylake.analysis.levels import SERIES, by_subject, samples_with_subjects, subject_values
 from assaylake.functions.distributions import t_two_sided_p
 from assaylake.functions.numbers import MIN_SD, indicator, is_finite, ratio_unless_flat
 from assaylake.operators.ordered import group_size, row_number, running_min, with_mean_ranks, with_running
-from assaylake.operators.quantiles import lower_medians
+from assaylake.operators.quantiles import lower_medians, lower_medians_in_place
 from assaylake.operators.regression import least_squares, scatter, scatter_matrix
-from assaylake.operators.skew import Grouping
-from assaylake.schema import ENTITY, MEASURES
+from assaylake.operators.regroup import in_lists, sized_partitions
+from assaylake.operators.reshape import union_all
+from assaylake.operators.skew import Grouping, finest_first, lookup
+from assaylake.schema import CELL, ENTITY, MEASURES
 from assaylake.workspace import materialize
 
 # The two insulin statuses that are compared, by the suffix of their result columns.
 STATUSES = {"ir": "IR", "is": "IS"}
 
+# A value and its measures take under a third of the memory in arrays that they take as a row.
+_ARRAY_ITEMS_PER_ROW = 3
+
 
 def with_known_status(subjects: DataFrame) -> DataFrame:
     """The ``subject_id`` and ``insulin_status`` of the resistant and the sensitive subjects."""
@@ -78,15 +87,58 @@ def with_q_values(tests: DataFrame, family: Sequence[str], test_id: str) -> Data
 def clinical_rank_correlation(
     measurements: DataFrame, samples: DataFrame, subjects: DataFrame, min_pairs: int = 10
 ) -> DataFrame:
-    """Spearman's correlation, across subjects, of each entity's median abundance with each measure."""
+    """Spearman's correlation, across subjects, of each entity's median abundance with each measure.
+
+    An entity's values are ranked as arrays in one task, unless they measure too many for that.
+    """
+    clinical = subjects.select("subject_id", *MEASURES)
     owners = samples_with_subjects(samples.select("sample_id", "subject_id"), subjects.select("subject_id"))
-    runs = measurements_with_samples(measurements.where(is_finite("abundance")), owners)
-    values = lower_medians(runs, SERIES, ["subject_id"], "abundance").withColumnRenamed("abundance", "value")
-    pairs = (
-        materialize(values.join(subjects, "subject_id").select(*ENTITY, "value", *MEASURES))
-        .select(*ENTITY, "value", finite_measures())
-        .where(F.col("clinical_value").isNotNull())
+    light, heavy = by_subject(measurements.where(is_finite("abundance")).select(*CELL, "abundance"), owners)
+    medians = [lower_medians_in_place(light, SERIES, "abundance")]
+    if heavy is not None:
+        medians.append(lower_medians(materialize(heavy), SERIES, ["subject_id"], "abundance"))
+    # A hash join leaves the medians in the order of their entities, which makes for long lists.
+    paired = union_all(part.join(clinical.hint("shuffle_hash"), "subject_id") for part in medians)
+    values = materialize(paired.select(*ENTITY, F.col("abundance").alias("value"), *MEASURES))
+    sizes = materialize(values.groupBy(*ENTITY).count().where(F.col("count") >= min_pairs))
+    limit = _ARRAY_ITEMS_PER_ROW * settings.partition_rows(values.sparkSession)
+    entities, n_values = Grouping.weigh(sizes, ENTITY, F.col("count"), limit), values.count()
+    values = lookup(values, sizes, ENTITY, "left_semi")
+    if entities.heavy is None:
+        return _rank_in_tasks(values, n_values, min_pairs)
+    small, large = entities.split(values)
+    return _rank_in_tasks(small, n_values, min_pairs).unionByName(_rank_across_tasks(large, min_pairs))
+
+
+def _rank_in_tasks(values: DataFrame, n_values: int, min_pairs: int) -> DataFrame:
+    def correlate(pieces: pa.Table) -> pa.Table:
+        value, *measures = (pc.list_flatten(pieces[name]).to_numpy() for name in ("value", *MEASURES))
+        known = [np.isfinite(measure) for measure in measures]
+        rho = [_spearman(value[paired], measure[paired]) for measure, paired in zip(measures, known)]
+        entity = {name: pieces[name].take([0] * len(MEASURES)) for name in ENTITY}
+        found = {"measure": MEASURES, "n_subjects": np.sum(known, axis=1), "rho": pa.array(rho, pa.float64())}
+        return pa.table(entity | found)
+
+    return (
+        sized_partitions(in_lists(values, ENTITY), ENTITY, n_values)
+        .groupBy(*finest_first(ENTITY))
+        .applyInArrow(correlate, "layer string, entity_id string, measure string, n_subjects bigint, rho double")
+        .where(F.col("n_subjects") >= max(min_pairs, 1))
     )
+
+
+def _spearman(x: np.ndarray, y: np.ndarray) -> float | None:
+    def centred_ranks(values: np.ndarray) -> np.ndarray:
+        _, which, ties = np.unique(values, return_inverse=True, return_counts=True)
+        return (np.cumsum(ties) - (ties + len(values)) / 2)[which]
+
+    x, y = centred_ranks(x), centred_ranks(y)
+    spread = np.sqrt((x * x).sum() * (y * y).sum())
+    return (x * y).sum() / spread if spread else None
+
+
+def _rank_across_tasks(values: DataFrame, min_pairs: int) -> DataFrame:
+    pairs = values.select(*ENTITY, "value", finite_measures()).where(F.col("clinical_value").isNotNull())
     keys = [*ENTITY, "measure"]
     return (
         with_mean_ranks(pairs, Grouping.measure(pairs, keys), rank_x="value", rank_y="clinical_value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import usable
@@ -10,6 +10,8 @@ from assaylake.functions.numbers import MIN_SD, NEGLIGIBLE, finite, indicator, l
 from assaylake.functions.text import split_sample_id
 from assaylake.ingest.matrices import judge_matrix_lines, measurements_of
 from assaylake.operators.regression import least_squares, scatter_matrix
+from assaylake.operators.regroup import regroup
+from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup, with_group_aggregates
 from assaylake.schema import ENTITY
 from assaylake.workspace import materialize
@@ -25,8 +27,7 @@ _POSTERIOR_TOLERANCE = 1e-10
 
 def batch_levels(matrix_lines: DataFrame) -> DataFrame:
     """One ``level`` per layer, file, sample and entity."""
-    cells = usable(measurements_of(judge_matrix_lines(matrix_lines), keep=["file_id"]))
-    return cells.groupBy(*_BATCH_CELL).agg(log_level(F.avg("abundance")).alias("level"))
+    return union_all(part for part in _levels_by_file(matrix_lines) if part is not None)
 
 
 def center_batches(matrix_lines: DataFrame, min_batch: int = 3) -> DataFrame:
@@ -34,16 +35,16 @@ def center_batches(matrix_lines: DataFrame, min_batch: int = 3) -> DataFrame:
 
     A batch with fewer than ``min_batch`` levels of the entity says too little and is left alone.
     """
-    levels = materialize(batch_levels(matrix_lines))
-    batches = materialize(
-        levels.groupBy(*_BATCH_ENTITY).agg(F.count("*").alias("n_batch"), F.avg("level").alias("mean"))
-    )
+    light, heavy = _levels_by_file(matrix_lines)
+    moments = {"n_batch": F.count("*"), "mean": F.avg("level")}
+    batch = Window.partitionBy("file_id", "entity_id", "layer")
+    levels = light.withColumns({name: moment.over(batch) for name, moment in moments.items()})
+    if heavy is not None:
+        named = (moment.alias(name) for name, moment in moments.items())
+        levels = levels.unionByName(with_group_aggregates(materialize(heavy), _BATCH_ENTITY, *named))
+    levels = with_group_aggregates(materialize(levels), ENTITY, F.avg("level").alias("overall"))
     shift = F.when(F.col("n_batch") >= min_batch, F.col("overall") - F.col("mean")).otherwise(0.0)
-    shifts = with_group_aggregates(batches, ENTITY, _weighted_mean("mean").alias("overall")).select(
-        *_BATCH_ENTITY, "n_batch", shift.alias("shift")
-    )
-    corrected = (F.col("level") + F.col("shift")).alias("corrected")
-    return lookup(levels, shifts, _BATCH_ENTITY).select(*_BATCH_CELL, "level", "n_batch", corrected)
+    return levels.select(*_BATCH_CELL, "level", "n_batch", (F.col("level") + shift).alias("corrected"))
 
 
 def empirical_bayes_correction(
@@ -60,7 +61,8 @@ def empirical_bayes_correction(
     value. Where too little is known (a single level in the batch, a single batch, an entity that is
     constant, or one with under ``min_residual_degrees`` of freedom, whose clinical effects would fit
     noise) shift and scale are null and the level stays. An unknown status, age or sex, as of the pooled
-    control, counts as the cohort's average. The job fails if a posterior still moves after ``max_steps``.
+    control, counts as the cohort's average. A posterior that still moves after ``max_steps`` is found by
+    bisection, and the job fails if that takes more than ``max_steps`` too.
     """
     levels = batch_levels(matrix_lines).withColumns(split_sample_id("sample_id"))
     described = lookup(levels, _centred_covariates(subjects), ["subject_id"], "left")
@@ -82,6 +84,14 @@ def empirical_bayes_correction(
     )
 
 
+def _levels_by_file(matrix_lines: DataFrame) -> list[DataFrame | None]:
+    """The levels of files that fit a task, partitioned by file, and those of any larger files."""
+    cells = materialize(usable(measurements_of(judge_matrix_lines(matrix_lines), keep=["file_id"])))
+    level = log_level(F.avg("abundance")).alias("level")
+    parts = regroup(cells, ["file_id"], ["entity_id", "abundance"])
+    return [None if part is None else part.groupBy(*_BATCH_CELL).agg(level) for part in parts]
+
+
 def _weighted_mean(column: str) -> Column:
     return F.sum(F.col("n_batch") * F.col(column)) / F.sum("n_batch")
 
@@ -161,17 +171,18 @@ def _shrunken_effects(raw: DataFrame, max_steps: int) -> DataFrame:
         squares = (n - 1) * F.col("variance") + n * (F.col("shift") - shift_given(variance)) ** 2
         return (mean * (spread + mean * mean) + spread * squares / 2) / (spread * (n / 2 + 1) + mean * mean)
 
-    def is_settled(last_two: Column) -> Column:
-        return F.abs(last_two[1] - last_two[0]) <= _POSTERIOR_TOLERANCE * last_two[1]
-
     def step(last_two: Column, _: Column) -> Column:
-        return F.when(is_settled(last_two), last_two).otherwise(F.array(last_two[1], next_variance(last_two[1])))
+        return F.when(_is_settled(last_two), last_two).otherwise(F.array(last_two[1], next_variance(last_two[1])))
 
-    def checked(last_two: Column) -> Column:
-        refusal = F.raise_error(f"a batch's posterior needs more than {max_steps} steps")
-        return F.when(is_settled(last_two), last_two[1]).otherwise(refusal)
+    steps, weight = F.sequence(F.lit(1), F.lit(max_steps)), spread * (n / 2 + 1) + mean * mean
+    least = (mean * (spread + mean * mean) + spread * (n - 1) * F.col("variance") / 2) / weight
+    reach = spread * n * (F.col("shift") - F.col("shift_mean")) ** 2 / 2 / weight
+
+    def finish(last_two: Column) -> Column:
+        limit = _limit_by_bisection(mean, least, reach, n * F.col("shift_spread"), max_steps)
+        return F.when(_is_settled(last_two), last_two[1]).otherwise(limit)
 
-    settled = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), F.array(F.lit(0.0), mean), step, checked)
+    settled = F.aggregate(steps, F.array(F.lit(0.0), mean), step, finish)
     posterior = with_priors.withColumn("posterior", F.when(mean >= NEGLIGIBLE, settled).otherwise(1.0))
     return posterior.select(
         *_BATCH_ENTITY,
@@ -180,3 +191,38 @@ def _shrunken_effects(raw: DataFrame, max_steps: int) -> DataFrame:
         (shift_given(F.col("posterior")) * F.col("sd")).alias("batch_shift"),
         F.sqrt("posterior").alias("batch_scale"),
     )
+
+
+def _is_settled(pair: Column) -> Column:
+    return F.abs(pair[1] - pair[0]) <= _POSTERIOR_TOLERANCE * pair[1]
+
+
+def _limit_by_bisection(start: Column, least: Column, reach: Column, evidence: Column, max_steps: int) -> Column:
+    """Where repeating ``v = least + reach * (v / (evidence + v)) ** 2`` leads from ``start``.
+
+    The fixed points are the roots of a cubic, and repetition crawls where two of them nearly meet. It ends
+    at the root below the cubic's peak or at the one above its trough, so either can be bracketed alone.
+    """
+
+    def cubic(v: Column) -> Column:
+        return (v - least) * (evidence + v) ** 2 - reach * v * v
+
+    def bracket_from(turns: Column) -> Column:
+        peak, trough = turns[0], turns[1]
+        heads_down = (cubic(trough) > 0) | (start <= peak) | ((start < trough) & (cubic(start) > 0))
+        upper = F.array(F.greatest(least, trough), least + reach)
+        return F.when((cubic(peak) >= 0) & heads_down, F.array(least, peak)).otherwise(upper)
+
+    def halve(bracket: Column, _: Column) -> Column:
+        middle = F.sqrt(bracket[0] * bracket[1])
+        return F.when(cubic(middle) < 0, F.array(middle, bracket[1])).otherwise(F.array(bracket[0], middle))
+
+    def checked(bracket: Column) -> Column:
+        refusal = F.raise_error(f"a batch's posterior needs more than {max_steps} steps")
+        return F.when(_is_settled(bracket), bracket[1]).otherwise(refusal)
+
+    bend = (least + reach - 2 * evidence) / 3
+    gap = F.sqrt(F.greatest(bend**2 - evidence * (evidence - 2 * least) / 3, F.lit(0.0)))
+    # As a lambda's argument, the turning points stand in the plan once and not at each use.
+    first = F.transform(F.array(F.array(bend - gap, bend + gap)), bracket_from)[0]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), first, halve, checked)

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import assay_grouping, common_entities
 from assaylake.functions.numbers import is_finite, log_level
-from assaylake.operators.ordered import group_size, group_sum, next_value, row_number, with_mean_ranks, with_running
+from assaylake.operators.ordered import (
+    group_size,
+    group_sum,
+    next_value,
+    row_number,
+    with_mean_ranks,
+    with_row_numbers,
+    with_running,
+)
+from assaylake.operators.polish import polish
 from assaylake.operators.quantiles import lower_medians, medians
+from assaylake.operators.regroup import collect_lists
 from assaylake.operators.reshape import union_all
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import Grouping, fits_broadcast, lookup
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize, supersede
 
@@ -75,8 +85,27 @@ def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
     if n_sweeps < 1:
         raise ValueError("median polish needs at least one sweep")
     levels = materialize(levels)
+    entities = _numbered(levels, ENTITY, "entity")
+    sweep = _polish_in_place if fits_broadcast(entities) else _polish_by_shuffles
+    listed = [
+        effects.select("layer", F.lit(kind), f"{kind}_id", "n_values", "effect")
+        for kind, effects in zip(("entity", "sample"), sweep(levels, entities, n_sweeps))
+    ]
+    return union_all(rows.toDF("layer", "kind", "member_id", "n_levels", "effect") for rows in listed)
+
+
+def _polish_in_place(levels: DataFrame, entities: DataFrame, n_sweeps: int) -> Sequence[DataFrame]:
+    """For entities few enough that every task can hold their effects, and so any sample fits a row."""
+    placed = with_row_numbers(entities, ENTITY, "place")
+    columns = materialize(placed.select(*ENTITY, (F.col("place") - 1).cast("int").alias("column")))
+    rows = materialize(collect_lists(lookup(levels, columns, ENTITY).select(*ASSAY, "column", "level"), ASSAY))
+    of_columns, of_samples = polish(rows, columns.count(), n_sweeps)
+    return columns.join(of_columns, "column"), of_samples
+
+
+def _polish_by_shuffles(levels: DataFrame, entities: DataFrame, n_sweeps: int) -> Sequence[DataFrame]:
     # The sweeps scan and shuffle the levels many times, which is far cheaper with numbers for ids.
-    members = {"entity": _numbered(levels, ENTITY, "entity"), "sample": _numbered(levels, ASSAY, "sample")}
+    members = {"entity": entities, "sample": _numbered(levels, ASSAY, "sample")}
     numbered = lookup(lookup(levels, members["entity"], ENTITY), members["sample"], ASSAY)
     cells = materialize(numbered.select(*members, "level"))
     groupings = {kind: Grouping.measure(cells, [kind]) for kind in members}
@@ -85,11 +114,7 @@ def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
         polished = medians(adjusted, groupings[kind], F.col("level") - F.col("effect"), "effect")
         effects[kind] = supersede(effects[kind], polished) if kind in effects else materialize(polished)
         adjusted = lookup(cells, effects[kind].select(kind, "effect"), [kind])
-    listed = [
-        ids.join(effects[kind], kind).select("layer", F.lit(kind), f"{kind}_id", "n_values", "effect")
-        for kind, ids in members.items()
-    ]
-    return union_all(rows.toDF("layer", "kind", "member_id", "n_levels", "effect") for rows in listed)
+    return [ids.join(effects[kind], kind) for kind, ids in members.items()]
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -67,6 +67,12 @@ def medians_of_repeated_values(rows: DataFrame, keys: Sequence[str], value: Colu
     return _by_counting(values, keys, _MIDDLE).select(*keys, _mean_of_middle().alias(name))
 
 
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Each group's ``n_values`` and median, from a stored table in which a value stands for ``count`` equal ones."""
+    values = counts.select(*keys, F.col(column).alias("_value"), F.lit(0).alias("_side"), "count")
+    return _pick_by_count(values, keys, _MIDDLE).select(*keys, "n_values", _mean_of_middle().alias(name))
+
+
 def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str) -> DataFrame:
     """Reduce a non-null column to its lower middle value per key, for keys that mostly have few rows.
 
@@ -77,7 +83,11 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str],
         middle = order_statistics(heavy, Grouping.measure(heavy, keys), F.col(column), **{column: LOWER_MIDDLE})
         return middle.drop("n_values")
 
-    colocated = colocate(rows.select(*keys, column), together, shrink)
+    return lower_medians_in_place(colocate(rows.select(*keys, column), together, shrink), keys, column)
+
+
+def lower_medians_in_place(colocated: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """``lower_medians`` of rows that are partitioned by some of the keys already, and have no heavy group."""
     placed = with_running(colocated, Grouping(tuple(keys)), [column], _place=row_number(), _size=group_size())
     return placed.where(F.col("_place") == LOWER_MIDDLE.of_size(F.col("_size"))).select(*keys, column)
 
@@ -135,8 +145,11 @@ def _by_bracketing(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank
 
 def _by_counting(values: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
     """``_side`` is 0 for a true value, and otherwise says on which side of ``_value`` that lies."""
+    return _pick_by_count(materialize(values.groupBy(*keys, "_value", "_side").count()), keys, ranks)
+
+
+def _pick_by_count(counts: DataFrame, keys: Sequence[str], ranks: dict[str, Rank]) -> DataFrame:
     order, count = ["_value", "_side"], F.col("count")
-    counts = materialize(values.groupBy(*keys, *order).count())
     cumulative = with_running(
         counts, Grouping.measure(counts, keys), order, _reached=running_sum(count), n_values=group_sum(count)
     )

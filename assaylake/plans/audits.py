@@ -67,4 +67,4 @@ def pooled_control_variation(spark: SparkSession, folder: str) -> DataFrame:
 def detect_sample_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """How much each sample resembles its subject's others, to find mislabelled tubes."""
     tables = Tables(spark, folder)
-    return assays.detect_sample_swaps(levels_of(tables.measurements), tables.samples)
+    return assays.detect_sample_swaps(levels_of(tables.measurements, stored=True), tables.samples)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.analysis.levels import assay_grouping, levels_of, sample_profiles
 from assaylake.functions.numbers import finite, ratio_unless_flat, robust_z
 from assaylake.operators.quantiles import medians, with_median_and_spread
-from assaylake.operators.skew import Grouping, lookup
+from assaylake.operators.skew import Grouping, fits_broadcast, lookup
 from assaylake.operators.vectors import difference, dot, length, sum_vectors, zero_filled
 from assaylake.schema import ASSAY, ENTITY
 from assaylake.workspace import materialize
@@ -63,9 +63,9 @@ def detect_sample_swaps(levels: DataFrame, samples: DataFrame, limit: float = 0.
     """
     profiles, _ = sample_profiles(levels)
     owner = ["layer", "subject_id"]
-    owned = materialize(
-        profiles.join(samples, "sample_id").select(*ASSAY, "subject_id", zero_filled("values").alias("values"))
-    )
+    owners = samples.select("sample_id", "subject_id")
+    owned = profiles.join(F.broadcast(owners) if fits_broadcast(owners) else owners, "sample_id")
+    owned = materialize(owned.select(*ASSAY, "subject_id", zero_filled("values").alias("values")))
     totals = materialize(sum_vectors(owned, owner).where(F.col("n_vectors") > 2))
     n_others = F.col("n_vectors") - 1
     along_own = ratio_unless_flat(dot("values", "others") / n_others, length("values"))
