@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.analysis.levels import usable
 from assaylake.functions.numbers import MIN_SD, NEGLIGIBLE, finite, indicator, log_level
-from assaylake.functions.text import split_sample_id
+from assaylake.functions.text import first_field, split_sample_id, strip_matrix_line
 from assaylake.ingest.matrices import judge_matrix_lines, measurements_of
 from assaylake.operators.regression import least_squares, scatter_matrix
 from assaylake.operators.regroup import regroup
@@ -24,10 +26,13 @@ _COVARIATES = ["resistant", "years", "female"]
 _VARIABLES = [*_COVARIATES, "level"]
 _POSTERIOR_TOLERANCE = 1e-10
 
+# A fold cannot stop early, so a settled posterior skips the remaining steps this many at a time.
+_STRIDE = 16
+
 
-def batch_levels(matrix_lines: DataFrame) -> DataFrame:
-    """One ``level`` per layer, file, sample and entity."""
-    return union_all(part for part in _levels_by_file(matrix_lines) if part is not None)
+def batch_levels(matrix_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``level`` per layer, file, sample and entity. ``keep`` names columns that describe a line's sample."""
+    return union_all(part for part in _levels_by_file(matrix_lines, keep) if part is not None)
 
 
 def center_batches(matrix_lines: DataFrame, min_batch: int = 3) -> DataFrame:
@@ -64,9 +69,7 @@ def empirical_bayes_correction(
     control, counts as the cohort's average. A posterior that still moves after ``max_steps`` is found by
     bisection, and the job fails if that takes more than ``max_steps`` too.
     """
-    levels = batch_levels(matrix_lines).withColumns(split_sample_id("sample_id"))
-    described = lookup(levels, _centred_covariates(subjects), ["subject_id"], "left")
-    cells = materialize(described.fillna(0.0, _COVARIATES).select(*_BATCH_CELL, *_VARIABLES))
+    cells = materialize(batch_levels(_with_covariates(matrix_lines, subjects), keep=_COVARIATES))
     batches = materialize(
         cells.groupBy(*_BATCH_ENTITY)
         .agg(
@@ -84,12 +87,12 @@ def empirical_bayes_correction(
     )
 
 
-def _levels_by_file(matrix_lines: DataFrame) -> list[DataFrame | None]:
+def _levels_by_file(matrix_lines: DataFrame, keep: Sequence[str] = ()) -> list[DataFrame | None]:
     """The levels of files that fit a task, partitioned by file, and those of any larger files."""
-    cells = materialize(usable(measurements_of(judge_matrix_lines(matrix_lines), keep=["file_id"])))
+    cells = materialize(usable(measurements_of(judge_matrix_lines(matrix_lines), keep=["file_id", *keep])))
     level = log_level(F.avg("abundance")).alias("level")
     parts = regroup(cells, ["file_id"], ["entity_id", "abundance"])
-    return [None if part is None else part.groupBy(*_BATCH_CELL).agg(level) for part in parts]
+    return [None if part is None else part.groupBy(*_BATCH_CELL, *keep).agg(level) for part in parts]
 
 
 def _weighted_mean(column: str) -> Column:
@@ -100,6 +103,14 @@ def _clinical_effect(prefix: str) -> Column:
     return sum(F.col("coefficients")[index] * F.col(prefix + name) for index, name in enumerate(_COVARIATES))
 
 
+def _with_covariates(matrix_lines: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Describe lines and not their cells, since a cohort too large for a broadcast makes this a shuffle."""
+    named = matrix_lines.withColumn("sample_id", first_field(strip_matrix_line("line")))
+    owned = named.withColumns(split_sample_id("sample_id")).fillna("", "subject_id")
+    described = lookup(owned, _centred_covariates(subjects), ["subject_id"], "left")
+    return materialize(described.fillna(0.0, _COVARIATES).select(*matrix_lines.columns, *_COVARIATES))
+
+
 def _centred_covariates(subjects: DataFrame) -> DataFrame:
     covariates = [indicator("insulin_status", "IR", "IS"), finite("age"), indicator("sex", "F", "M")]
     known = materialize(subjects.select("subject_id", *covariates).toDF("subject_id", *_COVARIATES))
@@ -174,7 +185,11 @@ def _shrunken_effects(raw: DataFrame, max_steps: int) -> DataFrame:
     def step(last_two: Column, _: Column) -> Column:
         return F.when(_is_settled(last_two), last_two).otherwise(F.array(last_two[1], next_variance(last_two[1])))
 
-    steps, weight = F.sequence(F.lit(1), F.lit(max_steps)), spread * (n / 2 + 1) + mean * mean
+    def stride(last_two: Column, first: Column) -> Column:
+        steps = F.sequence(first, F.least(first + (_STRIDE - 1), F.lit(max_steps)))
+        return F.when(_is_settled(last_two), last_two).otherwise(F.aggregate(steps, last_two, step))
+
+    strides, weight = F.sequence(F.lit(1), F.lit(max_steps), F.lit(_STRIDE)), spread * (n / 2 + 1) + mean * mean
     least = (mean * (spread + mean * mean) + spread * (n - 1) * F.col("variance") / 2) / weight
     reach = spread * n * (F.col("shift") - F.col("shift_mean")) ** 2 / 2 / weight
 
@@ -182,7 +197,7 @@ def _shrunken_effects(raw: DataFrame, max_steps: int) -> DataFrame:
         limit = _limit_by_bisection(mean, least, reach, n * F.col("shift_spread"), max_steps)
         return F.when(_is_settled(last_two), last_two[1]).otherwise(limit)
 
-    settled = F.aggregate(steps, F.array(F.lit(0.0), mean), step, finish)
+    settled = F.aggregate(strides, F.array(F.lit(0.0), mean), stride, finish)
     posterior = with_priors.withColumn("posterior", F.when(mean >= NEGLIGIBLE, settled).otherwise(1.0))
     return posterior.select(
         *_BATCH_ENTITY,

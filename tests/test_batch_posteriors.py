@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from assaylake.analysis import batches
 from assaylake.analysis.batches import _shrunken_effects
+from assaylake.plans.analyses import empirical_bayes_batch_correction
 from tests.made_up import frame
 
 
@@ -26,3 +28,15 @@ def test_a_posterior_that_settles_slowly_reaches_the_same_limit(spark, outlier):
     found = _shrunken_effects(raw, max_steps=200).toPandas().sort_values("entity_id")
     np.testing.assert_allclose(found.batch_scale**2, path[-1], rtol=1e-8)
     np.testing.assert_allclose(found.batch_shift, shrunken, rtol=1e-8)
+
+
+def test_subjects_are_joined_to_lines_and_not_to_their_cells(spark, awkward_tables, monkeypatch):
+    joined, lookup = {}, batches.lookup
+
+    def recorded(rows, table, keys, *how):
+        joined[tuple(keys)] = rows.columns
+        return lookup(rows, table, keys, *how)
+
+    monkeypatch.setattr(batches, "lookup", recorded)
+    assert not empirical_bayes_batch_correction(spark, awkward_tables).isEmpty()
+    assert "line" in joined["subject_id",] and "entity_id" not in joined["subject_id",]
