@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from assaylake import plans, settings
 from assaylake.operators import similarity
@@ -132,3 +132,31 @@ def test_appending_a_delivery_sorts_neither_stored_nor_new_cells(spark, awkward_
     report = plans.by_name()["append_delivery"](spark, awkward_tables)
     assert not sorting_writes
     assert_same_rows(report, run_sql(sql.statement("append_delivery"), awkward_tables))
+
+
+@pytest.fixture
+def written_tables(monkeypatch) -> list[DataFrame]:
+    """Every table that is written as Parquet during a test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return written
+
+
+def with_columns(tables: list[DataFrame], *names: str) -> list[DataFrame]:
+    return [table for table in tables if set(names) <= set(table.columns)]
+
+
+def test_clustering_rounds_write_no_copies_of_the_vectors(spark, written_tables, monkeypatch):
+    matrix = np.random.default_rng(6).normal(size=(100, 4))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame(spark, id=[f"v{number}" for number in range(100)], values=list(matrix))
+    from_one_page = similarity.cosine_neighbours(vectors, k=3, recall=0.9).toArrow()
+    copies = [table.columns for table in with_columns(written_tables, "id", "values")]
+    assert copies == [["id", "values"], ["id", "values", "cells"], ["id", "values", "cells"]]
+    monkeypatch.setattr(similarity, "_CENTRE_VALUES_PER_PAGE", 30)
+    assert_same_rows(similarity.cosine_neighbours(vectors, k=3, recall=0.9), from_one_page)
