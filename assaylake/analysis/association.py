@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.analysis.cohort import finite_measures
-from assaylake.analysis.levels import SERIES, by_subject, samples_with_subjects, subject_values
+from assaylake.analysis.levels import SERIES, lists_by_subject, samples_with_subjects, subject_values
 from assaylake.functions.distributions import t_two_sided_p
 from assaylake.functions.numbers import MIN_SD, indicator, is_finite, ratio_unless_flat
 from assaylake.operators.ordered import group_size, row_number, running_min, with_mean_ranks, with_running
-from assaylake.operators.quantiles import lower_medians, lower_medians_in_place
+from assaylake.operators.quantiles import lower_medians
 from assaylake.operators.regression import least_squares, scatter, scatter_matrix
-from assaylake.operators.regroup import in_lists, sized_partitions
-from assaylake.operators.reshape import union_all
+from assaylake.operators.regroup import from_lists, in_lists, join_lists, sized_partitions
 from assaylake.operators.skew import Grouping, finest_first, lookup
 from assaylake.schema import CELL, ENTITY, MEASURES
 from assaylake.workspace import materialize
@@ -30,6 +29,9 @@ STATUSES = {"ir": "IR", "is": "IS"}
 # A value and its measures take under a third of the memory in arrays that they take as a row.
 _ARRAY_ITEMS_PER_ROW = 3
 
+_PAIRED = ["value", *MEASURES]
+_VALUE_LISTS = "layer string, entity_id string, " + ", ".join(f"{name} array<double>" for name in _PAIRED)
+
 
 def with_known_status(subjects: DataFrame) -> DataFrame:
     """The ``subject_id`` and ``insulin_status`` of the resistant and the sensitive subjects."""
@@ -93,26 +95,48 @@ def clinical_rank_correlation(
     """
     clinical = subjects.select("subject_id", *MEASURES)
     owners = samples_with_subjects(samples.select("sample_id", "subject_id"), subjects.select("subject_id"))
-    light, heavy = by_subject(measurements.where(is_finite("abundance")).select(*CELL, "abundance"), owners)
-    medians = [lower_medians_in_place(light, SERIES, "abundance")]
+    light, heavy = lists_by_subject(measurements.where(is_finite("abundance")).select(*CELL, "abundance"), owners)
+    runs = join_lists(light, ["layer", "subject_id"], ["entity_id", "abundance"])
+    paired = runs.join(clinical.hint("shuffle_hash"), "subject_id").drop("subject_id")
+    values = paired.mapInArrow(_medians_by_entity, _VALUE_LISTS)
     if heavy is not None:
-        medians.append(lower_medians(materialize(heavy), SERIES, ["subject_id"], "abundance"))
-    # A hash join leaves the medians in the order of their entities, which makes for long lists.
-    paired = union_all(part.join(clinical.hint("shuffle_hash"), "subject_id") for part in medians)
-    values = materialize(paired.select(*ENTITY, F.col("abundance").alias("value"), *MEASURES))
-    sizes = materialize(values.groupBy(*ENTITY).count().where(F.col("count") >= min_pairs))
+        medians = lower_medians(materialize(heavy), SERIES, ["subject_id"], "abundance").join(clinical, "subject_id")
+        medians = medians.select(*ENTITY, F.col("abundance").alias("value"), *MEASURES)
+        values = values.unionByName(in_lists(medians, ENTITY))
+    values = materialize(values.withColumn("count", F.size("value")))
+    sizes = materialize(values.groupBy(*ENTITY).agg(F.sum("count").alias("count")).where(F.col("count") >= min_pairs))
     limit = _ARRAY_ITEMS_PER_ROW * settings.partition_rows(values.sparkSession)
-    entities, n_values = Grouping.weigh(sizes, ENTITY, F.col("count"), limit), values.count()
-    values = lookup(values, sizes, ENTITY, "left_semi")
+    entities, n_values = Grouping.weigh(sizes, ENTITY, F.col("count"), limit), sizes.agg(F.sum("count")).first()[0] or 0
+    values = lookup(values.drop("count"), sizes, ENTITY, "left_semi")
     if entities.heavy is None:
         return _rank_in_tasks(values, n_values, min_pairs)
     small, large = entities.split(values)
-    return _rank_in_tasks(small, n_values, min_pairs).unionByName(_rank_across_tasks(large, min_pairs))
+    across_tasks = _rank_across_tasks(from_lists(large, _PAIRED), min_pairs)
+    return _rank_in_tasks(small, n_values, min_pairs).unionByName(across_tasks)
+
+
+def _medians_by_entity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From a row of runs per layer and subject to lists per entity, of subjects' lower medians and their measures."""
+    for batch in batches:
+        for layer in pc.unique(batch["layer"]):
+            runs = batch.filter(pc.is_in(batch["layer"], pa.repeat(layer, 1)))
+            ids = runs["entity_id"].flatten().dictionary_encode(null_encoding="encode")
+            abundance = runs["abundance"].flatten().to_numpy()
+            subject = np.repeat(np.arange(len(runs)), runs["abundance"].value_lengths())
+            series = ids.indices.to_numpy().astype(np.int64) * len(runs) + subject
+            by_value = np.argsort(abundance)
+            order = by_value[np.argsort(series[by_value], kind="stable")]
+            starts = np.flatnonzero(np.diff(series[order], prepend=-1))
+            middles = order[starts + (np.diff(starts, append=len(order)) - 1) // 2]
+            offsets = np.append(0, np.cumsum(np.bincount(series[middles] // len(runs)))).astype(np.int32)
+            items = [pa.array(abundance[middles]), *(runs[name].take(subject[middles]) for name in MEASURES)]
+            lists = [pa.ListArray.from_arrays(offsets, column.cast(pa.float64())) for column in items]
+            yield pa.record_batch([pa.repeat(layer, len(ids.dictionary)), ids.dictionary, *lists], [*ENTITY, *_PAIRED])
 
 
 def _rank_in_tasks(values: DataFrame, n_values: int, min_pairs: int) -> DataFrame:
     def correlate(pieces: pa.Table) -> pa.Table:
-        value, *measures = (pc.list_flatten(pieces[name]).to_numpy() for name in ("value", *MEASURES))
+        value, *measures = (pc.list_flatten(pieces[name]).to_numpy() for name in _PAIRED)
         known = [np.isfinite(measure) for measure in measures]
         rho = [_spearman(value[paired], measure[paired]) for measure, paired in zip(measures, known)]
         entity = {name: pieces[name].take([0] * len(MEASURES)) for name in ENTITY}
@@ -120,7 +144,7 @@ def _rank_in_tasks(values: DataFrame, n_values: int, min_pairs: int) -> DataFram
         return pa.table(entity | found)
 
     return (
-        sized_partitions(in_lists(values, ENTITY), ENTITY, n_values)
+        sized_partitions(values, ENTITY, n_values)
         .groupBy(*finest_first(ENTITY))
         .applyInArrow(correlate, "layer string, entity_id string, measure string, n_subjects bigint, rho double")
         .where(F.col("n_subjects") >= max(min_pairs, 1))

@@ -160,3 +160,18 @@ def test_clustering_rounds_write_no_copies_of_the_vectors(spark, written_tables,
     assert copies == [["id", "values"], ["id", "values", "cells"], ["id", "values", "cells"]]
     monkeypatch.setattr(similarity, "_CENTRE_VALUES_PER_PAGE", 30)
     assert_same_rows(similarity.cosine_neighbours(vectors, k=3, recall=0.9), from_one_page)
+
+
+def test_subject_medians_stay_in_lists_and_are_exact_over_many_batches(spark, tmp_path, configure, written_tables):
+    configure(BATCH_ROWS, 5)
+    generator = np.random.default_rng(7)
+    subjects = [(f"S{n}", None, "F", float(n % 7), 20.0 + n if n else None, n * 1.5, None) for n in range(14)]
+    ids = [f"S{n}-{visit}" for n in range(14) for visit in range(1 + n % 4)]
+    cells = [(layer, sample, entity) for layer in ("proteome", "metabolome") for sample in ids for entity in "AAB"]
+    rows = [(*cells[index], float(generator.integers(-3, 9))) for index in generator.permutation(len(cells))]
+    folder = write_tables(tmp_path, subjects=subjects, samples=sample_rows(ids), measurements=rows)
+    found = plans.by_name()["clinical_rank_correlation"](spark, folder).toArrow()
+    (medians,) = with_columns(written_tables, "entity_id", "value")
+    assert ("value", "array<double>") in medians.dtypes and "Window" not in physical_plan(medians)
+    assert found.num_rows == 12
+    assert_same_rows(found, run_sql(sql.statement("clinical_rank_correlation"), folder))
