@@ -6,10 +6,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import Panel, common_entities, subject_values
+from assaylake.analysis.levels import Panel, common_entities, samples_with_subjects
 from assaylake.functions.numbers import MIN_SD
-from assaylake.operators.vectors import zero_filled
-from assaylake.schema import ENTITY
+from assaylake.operators.reshape import union_all
+from assaylake.operators.vectors import pack
 from assaylake.workspace import materialize
 
 _VALUES_PER_TASK = 500_000
@@ -22,11 +22,19 @@ def subject_profiles(levels: DataFrame, samples: DataFrame, subjects: DataFrame)
     clinical column is read, so profiles cannot leak a label.
     """
     levels = materialize(levels)
-    values = materialize(subject_values(levels, samples, subjects.select("subject_id")))
-    means = values.groupBy(*ENTITY).agg(F.avg("value").alias("mean_value"))
-    panel = Panel.of(common_entities(levels).join(means, list(ENTITY)))
-    profiles = panel.pack_across_layers(values, ["subject_id"], F.col("value") - F.col("mean_value"))
-    return profiles.withColumn("values", zero_filled("values")), panel
+    common = Panel.of(common_entities(levels))
+    owners = samples_with_subjects(samples.select("sample_id", "subject_id"), subjects.select("subject_id"))
+    parts, width = common.subject_means(levels, owners), F.lit(common.total_width)
+    vectors = materialize(union_all(pack(part, ["subject_id"], part["value"], width, colocated=True) for part in parts))
+    items = vectors.select(F.posexplode("values").alias("index", "value"))
+    means = items.groupBy((F.col("index") + 1).alias("position")).agg(F.avg("value").alias("mean_value"))
+    entities = materialize(common.across_layers.join(means, "position"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "mean_value")))["mean_value"]
+    one_row = F.broadcast(entities.agg(in_order.alias("means")))
+    # An entity that no subject has lacks a mean, and leaves both the vectors and the panel.
+    centred = F.array_compact(F.zip_with("values", "means", lambda value, mean: F.coalesce(value, mean) - mean))
+    profiles = vectors.crossJoin(one_row).select("subject_id", centred.alias("values"))
+    return profiles, Panel.of(entities.where(F.isnotnull("mean_value")).drop("position"))
 
 
 def for_training(profiles: DataFrame, width: int) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import Panel, subject_values
+from assaylake.analysis.levels import Panel
 from assaylake.functions.numbers import finite, indicator
 from assaylake.learning.features import for_training, subject_profiles
 from assaylake.operators.ordered import with_row_numbers
+from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import lookup
 from assaylake.operators.vectors import dot
 from assaylake.schema import ENTITY
@@ -104,12 +105,12 @@ def score(location: str, levels: DataFrame, samples: DataFrame) -> DataFrame:
     """
     spark = levels.sparkSession
     summary = spark.read.schema(_SUMMARY).json(f"{location}/summary").first()
-    weights = spark.read.schema(_WEIGHTS).parquet(f"{location}/weights")
-    values = subject_values(levels, samples, samples.select("subject_id").distinct())
+    panel = Panel.of(spark.read.schema(_WEIGHTS).parquet(f"{location}/weights"))
+    values = union_all(panel.subject_means(materialize(levels), samples.dropna(subset="subject_id")))
     evidence = F.coalesce(F.sum((F.col("value") - F.col("mean_value")) * F.col("weight")), F.lit(0.0))
     predicted = OUTCOMES[summary.outcome].response(summary.intercept + evidence)
     return (
-        lookup(values, weights, ENTITY, "left")
+        lookup(values, panel.across_layers, ["position"], "left")
         .groupBy("subject_id")
         .agg(F.count("weight").alias("n_entities"), predicted.alias("predicted"))
     )

@@ -27,10 +27,11 @@ _PIECE_COLUMNS = "name string, piece bigint, values array<double>"
 _PIECES = 256
 
 
-def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column) -> DataFrame:
+def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column, colocated: bool = False) -> DataFrame:
     """One vector per key, with each row's value at its ``position`` (from 1) and null elsewhere.
 
-    A row with a null position adds no value but still gives its key a vector.
+    A row with a null position adds no value but still gives its key a vector. Rows that are ``colocated``,
+    that is partitioned by some of the keys already, are packed where they are.
     """
     entries = rows.select(*keys, "position", F.when(F.col("position").isNotNull(), value).alias("value"))
     held = F.col("position")
@@ -38,7 +39,12 @@ def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column) ->
     padded = F.arrays_zip(F.concat(held, lacking).alias("position"), "value")
     # Entries without a position sort first.
     vector = F.slice(F.sort_array(padded)["value"], -F.greatest(width, F.lit(1)), width)
-    return collect_lists(entries, keys).select(*keys, vector.alias("values"))
+    if colocated:
+        gathered = entries.groupBy(*finest_first(keys)).agg(F.collect_list(F.struct(held, "value")).alias("_entries"))
+        lists = gathered.select(*keys, "_entries.position", "_entries.value")
+    else:
+        lists = collect_lists(entries, keys)
+    return lists.select(*keys, vector.alias("values"))
 
 
 def zero_filled(vector: Column | str) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from assaylake import plans, settings
+from assaylake.learning.features import subject_profiles
 from assaylake.operators import similarity
 from assaylake.operators.vectors import sum_vectors
 from assaylake.plans import sql
@@ -175,3 +176,18 @@ def test_subject_medians_stay_in_lists_and_are_exact_over_many_batches(spark, tm
     assert ("value", "array<double>") in medians.dtypes and "Window" not in physical_plan(medians)
     assert found.num_rows == 12
     assert_same_rows(found, run_sql(sql.statement("clinical_rank_correlation"), folder))
+
+
+def test_subject_profiles_take_one_shuffle_of_numbers_and_omit_entities_of_no_subject(spark, written_tables):
+    cells = [("S-1", "A", 1.0), ("S-2", "A", 3.0), ("T-1", "A", 6.0), ("U-1", "rare", 9.0), ("S-1", "C", 1.0)]
+    cells += [("T-1", "C", 2.0), *((f"X-{visit}", entity, 5.0) for visit in range(4) for entity in "ABC")]
+    sample_id, entity_id, level = map(list, zip(*cells))
+    levels = frame(spark, layer=["proteome"] * len(cells), sample_id=sample_id, entity_id=entity_id, level=level)
+    samples = frame(spark, sample_id=["S-1", "S-2", "T-1", "U-1"], subject_id=list("SSTU"))
+    profiles, panel = subject_profiles(levels, samples, frame(spark, subject_id=list("STUV")))
+    assert dict(profiles.collect()) == {"S": [-2.0, -0.5], "T": [2.0, 0.5], "U": [0.0, 0.0]}
+    entities = panel.entities.select("position", "entity_id", "mean_value")
+    assert sorted(map(tuple, entities.collect())) == [(1, "A", 4.0), (2, "C", 1.5)]
+    assert not with_columns(written_tables, "subject_id", "entity_id")
+    (vectors,) = with_columns(written_tables, "subject_id", "values")
+    assert shuffle_keys(physical_plan(vectors)) == [{"subject_id"}]
