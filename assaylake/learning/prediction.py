@@ -79,8 +79,9 @@ def train(
     """
     profiles, panel = subject_profiles(levels, samples, subjects)
     labels = subjects.select("subject_id", outcome.label().alias("label"))
-    rows = materialize(profiles.join(labels, "subject_id"))
-    rows = materialize(rows.join(_folds(rows, n_folds, seed), "subject_id", "left").fillna(0, "fold"))
+    measured = materialize(profiles.select("subject_id").join(labels, "subject_id"))
+    dealt = materialize(measured.join(_folds(measured, n_folds, seed), "subject_id", "left").fillna(0, "fold"))
+    rows = materialize(lookup(profiles, dealt, ["subject_id"]))
     labelled = for_training(rows.where(F.col("fold") > 0), panel.total_width)
 
     def fit_without(fold: int) -> LinearModel:

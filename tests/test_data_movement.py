@@ -191,3 +191,9 @@ def test_subject_profiles_take_one_shuffle_of_numbers_and_omit_entities_of_no_su
     assert not with_columns(written_tables, "subject_id", "entity_id")
     (vectors,) = with_columns(written_tables, "subject_id", "values")
     assert shuffle_keys(physical_plan(vectors)) == [{"subject_id"}]
+
+
+@pytest.mark.parametrize("name", ["predict_sspg_level", "predict_insulin_status"])
+def test_folds_are_dealt_without_copying_the_profiles(spark, awkward_tables, written_tables, name):
+    plans.by_name()[name](spark, awkward_tables)
+    assert len(with_columns(written_tables, "label", "values")) == 1
