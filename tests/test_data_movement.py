@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from assaylake import plans, settings
+from assaylake.learning import subtypes
 from assaylake.learning.features import subject_profiles
 from assaylake.operators import similarity
 from assaylake.operators.vectors import sum_vectors
@@ -204,3 +205,19 @@ def test_cells_are_hidden_and_packed_in_one_shuffle(spark, awkward_tables, writt
     assert not with_columns(written_tables, "entity_id", "held_out")
     (packed,) = with_columns(written_tables, "sample_id", "values")
     assert shuffle_keys(physical_plan(packed)) == [{"sample_id"}]
+
+
+def test_k_means_gets_a_small_cohort_in_id_order_however_it_was_packed(spark, configure, monkeypatch):
+    configure(settings.TASK_ROWS, 12)
+    seen, k_means = [], subtypes._best_k_means
+
+    def recorded(points: DataFrame, *options) -> DataFrame:
+        seen.extend(row.subject_id for row in points.select("subject_id").collect())
+        return k_means(points, *options)
+
+    monkeypatch.setattr(subtypes, "_best_k_means", recorded)
+    ids = [f"S{number:02}" for number in range(30)]
+    levels = frame(spark, layer=["proteome"] * 30, sample_id=ids, entity_id=["A"] * 30, level=[1.0, 5.0] * 15)
+    samples = frame(spark, sample_id=ids, subject_id=ids)
+    subtypes.cluster_subjects(levels, samples, samples.select("subject_id"), n_clusters=2, n_starts=1)
+    assert seen == ids
