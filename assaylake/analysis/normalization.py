@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake import settings
 from assaylake.analysis.levels import assay_grouping, common_entities
 from assaylake.functions.numbers import is_finite, log_level
 from assaylake.operators.ordered import (
@@ -18,11 +19,11 @@ from assaylake.operators.ordered import (
     with_row_numbers,
     with_running,
 )
-from assaylake.operators.polish import polish
+from assaylake.operators.polish import BYTES_PER_COLUMN, polish
 from assaylake.operators.quantiles import lower_medians, medians
 from assaylake.operators.regroup import collect_lists
 from assaylake.operators.reshape import union_all
-from assaylake.operators.skew import Grouping, fits_broadcast, lookup
+from assaylake.operators.skew import Grouping, lookup, lookup_frequent_first
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize, supersede
 
@@ -85,8 +86,9 @@ def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
     if n_sweeps < 1:
         raise ValueError("median polish needs at least one sweep")
     levels = materialize(levels)
-    entities = _numbered(levels, ENTITY, "entity")
-    sweep = _polish_in_place if fits_broadcast(entities) else _polish_by_shuffles
+    entities = materialize(levels.groupBy(*ENTITY).count())
+    effects_fit = entities.count() * BYTES_PER_COLUMN <= settings.broadcast_bytes(levels.sparkSession)
+    sweep = _polish_in_place if effects_fit else _polish_by_shuffles
     listed = [
         effects.select("layer", F.lit(kind), f"{kind}_id", "n_values", "effect")
         for kind, effects in zip(("entity", "sample"), sweep(levels, entities, n_sweeps))
@@ -97,15 +99,16 @@ def median_polish(levels: DataFrame, n_sweeps: int = 5) -> DataFrame:
 def _polish_in_place(levels: DataFrame, entities: DataFrame, n_sweeps: int) -> Sequence[DataFrame]:
     """For entities few enough that every task can hold their effects, and so any sample fits a row."""
     placed = with_row_numbers(entities, ENTITY, "place")
-    columns = materialize(placed.select(*ENTITY, (F.col("place") - 1).cast("int").alias("column")))
-    rows = materialize(collect_lists(lookup(levels, columns, ENTITY).select(*ASSAY, "column", "level"), ASSAY))
+    columns = materialize(placed.select(*ENTITY, "count", (F.col("place") - 1).cast("int").alias("column")))
+    cells = lookup_frequent_first(levels, columns, ENTITY)
+    rows = materialize(collect_lists(cells.select(*ASSAY, "column", "level"), ASSAY))
     of_columns, of_samples = polish(rows, columns.count(), n_sweeps)
     return columns.join(of_columns, "column"), of_samples
 
 
 def _polish_by_shuffles(levels: DataFrame, entities: DataFrame, n_sweeps: int) -> Sequence[DataFrame]:
     # The sweeps scan and shuffle the levels many times, which is far cheaper with numbers for ids.
-    members = {"entity": entities, "sample": _numbered(levels, ASSAY, "sample")}
+    members = {"entity": _numbered(entities, ENTITY, "entity"), "sample": _numbered(levels, ASSAY, "sample")}
     numbered = lookup(lookup(levels, members["entity"], ENTITY), members["sample"], ASSAY)
     cells = materialize(numbered.select(*members, "level"))
     groupings = {kind: Grouping.measure(cells, [kind]) for kind in members}
