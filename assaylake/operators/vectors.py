@@ -34,17 +34,22 @@ def pack(rows: DataFrame, keys: Sequence[str], value: Column, width: Column, col
     that is partitioned by some of the keys already, are packed where they are.
     """
     entries = rows.select(*keys, "position", F.when(F.col("position").isNotNull(), value).alias("value"))
-    held = F.col("position")
-    lacking = F.array_except(F.slice(F.sequence(F.lit(0), width), 2, width), held)
-    padded = F.arrays_zip(F.concat(held, lacking).alias("position"), "value")
-    # Entries without a position sort first.
-    vector = F.slice(F.sort_array(padded)["value"], -F.greatest(width, F.lit(1)), width)
     if colocated:
-        gathered = entries.groupBy(*finest_first(keys)).agg(F.collect_list(F.struct(held, "value")).alias("_entries"))
+        entry = F.struct("position", "value")
+        gathered = entries.groupBy(*finest_first(keys)).agg(F.collect_list(entry).alias("_entries"))
         lists = gathered.select(*keys, "_entries.position", "_entries.value")
     else:
         lists = collect_lists(entries, keys)
-    return lists.select(*keys, vector.alias("values"))
+    return lists.select(*keys, vector_of_lists(width).alias("values"))
+
+
+def vector_of_lists(width: Column) -> Column:
+    """The vector that ``pack`` makes of one key's parallel lists ``position`` and ``value``."""
+    held = F.col("position")
+    lacking = F.array_except(F.slice(F.sequence(F.lit(0), width), 2, width), held)
+    padded = F.arrays_zip(F.concat(held, lacking).alias("position"), "value")
+    # Entries without a position sort first.
+    return F.slice(F.sort_array(padded)["value"], -F.greatest(width, F.lit(1)), width)
 
 
 def zero_filled(vector: Column | str) -> Column:

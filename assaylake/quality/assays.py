@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.analysis.levels import assay_grouping, levels_of, sample_profiles
+from assaylake.analysis.levels import Panel, assay_grouping, by_layer, deviation, levels_of, lists_by_subject
 from assaylake.functions.numbers import finite, ratio_unless_flat, robust_z
 from assaylake.operators.quantiles import medians, with_median_and_spread
-from assaylake.operators.skew import Grouping, fits_broadcast, lookup
-from assaylake.operators.vectors import difference, dot, length, sum_vectors, zero_filled
+from assaylake.operators.regroup import join_lists
+from assaylake.operators.reshape import evaluated_once
+from assaylake.operators.skew import Grouping, each_part, finest_first, lookup
+from assaylake.operators.vectors import difference, dot, length, pack, sum_vectors, vector_of_lists, zero_filled
 from assaylake.schema import ASSAY, ENTITY
 from assaylake.workspace import materialize
 
+_OWNER = ["layer", "subject_id"]
+
 
 def sample_quality(measurements: DataFrame, limit: float = 3.5) -> DataFrame:
     """Mark each sample in each layer ``ok``, ``outlier`` or ``failed`` by its median level.
@@ -61,18 +65,42 @@ def detect_sample_swaps(levels: DataFrame, samples: DataFrame, limit: float = 0.
     The others' direction is the subject's total less the sample itself, so the work is linear in
     a subject's samples. A subject needs at least three profiles in the layer.
     """
-    profiles, _ = sample_profiles(levels)
-    owner = ["layer", "subject_id"]
-    owners = samples.select("sample_id", "subject_id")
-    owned = profiles.join(F.broadcast(owners) if fits_broadcast(owners) else owners, "sample_id")
-    owned = materialize(owned.select(*ASSAY, "subject_id", zero_filled("values").alias("values")))
-    totals = materialize(sum_vectors(owned, owner).where(F.col("n_vectors") > 2))
+    levels = materialize(levels)
+    panel = Panel.of_levels(levels)
+    placed = lookup(levels.dropna(subset="layer"), panel.entities, ENTITY, "left")
+    cells = placed.select(*ASSAY, "position", deviation().alias("value"))
+    owners = samples.dropna(subset="subject_id").groupBy("sample_id", "subject_id").agg(F.count("*").alias("n_listed"))
+    light, heavy = lists_by_subject(cells, owners, least_cells=panel.total_width)
+    keys, width = ["n_listed", *_OWNER, "sample_id"], by_layer(panel.widths)
+    vectors = join_lists(light, keys, ["position", "value"]).withColumn("values", vector_of_lists(width))
+    totalled = _with_totals_in_place(_listed_profiles(vectors))
+    if heavy is not None:
+        profiles = materialize(_listed_profiles(pack(heavy, keys, F.col("value"), width)))
+        totalled = totalled.unionByName(lookup(profiles, materialize(sum_vectors(profiles, _OWNER)), _OWNER))
     n_others = F.col("n_vectors") - 1
     along_own = ratio_unless_flat(dot("values", "others") / n_others, length("values"))
     similarity = ratio_unless_flat(along_own, length("others") / n_others)
     return (
-        lookup(owned, totals, owner)
+        totalled.where(F.col("n_vectors") > 2)
         .withColumn("others", difference("total", "values"))
         .select(*ASSAY, "subject_id", n_others.alias("n_others"), similarity.alias("similarity"))
         .withColumn("suspect", F.coalesce(F.col("similarity") < limit, F.lit(False)))
     )
+
+
+def _listed_profiles(vectors: DataFrame) -> DataFrame:
+    """A complete profile for each time that a sample is listed."""
+    listed = vectors.withColumn("listing", each_part(F.col("n_listed")))
+    return listed.select(*_OWNER, "sample_id", zero_filled("values").alias("values"))
+
+
+def _with_totals_in_place(profiles: DataFrame) -> DataFrame:
+    """Add the owner's ``n_vectors`` and ``total``, for light subjects whose profiles lie together already."""
+    owners = profiles.groupBy(*finest_first(_OWNER)).agg(
+        F.count("*").alias("n_vectors"), F.collect_list(F.struct("sample_id", "values")).alias("members")
+    )
+    vectors = F.col("members.values")
+    later = F.slice(vectors, 2, F.size(vectors))
+    total = F.aggregate(later, vectors[0], lambda sums, values: F.zip_with(sums, values, lambda a, b: a + b))
+    summed = owners.withColumn("total", evaluated_once(total))
+    return summed.select(*_OWNER, "n_vectors", "total", F.inline("members"))
