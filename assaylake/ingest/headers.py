@@ -33,12 +33,16 @@ def with_labels(lines: DataFrame, headers: DataFrame) -> DataFrame:
     headers = _counted(headers)
     if fits_broadcast(headers):
         return lines.join(F.broadcast(headers), "file_id", "left")
-    named = headers.withColumn("header", F.unhex(F.sha2(F.to_json(F.struct("labels")), 256)))
-    distinct = materialize(named.drop("file_id").dropDuplicates(["header"]))
-    files = named.select("file_id", "header")
-    if fits_broadcast(distinct) and fits_broadcast(files):
-        with_header = lines.join(F.broadcast(files), "file_id", "left")
-        return with_header.join(F.broadcast(distinct), "header", "left").drop("header")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("labels")), 256)).alias("header")
+    files = materialize(headers.select("file_id", digest))
+    if fits_broadcast(files):
+        # Dropping duplicates sorts the labels, so it waits until they are known to be few.
+        first_files = files.groupBy("header").agg(F.min("file_id").alias("file_id"))
+        firsts = headers.join(F.broadcast(first_files), "file_id", "left_semi")
+        if fits_broadcast(firsts):
+            distinct = materialize(firsts.select("labels", "n_labels", digest).dropDuplicates(["header"]))
+            with_header = lines.join(F.broadcast(files), "file_id", "left")
+            return with_header.join(F.broadcast(distinct), "header", "left").drop("header")
     return _join_in_blocks(lines, headers)
 
 
@@ -50,12 +54,14 @@ def _join_in_blocks(lines: DataFrame, per_file: DataFrame) -> DataFrame:
     """Join on blocks of 64 lines, each with its own copy of the file's row, which is about one line long.
 
     The copies are made in a tree that fans out by 64, so no task makes all those of a huge file.
+    The joins are merges, since Spark would judge headers by their compressed size and broadcast them all.
     """
     last_line = lines.agg(F.max("line_no")).first()[0] or 0
     copies = per_file.withColumn("block", F.lit(0))
     for bits in reversed(range(_BLOCK_BITS, last_line.bit_length(), _BLOCK_BITS)):
         blocks = lines.select("file_id", F.shiftright("line_no", bits).alias("finer")).distinct()
         within = blocks.withColumn("block", F.shiftright("finer", _BLOCK_BITS))
-        copies = within.join(copies, ["file_id", "block"]).drop("block").withColumnRenamed("finer", "block")
+        finer = within.join(copies.hint("merge"), ["file_id", "block"])
+        copies = finer.drop("block").withColumnRenamed("finer", "block")
     in_blocks = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
-    return in_blocks.join(copies, ["file_id", "block"], "left").drop("block")
+    return in_blocks.join(copies.hint("merge"), ["file_id", "block"], "left").drop("block")
