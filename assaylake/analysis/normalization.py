quantile_normalize: measure group sizes in one scan and share a sort

Symptom: quantile_normalize scanned all measurements five times and sorted every sample again for ranks that follow the same order.
Evidence: on 15.1 million measurements it read 101.6 million rows in 21 stages; three full scans only estimated group sizes, and three sorts held 436 MB in one task.
Fix: one scan sizes samples and cells together, very wide samples are looked for among the already reduced heavy ones, and ranks reuse the sort that numbers the cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1845 s, shuffle 2.80 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.90 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 10578 -> 8990 s, shuffle 16.83 -> 16.47 GB, spill 8.74 -> 4.20 GB, read 35.06 -> 23.71 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 1544 -> 1007 MB; with hot keys, at 1 GB of input CPU 1675 -> 1500 s, shuffle 2.40 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 4.18 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 973 -> 671 MB.

@@ -20,7 +20,7 @@ from assaylake.operators.ordered import (
     with_running,
 )
 from assaylake.operators.polish import BYTES_PER_COLUMN, polish
-from assaylake.operators.quantiles import lower_medians, medians
+from assaylake.operators.quantiles import LOWER_MIDDLE, lower_medians, medians, order_statistics
 from assaylake.operators.regroup import collect_lists
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import Grouping, lookup, lookup_frequent_first
@@ -66,11 +66,14 @@ def quantile_normalize(measurements: DataFrame, n_grid_points: int = 101) -> Dat
     Samples hold different numbers of entities, so their quantile curves are averaged on a common
     grid. Repeated runs are first reduced to their (lower) median.
     """
-    cells = lower_medians(measurements.where(is_finite("abundance")), CELL, ASSAY, "abundance")
-    assays = assay_grouping(measurements)
-    ranked = with_mean_ranks(cells, assays, rank="abundance")
-    neighbours = {"place": row_number(), "n": group_size(), "above": next_value(F.col("abundance"))}
-    placed = materialize(with_running(ranked, assays, ["abundance", "entity_id"], **neighbours))
+    runs = measurements.where(is_finite("abundance")).select(*CELL, "abundance")
+    by_assay, by_cell = Grouping.measure_together(runs, ASSAY, CELL)
+    light, heavy = by_assay.split(runs)
+    light = lower_medians(light, CELL, ASSAY, "abundance", Grouping(ASSAY))
+    if by_assay.heavy is not None:
+        heavy = _stored_lower_medians(heavy, by_cell)
+    # Only a sample with too many rows for a task can have too many entities for one.
+    placed = materialize(_with_places(light, Grouping(ASSAY)).unionByName(_with_places(heavy, assay_grouping(heavy))))
     one_curve_per_layer = F.broadcast(materialize(_mean_curves(placed, n_grid_points)))
     quantile = F.coalesce(F.try_divide(F.col("rank") - 1, F.col("n") - 1), F.lit(0.5))
     normalized = _interpolate("curve", quantile).alias("normalized")
@@ -124,6 +127,23 @@ def _numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return materialize(rows.select(*keys).distinct().withColumn(name, F.monotonically_increasing_id()))
 
 
+def _stored_lower_medians(runs: DataFrame, by_cell: Grouping) -> DataFrame:
+    """Each cell's lower median ``abundance``, however many runs it has, in one scan of ``runs``."""
+    if by_cell.heavy is not None:
+        # The median of a heavy cell takes several passes.
+        runs = materialize(runs)
+    middle = order_statistics(runs, by_cell, F.col("abundance"), abundance=LOWER_MIDDLE)
+    return materialize(middle.drop("n_values"))
+
+
+def _with_places(cells: DataFrame, assays: Grouping) -> DataFrame:
+    """Add each cell's ``place`` and mean ``rank`` among the ``n`` of its sample, and the abundance ``above`` it."""
+    neighbours = {"place": row_number(), "n": group_size(), "above": next_value(F.col("abundance"))}
+    # The finer order comes first, so that the ranks need no sort of their own.
+    placed = with_running(cells, assays, ["abundance", "entity_id"], **neighbours)
+    return with_mean_ranks(placed, assays, rank="abundance")
+
+
 def _mean_curves(cells: DataFrame, n_grid_points: int) -> DataFrame:
     """Per layer, the mean of its samples' quantile curves as an array over the grid.
 

@@ -73,17 +73,19 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], column: str, name:
     return _pick_by_count(values, keys, _MIDDLE).select(*keys, "n_values", _mean_of_middle().alias(name))
 
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str) -> DataFrame:
+def lower_medians(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str], column: str, grouping: Grouping | None = None
+) -> DataFrame:
     """Reduce a non-null column to its lower middle value per key, for keys that mostly have few rows.
 
-    The result is colocated by ``together``, some of the keys.
+    The result is colocated by ``together``, some of the keys. ``grouping`` is as in ``colocate``.
     """
 
     def shrink(heavy: DataFrame) -> DataFrame:
         middle = order_statistics(heavy, Grouping.measure(heavy, keys), F.col(column), **{column: LOWER_MIDDLE})
         return middle.drop("n_values")
 
-    colocated = colocate(rows.select(*keys, column), together, shrink)
+    colocated = colocate(rows.select(*keys, column), together, shrink, grouping)
     placed = with_running(colocated, Grouping(tuple(keys)), [column], _place=row_number(), _size=group_size())
     return placed.where(F.col("_place") == LOWER_MIDDLE.of_size(F.col("_size"))).select(*keys, column)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
@@ -59,6 +60,28 @@ class Grouping:
             sample = sample.sample(sampled_limit / limit, seed=0)
         return cls.weigh(sample, keys, F.lit(1), sampled_limit)
 
+    @classmethod
+    def measure_together(cls, rows: DataFrame, *key_lists: Sequence[str]) -> list[Grouping]:
+        """``measure`` several groupings of the same rows in a single scan."""
+        spark = rows.sparkSession
+        limit = settings.task_rows(spark)
+        sampled_limit = min(limit, _SAMPLED_AT_LIMIT)
+        heavy = (
+            rows.sample(sampled_limit / limit, seed=0)
+            .select(F.posexplode(F.array(*map(_hash_of, key_lists))).alias("index", _GROUP_HASH))
+            .groupBy("index", _GROUP_HASH)
+            .agg(F.ceil(F.count("*") / sampled_limit).cast("int").alias(PARTS))
+            .where(F.col(PARTS) > 1)
+            .orderBy(F.desc(PARTS))
+            .limit(_MAX_HEAVY_GROUPS)
+            .toArrow()
+        )
+        groupings = []
+        for index, keys in enumerate(key_lists):
+            own = heavy.filter(pc.field("index") == index).drop_columns("index")
+            groupings.append(cls(tuple(keys), spark.createDataFrame(own) if own.num_rows else None))
+        return groupings
+
     @classmethod
     def weigh(cls, rows: DataFrame, keys: Sequence[str], weight: Column, limit: int) -> Grouping:
         """The grouping in which a group is heavy if the weights of its rows add up to more than ``limit``."""
@@ -162,13 +185,16 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Col
     return lookup(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys)
 
 
-def colocate(rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def colocate(
+    rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame], grouping: Grouping | None = None
+) -> DataFrame:
     """Partition rows by ``keys``, so that later joins, windows and aggregates on them need no shuffle.
 
     The rows of heavy groups first go through ``shrink``. Should a group be heavy even then, the rows
-    stay spread, and later steps shuffle by their own, finer keys.
+    stay spread, and later steps shuffle by their own, finer keys. A known ``grouping`` by ``keys``
+    spares the scan that measures it.
     """
-    grouping = Grouping.measure(rows, keys)
+    grouping = grouping or Grouping.measure(rows, keys)
     if grouping.heavy is None:
         return rows.repartition(*keys)
     light, heavy = grouping.split(rows)
