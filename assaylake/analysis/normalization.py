normalize_per_million: shuffle once, into partitions sized by rows

Symptom: normalize_per_million held nearly every cell in hash tables on both sides of a shuffle, in tasks that grew with the study until they spilled.
Evidence: on 15.1 million measurements, folding runs before the shuffle still left 13.3 million rows and held 134 MB a task; the final aggregate held 201 MB, and a second shuffle followed for the totals.
Fix: ordinary samples are shuffled once by layer and sample into partitions of about 250,000 rows, then averaged and totalled there; only heavy samples are folded before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1402 -> 980 s, shuffle 7.00 -> 2.77 GB, spill 2.07 -> 0.00 GB, read 1.33 -> 1.39 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 973 -> 705 MB; at 6 GB of input CPU 7416 -> 4638 s, shuffle 42.22 -> 16.75 GB, spill 13.68 -> 0.00 GB, read 8.00 -> 8.34 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 809 -> 890 s, shuffle 5.33 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.69 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import settings
-from assaylake.analysis.levels import assay_grouping, common_entities
+from assaylake.analysis.levels import amounts_of, assay_grouping, common_entities
 from assaylake.functions.numbers import is_finite, log_level
 from assaylake.operators.ordered import (
     group_size,
@@ -21,16 +21,31 @@ from assaylake.operators.ordered import (
 )
 from assaylake.operators.polish import BYTES_PER_COLUMN, polish
 from assaylake.operators.quantiles import LOWER_MIDDLE, lower_medians, medians, order_statistics
-from assaylake.operators.regroup import collect_lists
+from assaylake.operators.regroup import collect_lists, partition_light
 from assaylake.operators.reshape import union_all
 from assaylake.operators.skew import Grouping, lookup, lookup_frequent_first
 from assaylake.schema import ASSAY, CELL, ENTITY
 from assaylake.workspace import materialize, supersede
 
+# Both halves of an aggregate and a window's sort hold a task's rows at once, and their indexes add about one copy.
+_COPIES_IN_A_TASK = 4
 
-def normalize_per_million(amounts: DataFrame) -> DataFrame:
-    """Each amount in parts per million of its sample's total in the layer."""
-    summed = with_running(amounts, assay_grouping(amounts), ["entity_id"], total=group_sum(F.col("amount")))
+
+def measurements_per_million(measurements: DataFrame) -> DataFrame:
+    """``normalize_per_million`` from the measurements, in tasks that do not grow with the study.
+
+    Most samples have about one run per cell, so folding runs before the shuffle would fill each map task's
+    memory and save next to nothing. They are shuffled once as they are; only heavy samples are folded first.
+    """
+    light, heavy = partition_light(measurements, ASSAY, _COPIES_IN_A_TASK)
+    scaled = normalize_per_million(amounts_of(light), Grouping(ASSAY))
+    return scaled.unionByName(normalize_per_million(materialize(amounts_of(heavy))))
+
+
+def normalize_per_million(amounts: DataFrame, assays: Grouping | None = None) -> DataFrame:
+    """Each amount in parts per million of its sample's total in the layer. ``assays`` is measured unless given."""
+    assays = assays or assay_grouping(amounts)
+    summed = with_running(amounts, assays, ["entity_id"], total=group_sum(F.col("amount")))
     scaled = summed.select(*amounts.columns, (F.try_divide("amount", "total") * 1e6).alias("per_million"))
     return scaled.withColumn("log_per_million", log_level(F.col("per_million")))
 

@@ -67,6 +67,19 @@ def sized_partitions(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
     return rows.repartition(cores * math.ceil(n_rows / max(settings.partition_rows(spark), _LEAST_ROWS) / cores), *keys)
 
 
+def partition_light(rows: DataFrame, keys: Sequence[str], n_copies: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of light groups, partitioned by ``keys``, and those of heavy groups where they were.
+
+    Partitions are so small that a task has room for ``n_copies`` of its rows.
+    """
+    sizes = materialize(rows.groupBy(*keys).count())
+    grouping = Grouping.weigh(sizes, keys, F.col("count"), settings.task_rows(rows.sparkSession))
+    n_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    release(sizes)
+    light, heavy = grouping.split(rows)
+    return sized_partitions(light, keys, n_copies * n_rows), heavy
+
+
 def regroup(rows: DataFrame, together: Sequence[str], listed: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of light groups, partitioned by ``together``, and those of any heavy groups where they were.
 

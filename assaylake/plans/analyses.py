@@ -92,7 +92,7 @@ def approx_distinct_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_per_million(spark: SparkSession, folder: str) -> DataFrame:
     """Each amount in parts per million of its sample's total in the layer."""
-    return normalization.normalize_per_million(amounts_of(Tables(spark, folder).measurements))
+    return normalization.measurements_per_million(Tables(spark, folder).measurements)
 
 
 def median_ratio_factors(spark: SparkSession, folder: str) -> DataFrame:
